@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import union_all
+
 # Hashing bounds the model's size however many values a text feature has, and needs no pass to list them.
 FEATURE_SLOTS = 2**12
 REGULARIZATION = 0.01
@@ -22,14 +24,14 @@ PROBABILITY_DIGITS = 6
 def fit_classifier(examples: DataFrame, features: Sequence[str], label: str, model_path: str) -> None:
     """Fit a boolean ``label`` on numeric and text features, and store the model at an unused path.
 
-    A null feature counts as 0, or as none of its categories.
+    A null feature counts as 0, or as none of its categories. One featureless example of each class
+    is added as a prior, so the model is defined even if the examples lack a class or are none.
     """
-    if examples.isEmpty():
-        raise ValueError(f"there are no examples to learn {label} from")
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS)
     regression = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
     labeled = examples.select(*features, F.col(label).cast("double").alias("label"))
-    Pipeline(stages=[hasher, regression]).fit(labeled).save(model_path)
+    prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
+    Pipeline(stages=[hasher, regression]).fit(union_all([labeled, prior])).save(model_path)
 
 
 def with_probability(rows: DataFrame, model_path: str) -> DataFrame:

@@ -113,6 +113,11 @@ def mart_checks() -> list[Check]:
     return [Check(mart, check_type, key) for mart, key in MART_KEYS.items() for check_type in (NOT_NULL, UNIQUE)]
 
 
+def standard_checks(start: datetime = program.WINDOW_START, end: datetime = program.WINDOW_END) -> list[Check]:
+    """The 30 checks that a snapshot must pass to be published."""
+    return [*staging_checks(start, end), *mart_checks()]
+
+
 def run_checks(relations: Mapping[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
     """One row per check with its failures and status, from a single plan over all relations.
 

@@ -1,9 +1,10 @@
 """A join of many rows to one that stays balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The share of rows that is looked at to find hot keys. It steers the plan, never the result.
@@ -12,6 +13,9 @@ PROBE_FRACTION = 0.01
 # A key beyond this many of the most frequent holds under 0.1% of the rows and is joined unsalted.
 MAX_HOT_KEYS = 1000
 
+# A hot key is spread until it adds at most this share of an average partition to any one.
+HOT_KEY_LOAD = 0.1
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, with nulls for the columns that one lacks."""
@@ -54,7 +58,7 @@ def lookup(
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Null keys match nothing.
 
     A table of a checked, small size is broadcast. Otherwise one small job finds the keys, null
-    included, that would overfill a shuffle partition. Their rows are spread over all partitions,
+    included, that would overfill a shuffle partition. Their rows are spread over many partitions,
     and only their few table rows are copied to each. Adaptive execution cannot do this alone,
     since it does not split a join whose other side is an aggregate.
 
@@ -65,25 +69,37 @@ def lookup(
         joined = rows.join(F.broadcast(table), keys, how)
     else:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot = _hot_key_hashes(rows if probe is None else probe, keys, partitions)
+        hot = _hot_keys(rows if probe is None else probe, keys, partitions)
         joined = _salted_join(rows, table, keys, how, hot, partitions) if hot else rows.join(table, keys, how)
     return joined.select(*rows.columns, *[name for name in joined.columns if name not in rows.columns])
 
 
-def _hot_key_hashes(rows: DataFrame, keys: list[str], partitions: int) -> list[int]:
-    """Hashes of the keys that hold more than half of an average partition's rows."""
+def _hot_keys(rows: DataFrame, keys: list[str], partitions: int) -> dict[int, list[int]]:
+    """Hashes of the keys with over half an average partition's rows, by the partitions each needs."""
     probed = rows.select(*keys).sample(PROBE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
     # The roll-up's grand total has a null key, and sorts first.
     counts = probed.rollup("key").count().orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1)
-    return [key for key, count in counts[1:] if 2 * count * partitions > counts[0]["count"]]
+    hot: dict[int, list[int]] = {}
+    for key, count in counts[1:]:
+        partitions_filled = count / counts[0]["count"] * partitions
+        if partitions_filled > 0.5:
+            ways = min(partitions, 2 ** math.ceil(math.log2(partitions_filled / HOT_KEY_LOAD)))
+            hot.setdefault(ways, []).append(key)
+    return hot
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: list[int], partitions: int
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: dict[int, list[int]], partitions: int
 ) -> DataFrame:
-    is_hot = F.xxhash64(*keys).isin(hot)
+    key_hash = F.xxhash64(*keys)
+    ways = F.coalesce(*[F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()], F.lit(1))
+
+    def placed(side: DataFrame, salt: Column) -> DataFrame:
+        # Salts are mapped straight to partitions. Hashing them would pile some onto the same one.
+        slot = (F.pmod(key_hash, F.lit(partitions)).cast("int") + F.col("_slot")) % partitions
+        return side.withColumn("_slot", salt).withColumn("_slot", slot).repartitionById(partitions, "_slot")
+
     # The input partition spreads even identical rows, and is the same when a task is run again.
-    salt = F.when(is_hot, F.spark_partition_id() % partitions).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt)
-    return salted.join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
+    spread = placed(rows, F.spark_partition_id() % ways)
+    copied = placed(table, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return spread.join(copied, [*keys, "_slot"], how).drop("_slot")

@@ -55,7 +55,8 @@ def lapsed_users(
     referrals: DataFrame,
     purchases: DataFrame,
     events: DataFrame,
-    landed_lines: DataFrame,
+    landed_lines: DataFrame | None = None,
+    *,
     inactive_since: datetime,
 ) -> DataFrame:
     """The ``user_id`` of everyone who has neither signed up nor done anything since a given time."""
@@ -65,8 +66,9 @@ def lapsed_users(
         referrals.select("referred_user_id", "converted_at"),
         purchases.select("user_id", "purchased_at"),
         events.select("user_id", "event_at"),
-        landed_lines.select(_line_owner(), "landed_at"),
     ]
+    if landed_lines is not None:
+        signs_of_life.append(landed_lines.select(_line_owner(), "landed_at"))
     return (
         union_all(rows.toDF("user_id", "seen_at") for rows in signs_of_life)
         .groupBy("user_id")
@@ -76,24 +78,31 @@ def lapsed_users(
     )
 
 
-def find_subjects(requests: DataFrame, lapsed: DataFrame, users: DataFrame, referrals: DataFrame) -> Subjects:
+def find_subjects(
+    users: DataFrame, referrals: DataFrame, requests: DataFrame | None = None, lapsed: DataFrame | None = None
+) -> Subjects:
     """Resolve erasure requests and lapsed users into everyone's ids and emails.
 
     A request gives a ``user_id`` or an ``email``; invitees who never signed up have only the latter.
     Those who asked are erased, and those who merely lapsed are anonymized.
     """
+    requests = users.limit(0) if requests is None else requests
+    lapsed = users.limit(0) if lapsed is None else lapsed
     accounts = users.select("user_id", email_key("email").alias("email_key"))
     asked_emails = requests.select(email_key("email").alias("email_key")).distinct()
-    asked = requests.select("user_id").union(lookup(accounts, asked_emails, "email_key", "left_semi").select("user_id"))
-    subjects = (
-        union_all([asked.withColumn("erase", F.lit(True)), lapsed.select("user_id", F.lit(False).alias("erase"))])
+    asked_by_email = lookup(accounts, asked_emails, "email_key", "left_semi")
+    people = (
+        union_all(
+            rows.select("user_id", F.lit(erase).alias("erase"))
+            for rows, erase in ((requests, True), (asked_by_email, True), (lapsed, False))
+        )
         .where(F.isnotnull("user_id"))
         .groupBy("user_id")
         .agg(F.max("erase").alias("erase"))
     )
-    invited = referrals.select("referred_user_id", email_key("referred_email")).distinct()
-    own_emails = lookup(accounts.union(invited), subjects, "user_id", "left_semi").select("email_key")
-    return Subjects(subjects, own_emails.union(asked_emails).dropna().distinct())
+    invited_as = referrals.select("referred_user_id", email_key("referred_email")).distinct()
+    own_emails = lookup(accounts.union(invited_as), people, "user_id", "left_semi").select("email_key")
+    return Subjects(people, own_emails.union(asked_emails).dropna().distinct())
 
 
 def redact(rows: DataFrame, subjects: Subjects) -> DataFrame:

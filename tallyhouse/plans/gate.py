@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.checks import PASS, Check, mart_checks, run_checks, staging_checks
+from tallyhouse.operators.checks import PASS, Check, run_checks, standard_checks
 from tallyhouse.sources.tables import store
 
 
@@ -18,9 +18,11 @@ class GateReport(NamedTuple):
 
 
 def run_gate(
-    relations: Mapping[str, DataFrame], results_dir: str, run_id: str, extra_checks: Iterable[Check] = ()
+    relations: Mapping[str, DataFrame], results_dir: str, run_id: str, checks: Iterable[Check] | None = None
 ) -> GateReport:
-    """Run the 30 standard checks and any others, storing the results under the run's id."""
-    checks = [*staging_checks(), *mart_checks(), *extra_checks]
-    results = store(run_checks(relations, checks), f"{results_dir}/run_id={run_id}")
+    """Run checks, by default the standard ones, and store the results under the run's id.
+
+    To add checks of your own, pass ``[*standard_checks(), Check(..., failing_rows=...)]``.
+    """
+    results = store(run_checks(relations, checks or standard_checks()), f"{results_dir}/run_id={run_id}")
     return GateReport(results, results.where(F.col("status") != PASS).isEmpty())

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.checks import FAIL, Check, mart_checks, run_checks, staging_checks
+from tallyhouse.operators.checks import FAIL, Check, run_checks, standard_checks
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.loading import ingest_raw, read_exports
 from tallyhouse.plans.records import RunRecords, utc_now, utc_stamp
@@ -50,7 +50,7 @@ class WarehouseRun:
         self.snapshot = warehouse.snapshot(run_id)
         self._read_sources = read_sources
         self._loaded_at = loaded_at or utc_now()
-        self._checks = [*staging_checks(), *mart_checks()] if checks is None else list(checks)
+        self._checks = standard_checks() if checks is None else list(checks)
         self._records = RunRecords(warehouse.spark, warehouse.records_dir, run_id)
 
     def execute(self) -> dict[str, Any]:

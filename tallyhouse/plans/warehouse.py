@@ -20,7 +20,8 @@ from tallyhouse.plans.records import utc_stamp
 from tallyhouse.plans.star_schema import StoredStarSchema, view_name
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Journal, Location
-from tallyhouse.sources.run_files import read_run_artifacts
+from tallyhouse.sources.run_files import read_run_artifacts, read_run_logs
+from tallyhouse.sources.tables import store, table_path
 
 RUN_ID_FORM = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
@@ -104,6 +105,11 @@ class Warehouse:
             F.col("run_id").eqNullSafe(self.current_run()).alias("is_current"),
         )
 
+    def collect_records(self, data_dir: str) -> None:
+        """Store all runs' files as the tables ``run_artifacts`` and ``run_logs`` of a data folder."""
+        store(read_run_artifacts(self.spark, self.records_dir), table_path(data_dir, "run_artifacts"))
+        store(read_run_logs(self.spark, self.records_dir), table_path(data_dir, "run_logs"))
+
     def sql(
         self,
         statement: str,

@@ -1,11 +1,13 @@
-WITH pointers(child_table, child_column, parent_table, id) AS (
-    SELECT 'app_users', 'school_id', 'schools', school_id FROM app_users
-    UNION ALL SELECT 'purchases', 'product_id', 'products', product_id FROM purchases
-    UNION ALL SELECT 'purchases', 'user_id', 'app_users', user_id FROM purchases
-    UNION ALL SELECT 'referrals', 'referrer_user_id', 'app_users', referrer_user_id FROM referrals
-    UNION ALL SELECT 'referrals', 'referred_user_id', 'app_users', referred_user_id FROM referrals
-    UNION ALL SELECT 'app_events', 'user_id', 'app_users', user_id FROM app_events
-    UNION ALL SELECT 'app_events', 'referral_id', 'referrals', referral_id FROM app_events
+WITH keys(child_table, child_column, parent_table, ids) AS (
+    SELECT 'app_users', 'school_id', 'schools', list(school_id) FROM app_users
+    UNION ALL SELECT 'purchases', 'product_id', 'products', list(product_id) FROM purchases
+    UNION ALL SELECT 'purchases', 'user_id', 'app_users', list(user_id) FROM purchases
+    UNION ALL SELECT 'referrals', 'referrer_user_id', 'app_users', list(referrer_user_id) FROM referrals
+    UNION ALL SELECT 'referrals', 'referred_user_id', 'app_users', list(referred_user_id) FROM referrals
+    UNION ALL SELECT 'app_events', 'user_id', 'app_users', list(user_id) FROM app_events
+    UNION ALL SELECT 'app_events', 'referral_id', 'referrals', list(referral_id) FROM app_events
+), pointers AS (
+    SELECT * EXCLUDE (ids), unnest(ifnull(ids, [NULL])) AS id FROM keys
 ), targets(parent_table, id, found) AS (
     SELECT 'schools', school_id, true FROM schools
     UNION SELECT 'products', product_id, true FROM products

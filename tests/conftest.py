@@ -3,6 +3,9 @@ import os
 import pytest
 
 from tallyhouse.session import build_session
+from tallyhouse.sources.files import Journal
+from tests.awkward import write_awkward_folder
+from tests.support import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +36,11 @@ def data_dir(data_root) -> str:
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return f"{data_root}/sf0.1"
+
+
 @pytest.fixture
 def setting(spark):
     """A function that changes a session setting until the end of the test."""
@@ -54,3 +62,30 @@ def setting(spark):
 def nothing_is_small(setting):
     """Make every join take the route that it takes on large tables."""
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """A function that makes one later commit to a table fail after its files are written."""
+    append = Journal.append
+
+    def arm(table_name: str, commit_no: int) -> None:
+        def failing(journal, record, after):
+            if journal.folder.path.endswith(f"/{table_name}/journal") and after["number"] + 1 == commit_no:
+                monkeypatch.setattr(Journal, "append", append)
+                raise OSError("stopped by the test")
+            return append(journal, record, after)
+
+        monkeypatch.setattr(Journal, "append", failing)
+
+    return arm
