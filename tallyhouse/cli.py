@@ -67,7 +67,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _gate(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run the data checks on a data folder, and fail if any does."""
     star = StarSchema(spark, arguments.data_dir)
-    report = run_gate(star, arguments.results_dir, arguments.run_id, standard_checks(*arguments.window))
+    report = run_gate(spark, star, arguments.results_dir, arguments.run_id, standard_checks(*arguments.window))
     _deliver(report.results, arguments)
     return 0 if report.passed else 1
 

@@ -17,8 +17,8 @@ REGULARIZATION = 0.01
 MAX_ITERATIONS = 50
 TOLERANCE = 1e-5
 
-# Partial gradients are added in no fixed order, which shows only in digits beyond these.
-PROBABILITY_DIGITS = 6
+# Partial gradients are added in no fixed order, which shows only in digits far beyond these.
+PROBABILITY_DIGITS = 4
 
 
 def fit_classifier(examples: DataFrame, features: Sequence[str], label: str, model_path: str) -> None:

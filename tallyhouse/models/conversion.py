@@ -12,7 +12,7 @@ from tallyhouse.functions.times import days_between, epoch_hour, timestamp
 from tallyhouse.models.classifier import fit_classifier, with_probability
 from tallyhouse.operators.deliveries import newest_delivery
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.tables import Scratch, store
+from tallyhouse.sources.tables import Scratch, store, store_if_costly
 
 FEATURES = ("email_domain", "user_type", "marketing_channel", "verified", "account_age", "recent_invites")
 
@@ -25,7 +25,7 @@ def invitation_features(referrals: DataFrame, users: DataFrame) -> DataFrame:
     That is the invitee's email domain, the referrer's account, and roughly how many invitations the
     referrer sent in the day before, since bursts seldom convert. No outcome feeds any feature.
     """
-    invitations = (
+    invitations = store_if_costly(
         newest_delivery(
             referrals,
             "referral_id",

@@ -1,6 +1,6 @@
 """Data checks, and the suite that decides whether a snapshot may be published."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -118,21 +118,16 @@ def standard_checks(start: datetime = program.WINDOW_START, end: datetime = prog
     return [*staging_checks(start, end), *mart_checks()]
 
 
-def run_checks(relations: Mapping[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
-    """One row per check with its failures and status, from a single plan over all relations.
+def check_relation(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One row per check of one relation, with its failures and status.
 
     A uniqueness check counts repeated values, not their rows.
     """
-    by_relation: dict[str, list[Check]] = {}
-    for check in checks:
-        by_relation.setdefault(check.relation, []).append(check)
-    counted = union_all(
-        part for name, own_checks in by_relation.items() for part in _count_failures(relations[name], own_checks)
-    )
+    counted = union_all(_count_failures(rows, checks))
     return counted.withColumn("status", F.when(F.col("failures") == 0, PASS).otherwise(FAIL))
 
 
-def _count_failures(rows: DataFrame, checks: list[Check]) -> Iterator[DataFrame]:
+def _count_failures(rows: DataFrame, checks: Sequence[Check]) -> Iterator[DataFrame]:
     """Failure counts for one relation. Its null counts ride along with its first uniqueness check."""
     null_checks = {f"_nulls_{n}": check for n, check in enumerate(checks) if check.check_type == NOT_NULL}
     for check in checks:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import days_between, timestamp
-from tallyhouse.operators.checks import NOT_NULL, UNIQUE, Check, run_checks
+from tallyhouse.operators.checks import NOT_NULL, UNIQUE, Check, check_relation
 from tallyhouse.session import concurrently
 from tallyhouse.sources.schemas import INGESTED_AT
 from tallyhouse.sources.tables import collect_few, literal_table
@@ -131,7 +131,7 @@ def run_critical_tests(relations: Mapping[str, DataFrame], contracts: DataFrame)
             columns = relations[dataset].columns
             forms = filter(None, map(TEST_FORM.fullmatch, sorted(declared[dataset])))
             checks = [Check(dataset, *form.groups()) for form in forms if form[2] in columns]
-            results = run_checks(relations, checks).collect() if checks else []
+            results = check_relation(relations[dataset], checks).collect() if checks else []
         except READ_ERRORS:
             return {}
         return {f"{row.check_type}({row.column_name})": (row.failures, row.status) for row in results}

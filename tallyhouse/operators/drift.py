@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import with_previous_values
 from tallyhouse.operators.runs import documents, run_day, run_ids
+from tallyhouse.sources.tables import store_if_costly
 
 # Schema name, then table name, then the table's columns in order.
 SNAPSHOT_FIELDS = "schemas map<string, map<string, array<struct<column string, type string, nullable string>>>>"
@@ -39,12 +40,10 @@ def schema_history(artifacts: DataFrame) -> DataFrame:
 
 def _paired_tables(artifacts: DataFrame) -> DataFrame:
     """Per pair of consecutive runs that both have a snapshot, each table's ``old`` and ``new`` columns."""
-    pairs = (
-        with_previous_values(run_ids(artifacts), "before", "run_id", 1, block=run_day(), order=["run_id"])
-        .select("run_id", F.explode("before").alias("prev_run_id"))
-    )
+    ordered = with_previous_values(run_ids(artifacts), "before", "run_id", 1, block=run_day(), order=["run_id"])
+    pairs = ordered.select("run_id", F.explode("before").alias("prev_run_id"))
     not_empty = artifacts.where(F.col("body").rlike(r'\A\s*\{\s*"'))
-    snapshots = documents(not_empty, "schema", SNAPSHOT_FIELDS)
+    snapshots = store_if_costly(documents(not_empty, "schema", SNAPSHOT_FIELDS))
     sides = (
         pairs.join(snapshots.toDF("run_id", "new"), "run_id")
         .join(snapshots.toDF("prev_run_id", "old"), "prev_run_id")

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.sizes import estimated_bytes, fits_broadcast
+
 # The share of rows that is looked at to find hot keys. It steers the plan, never the result.
 PROBE_FRACTION = 0.01
 
@@ -16,6 +18,9 @@ MAX_HOT_KEYS = 1000
 # A hot key is spread until it adds at most this share of an average partition to any one.
 HOT_KEY_LOAD = 0.1
 
+# Up to this size, each partition of a table is held in a hash map, which spares sorting both sides.
+HASHED_BYTES_PER_PARTITION = 8 * 2**20
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, with nulls for the columns that one lacks."""
@@ -28,23 +33,6 @@ def side_by_side(*aggregates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return stacked.groupBy(*by).agg(*[F.max(name).alias(name) for name in stacked.columns if name not in by])
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size of a result that has no more rows than the tables it reads.
-
-    Spark estimates a join as the product of its sides, so the size of the inputs caps the estimate.
-    """
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    leaves = plan.collectLeaves()
-    inputs = sum(int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size()))
-    return min(inputs, int(plan.stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -68,9 +56,15 @@ def lookup(
     if fits_broadcast(table):
         joined = rows.join(F.broadcast(table), keys, how)
     else:
+        probe = rows if probe is None else probe
+        if how in ("inner", "left_semi"):
+            rows, probe = rows.dropna(subset=keys), probe.dropna(subset=keys)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot = _hot_keys(rows if probe is None else probe, keys, partitions)
-        joined = _salted_join(rows, table, keys, how, hot, partitions) if hot else rows.join(table, keys, how)
+        hot = _hot_keys(probe, keys, partitions)
+        left, right, join_keys = _salted(rows, table, keys, hot, partitions) if hot else (rows, table, keys)
+        if estimated_bytes(table) <= partitions * HASHED_BYTES_PER_PARTITION:
+            right = right.hint("shuffle_hash")
+        joined = left.join(right, join_keys, how).drop("_slot")
     return joined.select(*rows.columns, *[name for name in joined.columns if name not in rows.columns])
 
 
@@ -88,9 +82,10 @@ def _hot_keys(rows: DataFrame, keys: list[str], partitions: int) -> dict[int, li
     return hot
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: dict[int, list[int]], partitions: int
-) -> DataFrame:
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: list[str], hot: dict[int, list[int]], partitions: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides partitioned alike by a ``_slot``, of which a hot key has several, and the join keys."""
     key_hash = F.xxhash64(*keys)
     ways = F.coalesce(*[F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()], F.lit(1))
 
@@ -102,4 +97,4 @@ def _salted_join(
     # The input partition spreads even identical rows, and is the same when a task is run again.
     spread = placed(rows, F.spark_partition_id() % ways)
     copied = placed(table, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(copied, [*keys, "_slot"], how).drop("_slot")
+    return spread, copied, [*keys, "_slot"]

@@ -2,62 +2,82 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import program
 from tallyhouse.functions import times
+from tallyhouse.functions.measures import or_zero
 from tallyhouse.functions.rules import is_event
 from tallyhouse.operators.deliveries import newest_where
 from tallyhouse.operators.joins import lookup, side_by_side, union_all
 from tallyhouse.operators.ordering import exact_quantiles
-from tallyhouse.sources.tables import store
+from tallyhouse.sources.tables import literal_table, store
 
-ONBOARDING_STEPS = (program.INSTALL, program.ONBOARDING_COMPLETE, program.SCHOOL_LINKED)
-SCANNING_STEPS = (program.INSTALL, program.APP_OPEN, program.SCAN_STARTED, program.SCAN_COMPLETED)
+
+class Funnel(NamedTuple):
+    """Event types that users should go through in order, optionally only as part of a referral."""
+
+    name: str
+    steps: Sequence[str]
+    referred_only: bool = False
+
+    def is_step(self, step_no: int) -> Column:
+        """Whether an event counts for a step, numbered from 1."""
+        has_type = is_event(self.steps[step_no - 1])
+        return has_type & F.isnotnull("referral_id") if self.referred_only else has_type
+
+
+FUNNELS = (
+    Funnel("onboarding", (program.INSTALL, program.ONBOARDING_COMPLETE, program.SCHOOL_LINKED), referred_only=True),
+    Funnel("scanning", (program.INSTALL, program.APP_OPEN, program.SCAN_STARTED, program.SCAN_COMPLETED)),
+)
 FEATURES = (program.INCENTIVE_VIEWED, program.SCAN_COMPLETED, program.INVITE_SENT, program.SCHOOL_LINKED)
 
 # A user's scans are paired within slices of time that are this many timeouts long.
-TIMEOUTS_PER_SLICE = 8
+TIMEOUTS_PER_SLICE = 4
 
 
-def ordered_funnel(events: DataFrame, steps: Sequence[str]) -> DataFrame:
-    """Per step, the users who reach it in order, and the share of the step before who do not.
+def ordered_funnels(events: DataFrame, funnels: Sequence[Funnel] = FUNNELS) -> DataFrame:
+    """Per funnel and step, the users who reach it in order, and the share of the step before who do not.
 
     A user reaches a step at their earliest event of its type at or after reaching the one before.
-    Each step is a lookup and a minimum, so no user's events are ever gathered or sorted.
+    All funnels advance together, by a lookup and a minimum per step, so no user's events are ever
+    gathered or sorted.
     """
     timed = events.where("user_id IS NOT NULL AND event_at IS NOT NULL")
+    walker = ["funnel_no", "user_id"]
     reached, counts = None, []
-    for place, step in enumerate(steps):
-        candidates = timed.where(is_event(step)).select("user_id", "event_at")
+    for step_no in range(1, max(len(funnel.steps) for funnel in funnels) + 1):
+        takes_step = {n: funnel.is_step(step_no) for n, funnel in enumerate(funnels) if step_no <= len(funnel.steps)}
+        candidates = (
+            timed.where(reduce(or_, takes_step.values()))
+            .withColumn("funnel_no", F.explode(F.array(*[F.when(takes, n) for n, takes in takes_step.items()])))
+            .where("funnel_no IS NOT NULL")
+            .select(*walker, "event_at")
+        )
         if reached is not None:
-            candidates = lookup(candidates, reached, "user_id", "inner").where("event_at >= reached_at")
-        reached = candidates.groupBy("user_id").agg(F.min("event_at").alias("reached_at"))
+            candidates = lookup(candidates, reached, walker, "inner").where("event_at >= reached_at")
+        reached = candidates.groupBy(walker).agg(F.min("event_at").alias("reached_at"))
         # Counting the time, not the rows, lets the count share a shuffle with the next step.
-        counts.append(reached.agg(F.count("reached_at").alias(f"users_{place}")))
-
-    users = [F.col(f"users_{place}") for place in range(len(steps))]
-    rows = [
-        F.struct(
-            F.lit(step_no).alias("step_no"),
-            F.lit(step).alias("event_type"),
-            current.alias("users"),
-            F.try_divide(previous - current, previous).alias("drop_rate"),
-        )
-        for step_no, (step, current, previous) in enumerate(zip(steps, users, [F.lit(None), *users]), 1)
-    ]
-    return side_by_side(*counts).select(F.inline(F.array(*rows)))
-
+        users = F.count("reached_at").alias("users")
+        counts.append(reached.groupBy("funnel_no").agg(F.lit(step_no).alias("step_no"), users))
 
-def onboarding_dropoff(events: DataFrame) -> DataFrame:
-    """The ordered funnels of referred users through onboarding, and of all users through a scan."""
-    funnels = {
-        "onboarding": ordered_funnel(events.where(F.col("referral_id").isNotNull()), ONBOARDING_STEPS),
-        "scanning": ordered_funnel(events, SCANNING_STEPS),
-    }
-    return union_all(steps.select(F.lit(name).alias("funnel"), "*") for name, steps in funnels.items())
+    steps = literal_table(
+        events.sparkSession,
+        [(n, funnel.name, *step) for n, funnel in enumerate(funnels) for step in enumerate(funnel.steps, 1)],
+        "funnel_no int, funnel string, step_no int, event_type string",
+    )
+    previous = F.lag("users").over(Window.partitionBy("funnel").orderBy("step_no"))
+    return (
+        side_by_side(steps, *counts, by=["funnel_no", "step_no"])
+        .select("funnel", "step_no", "event_type", or_zero("users").alias("users"))
+        .withColumn("drop_rate", F.try_divide(previous - F.col("users"), previous))
+    )
 
 
 def scan_attempts(events: DataFrame, timeout: timedelta = timedelta(minutes=30)) -> DataFrame:
@@ -169,7 +189,7 @@ def feature_retention(
         & (F.col("created_at") < times.timestamp(period[1] - timedelta(days=retention_days[1])))
     ).select("user_id", "created_at")
 
-    def did(event_type: str, first_day: int, end_day: int):
+    def did(event_type: str, first_day: int, end_day: int) -> Column:
         age = F.col("event_at") - F.col("created_at")
         in_span = (age >= F.lit(timedelta(days=first_day))) & (age < F.lit(timedelta(days=end_day)))
         return F.count_if(is_event(event_type) & in_span) > 0
@@ -186,7 +206,7 @@ def feature_retention(
         .agg(did(program.APP_OPEN, *retention_days).alias("retained"), F.array(*adoptions).alias("adoptions"))
         .select(F.col("retained").cast("int"), F.inline("adoptions"))
     )
-    every_feature = users.sparkSession.range(1).select(F.explode(F.lit(list(features))).alias("feature"))
+    every_feature = literal_table(users.sparkSession, zip(features), "feature string")
     return (
         union_all([per_user, every_feature])
         .groupBy("feature")

@@ -1,5 +1,7 @@
 """The dimensions and facts of the star schema, built from staged sources."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tallyhouse.operators.deliveries import newest_delivery, newest_where
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.staging import stage
 from tallyhouse.sources.schemas import SOURCES
+from tallyhouse.sources.tables import store_if_costly
 
 PURCHASE_FACT_COLUMNS = (
     "purchase_id",
@@ -33,6 +36,10 @@ MILESTONES = {
     "school_linked_at": program.SCHOOL_LINKED,
 }
 
+MILESTONE_EVENT_COLUMNS = ("referral_id", "user_id", "event_type", "event_at")
+
+REWARD_EVENTS = (program.REWARD_AWARDED, program.REWARD_REDEEMED)
+
 # What an award and its redemptions have in common.
 REWARD_KEY = ("referral_id", "user_id", "reward_key")
 
@@ -143,14 +150,14 @@ def fct_referral(
 def current_referral_fact(referrals: DataFrame, events: DataFrame, purchases: DataFrame) -> DataFrame:
     """``fct_referral`` over the newest delivery of each row of three raw tables: one row per referral."""
     return fct_referral(
-        stage(newest_delivery(referrals, "referral_id"), "referrals"),
-        newest_where(events, "event_id", is_milestone(), ["referral_id", "user_id", "event_type", "event_at"]),
+        store_if_costly(stage(newest_delivery(referrals, "referral_id"), "referrals")),
+        newest_where(events, "event_id", is_milestone(), MILESTONE_EVENT_COLUMNS),
         newest_delivery(purchases, "purchase_id", "user_id", "purchased_at"),
     )
 
 
-def reward_events(events: DataFrame, *event_types: str) -> DataFrame:
-    """The events of the given reward types, with the ``reward_type`` that their metadata names."""
+def reward_events(events: DataFrame, event_types: Sequence[str] = REWARD_EVENTS) -> DataFrame:
+    """Awards and redemptions, or only one of the two, with the ``reward_type`` that their metadata names."""
     return events.where(rules.is_event(*event_types)).select(
         "event_type", "referral_id", "user_id", rules.reward_type().alias("reward_type"), "event_at"
     )
@@ -193,4 +200,4 @@ def fct_rewards(events: DataFrame) -> DataFrame:
     It records what happened, not what was allowed: eligibility is not consulted, a redemption may
     precede its award, and an award given at two times has two rows with one ``reward_id``.
     """
-    return reward_ledger(reward_events(events, program.REWARD_AWARDED, program.REWARD_REDEEMED))
+    return reward_ledger(store_if_costly(reward_events(events)))

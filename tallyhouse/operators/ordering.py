@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import lookup, union_all
 
 ROWS_PER_CHUNK = 10_000
 HASH_BLOCKS = 8192
@@ -117,7 +117,7 @@ def exact_quantiles(
         return F.sum(F.when(distance < 1, (1 - distance) * value))
 
     return (
-        ranked.join(sizes, "_group")
+        lookup(ranked, sizes, "_group", probe=values)
         .groupBy("_group")
         .agg(*[quantile(q).alias(name) for name, q in quantiles.items()])
         .select("_group.*", *quantiles)

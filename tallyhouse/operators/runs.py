@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import is_json_object, json_envelope, text_lines
 from tallyhouse.operators.ordering import with_previous_values
+from tallyhouse.sources.tables import store_if_costly
 
 MANIFEST_FIELDS = """
     status string, failed_step string, duration_seconds double,
@@ -28,7 +29,7 @@ MAX_MESSAGE_LENGTH = 300
 
 
 def run_day() -> Column:
-    """The start of the run id, its date, as a block of runs that are next to each other in order."""
+    """The date that starts a run id: a block of consecutive runs, of which there is at most one a second."""
     return F.substring("run_id", 1, len("yyyyMMdd"))
 
 
@@ -91,7 +92,7 @@ def step_duration_regressions(
     artifacts: DataFrame, history: int = 10, min_history: int = 5, factor: float = 2.0
 ) -> DataFrame:
     """Each successful step against the median of its last ``history`` successful durations."""
-    steps = (
+    steps = store_if_costly(
         run_steps(artifacts)
         .where("return_code = 0 AND step_name IS NOT NULL AND step_seconds IS NOT NULL")
         .select("run_id", "step_no", "step_name", "step_seconds")

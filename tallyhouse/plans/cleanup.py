@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.cleanup import REASON, screen
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import concurrently
-from tallyhouse.sources.tables import Scratch, store, table_path
+from tallyhouse.sources.tables import Scratch, literal_table, store, table_path
 
 
 class CleanedSource(NamedTuple):
@@ -46,7 +46,7 @@ def cleanup_summary(cleaned: Mapping[str, CleanedSource]) -> DataFrame:
         for part, rows in source._asdict().items()
     )
     delivered, kept, quarantined = (F.count_if(F.col("part") == part) for part in CleanedSource._fields)
-    names = tagged.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(cleaned))).alias("table_name"))
+    names = literal_table(tagged.sparkSession, zip(cleaned), "table_name string")
     return (
         union_all([tagged, names])
         .groupBy("table_name")

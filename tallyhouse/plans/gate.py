@@ -3,11 +3,26 @@
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.checks import PASS, Check, run_checks, standard_checks
-from tallyhouse.sources.tables import store
+from tallyhouse.operators.checks import Check, check_relation, standard_checks
+from tallyhouse.session import concurrently
+from tallyhouse.sources.tables import literal_table, store
+
+RESULT_SCHEMA = "relation string, check_type string, column_name string, failures bigint, status string"
+
+
+class CheckResult(NamedTuple):
+    """What one check found."""
+
+    relation: str
+    check_type: str
+    column_name: str
+    failures: int
+    status: str
+
+    def __str__(self) -> str:
+        return f"{self.check_type}({self.relation}.{self.column_name}): {self.failures} failures"
 
 
 class GateReport(NamedTuple):
@@ -17,12 +32,26 @@ class GateReport(NamedTuple):
     passed: bool
 
 
+def run_checks(spark: SparkSession, relations: Mapping[str, DataFrame], checks: Iterable[Check]) -> list[CheckResult]:
+    """Run every check, whatever the others find. The relations are checked side by side."""
+    by_relation: dict[str, list[Check]] = {}
+    for check in checks:
+        by_relation.setdefault(check.relation, []).append(check)
+    found = concurrently(spark, lambda name: check_relation(relations[name], by_relation[name]).collect(), by_relation)
+    return [CheckResult(*row) for rows in found.values() for row in rows]
+
+
 def run_gate(
-    relations: Mapping[str, DataFrame], results_dir: str, run_id: str, checks: Iterable[Check] | None = None
+    spark: SparkSession,
+    relations: Mapping[str, DataFrame],
+    results_dir: str,
+    run_id: str,
+    checks: Iterable[Check] | None = None,
 ) -> GateReport:
     """Run checks, by default the standard ones, and store the results under the run's id.
 
     To add checks of your own, pass ``[*standard_checks(), Check(..., failing_rows=...)]``.
     """
-    results = store(run_checks(relations, checks or standard_checks()), f"{results_dir}/run_id={run_id}")
-    return GateReport(results, results.where(F.col("status") != PASS).isEmpty())
+    results = run_checks(spark, relations, standard_checks() if checks is None else checks)
+    stored = store(literal_table(spark, results, RESULT_SCHEMA), f"{results_dir}/run_id={run_id}")
+    return GateReport(stored, not any(result.failures for result in results))

@@ -32,8 +32,10 @@ def merge_purchase_load(
     """
     fact = PartitionedTable(purchases.sparkSession, path, "purchase_date")
     if not fact.has_applied(load):
-        rows = marts.fct_purchase(newest_delivery(purchases, "purchase_id"), users, products, INGESTED_AT)
-        fact.upsert(load, rows, key=["purchase_id"], version=INGESTED_AT)
+        with Scratch(purchases.sparkSession) as scratch:
+            current = scratch.keep(newest_delivery(purchases, "purchase_id"))
+            rows = marts.fct_purchase(current, users, products, INGESTED_AT)
+            fact.upsert(load, rows, key=["purchase_id"], version=INGESTED_AT)
     return fact
 
 

@@ -54,7 +54,7 @@ class RunRecords:
         self._write("manifest", manifest)
 
     def write_results(self, checks: list[Mapping[str, Any]]) -> None:
-        """Record rows of ``run_checks``, replacing those of an earlier attempt."""
+        """Record the results of checks, replacing those of an earlier attempt."""
         results = [
             {
                 "unique_id": "test.tallyhouse.{check_type}_{relation}_{column_name}".format_map(check),

@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import marts
 from tallyhouse.operators.deliveries import newest_delivery
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.session import concurrently
+from tallyhouse.session import all_at_once
 from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.schemas import INGESTED_AT, TABLES
+from tallyhouse.sources.sizes import fits_broadcast
 from tallyhouse.sources.tables import Scratch
 
-EVENT_COLUMNS = ("event_id", "user_id", "event_type", "event_at", "referral_id", INGESTED_AT)
-PURCHASE_COLUMNS = ("purchase_id", "user_id", "purchased_at", INGESTED_AT)
-
 
 class ReferralFact:
     """One row per referral, equal to ``fct_referral`` over the newest delivery of everything.
@@ -27,6 +25,7 @@ class ReferralFact:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.fact = PartitionedTable.by_id(spark, f"{folder}/fact", "referral_id")
+        self._affected = PartitionedTable.by_id(spark, f"{folder}/affected", "referral_id")
         self._milestones = PartitionedTable.by_id(spark, f"{folder}/milestones", "event_id")
         self._purchases = PartitionedTable.by_id(spark, f"{folder}/purchase_times", "purchase_id")
 
@@ -36,60 +35,51 @@ class ReferralFact:
 
     def apply(self, load: str, referrals: DataFrame, events: DataFrame, purchases: DataFrame) -> None:
         """Bring the fact up to date with one load of the three raw tables."""
-        tables = (self.fact, self._milestones, self._purchases)
-        if all(table.has_applied(load) for table in tables):
+        if self.fact.has_applied(load):
             return
-        unfinished = {name for name in self.fact.loads if not all(table.has_applied(name) for table in tables)}
-        if unfinished - {load}:
+        if unfinished := set(self._affected.loads) - {*self.fact.loads, load}:
             raise RuntimeError(f"load {unfinished.pop()} stopped midway and must be applied again first")
 
+        purchase_times = purchases.select("purchase_id", "user_id", "purchased_at", INGESTED_AT)
         with Scratch(self.spark) as scratch:
-            plans = {
-                "events": lambda: self._milestone_changes(events.select(*EVENT_COLUMNS)),
-                "purchases": lambda: newest_delivery(purchases.select(*PURCHASE_COLUMNS), "purchase_id"),
-            }
-            new = concurrently(self.spark, lambda name: scratch.keep(plans[name]()), plans)
-            # The fact goes first: the versions that a load replaces tell which referrals it affects,
-            # and after a stop they are still there to tell it again.
-            if not self.fact.has_applied(load):
-                changes = self._recomputed(scratch, referrals, new["events"], new["purchases"])
-                self.fact.upsert(load, changes, key=["referral_id"])
-            self._milestones.upsert(load, new["events"], key=["event_id"], version=INGESTED_AT)
-            self._purchases.upsert(load, new["purchases"], key=["purchase_id"], version=INGESTED_AT)
+            new_events = scratch.keep(self._milestone_changes(events))
+            new_purchases = scratch.keep(newest_delivery(purchase_times, "purchase_id"))
+            # The versions that a load replaces help to tell which referrals it affects. So that a stop
+            # cannot lose track of those, they are stored before the side tables change.
+            self._affected.replace_all(load, self._affected_by(referrals, new_events, new_purchases))
+            all_at_once(
+                self.spark,
+                lambda: self._milestones.upsert(load, new_events, key=["event_id"], version=INGESTED_AT),
+                lambda: self._purchases.upsert(load, new_purchases, key=["purchase_id"], version=INGESTED_AT),
+            )
+        self.fact.upsert(load, self._recomputed(self._affected.read()), key=["referral_id"])
 
     def _milestone_changes(self, events: DataFrame) -> DataFrame:
-        """The load's newest delivery of each event that is a milestone, or was one before."""
-        ids = union_all([events.where(marts.is_milestone()), _stored(self._milestones, events)]).select("event_id")
-        return newest_delivery(lookup(events, ids.distinct(), "event_id", "left_semi"), "event_id")
-
-    def _recomputed(self, scratch: Scratch, referrals: DataFrame, events: DataFrame, purchases: DataFrame) -> DataFrame:
-        """New fact rows for the referrals that the load's rows, or the ones they replace, concern."""
-        referrals = referrals.select(*TABLES["referrals"].names).withColumn("referred_email", F.lower("referred_email"))
-        if not self.fact.exists:
-            return marts.fct_referral(newest_delivery(referrals, "referral_id"), events, purchases)
-
-        known = self.fact.read().select(*referrals.columns)
-        touched_events, current_events = _merged(self._milestones.read(), events, "event_id")
-        touched_purchases, current_purchases = _merged(self._purchases.read(), purchases, "purchase_id")
-        buyers = touched_purchases.select(F.col("user_id").alias("referred_user_id")).distinct()
-        concerned = [referrals, touched_events, lookup(known, buyers, "referred_user_id", "left_semi")]
-        ids = union_all(rows.select("referral_id") for rows in concerned).distinct()
-        affected = scratch.keep(
-            newest_delivery(known.join(ids, "referral_id", "left_semi").unionByName(referrals), "referral_id")
-        )
-        referred = affected.select(F.col("referred_user_id").alias("user_id")).distinct()
-        return marts.fct_referral(
-            affected,
-            lookup(current_events, referred, "user_id", "left_semi"),
-            lookup(current_purchases, referred, "user_id", "left_semi"),
-        )
-
-
-def _stored(table: PartitionedTable, like: DataFrame) -> DataFrame:
-    return table.read() if table.exists else like.limit(0)
-
-
-def _merged(stored: DataFrame, changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The old and new versions of the changed rows, and the whole table as it will be."""
-    touched = stored.join(changes, key, "left_semi").unionByName(changes)
-    return touched, stored.join(changes, key, "left_anti").unionByName(newest_delivery(touched, key))
+        """The load's newest delivery of each milestone event; an empty one where it has ceased to be."""
+        values = [F.when(marts.is_milestone(), F.col(name)).alias(name) for name in marts.MILESTONE_EVENT_COLUMNS]
+        ids = events.where(marts.is_milestone()).select("event_id")
+        if self._milestones.exists:
+            ids = ids.union(self._milestones.read_beside(events).select("event_id"))
+        relevant = lookup(events.select("event_id", *values, INGESTED_AT), ids.distinct(), "event_id", "left_semi")
+        return newest_delivery(relevant, "event_id")
+
+    def _affected_by(self, referrals: DataFrame, events: DataFrame, purchases: DataFrame) -> DataFrame:
+        """The newest delivery of each referral that the load's rows, or the ones they replace, concern."""
+        rows = referrals.select(*TABLES["referrals"].names).withColumn("referred_email", F.lower("referred_email"))
+        if self.fact.exists:
+            known = self.fact.read().select(*rows.columns)
+            replaced_events = self._milestones.read_beside(events).join(events, "event_id", "left_semi")
+            replaced_purchases = self._purchases.read_beside(purchases).join(purchases, "purchase_id", "left_semi")
+            buyers = union_all([purchases, replaced_purchases]).selectExpr("user_id AS referred_user_id").distinct()
+            concerned = [rows, events, replaced_events, lookup(known, buyers, "referred_user_id", "left_semi")]
+            ids = union_all(part.select("referral_id") for part in concerned).distinct()
+            rows = rows.unionByName(known.join(ids, "referral_id", "left_semi"))
+        return newest_delivery(rows, "referral_id")
+
+    def _recomputed(self, referrals: DataFrame) -> DataFrame:
+        history = [self._milestones.read(), self._purchases.read()]
+        referred = referrals.selectExpr("referred_user_id AS user_id")
+        if fits_broadcast(referred):
+            # The history of a few users is picked out as it is scanned, so the rest is never shuffled.
+            history = [rows.join(F.broadcast(referred), "user_id", "left_semi") for rows in history]
+        return marts.fct_referral(referrals, *history)

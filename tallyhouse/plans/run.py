@@ -7,8 +7,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.checks import FAIL, Check, run_checks, standard_checks
+from tallyhouse.operators.checks import Check, standard_checks
 from tallyhouse.operators.joins import union_all
+from tallyhouse.plans.gate import run_checks
 from tallyhouse.plans.loading import ingest_raw, read_exports
 from tallyhouse.plans.records import RunRecords, utc_now, utc_stamp
 from tallyhouse.plans.star_schema import MARTS, RAW, STAGING
@@ -101,11 +102,11 @@ class WarehouseRun:
         return self._check([check for check in self._checks if check.relation in MARTS])
 
     def _check(self, checks: list[Check]) -> dict[str, Any]:
-        results = [row.asDict() for row in run_checks(self.snapshot, checks).collect()] if checks else []
-        failed = [result for result in results if result["status"] == FAIL]
+        results = run_checks(self.warehouse.spark, self.snapshot, checks)
+        failed = [result for result in results if result.failures]
         for result in failed:
-            self._records.log("ERROR {check_type}({relation}.{column_name}): {failures} failures".format_map(result))
-        return {"checks": results, "failed_checks": len(failed)}
+            self._records.log(f"ERROR {result}")
+        return {"checks": [result._asdict() for result in results], "failed_checks": len(failed)}
 
     def _attempt(self, step: Callable[[], dict[str, Any]]) -> tuple[dict[str, Any], Exception | None]:
         """Run a step, and return its manifest entry with the error that it raised, if any."""

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import marts
 from tallyhouse.operators.health import table_row_counts
-from tallyhouse.operators.joins import estimated_bytes, union_all
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.staging import stage
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.schemas import SOURCES
+from tallyhouse.sources.sizes import estimated_bytes
 from tallyhouse.sources.tables import read_table, store, table_path
 
 # Each relation of the first two layers, and the source that it holds.

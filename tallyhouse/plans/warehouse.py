@@ -14,8 +14,9 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.checks import FAIL, Check, run_checks
+from tallyhouse.operators.checks import Check
 from tallyhouse.operators.runs import run_steps
+from tallyhouse.plans.gate import run_checks
 from tallyhouse.plans.records import utc_stamp
 from tallyhouse.plans.star_schema import StoredStarSchema, view_name
 from tallyhouse.session import concurrently
@@ -86,10 +87,9 @@ class Warehouse:
         """Write marts that were built elsewhere, check what was stored, and publish if all pass."""
         snapshot = self.draft(run_id)
         concurrently(self.spark, lambda name: snapshot.store_mart(name, marts[name]), marts)
-        if checks := list(checks):
-            failed = [row for row in run_checks(snapshot, checks).collect() if row.status == FAIL]
-            if failed:
-                raise ChecksFailed(", ".join(f"{row.check_type}({row.relation}.{row.column_name})" for row in failed))
+        failed = [str(result) for result in run_checks(self.spark, snapshot, checks) if result.failures]
+        if failed:
+            raise ChecksFailed("; ".join(failed))
         self.publish(run_id)
 
     def run_report(self) -> DataFrame:

@@ -62,7 +62,7 @@ def active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def onboarding_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where users drop out of onboarding and of receipt scanning, as ordered funnels."""
-    return journeys.onboarding_dropoff(read_table(spark, data_dir, "app_events"))
+    return journeys.ordered_funnels(read_table(spark, data_dir, "app_events"))
 
 
 def scan_attempts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,5 +99,4 @@ def referral_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reward_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every award and redemption, with the reward type that its metadata names."""
-    events = read_table(spark, data_dir, "app_events")
-    return marts.reward_events(events, program.REWARD_AWARDED, program.REWARD_REDEEMED)
+    return marts.reward_events(read_table(spark, data_dir, "app_events"))

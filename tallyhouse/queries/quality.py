@@ -16,13 +16,13 @@ from tallyhouse.sources.tables import new_folder, read_sources, read_table, read
 
 logger = logging.getLogger(__name__)
 
-# When the period's data contracts are reviewed, in UTC.
-CONTRACT_REVIEW = datetime(2024, 7, 4, 12)
+# When the period's data contracts are judged, in UTC.
+CONTRACTS_DUE = datetime(2024, 7, 4, 12)
 
 
 def quality_gate(spark: SparkSession, data_dir: str, out: str | None = None, run_id: str = "r1") -> DataFrame:
     """Run and store the 30 checks that decide whether a snapshot may be published."""
-    report = run_gate(StarSchema(spark, data_dir), out or new_folder(spark, "checks"), run_id)
+    report = run_gate(spark, StarSchema(spark, data_dir), out or new_folder(spark, "checks"), run_id)
     if not report.passed:
         logger.warning("the quality gate failed for run %s", run_id)
     return report.results
@@ -87,7 +87,7 @@ def _verdicts(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
 
 
 def contract_evaluation(
-    spark: SparkSession, data_dir: str, out: str | None = None, as_of: datetime = CONTRACT_REVIEW
+    spark: SparkSession, data_dir: str, out: str | None = None, as_of: datetime = CONTRACTS_DUE
 ) -> DataFrame:
     """Judge every dataset against its data contract, and store the verdicts with their totals."""
     out = out or new_folder(spark, "contracts")
@@ -96,7 +96,7 @@ def contract_evaluation(
     return verdicts.drop("primary_key", "description", "critical_tests")
 
 
-def contract_summary(spark: SparkSession, data_dir: str, as_of: datetime = CONTRACT_REVIEW) -> DataFrame:
+def contract_summary(spark: SparkSession, data_dir: str, as_of: datetime = CONTRACTS_DUE) -> DataFrame:
     """How many data contracts pass, fail and cannot be judged."""
     return contracts.contract_summary(_verdicts(spark, data_dir, as_of))
 

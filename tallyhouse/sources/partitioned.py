@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import Journal, Location
-from tallyhouse.sources.tables import Scratch, collect_few
+from tallyhouse.sources.tables import Scratch, collect_few, partitioned_writer
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -181,8 +181,7 @@ class PartitionedTable:
 
     def _commit(self, load: LoadId, rows: DataFrame, replacing: Collection[str]) -> None:
         folder = f"write=n{self._state['number'] + 1}-{uuid.uuid4().hex[:12]}"
-        # Rebalancing gives few files per partition, and splits a hot partition over many tasks.
-        rows.hint("rebalance", self._column).write.partitionBy(self._column).parquet(f"{self.path}/data/{folder}")
+        partitioned_writer(rows, self._column).parquet(f"{self.path}/data/{folder}")
 
         folders = {value: names for value, names in self.folders.items() if value not in replacing}
         for name in self._written(folder):

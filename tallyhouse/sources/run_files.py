@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tallyhouse.functions.parsing import text_lines
 from tallyhouse.sources.schemas import TABLES
+from tallyhouse.sources.tables import file_stream
 
 ARTIFACT_NAME = r"^(manifest|schema|results)_(.+)\.json$"
 LOG_NAME = r"^run_(.+)\.log$"
@@ -42,7 +43,7 @@ def read_run_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_landing_files(spark: SparkSession, folder: str, feed: str, *, stream: bool = False) -> DataFrame:
     """One row per line of a feed's CSV files, landed at the time the file was last modified."""
-    reader = spark.readStream if stream else spark.read
+    reader = file_stream(spark) if stream else spark.read
     files = reader.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
     since_epoch = F.unix_micros("_metadata.file_modification_time") * F.expr("INTERVAL 1 MICROSECOND")
     return files.select(

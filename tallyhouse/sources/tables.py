@@ -6,19 +6,26 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyhouse.session import is_local
 from tallyhouse.sources.files import Location, OwnFolder
 from tallyhouse.sources.schemas import SOURCES, TABLES
+from tallyhouse.sources.sizes import estimated_bytes, scanned_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Up to this size, starting a job takes about as long as the work that it does.
+SMALL_BYTES = 8 * 2**20
+
 # Lists of partitions, contracts and the like are far shorter than this.
 MAX_COLLECTED_ROWS = 100_000
 
+FILES_PER_BATCH = 1000
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of tables keeps the table ``name``, as one file or a folder of files."""
@@ -40,6 +47,11 @@ def read_sources(spark: SparkSession, folder: str, names: Iterable[str] = SOURCE
     return {name: read_table(spark, folder, name) for name in names}
 
 
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader of arriving files that, unlike Spark's default, also takes those over a week old."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
@@ -60,6 +72,17 @@ def new_folder(spark: SparkSession, label: str = "table") -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+    """A writer that lays rows out by a column, in few files per partition.
+
+    Rebalancing splits a hot partition over many tasks. It would also merge a small table into one
+    task, which would then open hundreds of files in turn, so a small table is spread instead.
+    """
+    if estimated_bytes(rows) > SMALL_BYTES:
+        return rows.hint("rebalance", column).write.partitionBy(column)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column).write.partitionBy(column)
+
+
 def store(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write a table, replacing any at ``path``, and return the stored rows.
 
@@ -70,16 +93,17 @@ def store(rows: DataFrame, path: str | None = None, partition_by: str | None = N
     if path:
         Location(spark, path).require_replaceable()
     path = path or new_folder(spark)
-    if partition_by:
-        # Rebalancing gives few files per partition, and splits a hot partition over many tasks.
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    else:
-        writer = rows.write
+    writer = partitioned_writer(rows, partition_by) if partition_by else rows.write
     writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def store_if_costly(rows: DataFrame) -> DataFrame:
+    """Prepare rows that several steps will read: store them if computing them takes a large scan."""
+    return store(rows) if scanned_bytes(rows) > SMALL_BYTES else rows
+
+
 class Scratch(OwnFolder):
     """Intermediate tables in the shared folder that are needed only within a ``with`` block."""
 

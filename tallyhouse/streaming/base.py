@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.schemas import TABLES
-from tallyhouse.sources.tables import read_table, table_path
+from tallyhouse.sources.tables import FILES_PER_BATCH, file_stream, read_table, table_path
 
 
 class StreamJob(ABC):
@@ -61,6 +61,6 @@ class StreamJob(ABC):
         return self.catch_up(watch_table(self.spark, path, table, max(len(rows.inputFiles()) // batches, 1)))
 
 
-def watch_table(spark: SparkSession, path: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+def watch_table(spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files that are, or will be, in a folder of the input table ``name``."""
-    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return file_stream(spark, files_per_batch).schema(TABLES[name]).parquet(path)

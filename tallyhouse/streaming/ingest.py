@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import landing
 from tallyhouse.operators.deliveries import newest_delivery
 from tallyhouse.operators.joins import union_all
-from tallyhouse.session import concurrently
+from tallyhouse.session import all_at_once
 from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.schemas import INGESTED_AT, SOURCES
 from tallyhouse.sources.tables import Scratch
@@ -33,8 +33,11 @@ class LandingIngest(StreamJob):
 
         with Scratch(self.spark) as scratch:
             lines = scratch.keep(landing.validate_lines(batch, self.feed))
-            parts = {self.raw: landing.accepted_lines(lines), self.quarantine: landing.rejected_lines(lines)}
-            concurrently(self.spark, lambda table: table.append(batch_id, stamped(parts[table])), parts)
+            all_at_once(
+                self.spark,
+                lambda: self.raw.append(batch_id, stamped(landing.accepted_lines(lines))),
+                lambda: self.quarantine.append(batch_id, stamped(landing.rejected_lines(lines))),
+            )
 
     def read(self) -> DataFrame:
         """Every line with its outcome, and its typed fields if it was accepted."""

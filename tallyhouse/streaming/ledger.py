@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse import program
 from tallyhouse.operators import marts
 from tallyhouse.operators.joins import lookup
+from tallyhouse.session import all_at_once
 from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.tables import Scratch
 from tallyhouse.streaming.base import StreamJob
@@ -25,13 +25,15 @@ class RewardLedger(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         party = ["referral_id", "user_id"]
         with Scratch(self.spark) as scratch:
-            arrived = scratch.keep(
-                marts.reward_events(batch, program.REWARD_AWARDED, program.REWARD_REDEEMED).distinct()
-            )
+            arrived = scratch.keep(marts.reward_events(batch).distinct())
             earlier = lookup(self._events.read_beside(arrived), arrived.select(party).distinct(), party, "left_semi")
             rows = marts.reward_ledger(arrived.unionByName(earlier))
-            self.ledger.upsert(batch_id, rows, key=[*party, "reward_type", "awarded_at"])
-            self._events.append(batch_id, arrived)
+            # Seeing an event twice changes nothing, so it does not matter which table commits first.
+            all_at_once(
+                self.spark,
+                lambda: self.ledger.upsert(batch_id, rows, key=[*party, "reward_type", "awarded_at"]),
+                lambda: self._events.append(batch_id, arrived),
+            )
 
     def read(self) -> DataFrame:
         return self.ledger.read()

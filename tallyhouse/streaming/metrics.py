@@ -7,6 +7,7 @@ from tallyhouse import program
 from tallyhouse.functions.rules import is_event
 from tallyhouse.operators.engagement import DAILY_STEPS, FUNNEL_STEPS, step_counts
 from tallyhouse.operators.joins import lookup
+from tallyhouse.session import all_at_once
 from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.tables import Scratch
 from tallyhouse.streaming.base import StreamJob
@@ -62,7 +63,8 @@ class ReferralVelocity(StreamJob):
         invitations = batch.select("referrer_user_id", F.to_date("sent_at").alias("d"), "referral_id", "sent_at")
         with Scratch(self.spark) as scratch:
             arrived = scratch.keep(invitations.dropna().distinct())
-            earlier = lookup(self._invitations.read_beside(arrived), arrived.select(group).distinct(), group, "left_semi")
+            same_weeks = self._invitations.read_beside(arrived)
+            earlier = lookup(same_weeks, arrived.select(group).distinct(), group, "left_semi")
             alerts = (
                 arrived.unionByName(earlier)
                 .groupBy(group)
@@ -73,8 +75,12 @@ class ReferralVelocity(StreamJob):
                 )
                 .where(F.col("invites_sent") >= self.threshold)
             )
-            self.alerts.upsert(batch_id, alerts, key=group)
-            self._invitations.append(batch_id, arrived)
+            # Seeing an invitation twice changes nothing, so it does not matter which table commits first.
+            all_at_once(
+                self.spark,
+                lambda: self.alerts.upsert(batch_id, alerts, key=group),
+                lambda: self._invitations.append(batch_id, arrived),
+            )
 
     def read(self) -> DataFrame:
         return self.alerts.read()

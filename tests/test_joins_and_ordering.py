@@ -6,7 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import ordering
-from tallyhouse.operators.joins import fits_broadcast, lookup
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.sizes import fits_broadcast
 from tallyhouse.sources.tables import literal_table
 from tests.support import assert_same_table, rows_of
 

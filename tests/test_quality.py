@@ -13,7 +13,7 @@ from tests.support import assert_same_table, at, rows_of, run_sql, table, write_
 def test_uniqueness_counts_values_and_not_null_counts_rows(spark):
     rows = literal_table(spark, [(1, 1), (1, 2), (1, 2), (None, 3), (None, 3)], "a int, b int")
     suite = [Check("t", check_type, column) for check_type in ("not_null", "unique") for column in "ab"]
-    assert rows_of(checks.run_checks({"t": rows}, suite)) == [
+    assert rows_of(checks.check_relation(rows, suite)) == [
         ("t", "not_null", "a", 2, "fail"),
         ("t", "not_null", "b", 0, "pass"),
         ("t", "unique", "a", 1, "fail"),
@@ -37,8 +37,8 @@ def test_one_event_in_a_thousand_may_lie_outside_the_window(spark, outside, fail
 def test_the_gate_takes_further_checks_and_keeps_each_runs_results(spark, tmp_path):
     star = StarSchema(spark, write_data_folder(tmp_path / "data", products=[{"price": -1.0}, {"price": 2.0}]))
     positive = Check("dim_product", "positive", "price", lambda rows: rows.where("price <= 0"))
-    assert run_gate(star, f"{tmp_path}/results", "a").passed
-    assert not run_gate(star, f"{tmp_path}/results", "b", [*checks.standard_checks(), positive]).passed
+    assert run_gate(spark, star, f"{tmp_path}/results", "a").passed
+    assert not run_gate(spark, star, f"{tmp_path}/results", "b", [*checks.standard_checks(), positive]).passed
     stored = spark.read.parquet(f"{tmp_path}/results").groupBy("run_id").agg(F.count("*"), F.sum("failures"))
     assert rows_of(stored) == [("a", 30, 0), ("b", 31, 1)]
 

@@ -74,7 +74,7 @@ def test_the_timeline_has_days_with_only_redemptions_and_ends_with_undated_award
 
 def test_a_funnel_step_counts_only_at_or_after_the_one_before(spark):
     log = events(spark, ("b", "2024-03-01"), ("c", "2024-03-01"), ("a", "2024-03-02"), ("b", "2024-03-02"))
-    assert rows_of(journeys.ordered_funnel(log, "abcd")) == [
+    assert rows_of(journeys.ordered_funnels(log, [journeys.Funnel("letters", "abcd")]).drop("funnel")) == [
         (1, "a", 1, None),
         (2, "b", 1, 0.0),
         (3, "c", 0, 1.0),

@@ -10,20 +10,24 @@ from tallyhouse.streaming.ledger import RewardLedger
 from tallyhouse.streaming.metrics import DailyActivity, ReferralVelocity
 from tests.support import assert_same_table, at, rows_of, run_sql, table
 
-# Each stream, and the table that it commits to last, so that a stop there leaves a batch half applied.
-LAST_TABLES = {
-    "stream_landing_ingest": "quarantine",
-    "stream_event_dedup": "events",
-    "stream_daily_activity": "counted",
-    "stream_referral_velocity": "invitations",
-    "stream_reward_ledger": "reward_events",
-}
+# Each stream with each of its tables, since a stop before any one commit leaves a batch half applied.
+STOPS = [
+    ("stream_landing_ingest", "raw"),
+    ("stream_landing_ingest", "quarantine"),
+    ("stream_event_dedup", "events"),
+    ("stream_daily_activity", "counts"),
+    ("stream_daily_activity", "counted"),
+    ("stream_referral_velocity", "alerts"),
+    ("stream_referral_velocity", "invitations"),
+    ("stream_reward_ledger", "ledger"),
+    ("stream_reward_ledger", "reward_events"),
+]
 
 
-@pytest.mark.parametrize("name", LAST_TABLES)
-def test_a_stream_resumes_after_a_stop_in_mid_batch(spark, awkward_dir, tmp_path, stop_before_commit, name):
+@pytest.mark.parametrize(("name", "table_name"), STOPS)
+def test_a_stream_resumes_after_a_stop_in_mid_batch(spark, awkward_dir, tmp_path, stop_before_commit, name, table_name):
     query = catalog()[name]
-    stop_before_commit(LAST_TABLES[name], 2)
+    stop_before_commit(table_name, 2)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         query(spark, awkward_dir, str(tmp_path))
     assert_same_table(query(spark, awkward_dir, str(tmp_path)), run_sql(awkward_dir, sql.statement(name)))
