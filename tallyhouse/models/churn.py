@@ -72,7 +72,7 @@ def churn_features(days: DataFrame, users: DataFrame, cutoff: date) -> DataFrame
 def score_churn(events: DataFrame, users: DataFrame, purchases: DataFrame, cutoff: date, folder: str) -> DataFrame:
     """Score the users active at ``cutoff``, learning from the last period whose outcome is known then.
 
-    The model and the predictions are stored in ``folder``, which must not hold an earlier model.
+    The model joins the earlier ones in ``<folder>/models``, and ``<folder>/predictions`` is replaced.
     """
     period = timedelta(days=PERIOD_DAYS)
     learned_at = cutoff - period
@@ -80,6 +80,7 @@ def score_churn(events: DataFrame, users: DataFrame, purchases: DataFrame, cutof
         days = scratch.keep(
             active_days(events, purchases, learned_at - timedelta(days=max(LOOKBACKS)), cutoff + period)
         )
-        fit_classifier(scratch.keep(churn_features(days, users, learned_at)), FEATURES, "churned", f"{folder}/model")
-        scored = with_probability(churn_features(days, users, cutoff), f"{folder}/model")
+        examples = scratch.keep(churn_features(days, users, learned_at))
+        model = fit_classifier(examples, FEATURES, "churned", f"{folder}/models")
+        scored = with_probability(churn_features(days, users, cutoff), model)
         return store(scored.select("user_id", "probability", "churned"), f"{folder}/predictions")

@@ -1,6 +1,7 @@
 """A logistic regression that is fitted, stored, and applied from where it was stored."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -21,8 +22,8 @@ TOLERANCE = 1e-5
 PROBABILITY_DIGITS = 4
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str], label: str, model_path: str) -> None:
-    """Fit a boolean ``label`` on numeric and text features, and store the model at an unused path.
+def fit_classifier(examples: DataFrame, features: Sequence[str], label: str, models_dir: str) -> str:
+    """Fit a boolean ``label`` on numeric and text features, store the model and return its path.
 
     A null feature counts as 0, or as none of its categories. One featureless example of each class
     is added as a prior, so the model is defined even if the examples lack a class or are none.
@@ -31,7 +32,9 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], label: str, mod
     regression = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
     labeled = examples.select(*features, F.col(label).cast("double").alias("label"))
     prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
+    model_path = f"{models_dir}/{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}"
     Pipeline(stages=[hasher, regression]).fit(union_all([labeled, prior])).save(model_path)
+    return model_path
 
 
 def with_probability(rows: DataFrame, model_path: str) -> DataFrame:

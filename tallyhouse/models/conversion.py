@@ -62,11 +62,11 @@ def invitation_features(referrals: DataFrame, users: DataFrame) -> DataFrame:
 def score_invitations(referrals: DataFrame, users: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     """Learn from the referrals sent before ``cutoff``, and score all those sent from then on.
 
-    The model and the predictions are stored in ``folder``, which must not hold an earlier model.
+    The model joins the earlier ones in ``<folder>/models``, and ``<folder>/predictions`` is replaced.
     """
     is_past = F.col("sent_at") < timestamp(cutoff)
     with Scratch(referrals.sparkSession) as scratch:
         features = scratch.keep(invitation_features(referrals, users))
-        fit_classifier(features.where(is_past), FEATURES, "converted", f"{folder}/model")
-        scored = with_probability(features.where(~is_past), f"{folder}/model")
+        model = fit_classifier(features.where(is_past), FEATURES, "converted", f"{folder}/models")
+        scored = with_probability(features.where(~is_past), model)
         return store(scored.select("referral_id", "probability", "converted"), f"{folder}/predictions")

@@ -15,7 +15,7 @@ from tallyhouse.operators import engagement, landing, marts
 from tallyhouse.operators.deliveries import ingested, last_by, newest_delivery, newest_where
 from tallyhouse.operators.history import changed_versions
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.partitioned import PartitionedTable
+from tallyhouse.sources.partitioned import PartitionedTable, TableById
 from tallyhouse.sources.schemas import INGESTED_AT, SOURCES
 from tallyhouse.sources.tables import Scratch
 
@@ -103,7 +103,7 @@ def merge_extracts(
     path: str, extracts: DataFrame, key: str = "product_id", attributes: Sequence[str] = PRODUCT_ATTRIBUTES
 ) -> PartitionedTable:
     """Merge catalog extracts into a slowly changing dimension. They must come in time order."""
-    history = PartitionedTable.by_id(extracts.sparkSession, path, key)
+    history = TableById(extracts.sparkSession, path, key)
     changes = changed_versions(extracts, key, attributes, history.read() if history.exists else None)
     history.upsert(None, changes, key=[key, "version_no"])
     return history
@@ -111,7 +111,7 @@ def merge_extracts(
 
 def start_purchases(folder: str, purchases: DataFrame) -> PartitionedTable:
     """Store the newest delivery of each purchase as the table that landed files are merged into."""
-    table = PartitionedTable.by_id(purchases.sparkSession, f"{folder}/purchases", "purchase_id")
+    table = TableById(purchases.sparkSession, f"{folder}/purchases", "purchase_id")
     current = newest_delivery(purchases, *SOURCES["purchases"].names)
     table.append("start", current.withColumn("merge_action", F.lit("kept")))
     return table
@@ -123,7 +123,7 @@ def merge_landed_purchases(folder: str, load: str, lines: DataFrame) -> Partitio
     ``merge_action`` records whether the row was 'inserted' or 'updated' by its last merge.
     """
     spark = lines.sparkSession
-    table = PartitionedTable.by_id(spark, f"{folder}/purchases", "purchase_id")
+    table = TableById(spark, f"{folder}/purchases", "purchase_id")
     if table.has_applied(load):
         return table
     with Scratch(spark) as scratch:

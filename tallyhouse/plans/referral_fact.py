@@ -7,7 +7,7 @@ from tallyhouse.operators import marts
 from tallyhouse.operators.deliveries import newest_delivery
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.session import all_at_once
-from tallyhouse.sources.partitioned import PartitionedTable
+from tallyhouse.sources.partitioned import TableById
 from tallyhouse.sources.schemas import INGESTED_AT, TABLES
 from tallyhouse.sources.sizes import fits_broadcast
 from tallyhouse.sources.tables import Scratch
@@ -24,10 +24,10 @@ class ReferralFact:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.fact = PartitionedTable.by_id(spark, f"{folder}/fact", "referral_id")
-        self._affected = PartitionedTable.by_id(spark, f"{folder}/affected", "referral_id")
-        self._milestones = PartitionedTable.by_id(spark, f"{folder}/milestones", "event_id")
-        self._purchases = PartitionedTable.by_id(spark, f"{folder}/purchase_times", "purchase_id")
+        self.fact = TableById(spark, f"{folder}/fact", "referral_id")
+        self._affected = TableById(spark, f"{folder}/affected", "referral_id")
+        self._milestones = TableById(spark, f"{folder}/milestones", "event_id")
+        self._purchases = TableById(spark, f"{folder}/purchase_times", "purchase_id")
 
     def read(self) -> DataFrame:
         """The fact as it stands."""

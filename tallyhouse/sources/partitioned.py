@@ -25,9 +25,12 @@ from tallyhouse.sources.tables import Scratch, collect_few, partitioned_writer
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The sizing of tables that are laid out by id. Block numbers wrap around at the maximum, which
+# bounds the number of folders however the ids are spread.
 IDS_PER_BLOCK_SETTING = "spark.tallyhouse.idsPerBlock"
-IDS_PER_BLOCK = 2**22
-MAX_BLOCKS = 4096
+MIN_IDS_PER_BLOCK = 2**22
+ROWS_PER_BLOCK = 2**22
+MAX_BLOCKS = 8192
 
 # A load has a name, or the number of a stream's micro-batch. One that is harmless to repeat needs neither.
 LoadId = str | int | None
@@ -58,16 +61,6 @@ class PartitionedTable:
         self._column = self._state["partition_column"]
         self._derived_from = self._state["derived_from"]
 
-    @classmethod
-    def by_id(cls, spark: SparkSession, path: str, id_column: str) -> "PartitionedTable":
-        """A table laid out in blocks of consecutive ids, so that a load of recent ids touches few.
-
-        Set ``spark.tallyhouse.idsPerBlock`` to about the span of ids that one load brings. Block
-        numbers wrap, which bounds the number of folders however the ids are spread.
-        """
-        span = int(spark.conf.get(IDS_PER_BLOCK_SETTING, str(IDS_PER_BLOCK)))
-        return cls(spark, path, "id_block", f"pmod({id_column} div {span}, {MAX_BLOCKS})")
-
     @property
     def exists(self) -> bool:
         """Whether any load has been applied."""
@@ -187,7 +180,8 @@ class PartitionedTable:
         for name in self._written(folder):
             value = name.partition("=")[2]
             folders[value] = [*folders.get(value, ()), folder]
-        state = {**self._state, "schema": rows.schema.jsonValue(), "folders": folders}
+        layout = {"schema": rows.schema.jsonValue(), "derived_from": self._derived_from}
+        state = {**self._state, **layout, "folders": folders}
         if isinstance(load, int):
             state["last_batch"] = load
         elif load is not None:
@@ -195,6 +189,31 @@ class PartitionedTable:
         self._state = self._journal.append(state, after=self._state)
 
 
+class TableById(PartitionedTable):
+    """A table laid out in blocks of consecutive ids, so that a load of recent ids touches few.
+
+    The span of a block is fitted to the ids of the first load. Where that load is no guide to the
+    table's eventual size, set ``spark.tallyhouse.idsPerBlock`` beforehand.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, id_column: str):
+        super().__init__(spark, path, "id_block")
+        self._id_column = id_column
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        if not self._derived_from:
+            span = int(self.spark.conf.get(IDS_PER_BLOCK_SETTING, None) or self._fitting_span(rows))
+            self._derived_from = f"pmod({self._id_column} div {span}, {MAX_BLOCKS})"
+        return super()._placed(rows)
+
+    def _fitting_span(self, rows: DataFrame) -> int:
+        usual_ids = F.percentile_approx(self._id_column, [0.01, 0.99], 1000)
+        count, bounds = rows.agg(F.count("*"), usual_ids).first()
+        # The first load takes up at most an eighth of the block numbers, which leaves room to grow.
+        blocks = min(count // ROWS_PER_BLOCK + 4, MAX_BLOCKS // 8)
+        return max(MIN_IDS_PER_BLOCK, (bounds[1] - bounds[0]) // blocks if bounds else 0)
+
+
 def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     same_key: Column = reduce(and_, [F.col(f"a.{name}").eqNullSafe(F.col(f"b.{name}")) for name in key])
     return left.alias("a").join(right.alias("b"), same_key, how)

@@ -7,7 +7,7 @@ from tallyhouse.operators import landing
 from tallyhouse.operators.deliveries import newest_delivery
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import all_at_once
-from tallyhouse.sources.partitioned import PartitionedTable
+from tallyhouse.sources.partitioned import PartitionedTable, TableById
 from tallyhouse.sources.schemas import INGESTED_AT, SOURCES
 from tallyhouse.sources.tables import Scratch
 from tallyhouse.streaming.base import StreamJob
@@ -52,7 +52,7 @@ class EventDedup(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = PartitionedTable.by_id(spark, f"{folder}/events", "event_id")
+        self.events = TableById(spark, f"{folder}/events", "event_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.events.upsert(batch_id, newest_delivery(batch, "event_id"), key=["event_id"], version=INGESTED_AT)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators import marts
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import all_at_once
-from tallyhouse.sources.partitioned import PartitionedTable
+from tallyhouse.sources.partitioned import TableById
 from tallyhouse.sources.tables import Scratch
 from tallyhouse.streaming.base import StreamJob
 
@@ -19,8 +19,8 @@ class RewardLedger(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ledger = PartitionedTable.by_id(spark, f"{folder}/ledger", "referral_id")
-        self._events = PartitionedTable.by_id(spark, f"{folder}/reward_events", "referral_id")
+        self.ledger = TableById(spark, f"{folder}/ledger", "referral_id")
+        self._events = TableById(spark, f"{folder}/reward_events", "referral_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         party = ["referral_id", "user_id"]

@@ -8,7 +8,7 @@ from tallyhouse.functions.rules import is_event
 from tallyhouse.operators.engagement import DAILY_STEPS, FUNNEL_STEPS, step_counts
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import all_at_once
-from tallyhouse.sources.partitioned import PartitionedTable
+from tallyhouse.sources.partitioned import PartitionedTable, TableById
 from tallyhouse.sources.tables import Scratch
 from tallyhouse.streaming.base import StreamJob
 
@@ -22,7 +22,7 @@ class DailyActivity(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.counts = PartitionedTable(spark, f"{folder}/counts", "decade", "year(d) div 10")
-        self._counted = PartitionedTable.by_id(spark, f"{folder}/counted", "event_id")
+        self._counted = TableById(spark, f"{folder}/counted", "event_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._counted.has_applied(batch_id):

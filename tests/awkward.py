@@ -235,7 +235,8 @@ class Awkward(random.Random):
     def data_contracts(self):
         names = ["raw.referrals", "stg_app_events", "dim_user", "fct_purchase", "fct_rewards", "DIM_USER", "schools"]
         fields = ["purchase_date", "created_at", "event_at", "awarded_at", "user_id", "_ingested_at", "EVENT_AT"]
-        tests = ["not_null(user_id)", "unique(user_id)", "unique(referral_id)", "unique(USER_ID)", "unique( x)", "", None]
+        tests = ["not_null(user_id)", "unique(user_id)", "unique(referral_id)"]
+        tests += ["unique(USER_ID)", "unique( x)", "", None]
         return [
             {
                 "name": self.choice(names),

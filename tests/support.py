@@ -26,7 +26,8 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     records = []
     for number, row in enumerate(rows, 1):
         record = {**defaults, **({schema.names[0]: number} if defaults else {}), **row}
-        records.append({k: at(v) if schema[k].dataType == TIME and isinstance(v, str) else v for k, v in record.items()})
+        times = [key for key, value in record.items() if schema[key].dataType == TIME and isinstance(value, str)]
+        records.append(record | {key: at(record[key]) for key in times})
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 

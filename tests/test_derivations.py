@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.operators import derivations
 from tallyhouse.operators.sampling import weighted_sample
+from tallyhouse.queries import sql
 from tallyhouse.queries.derived import weighted_user_sample
 from tallyhouse.sources.tables import literal_table, read_tables
 from tests.support import rows_of, run_sql, table
@@ -60,7 +61,7 @@ def assert_proportional(drawn: Counter, weights: dict, n: int) -> None:
 
 
 def test_users_are_drawn_in_proportion_to_their_purchases(spark, data_dir):
-    counted = run_sql(data_dir, "SELECT user_id, count(*) FROM purchases SEMI JOIN app_users USING (user_id) GROUP BY 1")
+    counted = run_sql(data_dir, sql.statement("user_weights"))
     weights = dict(zip(*counted.to_pydict().values()))
     draws = rows_of(weighted_user_sample(spark, data_dir))
     assert [draw_no for draw_no, _, _ in draws] == list(range(1, 10_001))

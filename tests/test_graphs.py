@@ -47,7 +47,8 @@ def test_descendant_totals(spark, parents):
         for steps, ancestor in enumerate(ancestors(parents, node), 1):
             below[ancestor][node] = steps
     expected = [
-        (node, len(steps), sum(map(weights.get, steps)), max(steps.values(), default=0)) for node, steps in below.items()
+        (node, len(steps), sum(map(weights.get, steps)), max(steps.values(), default=0))
+        for node, steps in below.items()
     ]
     rows = [(node, parents.get(node), weight) for node, weight in weights.items()]
     nodes = literal_table(spark, rows, "node bigint, parent bigint, weight double")

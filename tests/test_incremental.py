@@ -98,4 +98,7 @@ def test_bad_purchase_lines_are_quarantined_with_their_place_and_reason(spark, t
     merged = incremental.merge_landed_purchases(str(tmp_path), "a", table(spark, "landing_lines", *lines)).read()
     assert rows_of(merged, "purchase_id", "price_paid", "merge_action") == [(1, None, "updated"), (2, 4.5, "inserted")]
     quarantine = PartitionedTable(spark, f"{tmp_path}/quarantine").read()
-    assert rows_of(quarantine, "file_name", "line_no", "reason") == [("a.csv", 4, "bad_value"), ("a.csv", 5, "missing_key")]
+    assert rows_of(quarantine, "file_name", "line_no", "reason") == [
+        ("a.csv", 4, "bad_value"),
+        ("a.csv", 5, "missing_key"),
+    ]

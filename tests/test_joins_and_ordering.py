@@ -54,8 +54,8 @@ def series(spark):
 
 @pytest.mark.parametrize("combine", [F.sum, F.max, F.min])
 def test_preceding_aggregates_equal_a_window(series, combine):
-    block = F.floor(F.col("place") / 7)
-    found = ordering.with_preceding(series, "before", combine, F.col("value"), by=["name"], block=block, order=["place"])
+    order = {"by": ["name"], "block": F.floor(F.col("place") / 7), "order": ["place"]}
+    found = ordering.with_preceding(series, "before", combine, F.col("value"), **order)
     earlier = Window.partitionBy("name").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     assert_same_table(found, series.withColumn("before", combine("value").over(earlier)))
 

@@ -54,7 +54,9 @@ def test_referral_rules(spark, change, in_time, verdict):
 
 
 def test_the_time_limit_is_a_parameter(spark):
-    events = [{"user_id": 2, "referral_id": 1, "event_type": name, "event_at": time} for name, time in MILESTONES.items()]
+    events = [
+        {"user_id": 2, "referral_id": 1, "event_type": name, "event_at": time} for name, time in MILESTONES.items()
+    ]
     referrals = table(spark, "referrals", {"referred_user_id": 2})
     timed = marts.window_compliance(referrals, table(spark, "app_events", *events), hours=1)
     assert rows_of(timed, "within_48h_window") == [(False,)]
@@ -107,7 +109,8 @@ def test_staging_lowers_emails_and_trims_nothing(spark):
 def test_staging_converts_whole_values_and_rejects_others(spark, setting, ansi):
     setting("spark.sql.ansi.enabled", ansi)
     products = table(spark, "products", {}).drop("points_per_dollar")
-    assert rows_of(stage(products.selectExpr("*", "3L AS points_per_dollar"), "products"), "points_per_dollar") == [(3,)]
+    narrowed = stage(products.selectExpr("*", "3L AS points_per_dollar"), "products")
+    assert rows_of(narrowed, "points_per_dollar") == [(3,)]
     for value in ("2.7D", "'three'", "5000000000L"):
         with pytest.raises(Exception, match="points_per_dollar is not a valid int"):
             stage(products.selectExpr("*", f"{value} AS points_per_dollar"), "products").collect()

@@ -19,7 +19,7 @@ def area_under_curve(probability, outcome) -> float:
 
 
 def assert_same_probabilities(first, second, key: str) -> None:
-    assert dict(rows_of(first, key, "probability")) == pytest.approx(dict(rows_of(second, key, "probability")), abs=2e-6)
+    assert rows_of(first, key, "probability") == rows_of(second, key, "probability")
 
 
 def test_conversion_scores_rank_later_invitations(spark, large_dir, tmp_path):
@@ -28,7 +28,7 @@ def test_conversion_scores_rank_later_invitations(spark, large_dir, tmp_path):
     scores = scored.toPandas()
     assert area_under_curve(scores.probability, scores.converted) >= 0.57
     assert scores.probability.mean() == pytest.approx(scores.converted.mean(), abs=0.05)
-    assert (tmp_path / "model").is_dir()
+    assert len(list(tmp_path.glob("models/*/stages"))) == 1
 
 
 def test_conversion_scores_ignore_what_became_of_the_scored_invitations(spark, awkward_dir, tmp_path):
@@ -107,11 +107,15 @@ def test_forecast_totals_are_close_to_what_happened(spark, large_dir):
 def test_a_forecast_is_never_null_or_negative(spark, request, folder):
     folder = request.getfixturevalue(folder)
     forecast = predictions.conversion_forecast(spark, folder)
-    assert_same_table(forecast.where("forecast >= 0").drop("forecast"), run_sql(folder, sql.statement("state_conversions")))
+    usable = forecast.where("forecast >= 0").drop("forecast")
+    assert_same_table(usable, run_sql(folder, sql.statement("state_conversions")))
 
 
 def test_a_steady_history_is_continued_whatever_comes_later(spark):
     steady = [(state, date(2024, 5, day), n) for state, n in (("CA", 6), (None, 2)) for day in range(1, 32)]
     daily = literal_table(spark, [*steady, ("CA", date(2024, 6, 1), 900)], "state string, d date, actual bigint")
     forecast = trend.forecast_conversions(daily, date(2024, 6, 1), horizon_days=1)
-    assert rows_of(forecast, "state", "forecast", "actual") == [(None, pytest.approx(2), 0), ("CA", pytest.approx(6), 900)]
+    assert rows_of(forecast, "state", "forecast", "actual") == [
+        (None, pytest.approx(2), 0),
+        ("CA", pytest.approx(6), 900),
+    ]

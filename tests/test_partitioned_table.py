@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.sources.partitioned import IDS_PER_BLOCK_SETTING, PartitionedTable
+from tallyhouse.sources.partitioned import IDS_PER_BLOCK_SETTING, PartitionedTable, TableById
 from tallyhouse.sources.tables import literal_table
 from tests.support import rows_of
 
@@ -73,7 +73,14 @@ def test_compaction_gathers_scattered_partitions(stored, rows):
 
 def test_a_table_by_id_reads_only_the_blocks_asked_for(spark, tmp_path, rows, setting):
     setting(IDS_PER_BLOCK_SETTING, "2")
-    PartitionedTable.by_id(spark, str(tmp_path), "id").append(None, rows(*START))
+    TableById(spark, str(tmp_path), "id").append(None, rows(*START))
     setting(IDS_PER_BLOCK_SETTING, "1000")
-    beside = PartitionedTable.by_id(spark, str(tmp_path), "id").read_beside(rows((3, None, None)))
+    beside = TableById(spark, str(tmp_path), "id").read_beside(rows((3, None, None)))
     assert rows_of(beside) == START[2:]
+
+
+def test_widely_scattered_ids_still_give_few_blocks(spark, tmp_path):
+    table = TableById(spark, str(tmp_path), "id")
+    table.append(None, spark.range(5000).selectExpr("xxhash64(id) AS id"))
+    assert 1 < len(table.folders) <= 6
+    assert table.read().count() == 5000

@@ -23,7 +23,7 @@ PEOPLE = {
     "products": [],
     "app_users": [
         {"first_name": "Ask", "email": "ASKED@example.test", "device_id": "asked-phone", "created_at": "2024-06-01"},
-        {"first_name": "Lapsed", "email": "lapsed@example.test", "device_id": "lapsed-phone", "created_at": "2020-01-01"},
+        {"first_name": "Lapsed", "email": "lapsed@example.test", "device_id": "lapsed-pad", "created_at": "2020-01-01"},
         {"first_name": "Active", "email": "active@example.test", "created_at": "2020-01-01"},
     ],
     "referrals": [

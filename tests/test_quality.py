@@ -30,7 +30,8 @@ def test_an_unknown_type_of_check_must_say_what_fails():
 def test_one_event_in_a_thousand_may_lie_outside_the_window(spark, outside, failures):
     times = ["2024-07-01"] * outside + [None] + ["2024-06-30 23:59:59"] * (999 - outside)
     out_of_scope = [{"event_type": event_type, "event_at": "2020-01-01"} for event_type in ("install", None)]
-    events = table(spark, "app_events", *[{"event_type": "app_open", "event_at": time} for time in times], *out_of_scope)
+    opens = [{"event_type": "app_open", "event_at": time} for time in times]
+    events = table(spark, "app_events", *opens, *out_of_scope)
     assert rows_of(checks.check_events_in_window(events)) == [(1000, outside, outside / 1000, failures)]
 
 
@@ -84,7 +85,10 @@ def test_an_unreadable_dataset_does_not_stop_the_others(spark, tmp_path):
     verdicts = quality.contract_evaluation(spark, folder).selectExpr("dataset", "status", "error_text IS NOT NULL")
     assert rows_of(verdicts) == [("raw.products", "ERROR", True), ("raw.schools", "PASS", False)]
     tests = quality.contract_critical_tests(spark, folder)
-    assert rows_of(tests, "dataset", "failures", "status") == [("raw.products", None, "error"), ("raw.schools", 1, "fail")]
+    assert rows_of(tests, "dataset", "failures", "status") == [
+        ("raw.products", None, "error"),
+        ("raw.schools", 1, "fail"),
+    ]
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])

@@ -16,7 +16,7 @@ EVENT_HEADER = "event_id,user_id,event_type,event_at,referral_id,metadata_json\n
 
 
 def test_values_survive_csv(spark, tmp_path):
-    texts = ["a\rb", "a\r\nb", "\n", " x ", "\\", 'a\\"b', '"', '""', "#x", "\x00", "﻿", "null", "😀,\"" * 20_000]
+    texts = ["a\rb", "a\r\nb", "\n", " x ", "\\", 'a\\"b', '"', '""', "#x", "\x00", "\ufeff", "null", "😀,\"" * 20_000]
     rows = [{"event_type": text, "metadata_json": text, "event_at": "2024-03-10 02:30:00.000001"} for text in texts]
     events = table(spark, "app_events", *rows, {"event_id": 2**63 - 1, "event_at": "0001-01-01"}).coalesce(1)
     loading.export_sources(spark, {"app_events": events}, str(tmp_path))
@@ -69,12 +69,14 @@ def test_storing_refuses_to_replace_anything_but_a_table(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_scratch_tables_live_in_the_shared_folder_until_the_block_ends(spark):
+def test_scratch_tables_live_in_the_shared_folder_until_the_block_ends(spark, tmp_path, setting):
+    setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    setting("spark.checkpoint.dir", tmp_path.as_uri())
     with tables.Scratch(spark) as scratch:
         kept = scratch.keep(spark.range(3))
         assert kept.count() == 3
-        assert all(spark.conf.get("spark.checkpoint.dir") in file for file in kept.inputFiles())
-    assert not scratch.exists()
+        assert all(file.startswith(tmp_path.as_uri()) for file in kept.inputFiles())
+    assert list(tmp_path.iterdir()) == []
 
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
