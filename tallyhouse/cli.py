@@ -1,7 +1,9 @@
 """The command line: ``python -m tallyhouse --help``."""
 
 import argparse
+import dataclasses
 import inspect
+import json
 import sys
 import typing
 from collections.abc import Callable, Sequence
@@ -132,7 +134,10 @@ def _options(query: Callable) -> dict[str, inspect.Parameter]:
 
 
 def _converter(annotation: type) -> Callable[[str], object]:
+    """How to read an option: times in ISO form, and a dataclass as a JSON object of its fields."""
     kind = next(iter(typing.get_args(annotation)), annotation)
+    if dataclasses.is_dataclass(kind):
+        return lambda text: kind(**json.loads(text))
     return kind.fromisoformat if kind in (date, datetime) else kind
 
 

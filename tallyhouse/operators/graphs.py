@@ -5,13 +5,20 @@ and then points twice as far. Each pass is written to the shared folder, which c
 survives the loss of executors. Nodes that are done drop out of later passes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ordering import ROWS_PER_CHUNK, with_preceding
 from tallyhouse.sources.tables import store
 
+# A node's totals once it has taken in what the nodes below it offer.
+_WITH_OFFER = (
+    "size + coalesce(more_size, 0) AS size",
+    "mass + coalesce(more_mass, 0) AS mass",
+    "greatest(height, more_height) AS height",
+)
+
 
 def trace_roots(links: DataFrame) -> DataFrame:
     """For each ``node`` with a ``parent``, the ``root`` above it and its ``depth`` below that.
@@ -95,14 +102,7 @@ def descendant_totals(nodes: DataFrame) -> DataFrame:
     )
 
 
-_WITH_OFFER = (
-    "size + coalesce(more_size, 0) AS size",
-    "mass + coalesce(more_mass, 0) AS mass",
-    "greatest(height, more_height) AS height",
-)
-
-
-def _offered(distance: int) -> list:
+def _offered(distance: int) -> list[Column]:
     """The totals that a group of nodes adds to the ancestor ``distance`` steps above them."""
     return [
         F.sum("size").alias("more_size"),

@@ -112,6 +112,7 @@ def exact_quantiles(
     )
 
     def quantile(q: float) -> Column:
+        # A value holds the ranks from ``first`` on, and weighs less the further they are from the place.
         place, first = q * (F.col("_size") - 1), or_zero("_below")
         distance = F.greatest(first - place, place - (first + copies - 1), F.lit(0))
         return F.sum(F.when(distance < 1, (1 - distance) * value))

@@ -115,7 +115,7 @@ def check_results(
     statuses: Sequence[str] = (),
     unique_ids: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per stored result of each run. An empty filter keeps everything.
+    """Each run's stored results, by status and then slowest first. An empty filter keeps everything.
 
     A result that describes no node is named after its id, which reads ``type.package.name[.hash]``.
     """
@@ -139,7 +139,7 @@ def check_results(
     for column, wanted in (("resource_type", resource_types), ("status", statuses), ("unique_id", unique_ids)):
         if wanted:
             results = results.where(F.col(column).isin(*wanted))
-    return results
+    return results.sortWithinPartitions("run_id", "status", F.desc("execution_time_s"))
 
 
 def check_result_summary(artifacts: DataFrame) -> DataFrame:

@@ -129,7 +129,7 @@ def merge_landed_purchases(folder: str, load: str, lines: DataFrame) -> Partitio
     with Scratch(spark) as scratch:
         validated = scratch.keep(landing.validate_lines(lines, "purchases"))
         rejected = landing.rejected_lines(validated).withColumn("landed_on", F.to_date("landed_at"))
-        PartitionedTable(spark, f"{folder}/quarantine", "landed_on").append(load, rejected)
+        PartitionedTable(spark, f"{folder}/quarantine", "landed_on").upsert(load, rejected, ["file_name", "line_no"])
 
         good = landing.accepted_lines(validated)
         known = table.read_beside(good).select("purchase_id", F.lit("updated").alias("merge_action"))

@@ -11,7 +11,7 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.staging import stage
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.schemas import SOURCES
+from tallyhouse.sources.schemas import SHORT_NAMES, SOURCES
 from tallyhouse.sources.sizes import estimated_bytes
 from tallyhouse.sources.tables import read_table, store, table_path
 
@@ -71,9 +71,10 @@ class StarSchema(Mapping[str, DataFrame]):
         return build(*[self[relation] for relation in inputs])
 
     def create_views(self, names: Iterable[str]) -> None:
-        """Expose relations to SQL as temporary views; ``raw.schools`` becomes ``raw_schools``."""
+        """Expose relations to SQL as temporary views."""
         for name, rows in self.only(names).items():
-            rows.createOrReplaceTempView(view_name(name))
+            for view in view_names(name):
+                rows.createOrReplaceTempView(view)
 
     def sizes(self) -> DataFrame:
         """The layer, kind and number of rows of every relation."""
@@ -129,6 +130,7 @@ class StoredStarSchema(StarSchema):
         return rows.select(*marts.PURCHASE_FACT_COLUMNS) if rows.columns[-1] == "purchase_date" else rows
 
 
-def view_name(relation: str) -> str:
-    """What SQL calls a relation."""
-    return relation.replace(".", "_")
+def view_names(relation: str) -> set[str]:
+    """What SQL calls a relation: ``raw.app_users`` is both ``raw_app_users`` and ``raw_users``."""
+    name = relation.replace(".", "_")
+    return {name, *[name.replace(source, short) for source, short in SHORT_NAMES.items()]}

@@ -18,7 +18,7 @@ from tallyhouse.operators.checks import Check
 from tallyhouse.operators.runs import run_steps
 from tallyhouse.plans.gate import run_checks
 from tallyhouse.plans.records import utc_stamp
-from tallyhouse.plans.star_schema import StoredStarSchema, view_name
+from tallyhouse.plans.star_schema import StoredStarSchema, view_names
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Journal, Location
 from tallyhouse.sources.run_files import read_run_artifacts, read_run_logs
@@ -129,7 +129,8 @@ class Warehouse:
         available = snapshot.available()
         # A view left from another snapshot must not stand in for a table that this one lacks.
         for name in set(snapshot) - set(available):
-            self.spark.catalog.dropTempView(view_name(name))
+            for view in view_names(name):
+                self.spark.catalog.dropTempView(view)
         snapshot.create_views(available)
         arguments = dict(parameters) if isinstance(parameters, Mapping) else list(parameters or ())
         return self.spark.sql(statement, args=arguments or None)

@@ -1,5 +1,6 @@
 """What finance asks about the cost of rewards."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,15 +35,15 @@ def _curves(baseline: DataFrame, *scenarios: Scenario) -> DataFrame:
     return finance.redemption_curve(finance.forecast_scenarios(finance.with_scenarios(baseline, scenarios)))
 
 
-def redemption_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each school's cash-out and remaining liability day by day, under the default scenario."""
+def redemption_curve(spark: SparkSession, data_dir: str, scenario: Scenario = Scenario()) -> DataFrame:
+    """Each school's cash-out and remaining liability day by day, under one scenario."""
     baseline = finance.school_baseline(*read_tables(spark, data_dir, "referrals", "app_users"))
-    return _curves(baseline, Scenario()).select("school_id", "day", "cumulative_redeemed", "remaining_liability")
+    return _curves(baseline, scenario).select("school_id", "day", "cumulative_redeemed", "remaining_liability")
 
 
-def weekly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_forecast(spark: SparkSession, data_dir: str, scenario: Scenario = Scenario()) -> DataFrame:
     """The weekly view of the redemption curve for each forecast horizon."""
-    scenarios = [Scenario(horizon_days=days) for days in finance.HORIZONS]
+    scenarios = [replace(scenario, horizon_days=days) for days in finance.HORIZONS]
     return finance.weekly_forecast(_curves(forecast_baseline(spark, data_dir), *scenarios), by=["horizon_days"])
 
 

@@ -3,8 +3,8 @@
 Loads are spans of ingestion time. Given the same ``out``, a second call skips those that are applied.
 """
 
-from collections.abc import Iterator, Sequence
-from datetime import date, datetime
+from collections.abc import Iterator
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import timestamp
 from tallyhouse.operators.deliveries import ingested
+from tallyhouse.operators.joins import union_all
 from tallyhouse.plans import incremental
 from tallyhouse.plans.referral_fact import ReferralFact
 from tallyhouse.sources.schemas import INGESTED_AT
@@ -20,39 +21,49 @@ from tallyhouse.sources.tables import new_folder, read_table, read_tables
 # The period's load calendar.
 FIRST_BUILD = date(2024, 6, 1)
 LOAD_BOUNDARIES = (FIRST_BUILD, date(2024, 6, 24))
-DAILY_RUNS = (date(2024, 6, 30), date(2024, 7, 1), date(2024, 7, 2))
 
 
-def _loads(boundaries: Sequence[date | datetime]) -> Iterator[tuple[str, date | None, date | None]]:
-    """The name, start and end of the loads before, between and after the boundaries."""
-    for since, before in pairwise([None, *boundaries, None]):
-        yield f"{since or 'start'}..{before or 'end'}", since, before
+def _newest(column: str, *tables: DataFrame) -> datetime | None:
+    return union_all(rows.select(column) for rows in tables).agg(F.max(column)).first()[0]
+
+
+def _loads(*tables: DataFrame) -> Iterator[tuple[str, list[DataFrame]]]:
+    """The name and rows of each load. The last is named after its newest row, so later rows make it new."""
+    for since, before in pairwise([None, *LOAD_BOUNDARIES, None]):
+        name = f"{since or 'start'} to {before or _newest(INGESTED_AT, *tables)}"
+        yield name, [ingested(rows, since, before) for rows in tables]
 
 
 def fct_purchase_incremental(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the purchase fact up to date load by load, with one row per purchase."""
     out = out or new_folder(spark, "fct_purchase")
     purchases, users, products = read_tables(spark, data_dir, "purchases", "app_users", "products")
-    for load, since, before in _loads(LOAD_BOUNDARIES):
-        fact = incremental.merge_purchase_load(out, load, ingested(purchases, since, before), users, products)
+    for load, (rows,) in _loads(purchases):
+        fact = incremental.merge_purchase_load(out, load, rows, users, products)
     return fact.read().drop(INGESTED_AT)
 
 
 def fct_referral_incremental(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the referral fact up to date as status changes, late events and purchases arrive."""
     fact = ReferralFact(spark, out or new_folder(spark, "fct_referral"))
-    tables = read_tables(spark, data_dir, "referrals", "app_events", "purchases")
-    for load, since, before in _loads(LOAD_BOUNDARIES):
-        fact.apply(load, *[ingested(rows, since, before) for rows in tables])
+    for load, tables in _loads(*read_tables(spark, data_dir, "referrals", "app_events", "purchases")):
+        fact.apply(load, *tables)
     return fact.read()
 
 
-def fct_user_day_incremental(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def fct_user_day_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    first_run: date = date(2024, 6, 30),
+    last_run: date = date(2024, 7, 2),
+) -> DataFrame:
     """Maintain daily engagement per user, reprocessing the last seven days on each daily run."""
     out = out or new_folder(spark, "fct_user_day")
     events = read_table(spark, data_dir, "app_events")
-    *earlier_runs, last_run = DAILY_RUNS
-    for run_date in earlier_runs:
+    for days in range((last_run - first_run).days):
+        # An earlier run sees only what had arrived by its own midnight.
+        run_date = first_run + timedelta(days=days)
         incremental.refresh_user_days(out, run_date, events.where(F.col(INGESTED_AT) <= timestamp(run_date)))
     return incremental.refresh_user_days(out, last_run, events).read()
 
@@ -85,4 +96,4 @@ def landing_purchases_merge(spark: SparkSession, data_dir: str, out: str | None
     out = out or new_folder(spark, "purchases")
     purchases, lines = read_tables(spark, data_dir, "purchases", "landing_lines")
     incremental.start_purchases(out, purchases)
-    return incremental.merge_landed_purchases(out, "landed files", lines).read()
+    return incremental.merge_landed_purchases(out, f"landed by {_newest('landed_at', lines)}", lines).read()

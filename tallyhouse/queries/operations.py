@@ -16,9 +16,11 @@ def step_duration_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.step_duration_regressions(read_table(spark, data_dir, "run_artifacts"))
 
 
-def check_results(spark: SparkSession, data_dir: str, resource_type: str = "test") -> DataFrame:
+def check_results(
+    spark: SparkSession, data_dir: str, resource_type: str = "test", status: str | None = None
+) -> DataFrame:
     """The stored test results of all runs as one table."""
-    return runs.check_results(read_table(spark, data_dir, "run_artifacts"), resource_types=[resource_type])
+    return runs.check_results(read_table(spark, data_dir, "run_artifacts"), [resource_type], [status] if status else [])
 
 
 def check_result_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Checks, data contracts and other measures of whether the data can be trusted."""
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import program
 from tallyhouse.operators import checks, contracts, health, marts
 from tallyhouse.operators.deliveries import ingested
 from tallyhouse.operators.joins import union_all
@@ -47,9 +48,11 @@ def check_failure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.failing_records(read_sources(spark, data_dir))
 
 
-def events_window_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_window_check(
+    spark: SparkSession, data_dir: str, start: datetime = program.WINDOW_START, end: datetime = program.WINDOW_END
+) -> DataFrame:
     """Whether almost all events fall inside the analytics window."""
-    return checks.check_events_in_window(read_table(spark, data_dir, "app_events"))
+    return checks.check_events_in_window(read_table(spark, data_dir, "app_events"), start, end)
 
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +60,11 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.foreign_key_check(read_sources(spark, data_dir))
 
 
-def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_anomalies(
+    spark: SparkSession, data_dir: str, start: date = program.WINDOW_START.date(), end: date = program.WINDOW_END.date()
+) -> DataFrame:
     """Sudden day-to-day changes in the volume of purchases, referrals and events."""
-    return health.daily_volume_anomalies(read_sources(spark, data_dir, health.ACTIVITY_TIMES))
+    return health.daily_volume_anomalies(read_sources(spark, data_dir, health.ACTIVITY_TIMES), start, end)
 
 
 def quality_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +75,7 @@ def quality_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in every raw table and mart."""
-    return health.table_row_counts(StarSchema(spark, data_dir).only([*RAW, *MARTS]))
+    return health.table_row_counts(StarSchema(spark, data_dir).only([*RAW, *MARTS])).orderBy("table_name")
 
 
 def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

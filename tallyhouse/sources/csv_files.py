@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import Location
+from tallyhouse.sources.schemas import SHORT_NAMES
 
-# Shorter file names under which two of the sources are also exported.
-SHORT_NAMES = {"app_users": "users", "app_events": "events"}
+# About 100 MB of text, since each file will be read by a single task.
+ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Export a table, one file per task. Every value survives, but empty text becomes null."""
+    """Export a table as a folder of files. Every value survives, but empty text becomes null."""
     Location(rows.sparkSession, path).require_replaceable()
-    rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
+    rows.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=ROWS_PER_FILE).csv(
         path,
         mode="overwrite",
         header=True,

@@ -112,8 +112,8 @@ class PartitionedTable:
     def upsert(self, load: LoadId, changes: DataFrame, key: Sequence[str], version: str | None = None) -> None:
         """Insert or replace rows by ``key``, in which nulls are equal. Changes have one row per key.
 
-        With ``version``, a stored row gives way only to a greater value of that column. Only the
-        partitions that lose a row are rewritten; the others just gain files.
+        The key starts with an id or a name. With ``version``, a stored row gives way only to a greater
+        value of that column. Only partitions that lose a row are rewritten; the others just gain files.
         """
         if self.has_applied(load):
             return
@@ -122,7 +122,7 @@ class PartitionedTable:
             return
         with Scratch(self.spark) as scratch:
             changes = scratch.keep(self._placed(changes))
-            stored = self._scan(self._partitions_of(changes) if self._derived_from else self.folders)
+            stored = self._candidates(changes, key[0])
             is_newer = F.col(f"b.{version}") > F.col(f"a.{version}") if version else F.lit(True)
             located = [f"a.{name}" for name in dict.fromkeys([*key, self._column])]
             matches = scratch.keep(_join(stored, changes, key, "inner").select(*located, is_newer.alias("_newer")))
@@ -143,6 +143,14 @@ class PartitionedTable:
         written = {f"{data.path}/{folder}/{name}" for folder in data.names() for name in self._written(folder)}
         return sorted(written - set(self._paths(self.folders)))
 
+    def _candidates(self, changes: DataFrame, key_column: str) -> DataFrame:
+        """The stored rows that could have the key of a change."""
+        if self._derived_from:
+            return self._scan(self._partitions_of(changes))
+        # They may be in any partition, but Parquet's statistics skip the files outside the range of keys.
+        least, greatest = changes.agg(F.min(key_column), F.max(key_column)).first()
+        return self._scan(self.folders).where(F.col(key_column).between(least, greatest) | F.isnull(key_column))
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._column, F.expr(self._derived_from)) if self._derived_from else rows
 

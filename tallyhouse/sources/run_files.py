@@ -4,7 +4,11 @@ Each reader returns the columns of the input table of the same name, so every re
 either. A file is read whole by one task; the files are spread over all tasks.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -12,33 +16,29 @@ from tallyhouse.functions.parsing import text_lines
 from tallyhouse.sources.schemas import TABLES
 from tallyhouse.sources.tables import file_stream
 
-ARTIFACT_NAME = r"^(manifest|schema|results)_(.+)\.json$"
-LOG_NAME = r"^run_(.+)\.log$"
-
+# What the file name of each kind of artifact starts with.
+ARTIFACT_PREFIXES = {"manifest": "manifest", "schema": "schema", "results": "results"}
 
-def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    return spark.read.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
 
+def _run_files(spark: SparkSession, folder: str, prefix: str, extension: str) -> DataFrame:
+    """The ``file_name``, ``run_id`` and text ``value`` of each ``<prefix>_<run id>.<extension>`` file."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"{prefix}_*.{extension}", recursiveFileLookup=True)
+    run_id = F.regexp_extract("_metadata.file_name", rf"^{re.escape(prefix)}_(.*)\.{extension}$", 1)
+    return files.select("_metadata.file_name", run_id.alias("run_id"), "value")
 
-def _from_name(pattern: str, group: int) -> Column:
-    return F.regexp_extract("_metadata.file_name", pattern, group)
 
+def read_run_artifacts(spark: SparkSession, folder: str, prefixes: Mapping[str, str] = ARTIFACT_PREFIXES) -> DataFrame:
+    """The JSON files that warehouse runs leave. Give ``prefixes`` for a history that names them otherwise."""
+    kinds = [
+        _run_files(spark, folder, prefix, "json").select("file_name", "run_id", F.lit(kind), "value")
+        for kind, prefix in prefixes.items()
+    ]
+    return reduce(lambda top, bottom: top.union(bottom), kinds).toDF(*TABLES["run_artifacts"].names)
 
-def read_run_artifacts(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``<kind>_<run id>.json`` files that warehouse runs leave."""
-    return _whole_files(spark, folder, "{manifest,schema,results}_*.json").select(
-        "_metadata.file_name",
-        _from_name(ARTIFACT_NAME, 2).alias("run_id"),
-        _from_name(ARTIFACT_NAME, 1).alias("kind"),
-        F.col("value").alias("body"),
-    )
 
-
-def read_run_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``run_<run id>.log`` files that warehouse runs leave."""
-    return _whole_files(spark, folder, "run_*.log").select(
-        _from_name(LOG_NAME, 1).alias("run_id"), F.col("value").alias("log_text")
-    )
+def read_run_logs(spark: SparkSession, folder: str, prefix: str = "run") -> DataFrame:
+    """The log files that warehouse runs leave."""
+    return _run_files(spark, folder, prefix, "log").selectExpr("run_id", "value AS log_text")
 
 
 def read_landing_files(spark: SparkSession, folder: str, feed: str, *, stream: bool = False) -> DataFrame:

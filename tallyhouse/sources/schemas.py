@@ -73,6 +73,9 @@ SOURCES = {
     ),
 }
 
+# Two of the sources also go by shorter names, in exports and in SQL.
+SHORT_NAMES = {"app_users": "users", "app_events": "events"}
+
 # Every table of a data folder: the sources with their load time, and the operational tables.
 TABLES = {
     **{name: StructType([*schema, StructField(INGESTED_AT, TIME)]) for name, schema in SOURCES.items()},

@@ -8,7 +8,7 @@ from tallyhouse.plans.referral_fact import ReferralFact
 from tallyhouse.queries import catalog, sql
 from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.tables import read_table
-from tests.support import assert_same_table, at, rows_of, run_sql, table
+from tests.support import assert_same_table, at, rows_of, run_sql, table, write_data_folder
 
 # A query, and the table and commit at which it is stopped.
 STOPS = [
@@ -34,6 +34,13 @@ def test_a_stopped_job_can_be_finished_and_then_repeated(
         assert_same_table(query(spark, awkward_dir, out), run_sql(awkward_dir, sql.statement(name)))
 
 
+def test_rows_that_arrive_after_a_catch_up_are_merged_by_the_next(spark, tmp_path):
+    purchases = [{"_ingested_at": "2024-07-01"}, {"_ingested_at": "2024-07-02"}]
+    for count in (1, 2):
+        folder = write_data_folder(tmp_path / f"data{count}", purchases=purchases[:count])
+        assert catalog()["fct_purchase_incremental"](spark, folder, f"{tmp_path}/out").count() == count
+
+
 def test_an_older_load_cannot_undo_a_correction(spark, tmp_path):
     dimensions = table(spark, "app_users"), table(spark, "products")
     original = table(spark, "purchases", {"purchased_at": "2024-03-01", "_ingested_at": "2024-03-02"})

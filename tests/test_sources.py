@@ -9,7 +9,7 @@ from tallyhouse.plans import loading
 from tallyhouse.sources import tables
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.files import Journal, Location
-from tallyhouse.sources.run_files import read_contracts, read_landing_files
+from tallyhouse.sources.run_files import read_contracts, read_landing_files, read_run_artifacts, read_run_logs
 from tests.support import assert_same_table, at, rows_of, table
 
 EVENT_HEADER = "event_id,user_id,event_type,event_at,referral_id,metadata_json\n"
@@ -117,3 +117,14 @@ def test_contracts_can_come_from_a_json_document(spark, tmp_path):
     terms = {"name": "dim_user", "sla": {"min_rows": 5}, "critical_tests": ["unique(user_id)"]}
     (tmp_path / "terms.json").write_text(json.dumps({"contracts": [terms]}, indent=2))
     assert read_contracts(spark, f"{tmp_path}/terms.json").collect() == table(spark, "data_contracts", terms).collect()
+
+
+def test_run_files_can_have_other_prefixes(spark, tmp_path):
+    for name in ("job_7.json", "job_7.log", "checked_7.json", "other_7.json"):
+        (tmp_path / name).write_text(f"{name}\n")
+    artifacts = read_run_artifacts(spark, str(tmp_path), {"manifest": "job", "results": "checked"})
+    assert rows_of(artifacts.drop("file_name")) == [
+        ("7", "manifest", "job_7.json\n"),
+        ("7", "results", "checked_7.json\n"),
+    ]
+    assert rows_of(read_run_logs(spark, str(tmp_path), "job")) == [("7", "job_7.log\n")]

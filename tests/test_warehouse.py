@@ -124,6 +124,10 @@ def test_sql_parameters_are_only_ever_values(warehouse, state, found):
     assert rows_of(warehouse.sql("SELECT school_id FROM raw_schools WHERE state = ?", [state])) == found
 
 
+def test_sql_knows_the_short_names_of_users_and_events(warehouse):
+    assert rows_of(warehouse.sql("SELECT count(*) FROM stg_events JOIN raw_users USING (user_id)")) == [(1,)]
+
+
 @pytest.mark.parametrize(
     "statement",
     [
