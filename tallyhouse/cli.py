@@ -9,6 +9,7 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,9 +44,13 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command, and return 0 on success or 1 if a run or a gate failed."""
+    """Run one command. Return 0 on success, 1 if a run or a gate failed, and 2 for a wrong request."""
     arguments = _parser().parse_args(argv)
-    return arguments.command(spark or build_session(arguments.master), arguments) or 0
+    try:
+        return arguments.command(spark or build_session(arguments.master), arguments) or 0
+    except (AnalysisException, FileExistsError, FileNotFoundError, LookupError, ValueError) as error:
+        print(f"tallyhouse: error: {error}", file=sys.stderr)
+        return 2
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -137,7 +142,11 @@ def _converter(annotation: type) -> Callable[[str], object]:
     """How to read an option: times in ISO form, and a dataclass as a JSON object of its fields."""
     kind = next(iter(typing.get_args(annotation)), annotation)
     if dataclasses.is_dataclass(kind):
-        return lambda text: kind(**json.loads(text))
+
+        def json_object(text: str) -> object:
+            return kind(**json.loads(text))
+
+        return json_object
     return kind.fromisoformat if kind in (date, datetime) else kind
 
 

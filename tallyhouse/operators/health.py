@@ -14,7 +14,7 @@ from tallyhouse.functions.times import each_date, on_dates
 from tallyhouse.operators.checks import FAIL, PASS
 from tallyhouse.operators.engagement import step_counts
 from tallyhouse.operators.joins import side_by_side, union_all
-from tallyhouse.sources.schemas import id_column
+from tallyhouse.sources.schemas import INGESTED_AT, id_column
 
 
 class ForeignKey(NamedTuple):
@@ -123,6 +123,28 @@ def daily_volume_anomalies(
     )
 
 
+def late_arrival_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Per source, the records that first arrived each number of calendar days after their own date.
+
+    ``cumulative_share`` is what an incremental job catches if it looks back that many days. Records
+    from a clock that runs ahead count as on time, and undated ones do not count.
+    """
+
+    def delays(name: str, time: str) -> DataFrame:
+        days_late = F.datediff(F.to_date(F.min(INGESTED_AT)), F.to_date(F.min_by(time, INGESTED_AT)))
+        per_record = sources[name].groupBy(id_column(name)).agg(days_late.alias("days")).where("days IS NOT NULL")
+        return per_record.select(F.lit(name).alias("table_name"), F.greatest("days", F.lit(0)).alias("days_late"))
+
+    source = Window.partitionBy("table_name")
+    caught = F.sum("records").over(source.orderBy("days_late"))
+    return (
+        union_all(delays(name, time) for name, time in ACTIVITY_TIMES.items())
+        .groupBy("table_name", "days_late")
+        .agg(F.count("*").alias("records"))
+        .withColumn("cumulative_share", caught / F.sum("records").over(source))
+    )
+
+
 def compare_tables(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The rows that differ between two versions of a table with a unique ``key``; nulls are equal.
 

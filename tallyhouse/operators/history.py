@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordering import with_neighbor
 
 
 def changed_versions(
@@ -16,33 +17,29 @@ def changed_versions(
     A version starts whenever an attribute differs from the record's previous extract; being absent
     from an extract changes nothing. Extracts no newer than the record's current version are
     ignored, so merging one again gives no rows.
-
-    Copies are merged first, which leaves a record at most one row per extract in the window.
     """
     seen = extracts.select(key, F.col("extracted_at").alias("valid_from"), *attributes).distinct()
     seen = seen.withColumn("version_no", F.lit(None).cast("int"))
     if history is not None:
-        seen = union_all([seen, history.where("is_current").select(*seen.columns)])
+        current = history.where("is_current").select(*seen.columns)
+        dated = lookup(seen, current.selectExpr(key, "valid_from AS current_from"), key, probe=extracts)
+        newer = dated.where("current_from IS NULL OR valid_from > current_from")
+        seen = current.unionByName(newer.drop("current_from"))
 
-    record = Window.partitionBy(key)
-    in_order = record.orderBy("valid_from")
-    is_stored = F.col("version_no").isNotNull()
     values = F.struct(*attributes)
-    starts = (
-        seen.withColumn("stored_from", F.max(F.when(is_stored, F.col("valid_from"))).over(record))
-        .where(is_stored | F.isnull("stored_from") | (F.col("valid_from") > F.col("stored_from")))
-        .withColumn("differs", ~values.eqNullSafe(F.lag(values).over(in_order)))
-        .where("differs")
-    )
-    first_number = F.coalesce(F.first("version_no").over(in_order), F.lit(1))
+    compared = with_neighbor(seen, "previous", values, step=-1, by=[key], order=["valid_from"], probe=extracts)
+    # Only the rows that start a version reach this window.
+    versions = Window.partitionBy(key).orderBy("valid_from")
+    first_number = F.coalesce(F.first("version_no").over(versions), F.lit(1))
     return (
-        starts.select(
+        compared.where(~values.eqNullSafe(F.col("previous")))
+        .select(
             key,
-            (first_number + F.row_number().over(in_order) - 1).alias("version_no"),
+            (first_number + F.row_number().over(versions) - 1).alias("version_no"),
             *attributes,
             "valid_from",
-            F.lead("valid_from").over(in_order).alias("valid_to"),
-            is_stored.alias("is_stored"),
+            F.lead("valid_from").over(versions).alias("valid_to"),
+            F.isnotnull("version_no").alias("is_stored"),
         )
         .withColumn("is_current", F.isnull("valid_to"))
         .where("NOT (is_stored AND is_current)")

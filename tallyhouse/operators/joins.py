@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.sizes import estimated_bytes, fits_broadcast
 
 # The share of rows that is looked at to find hot keys. It steers the plan, never the result.
@@ -59,8 +60,7 @@ def lookup(
         probe = rows if probe is None else probe
         if how in ("inner", "left_semi"):
             rows, probe = rows.dropna(subset=keys), probe.dropna(subset=keys)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot = _hot_keys(probe, keys, partitions)
+        hot, partitions = hot_keys(probe, keys), shuffle_partitions(rows.sparkSession)
         left, right, join_keys = _salted(rows, table, keys, hot, partitions) if hot else (rows, table, keys)
         if estimated_bytes(table) <= partitions * HASHED_BYTES_PER_PARTITION:
             right = right.hint("shuffle_hash")
@@ -68,8 +68,9 @@ def lookup(
     return joined.select(*rows.columns, *[name for name in joined.columns if name not in rows.columns])
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], partitions: int) -> dict[int, list[int]]:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
     """Hashes of the keys with over half an average partition's rows, by the partitions each needs."""
+    partitions = shuffle_partitions(rows.sparkSession)
     probed = rows.select(*keys).sample(PROBE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
     # The roll-up's grand total has a null key, and sorts first.
     counts = probed.rollup("key").count().orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1)

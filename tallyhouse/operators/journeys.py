@@ -15,7 +15,7 @@ from tallyhouse.functions.measures import or_zero
 from tallyhouse.functions.rules import is_event
 from tallyhouse.operators.deliveries import newest_where
 from tallyhouse.operators.joins import lookup, side_by_side, union_all
-from tallyhouse.operators.ordering import exact_quantiles
+from tallyhouse.operators.ordering import exact_quantiles, with_neighbor
 from tallyhouse.sources.tables import literal_table, store
 
 
@@ -100,12 +100,19 @@ def scan_attempts(events: DataFrame, timeout: timedelta = timedelta(minutes=30))
     own_slice = F.floor(clock / (limit * TIMEOUTS_PER_SLICE))
     # The clock drops fractions of a second, so reach back one second further.
     first_slice_served = F.floor((clock - limit - 1) / (limit * TIMEOUTS_PER_SLICE))
-    in_order = Window.partitionBy("user_id", "slice").orderBy("event_at", "event_id")
+    slices = F.explode(F.sequence(first_slice_served, own_slice))
+    paired = with_neighbor(
+        scans.withColumn("slice", slices),
+        "completed_at",
+        F.when(~F.col("is_start"), F.col("event_at")),
+        step=1,
+        by=["user_id", "slice"],
+        order=["event_at", "event_id"],
+        probe=events.where(is_scan).withColumn("slice", own_slice),
+    )
     took = times.seconds_between("event_at", "completed_at")
     return (
-        scans.withColumn("slice", F.explode(F.sequence(first_slice_served, own_slice)))
-        .withColumn("completed_at", F.lead(F.when(~F.col("is_start"), F.col("event_at"))).over(in_order))
-        .where(F.col("is_start") & (F.col("slice") == own_slice))
+        paired.where(F.col("is_start") & (F.col("slice") == own_slice))
         .select(F.to_date("event_at").alias("d"), F.when(took <= limit, took).alias("seconds"))
         .groupBy("d")
         .agg(

@@ -135,6 +135,30 @@ def depth_distribution(depths: DataFrame) -> DataFrame:
     return depths.groupBy("depth").agg(F.count("*").alias("users"))
 
 
+def school_network_effects(depths: DataFrame, users: DataFrame) -> DataFrame:
+    """Per school, the growth that goes back to its users, from ``referral_depth``.
+
+    Every referred user counts once, for the school of their original referrer; a null school stands
+    for unknown ones. ``amplification`` is all referred users over the directly referred.
+    """
+    trees = (
+        depths.where("depth > 0")
+        .groupBy(F.col("root_user_id").alias("user_id"))
+        .agg(F.count("*").alias("size"), F.count_if(F.col("depth") == 1).alias("direct"), F.max("depth").alias("depth"))
+    )
+    return (
+        trees.join(users, "user_id", "left")
+        .groupBy("school_id")
+        .agg(
+            F.count("*").alias("original_referrers"),
+            F.sum("direct").alias("directly_referred"),
+            F.sum("size").alias("referred_users"),
+            F.max("depth").alias("generations"),
+        )
+        .withColumn("amplification", F.col("referred_users") / F.col("directly_referred"))
+    )
+
+
 def referral_downline(referrals: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per referrer, everyone they brought in directly or through others, and what those spent."""
     spend = (

@@ -5,12 +5,15 @@ work within the blocks in parallel, and pass only one summary row per block alon
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import hot_keys, lookup, union_all
+from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.tables import is_costly, store
 
 ROWS_PER_CHUNK = 10_000
 HASH_BLOCKS = 8192
@@ -95,6 +98,41 @@ def with_previous_values(
     )
 
 
+def with_neighbor(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    step: Literal[1, -1],
+    *,
+    by: Sequence[str],
+    order: Sequence[str],
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``value`` from the group's next row, or with a ``step`` of -1 from its previous one.
+
+    This is a plain window unless a group is hot. Then all rows are cut into even, sorted ranges,
+    and each range borrows the nearest row of the one beside it. ``probe`` is as in ``lookup``.
+    """
+    if not (is_costly(rows) and hot_keys(rows if probe is None else probe, by)):
+        return rows.withColumn(name, F.lead(value, step).over(Window.partitionBy(*by).orderBy(*order)))
+
+    # Range bounds come from a sample, so the ranges are stored to be the same for both of their uses.
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *by, *order)
+    blocked = store(ranged.withColumns({"_block": F.spark_partition_id(), "_is_row": F.lit(True)}))
+    nearest = (F.min_by if step > 0 else F.max_by)(F.struct(*rows.columns), F.struct(*by, *order))
+    borrowed = (
+        blocked.groupBy("_block")
+        .agg(nearest.alias("_row"))
+        .select("_row.*", F.lag("_block", step).over(Window.orderBy("_block")).alias("_block"))
+    )
+    return (
+        union_all([blocked, borrowed])
+        .withColumn(name, F.lead(value, step).over(Window.partitionBy("_block", *by).orderBy(*order)))
+        .where("_is_row")
+        .select(*rows.columns, name)
+    )
+
+
 def exact_quantiles(
     rows: DataFrame, column: str, quantiles: Mapping[str, float], *, by: Sequence[str], block_width: float
 ) -> DataFrame:

@@ -54,6 +54,12 @@ def referral_depth(spark: SparkSession, data_dir: str, out: str | None = None) -
     return depths
 
 
+def fct_network_effects_school(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store which schools set off compounding growth, by the referral chains that start at them."""
+    referrals, users = read_tables(spark, data_dir, "referrals", "app_users")
+    return store(network.school_network_effects(network.referral_depth(referrals), users), out)
+
+
 def referral_downline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone a referrer brought in, directly or through others, and what they spent."""
     return network.referral_downline(*read_tables(spark, data_dir, "referrals", "purchases"))

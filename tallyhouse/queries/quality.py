@@ -67,6 +67,11 @@ def daily_volume_anomalies(
     return health.daily_volume_anomalies(read_sources(spark, data_dir, health.ACTIVITY_TIMES), start, end)
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late records arrive, which tells how far back the incremental jobs must look."""
+    return health.late_arrival_profile(read_sources(spark, data_dir, health.ACTIVITY_TIMES))
+
+
 def quality_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of health signals across referrals, scans and purchases."""
     star = StarSchema(spark, data_dir)

@@ -99,9 +99,14 @@ def store(rows: DataFrame, path: str | None = None, partition_by: str | None = N
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def is_costly(rows: DataFrame) -> bool:
+    """Whether computing ``rows`` takes a scan that is worth an extra job to speed up."""
+    return scanned_bytes(rows) > SMALL_BYTES
+
+
 def store_if_costly(rows: DataFrame) -> DataFrame:
     """Prepare rows that several steps will read: store them if computing them takes a large scan."""
-    return store(rows) if scanned_bytes(rows) > SMALL_BYTES else rows
+    return store(rows) if is_costly(rows) else rows
 
 
 class Scratch(OwnFolder):

@@ -65,6 +65,12 @@ def nothing_is_small(setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def everything_is_costly(monkeypatch):
+    """Make every step take the precautions that it takes on large tables."""
+    monkeypatch.setattr("tallyhouse.sources.tables.SMALL_BYTES", 0)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_folder(tmp_path_factory.mktemp("awkward"))

@@ -27,6 +27,7 @@ def test_from_exports_to_answers(spark, tmp_path, capsys):
     assert "run b is published" in command("run", exports, warehouse, "--run-id", "b", *NEXT_YEAR)
     assert "in_window" in command("gate", raw, tmp_path / "results", "b", expect=1)
     assert "someone@" in command("sql", warehouse, "SELECT * FROM dim_user WHERE user_id = :id", "--bind", "id", 1)
+    assert "read-only" in command("sql", warehouse, "DELETE FROM dim_user", expect=2)
 
     assert "check_marts" in command("runs", warehouse, "--collect-into", tmp_path / "ops")
     assert "in_window(stg_app_events.event_at)" in command("query", "log_search", tmp_path / "ops")

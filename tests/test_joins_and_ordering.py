@@ -68,6 +68,15 @@ def test_previous_values_cross_chunk_boundaries(series, rows_per_chunk):
     assert_same_table(found, series.withColumn("last", F.collect_list("value").over(recent)))
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_neighbors_in_a_hot_group_are_found_across_ranges(spark, everything_is_costly, step):
+    rows = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id div 9 END AS key", "id")
+    found = ordering.with_neighbor(rows, "neighbor", F.col("id"), step, by=["key"], order=["id"])
+    assert len(found.inputFiles()) == 8
+    expected = rows.withColumn("neighbor", F.lead("id", step).over(Window.partitionBy("key").orderBy("id")))
+    assert_same_table(found, expected)
+
+
 def test_quantiles_are_exact_with_ties_and_null_groups(series):
     levels = {"least": 0.0, "median": 0.5, "p90": 0.9, "greatest": 1.0}
     found = rows_of(ordering.exact_quantiles(series, "value", levels, by=["name"], block_width=4))

@@ -79,12 +79,10 @@ def test_cleaning_shuffles_the_event_log_once(spark, awkward_dir, nothing_is_sma
     assert plan_of(screened).partition("Initial Plan")[0].count("FileScan") == 1
 
 
-@pytest.fixture
-def everything_is_costly(monkeypatch):
-    monkeypatch.setattr(tables, "SMALL_BYTES", 0)
-
-
-@pytest.mark.parametrize("name", ["fct_rewards", "pending_rewards", "schema_drift", "fct_school_day_backfill"])
+@pytest.mark.parametrize(
+    "name",
+    ["fct_rewards", "pending_rewards", "scan_attempts", "schema_drift", "product_history", "fct_school_day_backfill"],
+)
 def test_results_are_the_same_when_inputs_count_as_large(
     spark, awkward_dir, nothing_is_small, everything_is_costly, name
 ):
