@@ -73,7 +73,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _gate(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run the data checks on a data folder, and fail if any does."""
-    star = StarSchema(spark, arguments.data_dir)
+    star = StarSchema(spark, _data_dir(spark, arguments))
     report = run_gate(spark, star, arguments.results_dir, arguments.run_id, standard_checks(*arguments.window))
     _deliver(report.results, arguments)
     return 0 if report.passed else 1
@@ -94,9 +94,9 @@ def _runs(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run a ready-made query on a data folder."""
+    """Run a ready-made query on a data folder, or on a warehouse's current snapshot."""
     options = {name: getattr(arguments, name) for name in _options(arguments.function)}
-    _deliver(arguments.function(spark, arguments.data_dir, **options), arguments)
+    _deliver(arguments.function(spark, _data_dir(spark, arguments), **options), arguments)
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -112,18 +112,25 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _erase(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Erase the people who asked for it, and anonymize lapsed users, in all tables under some folders."""
-    users, referrals = read_tables(spark, arguments.data_dir, "app_users", "referrals")
+    data_dir = _data_dir(spark, arguments)
+    users, referrals = read_tables(spark, data_dir, "app_users", "referrals")
     requests = lapsed = None
     if arguments.requests:
         user_id = checked_cast("user_id", BIGINT).alias("user_id")
         requests = read_csv(spark, arguments.requests).select(user_id, "email")
     if arguments.inactive_since:
-        activity = read_tables(spark, arguments.data_dir, "purchases", "app_events")
+        activity = read_tables(spark, data_dir, "purchases", "app_events")
         lapsed = privacy.lapsed_users(users, referrals, *activity, inactive_since=arguments.inactive_since)
     subjects = privacy.find_subjects(users, referrals, requests, lapsed)
     _deliver(erase_personal_data(spark, arguments.folders, subjects), arguments)
 
 
+def _data_dir(spark: SparkSession, arguments: argparse.Namespace) -> str:
+    """The folder that was named, or its current snapshot if it is a warehouse."""
+    warehouse = Warehouse(spark, arguments.data_dir)
+    return warehouse.current().raw_dir if warehouse.current_run() else arguments.data_dir
+
+
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if not arguments.save:
         result.show(arguments.show, truncate=False)

@@ -26,6 +26,11 @@ STRICT_JSON = {
 }
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, which in a file's header may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def checked_cast(name: str, data_type: DataType) -> Column:
     """Cast a column, failing the job on a value that does not fit, whatever the ANSI setting.
 

@@ -1,4 +1,4 @@
-"""A join of many rows to one that stays balanced when one key holds much of the data."""
+"""Combining tables, above all by a many-to-one join that stays balanced when one key is hot."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.parsing import named
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.sizes import estimated_bytes, fits_broadcast
 
@@ -65,7 +66,8 @@ def lookup(
         if estimated_bytes(table) <= partitions * HASHED_BYTES_PER_PARTITION:
             right = right.hint("shuffle_hash")
         joined = left.join(right, join_keys, how).drop("_slot")
-    return joined.select(*rows.columns, *[name for name in joined.columns if name not in rows.columns])
+    # A join moves its keys to the front.
+    return joined.select(*map(named, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
@@ -87,7 +89,8 @@ def _salted(
     rows: DataFrame, table: DataFrame, keys: list[str], hot: dict[int, list[int]], partitions: int
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides partitioned alike by a ``_slot``, of which a hot key has several, and the join keys."""
-    key_hash = F.xxhash64(*keys)
+    # Equal numbers of different widths hash differently, so both sides hash the types of ``rows``.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     ways = F.coalesce(*[F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()], F.lit(1))
 
     def placed(side: DataFrame, salt: Column) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.identity import device_key, email_key, keyed_token
+from tallyhouse.functions.parsing import named
 from tallyhouse.functions.rules import REWARD_TYPE_PATTERN
 from tallyhouse.functions.times import timestamp
 from tallyhouse.operators.joins import lookup, union_all
@@ -139,6 +140,6 @@ def redact(rows: DataFrame, subjects: Subjects) -> DataFrame:
     changes = [~value.eqNullSafe(F.col(name)) for name, value in blanked.items()]
     is_changed = F.array_contains(F.array(F.lit(False), *changes), True)
     return marked.select(
-        *[blanked[name].alias(name) if name in blanked else name for name in columns],
+        *[blanked[name].alias(name) if name in blanked else named(name) for name in columns],
         F.when(is_erased, ERASED).when(is_changed, ANONYMIZED).otherwise(KEPT).alias("redaction"),
     )

@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import checked_cast
+from tallyhouse.functions.parsing import checked_cast, named
 from tallyhouse.sources.schemas import SOURCES
 
 EMAIL_COLUMNS = {"app_users": "email", "referrals": "referred_email"}
 
 
-def typed(raw: DataFrame, source: str) -> DataFrame:
+def typed(raw: DataFrame, source: str, keep_others: bool = False) -> DataFrame:
     """A source's declared columns, picked by name. A value that does not fit its type fails the job."""
     given = {field.name: field.dataType for field in raw.schema}
-    return raw.select(
-        *[
-            field.name
-            if given.get(field.name) == field.dataType
-            else checked_cast(field.name, field.dataType).alias(field.name)
-            for field in SOURCES[source]
-        ]
-    )
+    declared = {field.name: field.dataType for field in SOURCES[source]}
+    columns = [
+        name if given.get(name) == data_type else checked_cast(name, data_type).alias(name)
+        for name, data_type in declared.items()
+    ]
+    others = [named(name) for name in given if keep_others and name.lower() not in declared]
+    return raw.select(*columns, *others)
 
 
 def stage(raw: DataFrame, source: str) -> DataFrame:

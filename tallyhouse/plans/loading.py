@@ -22,8 +22,11 @@ def export_sources(spark: SparkSession, sources: Mapping[str, DataFrame], folder
 
 
 def read_export(spark: SparkSession, folder: str, source: str, multiline: bool = True) -> DataFrame:
-    """One source's CSV export with its declared types. Columns are found by their header name."""
-    return typed(read_csv(spark, find_export(spark, folder, source), multiline=multiline), source)
+    """One source's CSV export with its declared types. Columns are found by their header name.
+
+    Undeclared columns follow as text, so that they reach the raw table and show up as schema drift.
+    """
+    return typed(read_csv(spark, find_export(spark, folder, source), multiline=multiline), source, keep_others=True)
 
 
 def read_exports(spark: SparkSession, folder: str, multiline: bool = True) -> dict[str, DataFrame]:
@@ -37,7 +40,7 @@ def ingest_raw(
     """Replace the raw tables whole, stamping each row with the load time, and return them."""
 
     def load(name: str) -> DataFrame:
-        stamped = typed(sources[name], name).withColumn(INGESTED_AT, timestamp(loaded_at))
+        stamped = typed(sources[name], name, keep_others=True).withColumn(INGESTED_AT, timestamp(loaded_at))
         return store(stamped, table_path(raw_dir, name))
 
     return concurrently(spark, load, sources)

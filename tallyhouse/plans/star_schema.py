@@ -36,11 +36,15 @@ DATE_LAYOUT_FROM_BYTES = 16 * 2**30
 
 
 class StarSchema(Mapping[str, DataFrame]):
-    """The relations by name, over a folder of raw tables. Marts are computed when they are read."""
+    """The relations by name, over a folder of raw tables.
+
+    A mart that the folder also holds, as a snapshot does, is read from it. Any other is computed.
+    """
 
     def __init__(self, spark: SparkSession, raw_dir: str):
         self.spark = spark
         self.raw_dir = raw_dir
+        self.marts_dir = raw_dir
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -65,6 +69,10 @@ class StarSchema(Mapping[str, DataFrame]):
         """Some of the relations, opened side by side."""
         return concurrently(self.spark, self.__getitem__, names)
 
+    def holds(self, mart: str) -> bool:
+        """Whether a mart is stored, completely, rather than computed when it is read."""
+        return Location(self.spark, f"{table_path(self.marts_dir, mart)}/_SUCCESS").exists()
+
     def compute_mart(self, name: str) -> DataFrame:
         """A mart as it follows from the staging views."""
         build, inputs = MARTS[name]
@@ -92,7 +100,12 @@ class StarSchema(Mapping[str, DataFrame]):
         return read_table(self.spark, self.raw_dir, source)
 
     def _mart(self, name: str) -> DataFrame:
-        return self.compute_mart(name)
+        return self._stored_mart(name) if self.holds(name) else self.compute_mart(name)
+
+    def _stored_mart(self, name: str) -> DataFrame:
+        rows = self.spark.read.parquet(table_path(self.marts_dir, name))
+        # Spark lists a partition column last.
+        return rows.select(*marts.PURCHASE_FACT_COLUMNS) if rows.columns[-1] == "purchase_date" else rows
 
 
 class StoredStarSchema(StarSchema):
@@ -125,9 +138,7 @@ class StoredStarSchema(StarSchema):
         return self.spark.read.parquet(table_path(self.raw_dir, source))
 
     def _mart(self, name: str) -> DataFrame:
-        rows = self.spark.read.parquet(table_path(self.marts_dir, name))
-        # Spark lists a partition column last.
-        return rows.select(*marts.PURCHASE_FACT_COLUMNS) if rows.columns[-1] == "purchase_date" else rows
+        return self._stored_mart(name)
 
 
 def view_names(relation: str) -> set[str]:

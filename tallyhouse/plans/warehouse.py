@@ -1,9 +1,8 @@
 """A folder of immutable snapshots, one of which is current::
 
-    <root>/runs/<run id>/raw/      the six raw tables, usable as a data folder
-    <root>/runs/<run id>/marts/    the six marts
-    <root>/records/                every run's manifest, log, check results and schemas
-    <root>/releases/               one record per published run; the last is current
+    <root>/runs/<run id>/    a snapshot: a data folder of the six raw tables and the six marts
+    <root>/records/          every run's manifest, log, check results and schemas
+    <root>/releases/         one record per published run; the last is current
 """
 
 import re
@@ -49,7 +48,7 @@ class Warehouse:
         if not RUN_ID_FORM.fullmatch(run_id):
             raise ValueError(f"a run id may hold only letters, digits, '_', '.' and '-': {run_id!r}")
         folder = f"{self.root}/runs/{run_id}"
-        return StoredStarSchema(self.spark, f"{folder}/raw", f"{folder}/marts")
+        return StoredStarSchema(self.spark, raw_dir=folder, marts_dir=folder)
 
     def draft(self, run_id: str) -> StoredStarSchema:
         """The tables of a run that may still be written, because it was never published."""
@@ -126,11 +125,12 @@ class Warehouse:
         except ParseException as error:
             raise ValueError(f"only a valid, read-only query can be run: {error}") from error
         snapshot = self.current(default_run)
-        available = snapshot.available()
+        # Opening a large table lists all its files, so only those that the statement could name are opened.
+        words = set(re.findall(r"\w+", f"{statement} {parameters}".lower()))
+        wanted = {name for name in snapshot if view_names(name) & words}
         # A view left from another snapshot must not stand in for a table that this one lacks.
-        for name in set(snapshot) - set(available):
-            for view in view_names(name):
-                self.spark.catalog.dropTempView(view)
-        snapshot.create_views(available)
+        for view in {view for name in wanted for view in view_names(name)}:
+            self.spark.catalog.dropTempView(view)
+        snapshot.create_views(wanted.intersection(snapshot.available()))
         arguments = dict(parameters) if isinstance(parameters, Mapping) else list(parameters or ())
         return self.spark.sql(statement, args=arguments or None)

@@ -1,6 +1,8 @@
 """Ready-made jobs over a data folder, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-A data folder holds the input tables as ``<name>.parquet``; so does a snapshot's ``raw`` folder.
+A data folder holds the input tables as ``<name>.parquet``; a snapshot is one that also holds
+the marts, which reports then read instead of computing them.
+
 Jobs that store something also take ``out``, the path to store it at. Without it they use a new
 place in the session's shared folder.
 """

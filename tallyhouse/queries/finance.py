@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import program
-from tallyhouse.operators import finance, marts
+from tallyhouse.operators import finance
 from tallyhouse.operators.finance import Scenario
+from tallyhouse.plans.star_schema import StarSchema
 from tallyhouse.sources.tables import read_table, read_tables, store
 
 
@@ -51,11 +52,11 @@ def fct_reward_forecast_day(
     spark: SparkSession, data_dir: str, out: str | None = None, as_of: datetime = program.PERIOD_CLOSE
 ) -> DataFrame:
     """Store 90 days of expected cash-out from the rewards that are really outstanding."""
-    ledger = marts.fct_rewards(read_table(spark, data_dir, "app_events"))
+    ledger = StarSchema(spark, data_dir)["fct_rewards"]
     return store(finance.outstanding_reward_forecast(ledger, as_of), out)
 
 
 def acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reward cost per acquired active user, for each marketing channel."""
     users, referrals, events = read_tables(spark, data_dir, "app_users", "referrals", "app_events")
-    return finance.acquisition_cost(users, referrals, events, marts.fct_rewards(events))
+    return finance.acquisition_cost(users, referrals, events, StarSchema(spark, data_dir)["fct_rewards"])

@@ -41,32 +41,32 @@ def stg_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_school(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the school dimension."""
-    return store(StarSchema(spark, data_dir)["dim_school"], out)
+    return store(StarSchema(spark, data_dir).compute_mart("dim_school"), out)
 
 
 def dim_product(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the product dimension."""
-    return store(StarSchema(spark, data_dir)["dim_product"], out)
+    return store(StarSchema(spark, data_dir).compute_mart("dim_product"), out)
 
 
 def dim_user(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the user dimension, with each user's school name and state."""
-    return store(StarSchema(spark, data_dir)["dim_user"], out)
+    return store(StarSchema(spark, data_dir).compute_mart("dim_user"), out)
 
 
 def fct_purchase(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the purchase fact, with the buyer's school, the product's category and the date."""
-    return store(StarSchema(spark, data_dir)["fct_purchase"], out)
+    return store(StarSchema(spark, data_dir).compute_mart("fct_purchase"), out)
 
 
 def fct_referral(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the referral fact: milestones, qualifying action, the 48-hour rule and eligibility."""
-    return store(StarSchema(spark, data_dir)["fct_referral"], out)
+    return store(StarSchema(spark, data_dir).compute_mart("fct_referral"), out)
 
 
 def fct_rewards(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the reward ledger, which pairs each award with its earliest redemption."""
-    return store(StarSchema(spark, data_dir)["fct_rewards"], out)
+    return store(StarSchema(spark, data_dir).compute_mart("fct_rewards"), out)
 
 
 def referral_milestones(spark: SparkSession, data_dir: str) -> DataFrame:

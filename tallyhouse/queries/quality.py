@@ -13,6 +13,7 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.cleanup import clean_sources, cleanup_summary
 from tallyhouse.plans.gate import run_gate
 from tallyhouse.plans.star_schema import MARTS, RAW, StarSchema
+from tallyhouse.sources.run_files import read_contracts
 from tallyhouse.sources.tables import new_folder, read_sources, read_table, read_tables, store
 
 logger = logging.getLogger(__name__)
@@ -91,29 +92,35 @@ def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _verdicts(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    terms = read_table(spark, data_dir, "data_contracts")
-    return contracts.evaluate_contracts(StarSchema(spark, data_dir), terms, as_of)
+def _terms(spark: SparkSession, data_dir: str, contracts_file: str | None) -> DataFrame:
+    return read_contracts(spark, contracts_file) if contracts_file else read_table(spark, data_dir, "data_contracts")
 
 
 def contract_evaluation(
-    spark: SparkSession, data_dir: str, out: str | None = None, as_of: datetime = CONTRACTS_DUE
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    as_of: datetime = CONTRACTS_DUE,
+    contracts_file: str | None = None,
 ) -> DataFrame:
     """Judge every dataset against its data contract, and store the verdicts with their totals."""
-    out = out or new_folder(spark, "contracts")
-    verdicts = store(_verdicts(spark, data_dir, as_of), f"{out}/verdicts")
+    out, terms = out or new_folder(spark, "contracts"), _terms(spark, data_dir, contracts_file)
+    verdicts = store(contracts.evaluate_contracts(StarSchema(spark, data_dir), terms, as_of), f"{out}/verdicts")
     store(contracts.contract_summary(verdicts), f"{out}/summary")
     return verdicts.drop("primary_key", "description", "critical_tests")
 
 
-def contract_summary(spark: SparkSession, data_dir: str, as_of: datetime = CONTRACTS_DUE) -> DataFrame:
+def contract_summary(
+    spark: SparkSession, data_dir: str, as_of: datetime = CONTRACTS_DUE, contracts_file: str | None = None
+) -> DataFrame:
     """How many data contracts pass, fail and cannot be judged."""
-    return contracts.contract_summary(_verdicts(spark, data_dir, as_of))
+    terms = _terms(spark, data_dir, contracts_file)
+    return contracts.contract_summary(contracts.evaluate_contracts(StarSchema(spark, data_dir), terms, as_of))
 
 
-def contract_critical_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_critical_tests(spark: SparkSession, data_dir: str, contracts_file: str | None = None) -> DataFrame:
     """Run the critical tests that each data contract declares against its dataset."""
-    return contracts.run_critical_tests(StarSchema(spark, data_dir), read_table(spark, data_dir, "data_contracts"))
+    return contracts.run_critical_tests(StarSchema(spark, data_dir), _terms(spark, data_dir, contracts_file))
 
 
 def source_cleanup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -22,8 +22,10 @@ def referral_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compliance_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converted referrals by whether the code was applied within 48 hours of the install."""
-    timed = marts.window_compliance(*read_tables(spark, data_dir, "referrals", "app_events"))
-    return referrals.compliance_buckets(timed)
+    star = StarSchema(spark, data_dir)
+    if star.holds("fct_referral"):
+        return referrals.compliance_buckets(star["fct_referral"])
+    return referrals.compliance_buckets(marts.window_compliance(star["raw.referrals"], star["raw.app_events"]))
 
 
 def eligibility_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import Journal, Location
-from tallyhouse.sources.tables import Scratch, collect_few, partitioned_writer
+from tallyhouse.sources.tables import Scratch, collect_few, literal_table, partitioned_writer
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -177,8 +177,10 @@ class PartitionedTable:
             raise FileNotFoundError(f"no load has been applied to {self.path}")
         schema = StructType.fromJson(self._state["schema"])
         paths = self._paths(partitions)
+        if not paths:
+            return literal_table(self.spark, [], schema.toDDL())
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*paths).selectExpr(*schema.names) if paths else _empty(self.spark, schema)
+        return reader.parquet(*paths).selectExpr(*schema.names)
 
     def _commit(self, load: LoadId, rows: DataFrame, replacing: Collection[str]) -> None:
         folder = f"write=n{self._state['number'] + 1}-{uuid.uuid4().hex[:12]}"
@@ -225,8 +227,3 @@ class TableById(PartitionedTable):
 def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     same_key: Column = reduce(and_, [F.col(f"a.{name}").eqNullSafe(F.col(f"b.{name}")) for name in key])
     return left.alias("a").join(right.alias("b"), same_key, how)
-
-
-def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-    return spark.range(1).selectExpr(*nulls).limit(0)

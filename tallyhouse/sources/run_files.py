@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallyhouse.functions.parsing import text_lines
-from tallyhouse.sources.schemas import TABLES
+from tallyhouse.sources.schemas import SHORT_NAMES, TABLES
 from tallyhouse.sources.tables import file_stream
 
 # What the file name of each kind of artifact starts with.
@@ -60,6 +60,11 @@ def read_landing_files(spark: SparkSession, folder: str, feed: str, *, stream: b
 
 
 def read_contracts(spark: SparkSession, path: str) -> DataFrame:
-    """Data contracts from a JSON document of the form ``{"contracts": [...]}``."""
+    """Data contracts from a JSON document of the form ``{"contracts": [...]}``.
+
+    A dataset may go by the short name of its source, as in ``stg_events``.
+    """
     schema = StructType().add("contracts", ArrayType(TABLES["data_contracts"]))
-    return spark.read.json(path, schema, multiLine=True, mode="FAILFAST").select(F.inline("contracts"))
+    contracts = spark.read.json(path, schema, multiLine=True, mode="FAILFAST").select(F.inline("contracts"))
+    full_names = {layer + short: layer + name for name, short in SHORT_NAMES.items() for layer in ("raw.", "stg_")}
+    return contracts.replace(full_names, subset=["name"])

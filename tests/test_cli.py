@@ -20,7 +20,7 @@ def test_from_exports_to_answers(spark, tmp_path, capsys):
         app_users=[{"school_id": 1, "email": "someone@example.test"}],
         app_events=[{"user_id": 1, "event_type": "app_open", "event_at": f"2025-03-0{day}"} for day in (1, 2)],
     )
-    exports, warehouse, raw = tmp_path / "exports", tmp_path / "warehouse", tmp_path / "warehouse/runs/b/raw"
+    exports, warehouse, raw = tmp_path / "exports", tmp_path / "warehouse", tmp_path / "warehouse/runs/b"
     export_sources(spark, read_sources(spark, data), str(exports))
 
     assert "failed at step check_staging" in command("run", exports, warehouse, "--run-id", "a", expect=1)
@@ -31,7 +31,7 @@ def test_from_exports_to_answers(spark, tmp_path, capsys):
 
     assert "check_marts" in command("runs", warehouse, "--collect-into", tmp_path / "ops")
     assert "in_window(stg_app_events.event_at)" in command("query", "log_search", tmp_path / "ops")
-    command("query", "daily_activity", raw, "--start", "2025-03-02", "--save", tmp_path / "daily.csv")
+    command("query", "daily_activity", warehouse, "--start", "2025-03-02", "--save", tmp_path / "daily.csv")
     assert rows_of(read_csv(spark, f"{tmp_path}/daily.csv")) == [("2025-03-02", "1", "0", "0")]
 
     command("stream", "event_dedup", raw / "app_events.parquet", tmp_path / "events")

@@ -31,6 +31,11 @@ def test_a_salted_lookup_equals_a_join(nothing_is_small, skewed, names, how):
     assert_same_table(found, skewed.join(names, "key", how).select(*found.columns))
 
 
+def test_a_salted_lookup_matches_keys_of_another_width(nothing_is_small, skewed, names):
+    narrow = names.withColumn("key", F.col("key").cast("int"))
+    assert_same_table(lookup(skewed, narrow, "key"), lookup(skewed, names, "key"))
+
+
 def test_a_salted_lookup_spreads_hot_and_null_keys(nothing_is_small, setting, skewed, names):
     setting("spark.sql.adaptive.enabled", "false")
     sizes = [size for _, size in lookup(skewed, names, "key").groupBy(F.spark_partition_id()).count().collect()]

@@ -28,12 +28,12 @@ def test_a_single_file_is_read_by_header_name(spark, tmp_path, multiline):
     with open(tmp_path / "schools.csv", "w", newline="") as file:
         csv.writer(file).writerows(
             [
-                ["extra", "created_at", "name", "school_id", "address", "city", "state", "zip_code"],
+                ["extra no.", "created_at", "name", "school_id", "address", "city", "state", "zip_code"],
                 ["x", "2024-01-02 03:04:05", 'The "Oak" School', 7, "1 Main St, Rear", "", "MA", "01234"],
             ]
         )
     assert rows_of(loading.read_export(spark, str(tmp_path), "schools", multiline)) == [
-        (7, 'The "Oak" School', "1 Main St, Rear", None, "MA", "01234", at("2024-01-02 03:04:05"))
+        (7, 'The "Oak" School', "1 Main St, Rear", None, "MA", "01234", at("2024-01-02 03:04:05"), "x")
     ]
 
 
@@ -114,9 +114,10 @@ def test_landed_files_become_numbered_lines(spark, tmp_path):
 
 
 def test_contracts_can_come_from_a_json_document(spark, tmp_path):
-    terms = {"name": "dim_user", "sla": {"min_rows": 5}, "critical_tests": ["unique(user_id)"]}
+    terms = {"name": "stg_users", "sla": {"min_rows": 5}, "critical_tests": ["unique(user_id)"]}
     (tmp_path / "terms.json").write_text(json.dumps({"contracts": [terms]}, indent=2))
-    assert read_contracts(spark, f"{tmp_path}/terms.json").collect() == table(spark, "data_contracts", terms).collect()
+    expected = table(spark, "data_contracts", terms | {"name": "stg_app_users"})
+    assert read_contracts(spark, f"{tmp_path}/terms.json").collect() == expected.collect()
 
 
 def test_run_files_can_have_other_prefixes(spark, tmp_path):

@@ -11,6 +11,7 @@ from tallyhouse.plans.loading import export_sources
 from tallyhouse.plans.run import RunFailed, WarehouseRun, run_warehouse
 from tallyhouse.plans.star_schema import StarSchema, StoredStarSchema
 from tallyhouse.plans.warehouse import ChecksFailed, NoSnapshot, Warehouse
+from tallyhouse.queries.referrals import compliance_buckets, referral_funnel
 from tallyhouse.queries.warehouse import schema_snapshot_capture
 from tallyhouse.sources.run_files import read_run_artifacts, read_run_logs
 from tallyhouse.sources.schemas import SOURCES
@@ -84,6 +85,21 @@ def test_the_run_reports_read_what_the_runs_recorded(spark, warehouse):
     ]
 
 
+@pytest.mark.parametrize("report", [referral_funnel, compliance_buckets])
+def test_reports_on_a_snapshot_read_its_stored_marts(spark, warehouse, report):
+    files = report(spark, warehouse.current().raw_dir).inputFiles()
+    assert {Path(file).parent.name for file in files} == {"fct_referral.parquet"}
+
+
+def test_a_new_source_column_reaches_the_raw_table_only_and_shows_as_drift(spark, tmp_path):
+    warehouse, usual = Warehouse(spark, str(tmp_path)), sources(spark)
+    widened = usual | {"schools": usual["schools"].selectExpr("*", "'x' AS district")}
+    WarehouseRun(warehouse, "r1", lambda: usual, checks=[]).execute()
+    WarehouseRun(warehouse, "r2", lambda: widened, checks=[]).execute()
+    changes = drift.schema_drift(read_run_artifacts(spark, warehouse.records_dir))
+    assert rows_of(changes, "table_name", "change", "column_name") == [("raw.schools", "added", "district")]
+
+
 def test_a_published_run_is_never_written_again(spark, warehouse):
     before = files_under(warehouse.root)
     assert run_warehouse(spark, "/nowhere", warehouse.root, "r1")["status"] == "success"
