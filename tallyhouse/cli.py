@@ -24,15 +24,17 @@ from tallyhouse.plans.star_schema import StarSchema
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.queries import catalog
 from tallyhouse.session import build_session
-from tallyhouse.sources.csv_files import read_csv, write_csv
-from tallyhouse.sources.run_files import read_landing_files
+from tallyhouse.sources.csv_files import read_csv, read_landing_files, write_csv
 from tallyhouse.sources.schemas import BIGINT
-from tallyhouse.sources.tables import read_tables, store
+from tallyhouse.sources.tables import read_tables, store, table_path
 from tallyhouse.streaming.base import watch_table
 from tallyhouse.streaming.ingest import EventDedup, LandingIngest
 from tallyhouse.streaming.ledger import RewardLedger
 from tallyhouse.streaming.metrics import DailyActivity, ReferralVelocity
 
+# The commands use no metastore, which leaves SQL free to call the raw tables ``raw.purchases`` and so on.
+CATALOG_SETTINGS = {"spark.sql.catalogImplementation": "in-memory", "spark.sql.globalTempDatabase": "raw"}
+
 # Each streaming job, and the input table whose rows it consumes.
 STREAMS = {
     "landing_ingest": (LandingIngest, "landing_lines"),
@@ -47,7 +49,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command. Return 0 on success, 1 if a run or a gate failed, and 2 for a wrong request."""
     arguments = _parser().parse_args(argv)
     try:
-        return arguments.command(spark or build_session(arguments.master), arguments) or 0
+        return arguments.command(spark or build_session(arguments.master, CATALOG_SETTINGS), arguments) or 0
     except (AnalysisException, FileExistsError, FileNotFoundError, LookupError, ValueError) as error:
         print(f"tallyhouse: error: {error}", file=sys.stderr)
         return 2
@@ -122,7 +124,8 @@ def _erase(spark: SparkSession, arguments: argparse.Namespace) -> None:
         activity = read_tables(spark, data_dir, "purchases", "app_events")
         lapsed = privacy.lapsed_users(users, referrals, *activity, inactive_since=arguments.inactive_since)
     subjects = privacy.find_subjects(users, referrals, requests, lapsed)
-    _deliver(erase_personal_data(spark, arguments.folders, subjects), arguments)
+    identifying = [table_path(data_dir, name) for name in ("referrals", "app_users")]
+    _deliver(erase_personal_data(spark, arguments.folders, subjects, last=identifying), arguments)
 
 
 def _data_dir(spark: SparkSession, arguments: argparse.Namespace) -> str:

@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 

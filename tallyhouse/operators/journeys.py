@@ -96,7 +96,7 @@ def scan_attempts(events: DataFrame, timeout: timedelta = timedelta(minutes=30))
     scans = newest_where(marked, "event_id", is_scan, ["user_id", "event_at", "is_start"])
 
     limit = timeout.total_seconds()
-    clock = (F.col("event_at") - times.timestamp(datetime(1970, 1, 1))).cast("bigint")
+    clock = (F.col("event_at") - times.timestamp(times.EPOCH)).cast("bigint")
     own_slice = F.floor(clock / (limit * TIMEOUTS_PER_SLICE))
     # The clock drops fractions of a second, so reach back one second further.
     first_slice_served = F.floor((clock - limit - 1) / (limit * TIMEOUTS_PER_SLICE))

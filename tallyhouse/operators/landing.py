@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import csv_fields, parsed_value, unquoted
-from tallyhouse.sources.schemas import SOURCES
+from tallyhouse.operators.ordering import with_position
+from tallyhouse.sources.schemas import SOURCES, TABLES
 
 ACCEPTED = "accepted"
 
@@ -24,6 +25,16 @@ FEEDS = {
 }
 
 
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Lines with their ``line_no``. Those that lack one must come straight from ``read_landing_files``."""
+    if "line_no" in lines.columns:
+        return lines
+    # A scan gives the lines of a split in order, every time.
+    as_read = lines.withColumn("_place", F.monotonically_increasing_id())
+    placed = with_position(as_read, "_before", by=["file_name"], block=F.col("split_start"), order=["_place"])
+    return placed.withColumn("line_no", F.col("_before") + 1).select(*TABLES["landing_lines"].names)
+
+
 def validate_lines(lines: DataFrame, feed: str) -> DataFrame:
     """Every line of a feed below the header, with its ``outcome`` and, if accepted, typed fields.
 
@@ -42,7 +53,8 @@ def validate_lines(lines: DataFrame, feed: str) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     return (
-        lines.where((F.col("feed") == feed) & (F.col("line_no") > 1))
+        numbered_lines(lines)
+        .where((F.col("feed") == feed) & (F.col("line_no") > 1))
         .withColumn("fields", csv_fields(F.col("line_text"), len(schema)))
         .withColumn("texts", texts)
         .withColumn("record", values)

@@ -170,4 +170,4 @@ def search_logs(logs: DataFrame, text: str = "", max_lines: int = 1200) -> DataF
         return F.when(F.lower(line).contains(needle), numbered)
 
     matches = F.array_compact(F.transform(text_lines(F.col("log_text")), if_matching))
-    return logs.select("run_id", F.inline(F.slice(matches, 1, max_lines)))
+    return logs.where(F.lower("log_text").contains(needle)).select("run_id", F.inline(F.slice(matches, 1, max_lines)))

@@ -4,7 +4,7 @@ This is the one job that changes published snapshots. Pause their readers and wr
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +24,16 @@ RESTORED_MARK = "_RESTORED"
 COMPLETE_MARK = "_SUCCESS"
 
 
-def erase_personal_data(spark: SparkSession, folders: Iterable[str], subjects: Subjects) -> DataFrame:
+def erase_personal_data(
+    spark: SparkSession, folders: Iterable[str], subjects: Subjects, last: Sequence[str] = ()
+) -> DataFrame:
     """Redact the subjects in every Parquet or CSV table under ``folders``, and report on each.
 
     Tables that hold nothing about them are not rewritten. ``residue`` counts the rows that a second
-    look at the stored table would still change, and so is 0. A stopped erasure can be run again.
+    look at the stored table would still change, and so is 0.
+
+    A stopped erasure can be run again as long as its subjects can still be found. Name the tables
+    that they are looked up in as ``last``; those are redacted after all others, in the order given.
 
     Data files that are not part of a table written by Spark are left alone. They are reported with
     null counts, so that nobody takes them for clean.
@@ -36,8 +41,12 @@ def erase_personal_data(spark: SparkSession, folders: Iterable[str], subjects: S
     with Scratch(spark) as scratch:
         # The subjects may be computed from the very tables that are about to change.
         subjects = Subjects(*map(scratch.keep, subjects))
-        found = [table for folder in folders for table in _prepared_tables(Location(spark, folder), subjects)]
-        reports = concurrently(spark, lambda table: _redact_table(table, subjects), found)
+        found = {
+            table.uri: table for folder in folders for table in _prepared_tables(Location(spark, folder), subjects)
+        }
+        held_back = [found.pop(uri) for uri in (Location(spark, path).uri for path in last) if uri in found]
+        reports = concurrently(spark, lambda table: _redact_table(table, subjects), found.values())
+        reports |= {table: _redact_table(table, subjects) for table in held_back}
     return literal_table(spark, [(table.path, *counts) for table, counts in reports.items()], REPORT)
 
 

@@ -79,10 +79,16 @@ class StarSchema(Mapping[str, DataFrame]):
         return build(*[self[relation] for relation in inputs])
 
     def create_views(self, names: Iterable[str]) -> None:
-        """Expose relations to SQL as temporary views."""
+        """Expose relations to SQL as temporary views.
+
+        Where ``spark.sql.globalTempDatabase`` is 'raw', raw tables also keep their qualified names.
+        """
+        has_raw_database = self.spark.conf.get("spark.sql.globalTempDatabase") == "raw"
         for name, rows in self.only(names).items():
             for view in view_names(name):
                 rows.createOrReplaceTempView(view)
+                if has_raw_database and name in RAW:
+                    rows.createOrReplaceGlobalTempView(view.removeprefix("raw_"))
 
     def sizes(self) -> DataFrame:
         """The layer, kind and number of rows of every relation."""

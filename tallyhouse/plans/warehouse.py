@@ -126,7 +126,7 @@ class Warehouse:
             raise ValueError(f"only a valid, read-only query can be run: {error}") from error
         snapshot = self.current(default_run)
         # Opening a large table lists all its files, so only those that the statement could name are opened.
-        words = set(re.findall(r"\w+", f"{statement} {parameters}".lower()))
+        words = set(re.findall(r"\w+", f"{statement} {parameters}".lower().replace("raw.", "raw_")))
         wanted = {name for name in snapshot if view_names(name) & words}
         # A view left from another snapshot must not stand in for a table that this one lacks.
         for view in {view for name in wanted for view in view_names(name)}:

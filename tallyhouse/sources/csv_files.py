@@ -1,9 +1,12 @@
 """CSV files with a header, doubled inner quotes and an empty field for null."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import EPOCH, timestamp
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.schemas import SHORT_NAMES
+from tallyhouse.sources.tables import file_stream
 
 # About 100 MB of text, since each file will be read by a single task.
 ROWS_PER_FILE = 1_000_000
@@ -43,6 +46,23 @@ def read_csv(spark: SparkSession, path: str, *, infer: bool = False, multiline:
     )
 
 
+def read_landing_files(spark: SparkSession, folder: str, feed: str, *, stream: bool = False) -> DataFrame:
+    """The unparsed lines of a feed's files, each landed when its file was last modified.
+
+    A large file is split over many tasks, so its lines come with the ``split_start`` of their part
+    and no number. ``operators.landing.numbered_lines`` numbers them.
+    """
+    reader = file_stream(spark) if stream else spark.read
+    since_epoch = F.unix_micros("_metadata.file_modification_time") * F.expr("INTERVAL 1 MICROSECOND")
+    return reader.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.lit(feed).alias("feed"),
+        (timestamp(EPOCH) + since_epoch).alias("landed_at"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def csv_path(folder: str, name: str) -> str:
     """Where a folder of exports keeps ``name``, as one file or a folder of files."""
     return f"{folder}/{name}.csv"

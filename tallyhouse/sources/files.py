@@ -21,13 +21,18 @@ class Location:
         self._file_system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     @property
     def name(self) -> str:
         """The last part of the path."""
         return self._path.getName()
 
+    @property
+    def uri(self) -> str:
+        """The full path, which is the same however this was spelled."""
+        return self._file_system.makeQualified(self._path).toString()
+
     @property
     def parent(self) -> "Location":
         """The folder that holds this."""

@@ -24,6 +24,7 @@ from tallyhouse.sources.files import Journal, Location
 from tallyhouse.sources.tables import Scratch, collect_few, literal_table, partitioned_writer
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MAX_FOLDERS_PER_PARTITION = 16
 
 # The sizing of tables that are laid out by id. Block numbers wrap around at the maximum, which
 # bounds the number of folders however the ids are spread.
@@ -131,9 +132,10 @@ class PartitionedTable:
             kept = _join(self._scan(rewritten), replaced, key, "left_anti")
             self._commit(load, kept.unionByName(_join(changes, stale, key, "left_anti")), rewritten)
 
-    def compact(self, min_folders: int = 8) -> None:
-        """Rewrite the partitions that many small loads have scattered over several folders."""
-        scattered = {value for value, folders in self.folders.items() if len(folders) >= min_folders}
+    def compact(self, max_folders: int | None = None) -> None:
+        """Rewrite the partitions that many small loads have scattered over too many folders."""
+        max_folders = max_folders or MAX_FOLDERS_PER_PARTITION
+        scattered = {value for value, folders in self.folders.items() if len(folders) > max_folders}
         if scattered:
             self._commit(None, self._scan(scattered), scattered)
 

@@ -1,4 +1,4 @@
-"""Folders of small files as tables: run artifacts, run logs, landed files and data contracts.
+"""Folders of small files as tables: run artifacts, run logs and data contracts.
 
 Each reader returns the columns of the input table of the same name, so every report works on
 either. A file is read whole by one task; the files are spread over all tasks.
@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyhouse.functions.parsing import text_lines
 from tallyhouse.sources.schemas import SHORT_NAMES, TABLES
-from tallyhouse.sources.tables import file_stream
 
 # What the file name of each kind of artifact starts with.
 ARTIFACT_PREFIXES = {"manifest": "manifest", "schema": "schema", "results": "results"}
@@ -41,24 +39,6 @@ def read_run_logs(spark: SparkSession, folder: str, prefix: str = "run") -> Data
     return _run_files(spark, folder, prefix, "log").selectExpr("run_id", "value AS log_text")
 
 
-def read_landing_files(spark: SparkSession, folder: str, feed: str, *, stream: bool = False) -> DataFrame:
-    """One row per line of a feed's CSV files, landed at the time the file was last modified."""
-    reader = file_stream(spark) if stream else spark.read
-    files = reader.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    since_epoch = F.unix_micros("_metadata.file_modification_time") * F.expr("INTERVAL 1 MICROSECOND")
-    return files.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("landed_at"),
-        F.posexplode(text_lines(F.col("value"))).alias("place", "line_text"),
-    ).select(
-        "file_name",
-        (F.col("place") + 1).cast("bigint").alias("line_no"),
-        F.lit(feed).alias("feed"),
-        "landed_at",
-        "line_text",
-    )
-
-
 def read_contracts(spark: SparkSession, path: str) -> DataFrame:
     """Data contracts from a JSON document of the form ``{"contracts": [...]}``.
 

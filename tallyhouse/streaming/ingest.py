@@ -56,6 +56,7 @@ class EventDedup(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.events.upsert(batch_id, newest_delivery(batch, "event_id"), key=["event_id"], version=INGESTED_AT)
+        self.events.compact()
 
     def read(self) -> DataFrame:
         return self.events.read()

@@ -34,6 +34,8 @@ class RewardLedger(StreamJob):
                 lambda: self.ledger.upsert(batch_id, rows, key=[*party, "reward_type", "awarded_at"]),
                 lambda: self._events.append(batch_id, arrived),
             )
+        self.ledger.compact()
+        self._events.compact()
 
     def read(self) -> DataFrame:
         return self.ledger.read()

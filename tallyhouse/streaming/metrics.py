@@ -44,6 +44,7 @@ class DailyActivity(StreamJob):
             # The counts, one row per date, go first: after a stop the same events are fresh again.
             self.counts.replace_all(batch_id, counts)
             self._counted.append(batch_id, fresh.where(F.isnotnull("event_id")))
+        self._counted.compact()
 
     def read(self) -> DataFrame:
         return self.counts.read()
@@ -81,6 +82,8 @@ class ReferralVelocity(StreamJob):
                 lambda: self.alerts.upsert(batch_id, alerts, key=group),
                 lambda: self._invitations.append(batch_id, arrived),
             )
+        self.alerts.compact()
+        self._invitations.compact()
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -66,7 +66,7 @@ def test_a_reader_keeps_its_version_and_a_stale_writer_is_refused(spark, stored,
 
 def test_compaction_gathers_scattered_partitions(stored, rows):
     stored.append("next", rows((9, FIRST, 1)))
-    stored.compact(min_folders=2)
+    stored.compact(max_folders=1)
     assert set(map(len, stored.folders.values())) == {1}
     assert rows_of(stored.read()) == [*START, (9, FIRST, 1)]
 

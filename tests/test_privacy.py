@@ -131,3 +131,14 @@ def test_an_erasure_that_stops_while_replacing_a_table_loses_nobody_else(
     erasure.erase_personal_data(spark, [f"{tmp_path}/stores"], subjects)
     survivors = spark.read.schema(users.schema).parquet(path)
     assert rows_of(survivors, "user_id", "email") == [(LAPSED, None), (ACTIVE, "active@example.test")]
+
+
+def test_the_table_that_identifies_people_outlasts_a_failure_elsewhere(spark, people_dir, subjects, tmp_path):
+    stores = tmp_path / "stores"
+    users = store(read_table(spark, people_dir, "app_users"), f"{stores}/app_users.parquet")
+    store(read_table(spark, people_dir, "purchases"), f"{stores}/purchases.parquet")
+    # This file is damaged on purpose.
+    (stores / "purchases.parquet/part-99999.parquet").write_text("not Parquet at all")
+    with pytest.raises(Exception, match="part-99999"):
+        erasure.erase_personal_data(spark, [str(stores)], subjects, last=[f"{stores}//app_users.parquet"])
+    assert users.count() == 3

@@ -5,11 +5,12 @@ from datetime import UTC
 
 import pytest
 
+from tallyhouse.operators.landing import numbered_lines
 from tallyhouse.plans import loading
 from tallyhouse.sources import tables
-from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.csv_files import read_csv, read_landing_files
 from tallyhouse.sources.files import Journal, Location
-from tallyhouse.sources.run_files import read_contracts, read_landing_files, read_run_artifacts, read_run_logs
+from tallyhouse.sources.run_files import read_contracts, read_run_artifacts, read_run_logs
 from tests.support import assert_same_table, at, rows_of, table
 
 EVENT_HEADER = "event_id,user_id,event_type,event_at,referral_id,metadata_json\n"
@@ -105,7 +106,7 @@ def test_landed_files_become_numbered_lines(spark, tmp_path):
     landed_at = at("2024-03-10 07:30")
     (tmp_path / "a.csv").write_bytes(b"header\r\n\r\nlast\r\n")
     os.utime(tmp_path / "a.csv", (landed_at.replace(tzinfo=UTC).timestamp(),) * 2)
-    lines = read_landing_files(spark, str(tmp_path), "events")
+    lines = numbered_lines(read_landing_files(spark, str(tmp_path), "events"))
     assert rows_of(lines, "line_no", "line_text", "landed_at") == [
         (1, "header", landed_at),
         (2, "", landed_at),
@@ -113,6 +114,14 @@ def test_landed_files_become_numbered_lines(spark, tmp_path):
     ]
 
 
+def test_a_large_landed_file_is_numbered_across_tasks(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    (tmp_path / "a.csv").write_text("".join(f"{number}\n" for number in range(1, 3001)))
+    lines = read_landing_files(spark, str(tmp_path), "events")
+    assert lines.select("split_start").distinct().count() > 10
+    assert rows_of(numbered_lines(lines), "line_no", "line_text") == [(n, str(n)) for n in range(1, 3001)]
+
+
 def test_contracts_can_come_from_a_json_document(spark, tmp_path):
     terms = {"name": "stg_users", "sla": {"min_rows": 5}, "critical_tests": ["unique(user_id)"]}
     (tmp_path / "terms.json").write_text(json.dumps({"contracts": [terms]}, indent=2))

@@ -4,7 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.queries import catalog, sql
-from tallyhouse.sources.run_files import read_landing_files
+from tallyhouse.sources import partitioned
+from tallyhouse.sources.csv_files import read_landing_files
 from tallyhouse.streaming.ingest import LandingIngest
 from tallyhouse.streaming.ledger import RewardLedger
 from tallyhouse.streaming.metrics import DailyActivity, ReferralVelocity
@@ -44,6 +45,15 @@ def test_files_that_land_later_are_ingested_by_the_next_run(spark, tmp_path):
     assert rows_of(job.quarantine.read(), "line_no", "line_text", "reason") == [(3, "broken on purpose", "malformed")]
 
 
+def test_streamed_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "2000")
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/a.csv").write_text("".join(f"{number},2,,,,\n" for number in range(1, 2001)))
+    lines = read_landing_files(spark, f"{tmp_path}/landing", "events", stream=True)
+    ingested = LandingIngest(spark, f"{tmp_path}/tables").catch_up(lines)
+    assert rows_of(ingested, "line_no", "event_id") == [(number, number) for number in range(2, 2001)]
+
+
 def test_an_event_far_in_the_future_does_not_make_later_ones_late(spark, tmp_path):
     job = DailyActivity(spark, str(tmp_path))
     future = {"event_id": 1, "event_type": "app_open", "event_at": "2099-01-01"}
@@ -62,6 +72,16 @@ def test_an_alert_appears_in_the_batch_that_reaches_the_threshold(spark, tmp_pat
     assert seen == [[], [(3, at("2024-03-01 03:00"))], [(4, at("2024-03-01 04:00"))]]
 
 
+def test_a_long_running_stream_keeps_its_state_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "MAX_FOLDERS_PER_PARTITION", 2)
+    job = DailyActivity(spark, str(tmp_path))
+    for batch_id in range(4):
+        opens = [{"event_type": "app_open", "event_at": "2024-03-01"}] * (batch_id + 1)
+        job.apply(table(spark, "app_events", *opens), batch_id)
+    assert rows_of(job.read(), "app_opens") == [(4,)]
+    assert max(map(len, partitioned.PartitionedTable(spark, f"{tmp_path}/counted").folders.values())) <= 2
+
+
 def test_a_redemption_waits_for_its_award_and_yields_to_an_earlier_one(spark, tmp_path):
     job = RewardLedger(spark, str(tmp_path))
     seen = []
