@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import or_zero
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import with_neighbor
+from tallyhouse.operators.ordering import with_neighbor, with_preceding
+from tallyhouse.sources.tables import store
 
 
 def changed_versions(
@@ -26,22 +28,22 @@ def changed_versions(
         newer = dated.where("current_from IS NULL OR valid_from > current_from")
         seen = current.unionByName(newer.drop("current_from"))
 
-    values = F.struct(*attributes)
-    compared = with_neighbor(seen, "previous", values, step=-1, by=[key], order=["valid_from"], probe=extracts)
-    # Only the rows that start a version reach this window.
-    versions = Window.partitionBy(key).orderBy("valid_from")
-    first_number = F.coalesce(F.first("version_no").over(versions), F.lit(1))
+    values, along = F.struct(*attributes), {"by": [key], "order": ["valid_from"]}
+    compared = with_neighbor(seen, "previous", values, step=-1, probe=extracts, **along)
+    starts = store(compared.where(~values.eqNullSafe(F.col("previous"))).drop("previous"))
+    closed = with_neighbor(starts, "valid_to", F.col("valid_from"), step=1, **along)
+
+    # A stored version stands for all the versions up to it, and a new one for itself.
+    stands_for = F.coalesce("version_no", F.lit(1))
     return (
-        compared.where(~values.eqNullSafe(F.col("previous")))
+        with_preceding(closed, "earlier", F.sum, stands_for, block=F.to_date("valid_from"), **along)
+        .where("version_no IS NULL OR valid_to IS NOT NULL")
         .select(
             key,
-            (first_number + F.row_number().over(versions) - 1).alias("version_no"),
+            (or_zero("earlier") + stands_for).cast("int").alias("version_no"),
             *attributes,
             "valid_from",
-            F.lead("valid_from").over(versions).alias("valid_to"),
-            F.isnotnull("version_no").alias("is_stored"),
+            "valid_to",
+            F.isnull("valid_to").alias("is_current"),
         )
-        .withColumn("is_current", F.isnull("valid_to"))
-        .where("NOT (is_stored AND is_current)")
-        .drop("is_stored")
     )

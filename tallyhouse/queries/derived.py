@@ -13,22 +13,34 @@ from tallyhouse.sources.tables import read_tables
 def price_purchases(
     spark: SparkSession, data_dir: str, category: str = "Snacks", discount: Decimal = Decimal("0.15")
 ) -> DataFrame:
-    """Price every purchase line from the catalog under a promotion on one category."""
+    """Work out what each receipt line would cost and earn at catalog prices with one category discounted.
+
+    Recorded amounts are ignored, so the result can be set against them to cost a promotion.
+    """
     return derivations.price_purchases(*read_tables(spark, data_dir, "purchases", "products"), {category: discount})
 
 
 def derive_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild an event log from the timestamps of users, referrals and purchases."""
+    """Produce the installs, invitations, awards and scans that the other sources imply, as an event log.
+
+    It stands in for tracking wherever the app sent none.
+    """
     return derivations.derive_events(*read_tables(spark, data_dir, "app_users", "referrals", "purchases"))
 
 
 def register_referred_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the accounts that converted through a referral but are missing from the user table."""
+    """Return all users, completed by the converted invitees that the user export lacks.
+
+    Without an account, their purchases count for no school.
+    """
     return derivations.register_referred_users(*read_tables(spark, data_dir, "app_users", "referrals"))
 
 
 def weighted_user_sample(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 42) -> DataFrame:
-    """Draw users with replacement in proportion to their number of purchase rows, repeatably."""
+    """Sample users, with replacement, so that each purchase row is equally likely to be represented.
+
+    The same seed gives the same panel.
+    """
     users, purchases = read_tables(spark, data_dir, "app_users", "purchases")
     weights = purchases.groupBy("user_id").agg(F.count("*").alias("weight")).join(users, "user_id", "left_semi")
     return weighted_sample(weights, "user_id", "weight", n, seed)

@@ -10,12 +10,12 @@ from tallyhouse.sources.tables import read_table, read_tables
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline counts of users, schools, purchases and referrals."""
+    """Count the users, schools, purchase rows and referral rows, for the top of a dashboard."""
     return engagement.overview_kpis(*read_tables(spark, data_dir, "app_users", "schools", "purchases", "referrals"))
 
 
 def top_schools_by_spend(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The schools whose users spend most, as a proxy for fundraising."""
+    """Rank schools by what their users spent, which is what drives their fundraising."""
     return engagement.top_schools_by_spend(*read_tables(spark, data_dir, "purchases", "app_users"), k)
 
 
@@ -27,14 +27,14 @@ def event_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def engagement_funnel(
     spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
-    """Opens, incentive views and scans in a date range, with the two funnel rates."""
+    """Total the events at each step from opening the app to finishing a scan, in one row."""
     return engagement.engagement_funnel(read_table(spark, data_dir, "app_events"), start, end)
 
 
 def daily_activity(
     spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
-    """The daily trend of app opens and receipt scans."""
+    """Count app opens, started scans and finished scans per date, to chart usage over time."""
     return engagement.daily_activity(read_table(spark, data_dir, "app_events"), start, end)
 
 
@@ -48,7 +48,10 @@ def funnel_conversion_rates(
 def engagement_by_user_type(
     spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
-    """Purchases and spend by user type, by default over the date range of the event log."""
+    """Compare how often and how much parents, teachers and supporters buy.
+
+    Without dates, the comparison covers the span of the event log.
+    """
     purchases, users, events = read_tables(spark, data_dir, "purchases", "app_users", "app_events")
     bounds = engagement.event_time_bounds(events)
     first, last = (bounds.select(F.to_date(bound)).scalar() for bound in bounds.columns)
@@ -56,30 +59,42 @@ def engagement_by_user_type(
 
 
 def active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate daily, weekly and monthly active users."""
+    """Estimate, for each date, the users who opened the app on it and in the 7 and 30 days up to it.
+
+    Sketches keep this to one pass over the log, with a standard error of under 1%.
+    """
     return engagement.active_users_approx(read_table(spark, data_dir, "app_events"))
 
 
 def onboarding_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where users drop out of onboarding and of receipt scanning, as ordered funnels."""
+    """Follow users step by step through onboarding and through a scan, to find the step that loses most."""
     return journeys.ordered_funnels(read_table(spark, data_dir, "app_events"))
 
 
 def scan_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily abandonment and duration of receipt scans."""
+    """Tell per date how many started scans were finished within 30 minutes, and how long they took.
+
+    A falling completion rate is the first sign of a broken scanner.
+    """
     return journeys.scan_attempts(read_table(spark, data_dir, "app_events"))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly retention of signup cohorts."""
+    """Show what share of each signup week's users still opened the app in each later week."""
     return journeys.retention_cohorts(*read_tables(spark, data_dir, "app_users", "app_events"))
 
 
 def time_to_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast new users perform their first qualifying action, by signup month and channel."""
+    """Measure the hours until a new user first buys or links a school, per signup month and channel.
+
+    The median and the 90th percentile are exact.
+    """
     return journeys.time_to_value(*read_tables(spark, data_dir, "app_users", "purchases", "app_events"))
 
 
 def feature_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature adoption in the first week, and how retention differs between adopters and others."""
+    """Compare, per feature, the fifth-week retention of those who tried it in week one with everyone else's.
+
+    A high lift marks a feature worth showing early, though it does not prove a cause.
+    """
     return journeys.feature_retention(*read_tables(spark, data_dir, "app_users", "app_events"))

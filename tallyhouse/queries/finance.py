@@ -18,7 +18,7 @@ def forecast_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected awards, redemptions, liability and cash-out over the whole grid of assumptions."""
+    """Price the referral program under every combination of conversion rate, redemption rate and reward."""
     return finance.forecast_scenarios(finance.with_scenario_grid(forecast_baseline(spark, data_dir))).select(
         "conv_pct",
         "redeem_pct",
@@ -37,13 +37,13 @@ def _curves(baseline: DataFrame, *scenarios: Scenario) -> DataFrame:
 
 
 def redemption_curve(spark: SparkSession, data_dir: str, scenario: Scenario = Scenario()) -> DataFrame:
-    """Each school's cash-out and remaining liability day by day, under one scenario."""
+    """Spread each school's expected reward payout over the coming days, with what is then still owed."""
     baseline = finance.school_baseline(*read_tables(spark, data_dir, "referrals", "app_users"))
     return _curves(baseline, scenario).select("school_id", "day", "cumulative_redeemed", "remaining_liability")
 
 
 def weekly_forecast(spark: SparkSession, data_dir: str, scenario: Scenario = Scenario()) -> DataFrame:
-    """The weekly view of the redemption curve for each forecast horizon."""
+    """Summarize the program's expected payout by week, for horizons of 30, 60 and 90 days."""
     scenarios = [replace(scenario, horizon_days=days) for days in finance.HORIZONS]
     return finance.weekly_forecast(_curves(forecast_baseline(spark, data_dir), *scenarios), by=["horizon_days"])
 
@@ -51,12 +51,16 @@ def weekly_forecast(spark: SparkSession, data_dir: str, scenario: Scenario = Sce
 def fct_reward_forecast_day(
     spark: SparkSession, data_dir: str, out: str | None = None, as_of: datetime = program.PERIOD_CLOSE
 ) -> DataFrame:
-    """Store 90 days of expected cash-out from the rewards that are really outstanding."""
+    """Store the payout to expect over 90 days from the awards that are open now.
+
+    Unlike the scenario forecasts it starts from the ledger, and it discounts awards that have long gone
+    unused.
+    """
     ledger = StarSchema(spark, data_dir)["fct_rewards"]
     return store(finance.outstanding_reward_forecast(ledger, as_of), out)
 
 
 def acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reward cost per acquired active user, for each marketing channel."""
+    """Divide each marketing channel's reward cost by the users it brought who opened the app."""
     users, referrals, events = read_tables(spark, data_dir, "app_users", "referrals", "app_events")
     return finance.acquisition_cost(users, referrals, events, StarSchema(spark, data_dir)["fct_rewards"])

@@ -35,7 +35,7 @@ def _loads(*tables: DataFrame) -> Iterator[tuple[str, list[DataFrame]]]:
 
 
 def fct_purchase_incremental(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep the purchase fact up to date load by load, with one row per purchase."""
+    """Merge purchases into a date-partitioned fact one load at a time, so corrections need no rebuild."""
     out = out or new_folder(spark, "fct_purchase")
     purchases, users, products = read_tables(spark, data_dir, "purchases", "app_users", "products")
     for load, (rows,) in _loads(purchases):
@@ -44,7 +44,7 @@ def fct_purchase_incremental(spark: SparkSession, data_dir: str, out: str | None
 
 
 def fct_referral_incremental(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep the referral fact up to date as status changes, late events and purchases arrive."""
+    """Update the referral fact one load at a time, recomputing only the referrals that a load concerns."""
     fact = ReferralFact(spark, out or new_folder(spark, "fct_referral"))
     for load, tables in _loads(*read_tables(spark, data_dir, "referrals", "app_events", "purchases")):
         fact.apply(load, *tables)
@@ -58,7 +58,10 @@ def fct_user_day_incremental(
     first_run: date = date(2024, 6, 30),
     last_run: date = date(2024, 7, 2),
 ) -> DataFrame:
-    """Maintain daily engagement per user, reprocessing the last seven days on each daily run."""
+    """Make a series of daily runs of the per-user activity fact, each redoing the week before it.
+
+    Events that come later than that are missed; ``late_arrival_profile`` tells how many do.
+    """
     out = out or new_folder(spark, "fct_user_day")
     events = read_table(spark, data_dir, "app_events")
     for days in range((last_run - first_run).days):
@@ -75,7 +78,7 @@ def fct_school_day_backfill(
     first: date = date(2024, 5, 20),
     last: date = date(2024, 6, 30),
 ) -> DataFrame:
-    """Build the daily school fundraising fact, then replay a date range with all later deliveries."""
+    """Build the per-school daily totals, then redo a date range to take in late and corrected purchases."""
     out = out or new_folder(spark, "fct_school_day")
     purchases, users = read_tables(spark, data_dir, "purchases", "app_users")
     incremental.build_school_days(out, "first build", ingested(purchases, before=FIRST_BUILD), users)
@@ -83,7 +86,7 @@ def fct_school_day_backfill(
 
 
 def product_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep a slowly changing product dimension from periodic catalog extracts."""
+    """Turn weekly catalog extracts into dated versions of each product, to know what it cost at any time."""
     out = out or new_folder(spark, "product_history")
     extracts = read_table(spark, data_dir, "product_extracts")
     is_early = F.col("extracted_at") < timestamp(FIRST_BUILD)
@@ -92,7 +95,7 @@ def product_history(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def landing_purchases_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Validate landed purchase files and merge their new and corrected lines into the stored purchases."""
+    """Apply the valid lines of landed purchase files to the stored purchases, setting the others aside."""
     out = out or new_folder(spark, "purchases")
     purchases, lines = read_tables(spark, data_dir, "purchases", "landing_lines")
     incremental.start_purchases(out, purchases)

@@ -50,22 +50,22 @@ def dim_product(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 
 
 def dim_user(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the user dimension, with each user's school name and state."""
+    """Store one row per account, named with its school, so that reports need no further join."""
     return store(StarSchema(spark, data_dir).compute_mart("dim_user"), out)
 
 
 def fct_purchase(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the purchase fact, with the buyer's school, the product's category and the date."""
+    """Store every receipt line with the school it counts for, its product category and its date."""
     return store(StarSchema(spark, data_dir).compute_mart("fct_purchase"), out)
 
 
 def fct_referral(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the referral fact: milestones, qualifying action, the 48-hour rule and eligibility."""
+    """Store every referral row with how far the invitee got, and whether that earns a reward."""
     return store(StarSchema(spark, data_dir).compute_mart("fct_referral"), out)
 
 
 def fct_rewards(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the reward ledger, which pairs each award with its earliest redemption."""
+    """Store one row per award with the time it was first redeemed: the basis of all liability figures."""
     return store(StarSchema(spark, data_dir).compute_mart("fct_rewards"), out)
 
 

@@ -7,7 +7,7 @@ from tallyhouse.sources.tables import new_folder, read_table, read_tables, store
 
 
 def network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overall referral conversion and the viral coefficient proxy."""
+    """Sum up in one row how well invitations convert and how many conversions each active user yields."""
     return network.network_kpis(*read_tables(spark, data_dir, "referrals", "app_events"))
 
 
@@ -17,37 +17,43 @@ def k_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def referrer_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each referrer's out-degree in the referral graph."""
+    """Count each referrer's invitations and conversions."""
     return network.referrer_degree(read_table(spark, data_dir, "referrals"))
 
 
 def degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many referrers sent each number of referrals."""
+    """Count referrers by how many invitations they sent, which shows how concentrated inviting is."""
     return network.degree_histogram(referrer_degree(spark, data_dir))
 
 
 def top_referrers(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    """The referrers with the most conversions, and their conversion rates."""
+    """Rank referrers by conversions, with the share of their invitations that converted."""
     return network.top_referrers(referrer_degree(spark, data_dir), k)
 
 
 def super_spreaders(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
-    """The referrers who drive most growth, by conversions and then by reach."""
+    """Rank referrers by conversions and then by invitations, to find the few who carry the program."""
     return network.super_spreaders(referrer_degree(spark, data_dir), k)
 
 
 def school_network(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The schools whose users bring the most referral conversions."""
+    """Rank schools by the conversions that their users' invitations brought."""
     return network.school_network(referrer_degree(spark, data_dir), read_table(spark, data_dir, "app_users"), k)
 
 
 def viral_coefficient_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where viral growth breaks: invitations and conversion per signup month and channel."""
+    """Split conversions per user into inviting and converting, per signup month and channel.
+
+    That tells whether a cohort fails to grow because it invites too little or because nobody accepts.
+    """
     return network.viral_coefficient_by_cohort(*read_tables(spark, data_dir, "app_users", "referrals"))
 
 
 def referral_depth(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Trace every referred user back to the original referrer, and store the users per generation."""
+    """Give each user in a referral chain the person who started it and their distance from them.
+
+    The number of users at each distance is stored beside the result.
+    """
     out = out or new_folder(spark, "depth")
     depths = store(network.referral_depth(read_table(spark, data_dir, "referrals")), f"{out}/users")
     store(network.depth_distribution(depths), f"{out}/distribution")
@@ -61,5 +67,8 @@ def fct_network_effects_school(spark: SparkSession, data_dir: str, out: str | No
 
 
 def referral_downline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everyone a referrer brought in, directly or through others, and what they spent."""
+    """Credit each referrer with all the users below them in the chain, and with those users' spend.
+
+    Direct conversions alone understate people whose invitees go on to invite others.
+    """
     return network.referral_downline(*read_tables(spark, data_dir, "referrals", "purchases"))

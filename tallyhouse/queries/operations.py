@@ -7,42 +7,42 @@ from tallyhouse.sources.tables import read_table
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All runs and their steps, with status and durations."""
+    """List every step of every past run with its outcome and duration."""
     return runs.run_history(read_table(spark, data_dir, "run_artifacts"))
 
 
 def step_duration_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run steps that took much longer than they recently did."""
+    """Flag the steps that took over twice their recent median, before slowness becomes an outage."""
     return runs.step_duration_regressions(read_table(spark, data_dir, "run_artifacts"))
 
 
 def check_results(
     spark: SparkSession, data_dir: str, resource_type: str = "test", status: str | None = None
 ) -> DataFrame:
-    """The stored test results of all runs as one table."""
+    """List the outcome of every test in every past run, to see since when one has been failing."""
     return runs.check_results(read_table(spark, data_dir, "run_artifacts"), [resource_type], [status] if status else [])
 
 
 def check_result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's results by status, with its totals passed, warned and failed."""
+    """Tally each past run's results per status, with how many passed, warned and failed in all."""
     return runs.check_result_summary(read_table(spark, data_dir, "run_artifacts"))
 
 
 def log_search(spark: SparkSession, data_dir: str, text: str = "Error", max_lines: int = 1200) -> DataFrame:
-    """Search every run's log for a piece of text, keeping line numbers."""
+    """Find the numbered lines that mention a text, across the logs of all runs."""
     return runs.search_logs(read_table(spark, data_dir, "run_logs"), text, max_lines)
 
 
 def schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All runs' schema snapshots, as one row per run, table and column."""
+    """List the columns that every table had in every past run."""
     return drift.schema_history(read_table(spark, data_dir, "run_artifacts"))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns added, removed and changed between consecutive runs."""
+    """List what happened to columns from each run to the next, since such changes break consumers."""
     return drift.schema_drift(read_table(spark, data_dir, "run_artifacts"))
 
 
 def schema_drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of schema changes per run and drifted table."""
+    """Count, per run and table, the columns that appeared, vanished or changed."""
     return drift.schema_drift_summary(read_table(spark, data_dir, "run_artifacts"))

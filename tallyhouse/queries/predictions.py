@@ -13,7 +13,7 @@ from tallyhouse.sources.tables import Scratch, new_folder, read_tables, store
 def conversion_model(
     spark: SparkSession, data_dir: str, out: str | None = None, cutoff: datetime = datetime(2024, 5, 1)
 ) -> DataFrame:
-    """Learn which invitations convert, and score those sent from the cutoff on."""
+    """Give each invitation sent from the cutoff on its chance of converting, learned from earlier ones."""
     tables = read_tables(spark, data_dir, "referrals", "app_users")
     return conversion.score_invitations(*tables, cutoff, out or new_folder(spark, "conversion"))
 
@@ -21,7 +21,7 @@ def conversion_model(
 def churn_model(
     spark: SparkSession, data_dir: str, out: str | None = None, cutoff: date = date(2024, 6, 1)
 ) -> DataFrame:
-    """Learn which active users stop using the app, and score those active at the cutoff."""
+    """Give each user who is active at the cutoff their chance of not coming back within 30 days."""
     tables = read_tables(spark, data_dir, "app_events", "app_users", "purchases")
     return churn.score_churn(*tables, cutoff, out or new_folder(spark, "churn"))
 
@@ -29,7 +29,7 @@ def churn_model(
 def redemption_model(
     spark: SparkSession, data_dir: str, out: str | None = None, as_of: datetime = program.PERIOD_CLOSE
 ) -> DataFrame:
-    """Fit and store the redemption rate and the average days to redeem, allowing for open awards."""
+    """Estimate from the ledger, per reward type, the two redemption assumptions that forecasts need."""
     with Scratch(spark) as scratch:
         ledger = scratch.keep(StarSchema(spark, data_dir)["fct_rewards"].drop("reward_id"))
         return store(redemption.fit_redemptions(ledger, as_of), out)
@@ -38,7 +38,7 @@ def redemption_model(
 def conversion_forecast(
     spark: SparkSession, data_dir: str, out: str | None = None, cutoff: date = date(2024, 6, 1)
 ) -> DataFrame:
-    """Forecast and store daily conversions per state for the 30 days from the cutoff."""
+    """Store the conversions to expect per state on each of 30 days, beside those that really happened."""
     star = StarSchema(spark, data_dir)
     with Scratch(spark) as scratch:
         daily = scratch.keep(trend.daily_conversions(star["raw.referrals"], star["dim_user"]))

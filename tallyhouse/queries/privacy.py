@@ -11,7 +11,7 @@ SECRET_SETTING = "spark.tallyhouse.masking.secret"
 def masked_user_export(
     spark: SparkSession, data_dir: str, out: str | None = None, secret: str | None = None
 ) -> DataFrame:
-    """Store the user table with personal data masked but still linkable.
+    """Store a user table that analysts may see: no names, and tokens for emails and devices.
 
     The secret is the argument or the setting ``spark.tallyhouse.masking.secret``. There is no default.
     """

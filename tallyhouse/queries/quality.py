@@ -23,7 +23,10 @@ CONTRACTS_DUE = datetime(2024, 7, 4, 12)
 
 
 def quality_gate(spark: SparkSession, data_dir: str, out: str | None = None, run_id: str = "r1") -> DataFrame:
-    """Run and store the 30 checks that decide whether a snapshot may be published."""
+    """Run the 30 standard checks on staging and the marts, and store each one's outcome under a run id.
+
+    A failed gate is logged; the ``gate`` command also turns it into an exit code.
+    """
     report = run_gate(spark, StarSchema(spark, data_dir), out or new_folder(spark, "checks"), run_id)
     if not report.passed:
         logger.warning("the quality gate failed for run %s", run_id)
@@ -45,26 +48,26 @@ def check_unique(
 
 
 def check_failure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records behind failing not-null and uniqueness checks on the sources."""
+    """Name the source ids that are repeated or lack a required value, so that a failed gate can be fixed."""
     return checks.failing_records(read_sources(spark, data_dir))
 
 
 def events_window_check(
     spark: SparkSession, data_dir: str, start: datetime = program.WINDOW_START, end: datetime = program.WINDOW_END
 ) -> DataFrame:
-    """Whether almost all events fall inside the analytics window."""
+    """Measure the share of events dated outside the analytics period, which betrays wrong clocks or files."""
     return checks.check_events_in_window(read_table(spark, data_dir, "app_events"), start, end)
 
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows and values of each foreign key point at nothing."""
+    """Count, per link between two sources, the rows and values that point at nothing."""
     return health.foreign_key_check(read_sources(spark, data_dir))
 
 
 def daily_volume_anomalies(
     spark: SparkSession, data_dir: str, start: date = program.WINDOW_START.date(), end: date = program.WINDOW_END.date()
 ) -> DataFrame:
-    """Sudden day-to-day changes in the volume of purchases, referrals and events."""
+    """Flag the dates on which a source's row count moved by more than half, as in an outage or a campaign."""
     return health.daily_volume_anomalies(read_sources(spark, data_dir, health.ACTIVITY_TIMES), start, end)
 
 
@@ -74,7 +77,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row of health signals across referrals, scans and purchases."""
+    """Gather the key rates and totals of referrals, scans and purchases in one row, as a check by eye."""
     star = StarSchema(spark, data_dir)
     return health.quality_signals(star["fct_referral"], star["stg_app_events"], star["stg_purchases"])
 
@@ -103,7 +106,10 @@ def contract_evaluation(
     as_of: datetime = CONTRACTS_DUE,
     contracts_file: str | None = None,
 ) -> DataFrame:
-    """Judge every dataset against its data contract, and store the verdicts with their totals."""
+    """Tell each contract's owner whether their dataset is as large and as fresh as they promised.
+
+    The verdicts are stored with the contracts' terms, and so are the totals per status.
+    """
     out, terms = out or new_folder(spark, "contracts"), _terms(spark, data_dir, contracts_file)
     verdicts = store(contracts.evaluate_contracts(StarSchema(spark, data_dir), terms, as_of), f"{out}/verdicts")
     store(contracts.contract_summary(verdicts), f"{out}/summary")
@@ -119,19 +125,25 @@ def contract_summary(
 
 
 def contract_critical_tests(spark: SparkSession, data_dir: str, contracts_file: str | None = None) -> DataFrame:
-    """Run the critical tests that each data contract declares against its dataset."""
+    """Execute the not-null and uniqueness tests that the data contracts call critical."""
     return contracts.run_critical_tests(StarSchema(spark, data_dir), _terms(spark, data_dir, contracts_file))
 
 
 def source_cleanup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """De-duplicate the sources by id, quarantine the rows that would fail key checks, and store both."""
+    """Store a version of the sources that passes the key checks, and account for every row left out.
+
+    Older deliveries are superseded; unfit rows go to a quarantine with the reason.
+    """
     return cleanup_summary(clean_sources(spark, read_sources(spark, data_dir), out or new_folder(spark, "cleaned")))
 
 
 def snapshot_reconciliation(
     spark: SparkSession, data_dir: str, old_as_of: datetime = datetime(2024, 6, 1)
 ) -> DataFrame:
-    """Compare the referral fact as it stood at an earlier time with today's, row by row."""
+    """List the referrals whose fact row differs between an earlier time and now, and in which columns.
+
+    Run it before a switch of snapshots to see whose eligibility would change.
+    """
     tables = read_tables(spark, data_dir, "referrals", "app_events", "purchases")
     old = marts.current_referral_fact(*[ingested(rows, before=old_as_of) for rows in tables])
     return health.compare_tables(old, marts.current_referral_fact(*tables), "referral_id").selectExpr(

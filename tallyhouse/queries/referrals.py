@@ -16,12 +16,12 @@ def referral_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def referral_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Referrals by status, with the shares that met the 48-hour rule and that earn a reward."""
+    """Count referrals per status, with the fractions whose code was applied in time and that earn a reward."""
     return referrals.referral_funnel(StarSchema(spark, data_dir)["fct_referral"])
 
 
 def compliance_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Converted referrals by whether the code was applied within 48 hours of the install."""
+    """Count the conversions that kept the 48-hour rule, broke it, or lack the events to tell."""
     star = StarSchema(spark, data_dir)
     if star.holds("fct_referral"):
         return referrals.compliance_buckets(star["fct_referral"])
@@ -29,35 +29,35 @@ def compliance_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eligibility_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Referrals by the first reason that they earn no reward."""
+    """Count referrals by the first rule that keeps them from a reward, to see which rule bites most."""
     return referrals.eligibility_breakdown(StarSchema(spark, data_dir)["fct_referral"])
 
 
 def conversion_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sent, clicked and converted funnel by the referrer's channel, cohort, school and type."""
+    """Compare click and conversion rates across kinds of referrer: channel, signup month, school and type."""
     return referrals.conversion_by_segment(*read_tables(spark, data_dir, "referrals", "app_users"))
 
 
 def rewards_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily and cumulative awards and redemptions, as a proxy for liability."""
+    """List awards and redemptions per date with running totals; the gap between the totals is still owed."""
     return referrals.rewards_timeline(StarSchema(spark, data_dir)["fct_rewards"])
 
 
 def outstanding_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewards awarded but not yet redeemed, by type."""
+    """Count the awards that users can still cash in, per reward type."""
     return referrals.outstanding_rewards(StarSchema(spark, data_dir)["fct_rewards"])
 
 
 def unearned_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Awards that break the rule that a reward needs onboarding and a qualifying action."""
+    """List the awards that were given although the invitee never onboarded or qualified, for clawback."""
     return referrals.unearned_rewards(*read_tables(spark, data_dir, "app_events", "referrals", "purchases"))
 
 
 def pending_rewards(spark: SparkSession, data_dir: str, as_of: datetime = program.PERIOD_CLOSE) -> DataFrame:
-    """Earned rewards that stayed unawarded for more than 48 hours."""
+    """List the people who waited, or still wait, over 48 hours for a reward they earned, for support."""
     return referrals.pending_rewards(*read_tables(spark, data_dir, "referrals", "app_events", "purchases"), as_of)
 
 
 def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long referrals take to convert, rewards to be redeemed and events to arrive."""
+    """Estimate the median and tail of three waits: until conversion, redemption and ingestion."""
     return referrals.latency_quantiles(referrals.latencies(*read_tables(spark, data_dir, "referrals", "app_events")))

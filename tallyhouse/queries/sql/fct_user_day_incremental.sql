@@ -3,9 +3,9 @@ WITH runs(built_on, sees_until, first_date, last_date) AS (
            (DATE '2024-07-01', TIMESTAMP '2024-07-01', DATE '2024-06-24', DATE '2024-06-24'),
            (DATE '2024-07-02', TIMESTAMP 'infinity', DATE '2024-06-25', DATE 'infinity')
 ), seen AS (
-    SELECT DISTINCT ON (built_on, event_id) *
+    SELECT *
     FROM runs JOIN app_events ON _ingested_at <= sees_until
-    ORDER BY built_on, event_id, _ingested_at DESC
+    QUALIFY row_number() OVER (PARTITION BY built_on, event_id ORDER BY _ingested_at DESC) = 1
 )
 SELECT user_id, event_at::DATE AS d, count(*) AS events,
        count(*) FILTER (event_type = 'app_open') AS app_opens,

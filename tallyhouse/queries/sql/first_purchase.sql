@@ -1,3 +1,3 @@
-SELECT DISTINCT ON (user_id) user_id, purchased_at AS first_purchase_at
+SELECT user_id, purchased_at AS first_purchase_at
 FROM purchases
-ORDER BY user_id, purchased_at NULLS LAST
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY purchased_at NULLS LAST) = 1

@@ -1 +1 @@
-SELECT DISTINCT ON (purchase_id) * FROM purchases ORDER BY purchase_id, _ingested_at DESC
+SELECT * FROM purchases QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY _ingested_at DESC) = 1

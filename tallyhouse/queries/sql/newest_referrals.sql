@@ -1 +1 @@
-SELECT DISTINCT ON (referral_id) * FROM referrals ORDER BY referral_id, _ingested_at DESC
+SELECT * FROM referrals QUALIFY row_number() OVER (PARTITION BY referral_id ORDER BY _ingested_at DESC) = 1

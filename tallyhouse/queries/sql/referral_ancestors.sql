@@ -1,9 +1,9 @@
 -- Every referred user with each other user above them, and the steps up to that one.
 WITH RECURSIVE parents AS (
-    SELECT DISTINCT ON (referred_user_id) referred_user_id AS child, referrer_user_id AS parent
+    SELECT referred_user_id AS child, referrer_user_id AS parent
     FROM ${newest_referrals}
     WHERE status = 'converted' AND referrer_user_id != referred_user_id
-    ORDER BY referred_user_id, converted_at NULLS LAST, referral_id
+    QUALIFY row_number() OVER (PARTITION BY referred_user_id ORDER BY converted_at NULLS LAST, referral_id) = 1
 ), walks(path) AS (
     SELECT [child, parent] FROM parents
     UNION ALL

@@ -1 +1 @@
-SELECT DISTINCT ON (event_id) * FROM app_events ORDER BY event_id, _ingested_at DESC
+SELECT * FROM app_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY _ingested_at DESC) = 1

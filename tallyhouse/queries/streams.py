@@ -9,25 +9,25 @@ from tallyhouse.streaming.metrics import DailyActivity, ReferralVelocity
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Ingest landed event lines into an append-only raw table, quarantining the bad ones."""
+    """Stream landed event lines into a raw table or a quarantine, and return each line's outcome."""
     return LandingIngest(spark, out or new_folder(spark, "ingest")).replay(data_dir, "landing_lines")
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Turn the at-least-once event stream into a table with each event once."""
+    """Stream events into a table that keeps only the newest delivery of each."""
     return EventDedup(spark, out or new_folder(spark, "events")).replay(data_dir, "app_events")
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep daily open and scan counts current despite repeated and late events."""
+    """Stream events into per-date counts of opens and scans, counting each event once."""
     return DailyActivity(spark, out or new_folder(spark, "activity")).replay(data_dir, "app_events")
 
 
 def stream_referral_velocity(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Raise an alert when a referrer reaches eight invitations in a day."""
+    """Stream referrals into alerts on bursts of invitations, so that spam is caught on the day."""
     return ReferralVelocity(spark, out or new_folder(spark, "velocity")).replay(data_dir, "referrals")
 
 
 def stream_reward_ledger(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Maintain the reward ledger as awards and redemptions arrive in any order."""
+    """Stream reward events into the ledger, so that liability is known between batch runs."""
     return RewardLedger(spark, out or new_folder(spark, "ledger")).replay(data_dir, "app_events")

@@ -8,32 +8,35 @@ from tallyhouse.sources.tables import read_table, read_tables, store
 
 
 def device_reuse(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
-    """The devices shared by the most accounts."""
+    """Rank devices by their number of accounts, since one person with many accounts can farm rewards."""
     return trust.device_reuse(read_table(spark, data_dir, "app_users"), k)
 
 
 def referral_velocity(
     spark: SparkSession, data_dir: str, min_per_day: int = program.BURST_INVITES, k: int = 50
 ) -> DataFrame:
-    """The busiest days of referrers who sent a burst of invitations."""
+    """Rank the days on which one referrer sent a burst of invitations, a mark of spam."""
     return trust.referral_velocity(read_table(spark, data_dir, "referrals"), min_per_day, k)
 
 
 def suspicious_device_clusters(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
-    """Shared devices whose accounts converted through referrals."""
+    """Rank shared devices by how many conversions landed on them, which is where sharing costs money."""
     return trust.suspicious_device_clusters(*read_tables(spark, data_dir, "app_users", "referrals"), k)
 
 
 def referral_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conversions that break the rules against self-referral and against referring existing users."""
+    """List each conversion with each rule it breaks, such as inviting oneself or an existing user."""
     return trust.referral_rule_violations(*read_tables(spark, data_dir, "referrals", "app_users"))
 
 
 def fct_trust_safety_signals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store one row of fraud signals per user."""
+    """Store each user's device sharing, busiest day and same-device conversions, with an overall flag."""
     return store(trust.trust_safety_signals(*read_tables(spark, data_dir, "app_users", "referrals")), out)
 
 
 def abuse_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of accounts that are linked, directly or through others, by a shared device or email."""
+    """Find rings of accounts chained together by devices and emails, with the conversions inside each.
+
+    Looking at one device at a time misses people who change device and email in turn.
+    """
     return trust.abuse_rings(*read_tables(spark, data_dir, "app_users", "referrals"))

@@ -28,7 +28,10 @@ MONTHLY_SPEND_IN_STATE = """
 def raw_csv_load(
     spark: SparkSession, data_dir: str, out: str | None = None, loaded_at: datetime = datetime(2024, 7, 2, 6)
 ) -> DataFrame:
-    """Carry the six sources through CSV into raw tables, and measure what was stored."""
+    """Export the six sources as CSV, load them as raw tables, and profile each stored table.
+
+    Row, null and character totals show at once whether the trip through CSV lost or mangled anything.
+    """
     with Scratch(spark) as exports:
         loading.export_sources(spark, read_sources(spark, data_dir), exports.path)
         sources = loading.read_exports(spark, exports.path)
@@ -36,7 +39,11 @@ def raw_csv_load(
 
 
 def stg_events_from_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Carry the event log through CSV into a typed table without damaging the embedded JSON."""
+    """Export the event log as CSV and store it back as a typed table.
+
+    Event metadata is JSON full of quotes, commas and line breaks, which makes it the hardest source to move
+    as CSV.
+    """
     with Scratch(spark) as exports:
         loading.export_sources(spark, {"app_events": read_table(spark, data_dir, "app_events")}, exports.path)
         return store(loading.read_export(spark, exports.path, "app_events"), out)
@@ -50,14 +57,20 @@ def _built_star_schema(spark: SparkSession, data_dir: str, marts_dir: str) -> St
 
 
 def star_schema_build(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Expose the staging views, store the six marts, and report the size of every relation."""
+    """Define the staging views, store the six marts, and list all 18 relations with their row counts.
+
+    Nothing is checked or published; the batch run in ``plans.run`` adds both.
+    """
     return _built_star_schema(spark, data_dir, out or new_folder(spark, "marts")).sizes()
 
 
 def schema_snapshot_capture(
     spark: SparkSession, data_dir: str, out: str | None = None, run_id: str = "r1"
 ) -> DataFrame:
-    """Build the star schema and record the columns of every relation, for later drift checks."""
+    """Build the star schema, write down every relation's columns under a run id, and list them.
+
+    Comparing two such snapshots later reveals what changed between the runs.
+    """
     warehouse = Warehouse(spark, out or new_folder(spark, "warehouse"))
     star = _built_star_schema(spark, data_dir, warehouse.draft(run_id).marts_dir)
     RunRecords(spark, warehouse.records_dir, run_id).write_schemas(star)

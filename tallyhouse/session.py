@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Stray clocks give a task hundreds of dates, and past 128 daily sketches Spark would start sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # One warehouse run or micro-batch compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column expression slows plan building severalfold.

@@ -2,6 +2,7 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.plans.loading import export_sources
+from tallyhouse.queries import catalog
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.tables import read_sources
 from tallyhouse.streaming.ingest import EventDedup
@@ -45,4 +46,7 @@ def test_from_exports_to_answers(spark, tmp_path, capsys):
 def test_every_query_is_listed_with_its_purpose(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
-    assert "Weekly retention of signup cohorts" in capsys.readouterr().out
+    listing = "".join(capsys.readouterr().out.split())
+    for name, query in catalog().items():
+        purpose = query.__doc__.splitlines()[0]
+        assert name + purpose.replace(" ", "") in listing
