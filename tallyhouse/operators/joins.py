@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import named
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.sizes import estimated_bytes, fits_broadcast
+from tallyhouse.sources.sizes import fits_broadcast
 
 # The share of rows that is looked at to find hot keys. It steers the plan, never the result.
 PROBE_FRACTION = 0.01
@@ -20,9 +20,6 @@ MAX_HOT_KEYS = 1000
 # A hot key is spread until it adds at most this share of an average partition to any one.
 HOT_KEY_LOAD = 0.1
 
-# Up to this size, each partition of a table is held in a hash map, which spares sorting both sides.
-HASHED_BYTES_PER_PARTITION = 8 * 2**20
-
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, with nulls for the columns that one lacks."""
@@ -61,11 +58,8 @@ def lookup(
         probe = rows if probe is None else probe
         if how in ("inner", "left_semi"):
             rows, probe = rows.dropna(subset=keys), probe.dropna(subset=keys)
-        hot, partitions = hot_keys(probe, keys), shuffle_partitions(rows.sparkSession)
-        left, right, join_keys = _salted(rows, table, keys, hot, partitions) if hot else (rows, table, keys)
-        if estimated_bytes(table) <= partitions * HASHED_BYTES_PER_PARTITION:
-            right = right.hint("shuffle_hash")
-        joined = left.join(right, join_keys, how).drop("_slot")
+        hot = hot_keys(probe, keys)
+        joined = _salted_join(rows, table, keys, how, hot) if hot else rows.join(table, keys, how)
     # A join moves its keys to the front.
     return joined.select(*map(named, dict.fromkeys([*rows.columns, *joined.columns])))
 
@@ -85,10 +79,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
     return hot
 
 
-def _salted(
-    rows: DataFrame, table: DataFrame, keys: list[str], hot: dict[int, list[int]], partitions: int
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides partitioned alike by a ``_slot``, of which a hot key has several, and the join keys."""
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: dict[int, list[int]]) -> DataFrame:
+    """Join on the keys and a ``_slot``, the number of a shuffle partition, of which a hot key has several."""
+    partitions = shuffle_partitions(rows.sparkSession)
     # Equal numbers of different widths hash differently, so both sides hash the types of ``rows``.
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     ways = F.coalesce(*[F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()], F.lit(1))
@@ -101,4 +94,4 @@ def _salted(
     # The input partition spreads even identical rows, and is the same when a task is run again.
     spread = placed(rows, F.spark_partition_id() % ways)
     copied = placed(table, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread, copied, [*keys, "_slot"]
+    return spread.join(copied, [*keys, "_slot"], how).drop("_slot")

@@ -42,7 +42,10 @@ def erase_personal_data(
         # The subjects may be computed from the very tables that are about to change.
         subjects = Subjects(*map(scratch.keep, subjects))
         found = {
-            table.uri: table for folder in folders for table in _prepared_tables(Location(spark, folder), subjects)
+            table.uri: table
+            for folder in folders
+            for table in _prepared_tables(Location(spark, folder), subjects)
+            if table.parent.uri != scratch.uri
         }
         held_back = [found.pop(uri) for uri in (Location(spark, path).uri for path in last) if uri in found]
         reports = concurrently(spark, lambda table: _redact_table(table, subjects), found.values())

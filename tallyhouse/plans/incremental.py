@@ -60,7 +60,8 @@ def refresh_user_days(
     """The daily run of the per-user engagement fact, which is laid out by date.
 
     The first run builds every date. Each later one replaces the dates from ``lookback_days`` before
-    its own onward, which catches most late events and leaves older dates alone.
+    its own onward, which catches most late events and leaves older dates alone. After a longer
+    pause it goes back to the previous run instead, so that no date is skipped.
     """
     fact = PartitionedTable(events.sparkSession, path, "d")
     load, columns = run_date.isoformat(), ["user_id", "event_type"]
@@ -71,7 +72,7 @@ def refresh_user_days(
     if not fact.exists:
         fact.append(load, summarized(newest_delivery(events, "event_id", "event_at", *columns)))
     elif not fact.has_applied(load):
-        first = run_date - timedelta(days=lookback_days)
+        first = min(run_date - timedelta(days=lookback_days), date.fromisoformat(fact.loads[-1]))
         with Scratch(events.sparkSession) as scratch:
             recent = _newest_on_dates(scratch, events, "event_id", "event_at", columns, first, None)
             fact.replace_dates(load, summarized(recent), first)

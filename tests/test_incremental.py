@@ -90,6 +90,13 @@ def test_a_daily_run_catches_late_events_of_the_last_seven_days_only(spark, tmp_
     ]
 
 
+def test_a_daily_run_after_a_long_pause_leaves_no_gap(spark, tmp_path):
+    incremental.refresh_user_days(str(tmp_path), date(2024, 6, 1), table(spark, "app_events"))
+    events = table(spark, "app_events", {"user_id": 1, "event_at": "2024-06-01 09:00"})
+    fact = incremental.refresh_user_days(str(tmp_path), date(2024, 7, 1), events)
+    assert rows_of(fact.read(), "d", "events") == [(date(2024, 6, 1), 1)]
+
+
 def test_one_pass_over_all_extracts_gives_the_merged_history(spark, awkward_dir):
     extracts = read_table(spark, awkward_dir, "product_extracts")
     history = changed_versions(extracts, "product_id", incremental.PRODUCT_ATTRIBUTES)

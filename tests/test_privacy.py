@@ -142,3 +142,11 @@ def test_the_table_that_identifies_people_outlasts_a_failure_elsewhere(spark, pe
     with pytest.raises(Exception, match="part-99999"):
         erasure.erase_personal_data(spark, [str(stores)], subjects, last=[f"{stores}//app_users.parquet"])
     assert users.count() == 3
+
+
+def test_erasing_the_shared_folder_spares_the_list_of_subjects(spark, people_dir, subjects, tmp_path, monkeypatch):
+    shared = f"{tmp_path}/shared"
+    monkeypatch.setattr("tallyhouse.sources.tables.shared_folder", lambda _spark: shared)
+    store(read_table(spark, people_dir, "app_users"))
+    report = erasure.erase_personal_data(spark, [shared], subjects)
+    assert rows_of(report, "erased", "anonymized", "residue") == [(1, 1, 0)]
