@@ -46,29 +46,6 @@ def trace_roots(links: DataFrame) -> DataFrame:
             return union_all([rooted, climbing.select("node")]) if still_climbing else rooted
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Map each ``node`` of an undirected graph to its ``component``, the smallest node in it.
-
-    ``edges`` has the columns ``a`` and ``b``. The smallest nodes themselves are left out.
-
-    Every node is merged into its smallest neighbor, if that is smaller, and the merged graph is
-    treated in the same way. Two such steps at least halve the nodes that still have an edge.
-    """
-    labels = edges.selectExpr("a AS node", "b AS component").limit(0)
-    while True:
-        edges = store(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
-        if edges.isEmpty():
-            return labels
-        merged = trace_roots(store(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))))
-        edges = _relabeled(_relabeled(edges, "a", merged), "b", merged)
-        labels = store(_relabeled(labels, "component", merged).union(merged.select("node", "root")))
-
-
-def _relabeled(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    roots = merged.select(F.col("node").alias(column), "root")
-    return lookup(rows, roots, column).withColumn(column, F.coalesce("root", column)).drop("root")
-
-
 def descendant_totals(nodes: DataFrame) -> DataFrame:
     """Per ``node``, the number of ``descendants``, their ``descendant_weight`` and ``generations``.
 

@@ -7,11 +7,11 @@ from tallyhouse import program
 from tallyhouse.functions.identity import device_key, email_key
 from tallyhouse.functions.measures import or_zero, total
 from tallyhouse.functions.rules import is_converted
+from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.deliveries import conversions, first_conversions, newest_delivery
-from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup, side_by_side
 from tallyhouse.operators.ordering import top
-from tallyhouse.sources.tables import store
+from tallyhouse.sources.tables import Scratch, store
 
 
 def device_reuse(users: DataFrame, k: int = 50) -> DataFrame:
@@ -144,18 +144,19 @@ def ring_members(users: DataFrame) -> DataFrame:
         return groups.where("n > 1").drop("n")
 
     by_device = lookup(identifiers, representatives("device", "a"), "device")
-    linked = store(
-        lookup(by_device, representatives("email", "b"), "email", probe=identifiers)
-        .selectExpr("user_id", "a", "b", "least(a, b) AS node")
-        .where("node IS NOT NULL")
-    )
-    components = connected_components(linked.select("a", "b"))
-    return lookup(linked, components, "node").selectExpr("user_id", "coalesce(component, node) AS ring_id")
+    with Scratch(users.sparkSession) as scratch:
+        linked = scratch.keep(
+            lookup(by_device, representatives("email", "b"), "email", probe=identifiers)
+            .selectExpr("user_id", "a", "b", "least(a, b) AS node")
+            .where("node IS NOT NULL")
+        )
+        components = connected_components(linked.select("a", "b"), scratch)
+        return store(lookup(linked, components, "node").selectExpr("user_id", "coalesce(component, node) AS ring_id"))
 
 
 def abuse_rings(users: DataFrame, referrals: DataFrame) -> DataFrame:
     """Each member of a ring of linked accounts, with its size and the conversions inside it."""
-    members = store(ring_members(users))
+    members = ring_members(users)
     converted = conversions(referrals, "referrer_user_id", "referred_user_id")
     probe = referrals.where(is_converted())
     for party, ring in (("referrer_user_id", "ring_id"), ("referred_user_id", "other_ring_id")):

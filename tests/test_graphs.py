@@ -6,7 +6,8 @@ from itertools import pairwise
 import pytest
 
 from tallyhouse.operators import graphs
-from tallyhouse.sources.tables import literal_table
+from tallyhouse.operators.components import connected_components
+from tallyhouse.sources.tables import Scratch, literal_table
 from tests.support import rows_of
 
 
@@ -55,14 +56,16 @@ def test_descendant_totals(spark, parents):
     assert rows_of(graphs.descendant_totals(nodes)) == expected
 
 
-def test_components_of_a_shuffled_path_and_a_sparse_graph(spark):
+def test_components_of_paths_hubs_and_a_sparse_graph(spark):
     chance = random.Random(9)
     edges = [*pairwise(chance.sample(range(60), 60)), (500, 500), (501, None)]
     edges += [(chance.randrange(100, 300), chance.randrange(100, 300)) for _ in range(110)]
+    edges += [*pairwise(range(600, 700)), *((900, spoke) for spoke in range(800, 1000))]
     groups: dict[int, frozenset] = {}
     for a, b in edges:
         if b is not None:
             merged = groups.get(a, frozenset([a])) | groups.get(b, frozenset([b]))
             groups |= dict.fromkeys(merged, merged)
     expected = sorted((node, min(group)) for node, group in groups.items() if node != min(group))
-    assert rows_of(graphs.connected_components(literal_table(spark, edges, "a bigint, b bigint"))) == expected
+    with Scratch(spark) as scratch:
+        assert rows_of(connected_components(literal_table(spark, edges, "a bigint, b bigint"), scratch)) == expected
