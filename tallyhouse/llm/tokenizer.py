@@ -4,6 +4,7 @@ import hashlib
 import json
 import os
 import string
+from itertools import pairwise
 from pathlib import Path
 from typing import Protocol
 
@@ -13,13 +14,15 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from tallyhouse.llm.arrays import bounds_of, from_strings, to_lists
+from tallyhouse.llm.arrays import from_strings, to_lists
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A task forgets the pieces that it has encoded once they take this much memory.
 MAX_REMEMBERED_BYTES = 32 * 2**20
-PIECES_PER_CALL = 1000
+
+# Latin or Cyrillic letters after at most one space, which the byte-level pre-tokenizer leaves whole.
+PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+\z"
 
 
 class Tokenizer(Protocol):
@@ -81,22 +84,23 @@ class ByteLevelTokenizer(JsonTokenizer):
 
     def __init__(self, content: bytes):
         super().__init__(content)
-        added = {number: token.content.encode() for number, token in self._model.get_added_tokens_decoder().items()}
-        # The vocabulary spells each byte as one character.
-        spellings = {number: token for token, number in self._model.get_vocab().items()} | added
-        self._token_bytes = np.array([len(spellings.get(number, "")) for number in range(self.vocabulary_size)])
+        # The vocabulary spells a visible byte as itself, and the others as the characters from 256 on.
+        alphabet = tokenizers.pre_tokenizers.ByteLevel.alphabet()
+        invisible = [byte for byte in range(256) if chr(byte) not in alphabet]
+        self._spelling = {byte: 256 + number for number, byte in enumerate(invisible)}
 
         self._cuts_between = np.zeros((256, 256), bool)
         self._cuts_between[ord("!") : ord("~") + 1, list(b" \n")] = True
         self._cuts_between[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
-        for token in added.values():
-            self._cuts_between[list(token[:-1]), list(token[1:])] = False
+        for token in self._model.get_added_tokens_decoder().values():
+            for pair in pairwise(token.content.encode()):
+                self._cuts_between[pair] = False
         self._forget()
 
     @staticmethod
     def suits(definition: dict) -> bool:
         """Whether a tokenizer is plain byte-level BPE, whose tokens spell out exactly the bytes of the text."""
-        splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+        splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
         return (
             definition["normalizer"] is None
             and splitter.get("type") == "ByteLevel"
@@ -105,13 +109,18 @@ class ByteLevelTokenizer(JsonTokenizer):
             and model.get("type") == "BPE"
             and not any(model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
             and all(byte in model["vocab"] for byte in tokenizers.pre_tokenizers.ByteLevel.alphabet())
-            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in definition["added_tokens"])
+            and all(token["content"].isascii() for token in added)
+            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         bounds, content = from_strings(texts)
+        before = content[:-1].astype(np.uint16)
+        # All that begins with the byte C3 is an accented letter, but for the signs of multiplication and division.
+        accents = np.flatnonzero(content[:-2] == 0xC3) + 1
+        before[accents[~np.isin(content[accents], [0x97, 0xB7])]] = ord("a")
         is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = self._cuts_between.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+        is_cut[1:-1] = self._cuts_between.take(before << 8 | content[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
@@ -131,18 +140,20 @@ class ByteLevelTokenizer(JsonTokenizer):
         asked_as = pc.index_in(self._known_pieces, pieces).fill_null(-1).to_numpy()
         places = np.full(len(pieces), -1)
         places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
-        new = pieces.filter(places < 0)
-        places[places < 0] = len(self._known_pieces) + np.arange(len(new))
-        calls = [new[start : start + PIECES_PER_CALL] for start in range(0, len(new), PIECES_PER_CALL)]
-        self._known_pieces = pa.concat_arrays([self._known_pieces, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, *map(self._encode_pieces, calls)])
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(pieces.take(new), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for some, encode in [(new[is_plain], self._encode_plain_words), (new[~is_plain], super().encode)]:
+            places[some] = len(self._known_pieces) + np.arange(len(some))
+            self._known_pieces = pa.concat_arrays([self._known_pieces, pieces.take(some)])
+            self._known_ids = pa.concat_arrays([self._known_ids, encode(pieces.take(some))])
         return self._known_ids.take(places)
 
-    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        """Encode pieces in one call, and tell their ids apart by the bytes that those spell."""
-        words = pieces.to_numpy(zero_copy_only=False).tolist()
-        ids = np.array(self._model.encode(words, is_pretokenized=True, add_special_tokens=False).ids, np.uint32)
-        return to_lists(np.searchsorted(bounds_of(self._token_bytes[ids]), from_strings(pieces)[0]), ids)
+    def _encode_plain_words(self, words: pa.Array) -> pa.ListArray:
+        """Hand words that need no pre-tokenizer straight to the library's BPE model."""
+        joined = ",".join(words.to_numpy(zero_copy_only=False))
+        spelled = joined.encode().decode("latin-1").translate(self._spelling).split(",")[: len(words)]
+        merge = self._model.model.tokenize
+        return pa.array([[token.id for token in merge(word)] for word in spelled], pa.list_(pa.uint32()))
 
 
 def _digest(library: str, content: bytes) -> str:
