@@ -2,9 +2,11 @@
 
 import hashlib
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.tables import literal_table
+
 # Block size and padding bytes of HMAC-SHA256 (RFC 2104).
 BLOCK_BYTES = 64
 INNER_PAD = 0x36
@@ -21,10 +23,10 @@ def device_key(column: Column | str = "device_id") -> Column:
     return F.nullif(column, F.lit(""))
 
 
-def keyed_token(value: Column, secret: str) -> Column:
+def keyed_token(spark: SparkSession, value: Column, secret: str) -> Column:
     """The hex HMAC-SHA256 of a text, null for null.
 
-    The padded secret is a literal in the plan, so guard the job's event logs like the secret.
+    Plans are printed to logs with all their literals, so the key is read from a table of one row instead.
     """
     if not secret:
         raise ValueError("the secret must not be empty")
@@ -33,7 +35,7 @@ def keyed_token(value: Column, secret: str) -> Column:
         key = hashlib.sha256(key).digest()
 
     def digest(pad: int, message: Column) -> Column:
-        padded_key = bytearray(byte ^ pad for byte in key.ljust(BLOCK_BYTES, b"\0"))
-        return F.sha2(F.concat(F.lit(padded_key), message), 256)
+        padded_key = bytes(byte ^ pad for byte in key.ljust(BLOCK_BYTES, b"\0"))
+        return F.sha2(F.concat(literal_table(spark, [[padded_key]], "key binary").scalar(), message), 256)
 
     return digest(OUTER_PAD, F.unhex(digest(INNER_PAD, value.cast("binary"))))

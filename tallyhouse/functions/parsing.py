@@ -4,9 +4,11 @@ Spark's own parsers are forgiving: they repair stray quotes, trim numbers, compl
 and salvage the start of a cut-off document. Intake has to notice such damage instead.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, TimestampNTZType
 
 # One RFC 4180 field. Possessive quantifiers keep matching linear and off the stack.
 CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -19,6 +21,12 @@ VALUE_PATTERNS = {
     TimestampNTZType(): r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
+# An export may also have fractions of seconds and exponents, as Spark writes them. It has no zones.
+EXPORT_PATTERNS = {
+    DoubleType(): r"[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?",
+    TimestampNTZType(): r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?",
+}
+
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,10 +43,12 @@ def checked_cast(name: str, data_type: DataType) -> Column:
     """Cast a column, failing the job on a value that does not fit, whatever the ANSI setting.
 
     Going through text makes 2.7 an error for an integer column, where a plain cast would give 2.
+    A time must be complete and without a zone, and a number must be finite.
     """
     text = F.col(name).cast("string")
     problem = F.concat(F.lit(f"{name} is not a valid {data_type.simpleString()}: "), text)
-    return F.coalesce(text.try_cast(data_type), F.when(text.isNotNull(), F.raise_error(problem)))
+    value = parsed_value(text, data_type, EXPORT_PATTERNS)
+    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(problem)))
 
 
 def csv_fields(line: Column, width: int) -> Column:
@@ -53,21 +63,23 @@ def unquoted(field: Column) -> Column:
     return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
 
 
-def parsed_value(text: Column, data_type: DataType) -> Column:
+def parsed_value(text: Column, data_type: DataType, patterns: Mapping[DataType, str] = VALUE_PATTERNS) -> Column:
     """The typed value of a text, or null if it is misspelled, out of range or no real time."""
-    if data_type == StringType():
-        return text
-    value = F.when(text.rlike(rf"\A{VALUE_PATTERNS[data_type]}\z"), text.try_cast(data_type))
+    value = text.try_cast(data_type)
+    if data_type in patterns:
+        value = F.when(text.rlike(rf"\A{patterns[data_type]}\z"), value)
     return F.when(F.abs(value) < float("inf"), value) if data_type == DoubleType() else value
 
 
 def json_envelope(body: Column, schema: str) -> Column:
     """Parse a JSON text into a struct of ``document``, ``complete`` and ``rejected``.
 
-    The text is followed by a marker, which the parser reaches only if the text is neither cut off
-    nor trailed by anything else. ``rejected`` holds the input whenever the parser objected.
+    The text is followed by a marker, which the parser reaches only if the text is not cut off. Nothing
+    may trail it either, and only a single value fits both into an array and after the name of a field.
+    ``rejected`` holds the input whenever the parser objected.
     """
-    wrapped = F.concat(F.lit('{"document":'), body, F.lit(',"complete":true}'))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    wrapped = F.when(is_one_value, F.concat(F.lit('{"document":'), body, F.lit(',"complete":true}')))
     return F.from_json(wrapped, f"document struct<{schema}>, complete boolean, rejected string", STRICT_JSON)
 
 

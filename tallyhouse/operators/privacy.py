@@ -35,10 +35,11 @@ class Subjects(NamedTuple):
 
 def masked_users(users: DataFrame, secret: str) -> DataFrame:
     """Users without names, and with tokens that are equal exactly where emails or devices are."""
+    spark = users.sparkSession
     return users.select(
         "user_id",
-        keyed_token(F.concat(F.lit("email:"), email_key("email")), secret).alias("email_token"),
-        keyed_token(F.concat(F.lit("device:"), device_key()), secret).alias("device_token"),
+        keyed_token(spark, F.concat(F.lit("email:"), email_key("email")), secret).alias("email_token"),
+        keyed_token(spark, F.concat(F.lit("device:"), device_key()), secret).alias("device_token"),
         "school_id",
         "created_at",
         "user_type",

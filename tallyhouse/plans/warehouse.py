@@ -6,7 +6,7 @@
 """
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 from pyspark.errors import ParseException
@@ -25,6 +25,9 @@ from tallyhouse.sources.tables import store, table_path
 
 RUN_ID_FORM = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
+# The plan nodes behind TRANSFORM, reflect, java_method and try_reflect, by which a query could run any code.
+CODE_RUNNERS = {"ScriptTransformation", "CallMethodViaReflection", "TryReflect"}
+
 
 class NoSnapshot(LookupError):
     """Nothing has been published, and there is no default snapshot."""
@@ -117,8 +120,8 @@ class Warehouse:
     ) -> DataFrame:
         """Answer a query on the current snapshot, binding ``:name`` or ``?`` parameters as values.
 
-        Anything but a query is refused before it runs. The snapshot's relations become temporary
-        views of the session, with raw tables named like ``raw_purchases``.
+        Anything but a query is refused before it runs, and so is a query that calls scripts or Java methods.
+        The snapshot's relations become temporary views, with raw tables named like ``raw_purchases``.
         """
         try:
             self.spark._jsparkSession.sessionState().sqlParser().parseQuery(statement.strip().rstrip(";"))
@@ -133,4 +136,22 @@ class Warehouse:
             self.spark.catalog.dropTempView(view)
         snapshot.create_views(wanted.intersection(snapshot.available()))
         arguments = dict(parameters) if isinstance(parameters, Mapping) else list(parameters or ())
-        return self.spark.sql(statement, args=arguments or None)
+        result = self.spark.sql(statement, args=arguments or None)
+        if runners := CODE_RUNNERS.intersection(_node_names(result)):
+            raise ValueError(f"only a read-only query can be run, and this one has a {min(runners)}")
+        return result
+
+
+def _node_names(query: DataFrame) -> Iterator[str]:
+    """The name of every operator and expression in a query's analyzed plan, subqueries included."""
+
+    def elements(sequence) -> list:
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    plans, expressions = [query._jdf.queryExecution().analyzed()], []
+    for plan in plans:
+        plans += elements(plan.children()) + elements(plan.subqueries())
+        expressions += elements(plan.expressions())
+    for expression in expressions:
+        expressions += elements(expression.children())
+    return (node.nodeName() for node in plans + expressions)

@@ -46,10 +46,19 @@ PEOPLE = {
 
 @pytest.mark.parametrize("secret", [SECRET, "long " * 30])
 def test_a_token_is_the_hmac_of_the_value(spark, secret):
-    token = spark.range(1).select(keyed_token(F.lit("é@example.test"), secret)).first()[0]
+    token = spark.range(1).select(keyed_token(spark, F.lit("é@example.test"), secret)).first()[0]
     assert token == hmac.new(secret.encode(), "é@example.test".encode(), "sha256").hexdigest()
 
 
+def test_the_text_of_a_plan_does_not_depend_on_the_secret(spark, awkward_dir):
+    def plans(secret: str) -> str:
+        masked = privacy.masked_users(read_table(spark, awkward_dir, "app_users"), secret)
+        masked.collect()
+        return re.sub(r"(#|plan_id=)\d+", "", masked._jdf.queryExecution().toString())
+
+    assert plans(SECRET) == plans("another")
+
+
 def test_tokens_are_shared_exactly_when_values_are(spark):
     values = ["é@example.test", " É@Example.Test ", "  ", "", None]
     users = table(spark, "app_users", *[{"email": value, "device_id": value} for value in values])

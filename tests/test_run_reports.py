@@ -72,3 +72,11 @@ def test_an_empty_search_matches_every_line_and_a_search_is_literal(spark):
         ("mixed", 3, "abc"),
     ]
     assert rows_of(runs.search_logs(logs, " A.C ")) == [("mixed", 1, "a.c")]
+
+
+def test_text_after_the_first_object_makes_a_body_unreadable(spark):
+    # All but the first two bodies are deliberately corrupted.
+    endings = ["", " \n", ',"steps":[]', ',"complete":true}', ",{}", ",1]", "}", " {}"]
+    sound = '{"status":"success"}'
+    bodies = [{"run_id": str(n), "kind": "manifest", "body": sound + end} for n, end in enumerate(endings)]
+    assert rows_of(runs.run_steps(table(spark, "run_artifacts", *bodies)), "run_id") == [("0",), ("1",)]

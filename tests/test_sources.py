@@ -5,12 +5,14 @@ from datetime import UTC
 
 import pytest
 
+from tallyhouse.functions.parsing import checked_cast
 from tallyhouse.operators.landing import numbered_lines
 from tallyhouse.plans import loading
 from tallyhouse.sources import tables
 from tallyhouse.sources.csv_files import read_csv, read_landing_files
 from tallyhouse.sources.files import Journal, Location
 from tallyhouse.sources.run_files import read_contracts, read_run_artifacts, read_run_logs
+from tallyhouse.sources.schemas import DOUBLE, TIME
 from tests.support import assert_same_table, at, rows_of, table
 
 EVENT_HEADER = "event_id,user_id,event_type,event_at,referral_id,metadata_json\n"
@@ -51,6 +53,24 @@ def test_a_bad_record_fails_the_load(spark, tmp_path, line):
         events.collect()
 
 
+# These values are deliberately damaged.
+DAMAGED_TIMES = ["2024", "2024-03", "2024-03-01", "2024-03-01 23:00", "2024-03-01T23:00:00-08:00"]
+DAMAGED_PRICES = ["NaN", "Infinity", "1e999", "1.5d", "0x1p3"]
+
+
+@pytest.mark.parametrize("text", DAMAGED_TIMES + DAMAGED_PRICES)
+def test_a_cut_off_time_or_a_price_that_is_no_finite_number_fails(spark, text):
+    cast = checked_cast("text", TIME if text in DAMAGED_TIMES else DOUBLE)
+    with pytest.raises(Exception, match="is not a valid"):
+        tables.literal_table(spark, [[text]], "text string").select(cast).collect()
+
+
+def test_fractions_of_seconds_and_exponents_are_accepted(spark):
+    texts = tables.literal_table(spark, [("2024-03-01T23:00:00.25", "-1.5E-4")], "time string, price string")
+    values = texts.select(checked_cast("time", TIME), checked_cast("price", DOUBLE))
+    assert rows_of(values) == [(at("2024-03-01 23:00:00.25"), -0.00015)]
+
+
 def test_a_missing_export_fails_before_anything_is_loaded(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="schools.csv"):
         loading.read_exports(spark, str(tmp_path))
