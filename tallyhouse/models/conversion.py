@@ -12,20 +12,20 @@ from tallyhouse.functions.times import days_between, epoch_hour, timestamp
 from tallyhouse.models.classifier import fit_classifier, with_probability
 from tallyhouse.operators.deliveries import newest_delivery
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.tables import Scratch, store, store_if_costly
+from tallyhouse.sources.tables import Scratch, store
 
 FEATURES = ("email_domain", "user_type", "marketing_channel", "verified", "account_age", "recent_invites")
 
 MINUTES_PER_DAY = 1440
 
 
-def invitation_features(referrals: DataFrame, users: DataFrame) -> DataFrame:
+def invitation_features(referrals: DataFrame, users: DataFrame, scratch: Scratch) -> DataFrame:
     """Per dated referral, whether it ``converted`` and what could be known when it was sent.
 
     That is the invitee's email domain, the referrer's account, and roughly how many invitations the
     referrer sent in the day before, since bursts seldom convert. No outcome feeds any feature.
     """
-    invitations = store_if_costly(
+    invitations = scratch.keep(
         newest_delivery(
             referrals,
             "referral_id",
@@ -66,7 +66,7 @@ def score_invitations(referrals: DataFrame, users: DataFrame, cutoff: datetime,
     """
     is_past = F.col("sent_at") < timestamp(cutoff)
     with Scratch(referrals.sparkSession) as scratch:
-        features = scratch.keep(invitation_features(referrals, users))
+        features = scratch.keep(invitation_features(referrals, users, scratch))
         model = fit_classifier(features.where(is_past), FEATURES, "converted", f"{folder}/models")
         scored = with_probability(features.where(~is_past), model)
         return store(scored.select("referral_id", "probability", "converted"), f"{folder}/predictions")

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero, total
@@ -10,9 +10,11 @@ from tallyhouse.functions.times import each_date
 from tallyhouse.operators.deliveries import conversions
 from tallyhouse.operators.joins import union_all
 
-# The trend is a line through this many days before the cutoff, if at least MIN_TREND_DAYS exist.
-TREND_DAYS = 84
-MIN_TREND_DAYS = 28
+# In the line through all earlier days, a day this old counts half.
+TREND_HALF_LIFE_DAYS = 21
+
+# The slope is shrunk towards zero, by half where it rests on about this many days.
+SHRINKAGE_DAYS = 21
 
 # Each further day ahead keeps this much of the trend's daily growth.
 DAMPING = 0.95
@@ -34,31 +36,37 @@ def daily_conversions(referrals: DataFrame, user_dimension: DataFrame) -> DataFr
     )
 
 
-def _national_trend(history: DataFrame, cutoff: date) -> tuple[float, float]:
-    """The fitted conversions on the eve of ``cutoff``, and their growth per day."""
-    eve = cutoff - timedelta(days=1)
-    calendar = history.agg(F.min("d").alias("start")).select(
-        each_date(cutoff - timedelta(days=TREND_DAYS), eve).alias("d"), "start"
-    )
-    national = (
-        union_all([history, calendar])
-        .groupBy("d")
-        .agg(total("actual").alias("y"), F.max("start").alias("start"))
-        .where("d >= start")
-        .withColumn("x", F.datediff("d", F.lit(eve)))
-    )
-    slope = F.when(F.count("*") >= MIN_TREND_DAYS, F.regr_slope("y", "x")).otherwise(0.0)
-    return tuple(national.agg(or_zero(F.avg("y") - slope * F.avg("x")), slope).first())
+def _national_trend(history: DataFrame, cutoff: date, half_life: float, shrinkage_days: float) -> tuple[float, float]:
+    """The fitted conversions on the eve of ``cutoff``, and their growth per day, by weighted ridge regression."""
+    eve = F.lit(cutoff - timedelta(days=1))
+    calendar = history.agg(F.explode(F.sequence(F.min("d"), eve)).alias("d"))
+    national = union_all([history, calendar]).groupBy("d").agg(total("actual").alias("y"))
+    x, y = F.datediff("d", eve).cast("double"), F.col("y")
+    weight = F.pow(0.5, -x / half_life)
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    # The squared distances of n days from their middle add up to about n^3 / 12.
+    ridge = shrinkage_days**3 / 12 / F.sum(weight)
+    slope = or_zero(F.try_divide(mean(x * y) - mean(x) * mean(y), mean(x * x) - mean(x) ** 2 + ridge))
+    return tuple(national.agg(or_zero(mean(y) - slope * mean(x)), slope).first())
 
 
-def forecast_conversions(daily: DataFrame, cutoff: date, horizon_days: int = 30) -> DataFrame:
+def forecast_conversions(
+    daily: DataFrame,
+    cutoff: date,
+    horizon_days: int = 30,
+    half_life_days: float = TREND_HALF_LIFE_DAYS,
+    shrinkage_days: float = SHRINKAGE_DAYS,
+) -> DataFrame:
     """Per state with a conversion before ``cutoff`` and date from then on, a ``forecast`` and the ``actual``.
 
     Most states convert too few users for a trend of their own, so each gets its recent share of a
     damped national trend. ``daily``, from ``daily_conversions``, should be cheap to read.
     """
     history = daily.where(F.col("d") < cutoff)
-    level, slope = _national_trend(history, cutoff)
+    level, slope = _national_trend(history, cutoff, half_life_days, shrinkage_days)
     recency = F.pow(0.5, F.datediff(F.lit(cutoff), "d") / SHARE_HALF_LIFE_DAYS)
     weight = F.sum(F.col("actual") * recency).alias("weight")
     share = or_zero(F.try_divide("weight", history.agg(weight).scalar()))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import with_previous_values
 from tallyhouse.operators.runs import documents, run_day, run_ids
-from tallyhouse.sources.tables import store_if_costly
 
 # Schema name, then table name, then the table's columns in order.
 SNAPSHOT_FIELDS = "schemas map<string, map<string, array<struct<column string, type string, nullable string>>>>"
@@ -43,10 +42,17 @@ def _paired_tables(artifacts: DataFrame) -> DataFrame:
     ordered = with_previous_values(run_ids(artifacts), "before", "run_id", 1, block=run_day(), order=["run_id"])
     pairs = ordered.select("run_id", F.explode("before").alias("prev_run_id"))
     not_empty = artifacts.where(F.col("body").rlike(r'\A\s*\{\s*"'))
-    snapshots = store_if_costly(documents(not_empty, "schema", SNAPSHOT_FIELDS))
+    snapshots = documents(not_empty, "schema", SNAPSHOT_FIELDS).toDF("taken_in", "schemas")
+
+    def snapshot_of(run: str) -> Column:
+        return F.first(F.when(F.col("taken_in") == F.col(run), F.col("schemas")), ignorenulls=True)
+
     sides = (
-        pairs.join(snapshots.toDF("run_id", "new"), "run_id")
-        .join(snapshots.toDF("prev_run_id", "old"), "prev_run_id")
+        pairs.withColumn("taken_in", F.explode(F.array("run_id", "prev_run_id")))
+        .join(snapshots, "taken_in")
+        .groupBy("run_id", "prev_run_id")
+        .agg(snapshot_of("prev_run_id").alias("old"), snapshot_of("run_id").alias("new"), F.count("*").alias("taken"))
+        .where("taken = 2")
         # Most runs change nothing, and are dropped before their tables are spread out.
         .where("NOT to_json(old) <=> to_json(new)")
         .selectExpr("run_id", "prev_run_id", "stack(2, false, old, true, new) AS (is_new, schemas)")

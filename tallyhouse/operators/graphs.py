@@ -1,8 +1,8 @@
 """Graph algorithms that need a logarithmic number of passes and never list pairs of nodes.
 
 They work by pointer doubling: in each pass, every node learns what the node it points to knows,
-and then points twice as far. Each pass is written to the shared folder, which cuts the lineage and
-survives the loss of executors. Nodes that are done drop out of later passes.
+and then points twice as far. Each pass is written to a ``Scratch``, which cuts the lineage and
+survives the loss of executors; results are valid as long as it lasts. Nodes that are done drop out.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ordering import ROWS_PER_CHUNK, with_preceding
-from tallyhouse.sources.tables import store
+from tallyhouse.sources.tables import Scratch
 
 # A node's totals once it has taken in what the nodes below it offer.
 _WITH_OFFER = (
@@ -20,7 +20,7 @@ _WITH_OFFER = (
 )
 
 
-def trace_roots(links: DataFrame) -> DataFrame:
+def trace_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``node`` with a ``parent``, the ``root`` above it and its ``depth`` below that.
 
     Both are null where following parents runs into a cycle. ``links`` should be cheap to read twice.
@@ -29,7 +29,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
     arrived, still_climbing = [], None
     while True:
         above = union_all([climbing, *arrived]).toDF("ancestor", "next", "next_steps", "next_arrived")
-        state = store(
+        state = scratch.keep(
             lookup(climbing, above, "ancestor").selectExpr(
                 "node",
                 "coalesce(next, ancestor) AS ancestor",
@@ -46,7 +46,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
             return union_all([rooted, climbing.select("node")]) if still_climbing else rooted
 
 
-def descendant_totals(nodes: DataFrame) -> DataFrame:
+def descendant_totals(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """Per ``node``, the number of ``descendants``, their ``descendant_weight`` and ``generations``.
 
     ``nodes`` has a row of ``node``, ``parent`` (null for a root) and ``weight`` for every node, and
@@ -59,7 +59,7 @@ def descendant_totals(nodes: DataFrame) -> DataFrame:
     while True:
         offers = active.where("pointer IS NOT NULL").groupBy(F.col("pointer").alias("node"))
         next_pointers = active.selectExpr("node AS pointer", "pointer AS next")
-        state = store(
+        state = scratch.keep(
             lookup(active, next_pointers, "pointer")
             .join(offers.agg(*_offered(stride)), "node", "left")
             .selectExpr(*nodes.columns, "next AS pointer", *_WITH_OFFER, "more_size IS NOT NULL AS grew")
@@ -73,7 +73,7 @@ def descendant_totals(nodes: DataFrame) -> DataFrame:
     # Nodes that never stop growing are on a cycle, and have counted some descendants repeatedly.
     totals = union_all([*finished, state.where("NOT grew")])
     if growing:
-        totals = union_all([totals, _cycle_totals(state.where("grew").select(*nodes.columns), totals)])
+        totals = union_all([totals, _cycle_totals(state.where("grew").select(*nodes.columns), totals, scratch)])
     return totals.selectExpr(
         "node", "size - 1 AS descendants", "mass - weight AS descendant_weight", "height AS generations"
     )
@@ -88,7 +88,7 @@ def _offered(distance: int) -> list[Column]:
     ]
 
 
-def _cycle_totals(members: DataFrame, trees: DataFrame) -> DataFrame:
+def _cycle_totals(members: DataFrame, trees: DataFrame, scratch: Scratch) -> DataFrame:
     """Totals for the members of cycles, given those of the trees that hang from them.
 
     Every member has the whole component below it. From member m, member c is ``place(m) - place(c)``
@@ -96,11 +96,11 @@ def _cycle_totals(members: DataFrame, trees: DataFrame) -> DataFrame:
     or height plus place, among all members and among those placed before c.
     """
     hanging = trees.groupBy(F.col("parent").alias("node")).agg(*_offered(1))
-    placed = store(
+    placed = scratch.keep(
         members.selectExpr("node", "weight", "1L AS size", "weight AS mass", "0L AS height")
         .join(hanging, "node", "left")
         .selectExpr("node", "weight", *_WITH_OFFER)
-        .join(_cycle_places(members), "node")
+        .join(_cycle_places(members, scratch), "node")
         .withColumn("reach", F.col("height") + F.col("place"))
     )
     cycles = placed.groupBy("leader").agg(
@@ -122,13 +122,13 @@ def _cycle_totals(members: DataFrame, trees: DataFrame) -> DataFrame:
     )
 
 
-def _cycle_places(members: DataFrame) -> DataFrame:
+def _cycle_places(members: DataFrame, scratch: Scratch) -> DataFrame:
     """For each member of a cycle, its smallest member as ``leader``, and the steps up to it as ``place``."""
     state = members.selectExpr("node", "parent AS pointer", "node AS leader", "0L AS place")
     stride = 1
     while True:
         ahead = state.selectExpr("node AS pointer", "pointer AS next", "leader AS rival", "place AS rival_place")
-        state = store(
+        state = scratch.keep(
             state.join(ahead, "pointer").selectExpr(
                 "node",
                 "next AS pointer",

@@ -1,6 +1,6 @@
 """Slowly changing dimensions: one row per version of a record, from periodic full extracts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,17 @@ from tallyhouse.sources.tables import store
 
 
 def changed_versions(
-    extracts: DataFrame, key: str, attributes: Sequence[str], history: DataFrame | None = None
+    extracts: DataFrame,
+    key: str,
+    attributes: Sequence[str],
+    history: DataFrame | None = None,
+    keep: Callable[[DataFrame], DataFrame] = store,
 ) -> DataFrame:
     """The versions that ``extracts`` start, and those of an earlier ``history`` that they close.
 
     A version starts whenever an attribute differs from the record's previous extract; being absent
     from an extract changes nothing. Extracts no newer than the record's current version are
-    ignored, so merging one again gives no rows.
+    ignored, so merging one again gives no rows. ``keep`` stores the tables that the result reads.
     """
     seen = extracts.select(key, F.col("extracted_at").alias("valid_from"), *attributes).distinct()
     seen = seen.withColumn("version_no", F.lit(None).cast("int"))
@@ -29,9 +33,9 @@ def changed_versions(
         seen = current.unionByName(newer.drop("current_from"))
 
     values, along = F.struct(*attributes), {"by": [key], "order": ["valid_from"]}
-    compared = with_neighbor(seen, "previous", values, step=-1, probe=extracts, **along)
-    starts = store(compared.where(~values.eqNullSafe(F.col("previous"))).drop("previous"))
-    closed = with_neighbor(starts, "valid_to", F.col("valid_from"), step=1, **along)
+    compared = with_neighbor(seen, "previous", values, step=-1, probe=extracts, keep=keep, **along)
+    starts = keep(compared.where(~values.eqNullSafe(F.col("previous"))).drop("previous"))
+    closed = with_neighbor(starts, "valid_to", F.col("valid_from"), step=1, keep=keep, **along)
 
     # A stored version stands for all the versions up to it, and a new one for itself.
     stands_for = F.coalesce("version_no", F.lit(1))

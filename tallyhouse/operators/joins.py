@@ -1,7 +1,7 @@
 """Combining tables, above all by a many-to-one join that stays balanced when one key is hot."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +14,12 @@ from tallyhouse.sources.sizes import fits_broadcast
 # The share of rows that is looked at to find hot keys. It steers the plan, never the result.
 PROBE_FRACTION = 0.01
 
-# A key beyond this many of the most frequent holds under 0.1% of the rows and is joined unsalted.
-MAX_HOT_KEYS = 1000
-
 # A hot key is spread until it adds at most this share of an average partition to any one.
 HOT_KEY_LOAD = 0.1
 
+# The hashes of hot keys, by the number of partitions that each needs.
+HotKeys = dict[int, list[int]]
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, with nulls for the columns that one lacks."""
@@ -52,34 +52,51 @@ def lookup(
     ``probe`` is a cheaper DataFrame with the same spread of keys as ``rows``, if there is one.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        joined = rows.join(F.broadcast(table), keys, how)
-    else:
+    hot = None
+    if not fits_broadcast(table):
         probe = rows if probe is None else probe
         if how in ("inner", "left_semi"):
             rows, probe = rows.dropna(subset=keys), probe.dropna(subset=keys)
-        hot = hot_keys(probe, keys)
-        joined = _salted_join(rows, table, keys, how, hot) if hot else rows.join(table, keys, how)
-    # A join moves its keys to the front.
-    return joined.select(*map(named, dict.fromkeys([*rows.columns, *joined.columns])))
+        (hot,) = hot_keys(probe, keys)
+    return _joined(rows, table, keys, how, hot)
+
 
+def lookups(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A left ``lookup`` of each table by the column that it is given under, with one search for hot keys."""
+    shuffled = [key for key, table in tables.items() if not fits_broadcast(table)]
+    hot = dict(zip(shuffled, hot_keys(rows, *[[key] for key in shuffled]))) if shuffled else {}
+    for key, table in tables.items():
+        rows = _joined(rows, table, [key], "left", hot.get(key))
+    return rows
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
-    """Hashes of the keys with over half an average partition's rows, by the partitions each needs."""
+
+def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
+    """For each set of key columns, all keys that have over half an average partition's rows."""
     partitions = shuffle_partitions(rows.sparkSession)
-    probed = rows.select(*keys).sample(PROBE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
-    # The roll-up's grand total has a null key, and sorts first.
-    counts = probed.rollup("key").count().orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1)
-    hot: dict[int, list[int]] = {}
-    for key, count in counts[1:]:
-        partitions_filled = count / counts[0]["count"] * partitions
+    probed = rows.select(F.array(*[F.xxhash64(*keys) for keys in key_sets]).alias("keys"))
+    probed = probed.sample(PROBE_FRACTION, seed=0).select(F.posexplode("keys")).select(F.struct("*").alias("key"))
+    # The roll-up's grand total has a null key, and sorts first. No more keys than these can be hot.
+    counts = probed.rollup("key").count().orderBy(F.desc("count"), "key").take(2 * partitions * len(key_sets) + 1)
+    hot: list[HotKeys] = [{} for _ in key_sets]
+    for (key_set, key), count in counts[1:]:
+        partitions_filled = count * len(key_sets) / counts[0]["count"] * partitions
         if partitions_filled > 0.5:
             ways = min(partitions, 2 ** math.ceil(math.log2(partitions_filled / HOT_KEY_LOAD)))
-            hot.setdefault(ways, []).append(key)
+            hot[key_set].setdefault(ways, []).append(key)
     return hot
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: dict[int, list[int]]) -> DataFrame:
+def _joined(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: HotKeys | None) -> DataFrame:
+    """Join through a shuffle that spreads the ``hot`` keys. None stands for a table that fits a broadcast."""
+    if hot:
+        joined = _salted_join(rows, table, keys, how, hot)
+    else:
+        joined = rows.join(F.broadcast(table) if hot is None else table, keys, how)
+    # A join moves its keys to the front.
+    return joined.select(*map(named, dict.fromkeys([*rows.columns, *joined.columns])))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: HotKeys) -> DataFrame:
     """Join on the keys and a ``_slot``, the number of a shuffle partition, of which a hot key has several."""
     partitions = shuffle_partitions(rows.sparkSession)
     # Equal numbers of different widths hash differently, so both sides hash the types of ``rows``.

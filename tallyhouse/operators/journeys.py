@@ -16,7 +16,7 @@ from tallyhouse.functions.rules import is_event
 from tallyhouse.operators.deliveries import newest_where
 from tallyhouse.operators.joins import lookup, side_by_side, union_all
 from tallyhouse.operators.ordering import exact_quantiles, with_neighbor
-from tallyhouse.sources.tables import literal_table, store
+from tallyhouse.sources.tables import Scratch, literal_table, store
 
 
 class Funnel(NamedTuple):
@@ -47,9 +47,15 @@ def ordered_funnels(events: DataFrame, funnels: Sequence[Funnel] = FUNNELS) -> D
 
     A user reaches a step at their earliest event of its type at or after reaching the one before.
     All funnels advance together, by a lookup and a minimum per step, so no user's events are ever
-    gathered or sorted.
+    gathered or sorted. The event log is read once, into a narrow table with a partition per type.
     """
-    timed = events.where("user_id IS NOT NULL AND event_at IS NOT NULL")
+    steps = events.where(is_event(*{step for funnel in funnels for step in funnel.steps}))
+    timed = steps.dropna(subset=["user_id", "event_at"]).select("user_id", "event_at", "referral_id", "event_type")
+    with Scratch(events.sparkSession) as scratch:
+        return store(_walk_funnels(scratch.keep(timed, "event_type"), funnels))
+
+
+def _walk_funnels(timed: DataFrame, funnels: Sequence[Funnel]) -> DataFrame:
     walker = ["funnel_no", "user_id"]
     reached, counts = None, []
     for step_no in range(1, max(len(funnel.steps) for funnel in funnels) + 1):

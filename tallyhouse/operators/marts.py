@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse import program
 from tallyhouse.functions import rules
 from tallyhouse.operators.deliveries import newest_delivery, newest_where
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, lookups
 from tallyhouse.operators.staging import stage
 from tallyhouse.sources.schemas import SOURCES
-from tallyhouse.sources.tables import store_if_costly
 
 PURCHASE_FACT_COLUMNS = (
     "purchase_id",
@@ -79,9 +78,8 @@ def fct_purchase(purchases: DataFrame, users: DataFrame, products: DataFrame, *e
     ``extra`` names further columns of ``purchases`` to carry along.
     """
     categories = products.selectExpr("product_id", "category AS product_category")
-    with_school = lookup(purchases, users.select("user_id", "school_id"), "user_id")
     return (
-        lookup(with_school, categories, "product_id", probe=purchases)
+        lookups(purchases, {"user_id": users.select("user_id", "school_id"), "product_id": categories})
         .withColumn("purchase_date", F.to_date("purchased_at"))
         .select(*PURCHASE_FACT_COLUMNS, *extra)
     )
@@ -111,16 +109,20 @@ def first_purchase(purchases: DataFrame) -> DataFrame:
 
 
 def window_compliance(
-    referrals: DataFrame, events: DataFrame, hours: int = program.APPLY_WITHIN_HOURS
+    referrals: DataFrame, events: DataFrame, hours: int = program.APPLY_WITHIN_HOURS, probe: DataFrame | None = None
 ) -> DataFrame:
     """Add the milestones and ``within_48h_window``. Only the referred user's own events count."""
     milestones = referral_milestones(events).withColumnRenamed("user_id", "referred_user_id")
-    reached = lookup(referrals, milestones, ["referral_id", "referred_user_id"])
+    reached = lookup(referrals, milestones, ["referral_id", "referred_user_id"], probe=probe)
     return reached.withColumn("within_48h_window", rules.applied_in_time(hours))
 
 
 def referral_lifecycle(
-    referrals: DataFrame, events: DataFrame, purchases: DataFrame, hours: int = program.APPLY_WITHIN_HOURS
+    referrals: DataFrame,
+    events: DataFrame,
+    purchases: DataFrame,
+    hours: int = program.APPLY_WITHIN_HOURS,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add the milestones, ``within_48h_window``, the first purchase and the qualifying action.
 
@@ -128,16 +130,23 @@ def referral_lifecycle(
     purchase, even one made before the invitation.
     """
     first_purchases = first_purchase(purchases).withColumnRenamed("user_id", "referred_user_id")
-    reached = window_compliance(referrals, events, hours)
-    bought = lookup(reached, first_purchases, "referred_user_id", probe=referrals)
+    reached = window_compliance(referrals, events, hours, probe)
+    bought = lookup(reached, first_purchases, "referred_user_id", probe=referrals if probe is None else probe)
     return bought.withColumn("qualifying_action_at", F.least("first_purchase_at", "school_linked_at"))
 
 
 def fct_referral(
-    referrals: DataFrame, events: DataFrame, purchases: DataFrame, hours: int = program.APPLY_WITHIN_HOURS
+    referrals: DataFrame,
+    events: DataFrame,
+    purchases: DataFrame,
+    hours: int = program.APPLY_WITHIN_HOURS,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Every referral row with its lifecycle, and whether that makes it eligible for a reward."""
-    return referral_lifecycle(referrals, events, purchases, hours).select(
+    """Every referral row with its lifecycle, and whether that makes it eligible for a reward.
+
+    Where ``referrals`` is costly to compute, ``probe`` stands in for it as in ``lookup``.
+    """
+    return referral_lifecycle(referrals, events, purchases, hours, probe).select(
         *referrals.columns,
         *MILESTONES,
         "first_purchase_at",
@@ -150,9 +159,10 @@ def fct_referral(
 def current_referral_fact(referrals: DataFrame, events: DataFrame, purchases: DataFrame) -> DataFrame:
     """``fct_referral`` over the newest delivery of each row of three raw tables: one row per referral."""
     return fct_referral(
-        store_if_costly(stage(newest_delivery(referrals, "referral_id"), "referrals")),
+        stage(newest_delivery(referrals, "referral_id"), "referrals"),
         newest_where(events, "event_id", is_milestone(), MILESTONE_EVENT_COLUMNS),
         newest_delivery(purchases, "purchase_id", "user_id", "purchased_at"),
+        probe=referrals,
     )
 
 
@@ -184,7 +194,8 @@ def earliest_redemptions(rewards: DataFrame) -> DataFrame:
 def reward_ledger(rewards: DataFrame) -> DataFrame:
     """Pair each distinct award among ``reward_events`` with its earliest redemption, if any."""
     awards = distinct_awards(rewards).withColumn("reward_key", rules.reward_key())
-    return lookup(awards, earliest_redemptions(rewards), REWARD_KEY).select(
+    probe = rewards.withColumn("reward_key", rules.reward_key())
+    return lookup(awards, earliest_redemptions(rewards), REWARD_KEY, probe=probe).select(
         rules.reward_id().alias("reward_id"),
         "referral_id",
         "user_id",
@@ -200,4 +211,4 @@ def fct_rewards(events: DataFrame) -> DataFrame:
     It records what happened, not what was allowed: eligibility is not consulted, a redemption may
     precede its award, and an award given at two times has two rows with one ``reward_id``.
     """
-    return reward_ledger(store_if_costly(reward_events(events)))
+    return reward_ledger(reward_events(events))

@@ -11,7 +11,7 @@ from tallyhouse.operators import graphs
 from tallyhouse.operators.deliveries import conversions, first_conversions, newest_delivery
 from tallyhouse.operators.joins import side_by_side, union_all
 from tallyhouse.operators.ordering import top
-from tallyhouse.sources.tables import store
+from tallyhouse.sources.tables import Scratch, store
 
 
 def referrer_degree(referrals: DataFrame) -> DataFrame:
@@ -114,20 +114,19 @@ def _members(links: DataFrame) -> DataFrame:
     )
 
 
-def referral_depth(referrals: DataFrame) -> DataFrame:
-    """Each user's original referrer and generation below them; null if their chain ends in a cycle."""
-    links = store(referral_links(referrals))
+def referral_depth(referrals: DataFrame, path: str | None = None) -> DataFrame:
+    """Store each user's original referrer and generation below them; null if their chain ends in a cycle."""
     is_root = F.col("parent").isNull()
-    return (
-        _members(links)
-        .join(graphs.trace_roots(links), "node", "left")
-        .select(
+    with Scratch(referrals.sparkSession) as scratch:
+        links = scratch.keep(referral_links(referrals))
+        traced = _members(links).join(graphs.trace_roots(links, scratch), "node", "left")
+        depths = traced.select(
             F.col("node").alias("user_id"),
             F.col("parent").alias("parent_user_id"),
             F.when(is_root, F.col("node")).otherwise(F.col("root")).alias("root_user_id"),
             F.when(is_root, 0).otherwise(F.col("depth")).cast("int").alias("depth"),
         )
-    )
+        return store(depths, path)
 
 
 def depth_distribution(depths: DataFrame) -> DataFrame:
@@ -166,17 +165,17 @@ def referral_downline(referrals: DataFrame, purchases: DataFrame) -> DataFrame:
         .groupBy(F.col("user_id").alias("node"))
         .agg(F.sum(micros("price_paid")).alias("weight"))
     )
-    members = store(
-        _members(referral_links(referrals)).join(spend, "node", "left").withColumn("weight", or_zero("weight"))
-    )
-    return (
-        graphs.descendant_totals(members.select("node", "parent", "weight"))
-        .join(members.where("children > 0").select("node", "children"), "node")
-        .select(
-            F.col("node").alias("user_id"),
-            F.col("children").alias("direct_referrals"),
-            F.col("descendants").alias("downline_users"),
-            F.col("generations").cast("int"),
-            (F.col("descendant_weight") / MICROS_PER_DOLLAR).alias("downline_spend"),
+    members = _members(referral_links(referrals)).join(spend, "node", "left").withColumn("weight", or_zero("weight"))
+    with Scratch(referrals.sparkSession) as scratch:
+        members = scratch.keep(members)
+        return store(
+            graphs.descendant_totals(members.select("node", "parent", "weight"), scratch)
+            .join(members.where("children > 0").select("node", "children"), "node")
+            .select(
+                F.col("node").alias("user_id"),
+                F.col("children").alias("direct_referrals"),
+                F.col("descendants").alias("downline_users"),
+                F.col("generations").cast("int"),
+                (F.col("descendant_weight") / MICROS_PER_DOLLAR).alias("downline_spend"),
+            )
         )
-    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import or_zero
 from tallyhouse.operators.joins import hot_keys, lookup, union_all
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.tables import is_costly, store
+from tallyhouse.sources.tables import store
 
 ROWS_PER_CHUNK = 10_000
 HASH_BLOCKS = 8192
@@ -107,18 +107,20 @@ def with_neighbor(
     by: Sequence[str],
     order: Sequence[str],
     probe: DataFrame | None = None,
+    keep: Callable[[DataFrame], DataFrame] = store,
 ) -> DataFrame:
     """Add ``value`` from the group's next row, or with a ``step`` of -1 from its previous one.
 
     This is a plain window unless a group is hot. Then all rows are cut into even, sorted ranges,
-    and each range borrows the nearest row of the one beside it. ``probe`` is as in ``lookup``.
+    and each range borrows the nearest row of the one beside it. ``keep`` stores those ranges, and
+    ``probe`` is as in ``lookup``.
     """
-    if not (is_costly(rows) and hot_keys(rows if probe is None else probe, by)):
+    if not any(hot_keys(rows if probe is None else probe, by)):
         return rows.withColumn(name, F.lead(value, step).over(Window.partitionBy(*by).orderBy(*order)))
 
     # Range bounds come from a sample, so the ranges are stored to be the same for both of their uses.
     ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *by, *order)
-    blocked = store(ranged.withColumns({"_block": F.spark_partition_id(), "_is_row": F.lit(True)}))
+    blocked = keep(ranged.withColumns({"_block": F.spark_partition_id(), "_is_row": F.lit(True)}))
     nearest = (F.min_by if step > 0 else F.max_by)(F.struct(*rows.columns), F.struct(*by, *order))
     borrowed = (
         blocked.groupBy("_block")

@@ -14,7 +14,6 @@ from tallyhouse.operators.deliveries import conversions, newest_delivery, newest
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.marts import fct_referral, fct_rewards, referral_lifecycle
 from tallyhouse.sources.schemas import INGESTED_AT
-from tallyhouse.sources.tables import store_if_costly
 
 # Approximate quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 5000
@@ -115,8 +114,8 @@ def unearned_rewards(events: DataFrame, referrals: DataFrame, purchases: DataFra
     awards = newest_where(
         events, "event_id", is_event(program.REWARD_AWARDED), ["referral_id", "user_id", "event_at"]
     )
-    current = store_if_costly(newest_delivery(referrals, "referral_id", "referred_user_id"))
-    progress = referral_lifecycle(current, events, purchases).select(
+    current = newest_delivery(referrals, "referral_id", "referred_user_id")
+    progress = referral_lifecycle(current, events, purchases, probe=referrals).select(
         "referral_id",
         F.col("onboarding_completed_at").isNotNull().alias("onboarded"),
         F.col("qualifying_action_at").isNotNull().alias("qualified"),
@@ -144,7 +143,7 @@ def pending_rewards(
     """Parties of eligible referrals who waited, or are waiting, more than ``hours`` for their award."""
     current = newest_delivery(referrals, "referral_id", "referrer_user_id", "referred_user_id", "status")
     owed = (
-        fct_referral(store_if_costly(current), events, purchases)
+        fct_referral(current, events, purchases, probe=referrals)
         .where("eligible_referral")
         .select(
             "referral_id",

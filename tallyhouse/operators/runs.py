@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import is_json_object, json_envelope, text_lines
 from tallyhouse.operators.ordering import with_previous_values
-from tallyhouse.sources.tables import store_if_costly
+from tallyhouse.sources.tables import store
 
 MANIFEST_FIELDS = """
     status string, failed_step string, duration_seconds double,
@@ -92,7 +92,7 @@ def step_duration_regressions(
     artifacts: DataFrame, history: int = 10, min_history: int = 5, factor: float = 2.0
 ) -> DataFrame:
     """Each successful step against the median of its last ``history`` successful durations."""
-    steps = store_if_costly(
+    steps = store(
         run_steps(artifacts)
         .where("return_code = 0 AND step_name IS NOT NULL AND step_seconds IS NOT NULL")
         .select("run_id", "step_no", "step_name", "step_seconds")

@@ -9,7 +9,6 @@ from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.session import all_at_once
 from tallyhouse.sources.partitioned import TableById
 from tallyhouse.sources.schemas import INGESTED_AT, TABLES
-from tallyhouse.sources.sizes import fits_broadcast
 from tallyhouse.sources.tables import Scratch
 
 
@@ -77,9 +76,6 @@ class ReferralFact:
         return newest_delivery(rows, "referral_id")
 
     def _recomputed(self, referrals: DataFrame) -> DataFrame:
+        referred = referrals.selectExpr("referred_user_id AS user_id").distinct()
         history = [self._milestones.read(), self._purchases.read()]
-        referred = referrals.selectExpr("referred_user_id AS user_id")
-        if fits_broadcast(referred):
-            # The history of a few users is picked out as it is scanned, so the rest is never shuffled.
-            history = [rows.join(F.broadcast(referred), "user_id", "left_semi") for rows in history]
-        return marts.fct_referral(referrals, *history)
+        return marts.fct_referral(referrals, *[lookup(rows, referred, "user_id", "left_semi") for rows in history])

@@ -12,7 +12,6 @@ from tallyhouse.operators.staging import stage
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.schemas import SHORT_NAMES, SOURCES
-from tallyhouse.sources.sizes import estimated_bytes
 from tallyhouse.sources.tables import read_table, store, table_path
 
 # Each relation of the first two layers, and the source that it holds.
@@ -31,9 +30,6 @@ MARTS = {
 
 LAYERS = {"raw": RAW, "staging": STAGING, "marts": MARTS}
 
-# From this size on, the purchase fact fills good-sized files for every date and is laid out by date.
-DATE_LAYOUT_FROM_BYTES = 16 * 2**30
-
 
 class StarSchema(Mapping[str, DataFrame]):
     """The relations by name, over a folder of raw tables.
@@ -109,9 +105,7 @@ class StarSchema(Mapping[str, DataFrame]):
         return self._stored_mart(name) if self.holds(name) else self.compute_mart(name)
 
     def _stored_mart(self, name: str) -> DataFrame:
-        rows = self.spark.read.parquet(table_path(self.marts_dir, name))
-        # Spark lists a partition column last.
-        return rows.select(*marts.PURCHASE_FACT_COLUMNS) if rows.columns[-1] == "purchase_date" else rows
+        return self.spark.read.parquet(table_path(self.marts_dir, name))
 
 
 class StoredStarSchema(StarSchema):
@@ -127,8 +121,7 @@ class StoredStarSchema(StarSchema):
 
     def store_mart(self, name: str, rows: DataFrame) -> None:
         """Replace one mart whole."""
-        by_date = name == "fct_purchase" and estimated_bytes(rows) >= DATE_LAYOUT_FROM_BYTES
-        self._opened[name] = store(rows, table_path(self.marts_dir, name), "purchase_date" if by_date else None)
+        self._opened[name] = store(rows, table_path(self.marts_dir, name))
 
     def build_marts(self, names: Iterable[str] = MARTS) -> None:
         """Compute and store marts. None depends on another, so all are written at once."""

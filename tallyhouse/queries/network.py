@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import network
-from tallyhouse.sources.tables import new_folder, read_table, read_tables, store
+from tallyhouse.sources.tables import Scratch, new_folder, read_table, read_tables, store
 
 
 def network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def referral_depth(spark: SparkSession, data_dir: str, out: str | None = None) -
     The number of users at each distance is stored beside the result.
     """
     out = out or new_folder(spark, "depth")
-    depths = store(network.referral_depth(read_table(spark, data_dir, "referrals")), f"{out}/users")
+    depths = network.referral_depth(read_table(spark, data_dir, "referrals"), f"{out}/users")
     store(network.depth_distribution(depths), f"{out}/distribution")
     return depths
 
@@ -63,7 +63,9 @@ def referral_depth(spark: SparkSession, data_dir: str, out: str | None = None) -
 def fct_network_effects_school(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store which schools set off compounding growth, by the referral chains that start at them."""
     referrals, users = read_tables(spark, data_dir, "referrals", "app_users")
-    return store(network.school_network_effects(network.referral_depth(referrals), users), out)
+    with Scratch(spark) as scratch:
+        depths = network.referral_depth(referrals, f"{scratch.path}/depths")
+        return store(network.school_network_effects(depths, users), out)
 
 
 def referral_downline(spark: SparkSession, data_dir: str) -> DataFrame:

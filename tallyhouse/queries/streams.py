@@ -2,32 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.tables import new_folder
+from tallyhouse.sources.tables import BYTES_PER_BATCH, new_folder
 from tallyhouse.streaming.ingest import EventDedup, LandingIngest
 from tallyhouse.streaming.ledger import RewardLedger
 from tallyhouse.streaming.metrics import DailyActivity, ReferralVelocity
 
 
-def stream_landing_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_landing_ingest(
+    spark: SparkSession, data_dir: str, out: str | None = None, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Stream landed event lines into a raw table or a quarantine, and return each line's outcome."""
-    return LandingIngest(spark, out or new_folder(spark, "ingest")).replay(data_dir, "landing_lines")
+    return LandingIngest(spark, out or new_folder(spark, "ingest")).replay(data_dir, "landing_lines", batch_bytes)
 
 
-def stream_event_dedup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_event_dedup(
+    spark: SparkSession, data_dir: str, out: str | None = None, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Stream events into a table that keeps only the newest delivery of each."""
-    return EventDedup(spark, out or new_folder(spark, "events")).replay(data_dir, "app_events")
+    return EventDedup(spark, out or new_folder(spark, "events")).replay(data_dir, "app_events", batch_bytes)
 
 
-def stream_daily_activity(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_daily_activity(
+    spark: SparkSession, data_dir: str, out: str | None = None, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Stream events into per-date counts of opens and scans, counting each event once."""
-    return DailyActivity(spark, out or new_folder(spark, "activity")).replay(data_dir, "app_events")
+    return DailyActivity(spark, out or new_folder(spark, "activity")).replay(data_dir, "app_events", batch_bytes)
 
 
-def stream_referral_velocity(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_referral_velocity(
+    spark: SparkSession, data_dir: str, out: str | None = None, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Stream referrals into alerts on bursts of invitations, so that spam is caught on the day."""
-    return ReferralVelocity(spark, out or new_folder(spark, "velocity")).replay(data_dir, "referrals")
+    return ReferralVelocity(spark, out or new_folder(spark, "velocity")).replay(data_dir, "referrals", batch_bytes)
 
 
-def stream_reward_ledger(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_reward_ledger(
+    spark: SparkSession, data_dir: str, out: str | None = None, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Stream reward events into the ledger, so that liability is known between batch runs."""
-    return RewardLedger(spark, out or new_folder(spark, "ledger")).replay(data_dir, "app_events")
+    return RewardLedger(spark, out or new_folder(spark, "ledger")).replay(data_dir, "app_events", batch_bytes)

@@ -50,7 +50,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

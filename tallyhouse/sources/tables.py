@@ -1,5 +1,6 @@
 """Parquet tables in a folder, and the shared folder that holds intermediate results."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
@@ -14,17 +15,13 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import is_local
 from tallyhouse.sources.files import Location, OwnFolder
 from tallyhouse.sources.schemas import SOURCES, TABLES
-from tallyhouse.sources.sizes import estimated_bytes, scanned_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Up to this size, starting a job takes about as long as the work that it does.
-SMALL_BYTES = 8 * 2**20
-
 # Lists of partitions, contracts and the like are far shorter than this.
 MAX_COLLECTED_ROWS = 100_000
 
-FILES_PER_BATCH = 1000
+BYTES_PER_BATCH = 64 * 2**30
 
 
 def table_path(folder: str, name: str) -> str:
@@ -47,22 +44,27 @@ def read_sources(spark: SparkSession, folder: str, names: Iterable[str] = SOURCE
     return {name: read_table(spark, folder, name) for name in names}
 
 
-def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
-    """A reader of arriving files that, unlike Spark's default, also takes those over a week old."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
+def file_stream(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
+    """A reader of arriving files that, unlike Spark's default, also takes those over a week old.
+
+    A micro-batch has as many files as fit into ``bytes_per_batch``, and at least one.
+    """
+    return spark.readStream.option("maxBytesPerTrigger", bytes_per_batch).option("maxFileAge", "36500d")
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
-    A cluster must name it. A local session that names none is given a temporary folder.
+    A cluster must name it. A local session that names none is given one that lasts until Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="tallyhouse-")).as_uri())
+        own = tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        context.setCheckpointDir(Path(own.name).as_uri())
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
@@ -73,14 +75,8 @@ def new_folder(spark: SparkSession, label: str = "table") -> str:
 
 
 def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
-    """A writer that lays rows out by a column, in few files per partition.
-
-    Rebalancing splits a hot partition over many tasks. It would also merge a small table into one
-    task, which would then open hundreds of files in turn, so a small table is spread instead.
-    """
-    if estimated_bytes(rows) > SMALL_BYTES:
-        return rows.hint("rebalance", column).write.partitionBy(column)
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column).write.partitionBy(column)
+    """A writer that lays rows out by a column, in few files per partition. A hot one is split over many tasks."""
+    return rows.hint("rebalance", column).write.partitionBy(column)
 
 
 def store(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
@@ -99,16 +95,6 @@ def store(rows: DataFrame, path: str | None = None, partition_by: str | None = N
     return stored.select(*rows.columns) if partition_by else stored
 
 
-def is_costly(rows: DataFrame) -> bool:
-    """Whether computing ``rows`` takes a scan that is worth an extra job to speed up."""
-    return scanned_bytes(rows) > SMALL_BYTES
-
-
-def store_if_costly(rows: DataFrame) -> DataFrame:
-    """Prepare rows that several steps will read: store them if computing them takes a large scan."""
-    return store(rows) if is_costly(rows) else rows
-
-
 class Scratch(OwnFolder):
     """Intermediate tables in the shared folder that are needed only within a ``with`` block."""
 
@@ -121,10 +107,10 @@ class Scratch(OwnFolder):
     def __exit__(self, *_error) -> None:
         self.remove()
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once, for use in several later steps."""
+    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Compute ``rows`` once, for use in several later steps. ``partition_by`` should have few values."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 

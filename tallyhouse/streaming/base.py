@@ -2,18 +2,17 @@
 
 Rows arrive weeks late and clocks run years ahead, so any watermark would drop real rows, and
 without one Spark's state store would hold every id ever seen. The jobs therefore keep their state
-in partitioned tables, of which a micro-batch reads and rewrites only the partitions it touches.
+in partitioned tables, of which a micro-batch reads only the partitions it touches, and to which it adds
+only the rows it changes.
 """
 
-import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources.files import Location
 from tallyhouse.sources.schemas import TABLES
-from tallyhouse.sources.tables import FILES_PER_BATCH, file_stream, read_table, table_path
+from tallyhouse.sources.tables import BYTES_PER_BATCH, file_stream, table_path
 
 
 class StreamJob(ABC):
@@ -45,22 +44,13 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
 
-    def replay(self, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-        """Seed the job with a stored table, streamed in about ``batches`` micro-batches.
+    def replay(self, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+        """Seed the job with a stored table, streamed where it lies in micro-batches of a bounded size."""
+        # A stream must name a folder or a pattern. This pattern matches just the table, be it a file or a folder.
+        pattern = table_path(data_dir, f"{{{table}}}")
+        return self.catch_up(watch_table(self.spark, pattern, table, bytes_per_batch))
 
-        A table of enough files is streamed where it lies. One of fewer is first split into more,
-        once, so that a resumed replay finds the same files.
-        """
-        rows, path = read_table(self.spark, data_dir, table), table_path(data_dir, table)
-        if len(rows.inputFiles()) < max(batches, 2):
-            path = table_path(f"{self.folder}/replayed", table)
-            if not Location(self.spark, f"{path}/_SUCCESS").exists():
-                writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-                writer.mode("overwrite").parquet(path)
-            rows = read_table(self.spark, f"{self.folder}/replayed", table)
-        return self.catch_up(watch_table(self.spark, path, table, max(len(rows.inputFiles()) // batches, 1)))
 
-
-def watch_table(spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def watch_table(spark: SparkSession, path: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files that are, or will be, in a folder of the input table ``name``."""
-    return file_stream(spark, files_per_batch).schema(TABLES[name]).parquet(path)
+    return file_stream(spark, bytes_per_batch).schema(TABLES[name]).parquet(path)

@@ -1,4 +1,6 @@
+import json
 import os
+from collections.abc import Callable, Iterator
 
 import pytest
 
@@ -16,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.sql.maxMetadataStringLength": "500",
             # A zone with daylight saving, because no result may depend on the session's.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -66,9 +69,35 @@ def nothing_is_small(setting):
 
 
 @pytest.fixture
-def everything_is_costly(monkeypatch):
-    """Make every step take the precautions that it takes on large tables."""
-    monkeypatch.setattr("tallyhouse.sources.tables.SMALL_BYTES", 0)
+def rows_scanned(spark, tmp_path_factory):
+    """A function that runs an action, and tells from Spark's event log how many rows it read of a table."""
+    context, java = spark.sparkContext._jsc.sc(), spark._jvm
+
+    def scans(node: dict, table: str) -> Iterator[int]:
+        if table in node["metadata"].get("Location", ""):
+            yield from (m["accumulatorId"] for m in node["metrics"] if m["name"] == "number of output rows")
+        for child in node["children"]:
+            yield from scans(child, table)
+
+    def measure(table: str, action: Callable[[], object]) -> int:
+        folder = tmp_path_factory.mktemp("events")
+        plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        place = java.java.net.URI(folder.as_uri())
+        log = java.org.apache.spark.scheduler.EventLoggingListener("log", java.scala.Option.empty(), place, plain)
+        log.start()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = [json.loads(line) for line in (folder / "log").read_text().splitlines()]
+        wanted = {scan for event in events if "sparkPlanInfo" in event for scan in scans(event["sparkPlanInfo"], table)}
+        tasks = [event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd"]
+        return sum(int(metric["Update"]) for task in tasks for metric in task["Accumulables"] if metric["ID"] in wanted)
+
+    return measure
 
 
 @pytest.fixture(scope="session")

@@ -37,7 +37,9 @@ SHAPES = {"tangled": tangled_parents(), "one link": {1: 2}, "one cycle": {1: 2,
 def test_roots_and_depths(spark, parents):
     paths = {node: ancestors(parents, node) for node in sorted(parents)}
     expected = [(n, None, None) if path[-1] in parents else (n, path[-1], len(path)) for n, path in paths.items()]
-    assert rows_of(graphs.trace_roots(literal_table(spark, parents.items(), "node bigint, parent bigint"))) == expected
+    links = literal_table(spark, parents.items(), "node bigint, parent bigint")
+    with Scratch(spark) as scratch:
+        assert rows_of(graphs.trace_roots(links, scratch)) == expected
 
 
 @pytest.mark.parametrize("parents", SHAPES.values(), ids=SHAPES)
@@ -53,7 +55,8 @@ def test_descendant_totals(spark, parents):
     ]
     rows = [(node, parents.get(node), weight) for node, weight in weights.items()]
     nodes = literal_table(spark, rows, "node bigint, parent bigint, weight double")
-    assert rows_of(graphs.descendant_totals(nodes)) == expected
+    with Scratch(spark) as scratch:
+        assert rows_of(graphs.descendant_totals(nodes, scratch)) == expected
 
 
 def test_components_of_paths_hubs_and_a_sparse_graph(spark):

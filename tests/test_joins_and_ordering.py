@@ -74,7 +74,7 @@ def test_previous_values_cross_chunk_boundaries(series, rows_per_chunk):
 
 
 @pytest.mark.parametrize("step", [1, -1])
-def test_neighbors_in_a_hot_group_are_found_across_ranges(spark, everything_is_costly, step):
+def test_neighbors_in_a_hot_group_are_found_across_ranges(spark, step):
     rows = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id div 9 END AS key", "id")
     found = ordering.with_neighbor(rows, "neighbor", F.col("id"), step, by=["key"], order=["id"])
     assert len(found.inputFiles()) == 8

@@ -1,7 +1,7 @@
 """The models against held-out outcomes, and against changes to what they must not look at."""
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -119,3 +119,14 @@ def test_a_steady_history_is_continued_whatever_comes_later(spark):
         (None, pytest.approx(2), 0),
         ("CA", pytest.approx(6), 900),
     ]
+
+
+def test_every_earlier_day_bears_on_the_trend_and_older_ones_less(spark):
+    cutoff = date(2024, 6, 1)
+
+    def shift_from_spike(days_ago: int) -> float:
+        days = [("CA", cutoff - timedelta(days=age), 500 if age == days_ago else 10) for age in range(1, 201)]
+        daily = literal_table(spark, days, "state string, d date, actual bigint")
+        return abs(trend.forecast_conversions(daily, cutoff, horizon_days=1).first().forecast - 10)
+
+    assert 0.01 < shift_from_spike(190) < shift_from_spike(100) < shift_from_spike(2)

@@ -7,10 +7,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import cleanup, marts
-from tallyhouse.queries import catalog, sql
+from tallyhouse.operators import cleanup
+from tallyhouse.queries import catalog
 from tallyhouse.sources import tables
-from tests.support import assert_same_table, run_sql
 
 QUERIES = catalog()
 
@@ -30,6 +29,17 @@ COMBINING = [
     "schema_drift",
 ]
 
+# Queries that compute something in several passes, or once for several uses.
+MANY_STEPS = [
+    "abuse_rings",
+    "referral_downline",
+    "fct_network_effects_school",
+    "fct_rewards",
+    "onboarding_dropoff",
+    "product_history",
+    "snapshot_reconciliation",
+]
+
 # The only columns of the event log that some queries may read.
 EVENT_COLUMNS = {
     "daily_activity": "event_type, event_at",
@@ -80,21 +90,21 @@ def test_cleaning_shuffles_the_event_log_once(spark, awkward_dir, nothing_is_sma
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["fct_rewards", "pending_rewards", "scan_attempts", "schema_drift", "product_history", "fct_school_day_backfill"],
+    ("name", "table", "scans"), [("onboarding_dropoff", "app_events", 1), ("fct_purchase", "purchases", 2)]
 )
-def test_results_are_the_same_when_inputs_count_as_large(
-    spark, awkward_dir, nothing_is_small, everything_is_costly, name
-):
-    assert_same_table(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, sql.statement(name)))
+def test_large_tables_are_scanned_sparingly(spark, data_dir, nothing_is_small, rows_scanned, name, table, scans):
+    scanned = rows_scanned(f"{table}.parquet", lambda: QUERIES[name](spark, data_dir).collect())
+    assert 0 < scanned <= scans * tables.read_table(spark, data_dir, table).count()
 
 
-def test_the_ledger_of_a_large_log_is_built_from_its_stored_reward_events(spark, awkward_dir, everything_is_costly):
-    ledger = marts.fct_rewards(tables.read_table(spark, awkward_dir, "app_events"))
-    assert not any("app_events" in file for file in ledger.inputFiles())
+@pytest.mark.parametrize("name", MANY_STEPS)
+def test_only_the_tables_behind_a_result_are_left(spark, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(tables, "shared_folder", lambda _spark: str(tmp_path))
+    files = "".join(QUERIES[name](spark, awkward_dir).inputFiles())
+    assert [folder.name for folder in tmp_path.iterdir() if folder.name not in files] == []
 
 
-def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path, setting, everything_is_costly):
+def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path, setting):
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     rows = spark.range(100_000, numPartitions=8).select(F.lit(1).alias("day"), F.xxhash64("id").alias("value"))
     tables.store(rows, str(tmp_path), partition_by="day")

@@ -1,4 +1,5 @@
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -6,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.queries import catalog, sql
 from tallyhouse.sources import partitioned
 from tallyhouse.sources.csv_files import read_landing_files
+from tallyhouse.sources.tables import read_table, store, table_path
 from tallyhouse.streaming.ingest import LandingIngest
 from tallyhouse.streaming.ledger import RewardLedger
 from tallyhouse.streaming.metrics import DailyActivity, ReferralVelocity
@@ -25,13 +27,24 @@ STOPS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def dealt_dir(spark, awkward_dir, tmp_path_factory) -> str:
+    """The awkward tables in three files each."""
+    folder = str(tmp_path_factory.mktemp("dealt"))
+    for name in ("landing_lines", "app_events", "referrals"):
+        store(read_table(spark, awkward_dir, name).repartition(3), table_path(folder, name))
+    return folder
+
+
 @pytest.mark.parametrize(("name", "table_name"), STOPS)
-def test_a_stream_resumes_after_a_stop_in_mid_batch(spark, awkward_dir, tmp_path, stop_before_commit, name, table_name):
-    query = catalog()[name]
+def test_a_stream_resumes_after_a_stop_in_mid_batch(
+    spark, awkward_dir, dealt_dir, tmp_path, stop_before_commit, name, table_name
+):
+    run = partial(catalog()[name], spark, dealt_dir, str(tmp_path), batch_bytes=1)
     stop_before_commit(table_name, 2)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        query(spark, awkward_dir, str(tmp_path))
-    assert_same_table(query(spark, awkward_dir, str(tmp_path)), run_sql(awkward_dir, sql.statement(name)))
+        run()
+    assert_same_table(run(), run_sql(awkward_dir, sql.statement(name)))
     assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) >= 3
 
 

@@ -6,7 +6,6 @@ import pytest
 from tallyhouse.operators import drift, runs
 from tallyhouse.operators.checks import Check
 from tallyhouse.operators.marts import PURCHASE_FACT_COLUMNS
-from tallyhouse.plans import star_schema
 from tallyhouse.plans.loading import export_sources
 from tallyhouse.plans.run import RunFailed, WarehouseRun, run_warehouse
 from tallyhouse.plans.star_schema import StarSchema, StoredStarSchema
@@ -155,6 +154,11 @@ def test_sql_knows_the_short_names_of_users_and_events(warehouse):
         "SELECT 1; DROP VIEW dim_school",
         "EXECUTE IMMEDIATE 'DROP VIEW dim_school'",
         "SET spark.sql.ansi.enabled = false",
+        "SELECT TRANSFORM(name) USING 'cat' FROM dim_school",
+        "WITH t AS (SELECT TRANSFORM(name) USING 'cat' AS x FROM dim_school) SELECT 1 WHERE 'a' IN (FROM t)",
+        "SELECT (SELECT max(reflect('java.lang.Math', 'abs', school_id)) FROM dim_school)",
+        "SELECT 1 FROM dim_school WHERE EXISTS (SELECT try_reflect('java.lang.Math', 'random'))",
+        "SELECT transform(array(1), x -> IDENTIFIER('java_' || 'method')('java.lang.Math', 'abs', x))",
     ],
 )
 def test_sql_that_writes_is_refused(warehouse, statement):
@@ -175,11 +179,9 @@ def test_readers_get_the_default_snapshot_until_one_passes_its_checks(spark, tmp
     assert rows_of(warehouse.sql(count, default_run="seed")) == [(3,)]
 
 
-def test_a_large_purchase_fact_is_laid_out_by_date_with_the_same_columns(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(star_schema, "DATE_LAYOUT_FROM_BYTES", 0)
+def test_a_plain_parquet_reader_sees_the_purchase_fact_as_it_was_built(spark, awkward_dir, tmp_path):
     StoredStarSchema(spark, awkward_dir, str(tmp_path)).build_marts(["fct_purchase"])
-    assert (tmp_path / "fct_purchase.parquet/purchase_date=2024-06-01").is_dir()
-    stored = StoredStarSchema(spark, awkward_dir, str(tmp_path))["fct_purchase"]
+    stored = spark.read.parquet(f"{tmp_path}/fct_purchase.parquet")
     assert_same_table(stored, StarSchema(spark, awkward_dir)["fct_purchase"])
 
 
