@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -84,6 +85,21 @@ class Location:
         if self.exists() or not self._file_system.rename(draft._path, self._path):
             raise FileExistsError(self.path)
 
+    def replace_content(self, draft: "Location") -> None:
+        """Put a draft in this file's place, under the old modification time.
+
+        Readers see the old or the new content, wherever the file system renames atomically.
+        """
+        modified = self._file_system.getFileStatus(self._path).getModificationTime()
+        if not self._file_system.rename(draft._path, self._path):
+            context = self.spark.sparkContext
+            hadoop = context._jvm.org.apache.hadoop.fs
+            options = context._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            files = hadoop.FileContext.getFileContext(self._file_system.getUri(), self._file_system.getConf())
+            files.rename(draft._path, self._path, options)
+        self._file_system.setTimes(self._path, modified, -1)
+
 
 class OwnFolder(Location):
     """A newly made folder with a unique name. It is the only kind that the library ever removes."""
@@ -105,21 +121,28 @@ class Journal:
 
     def records(self) -> list[dict[str, Any]]:
         """All records, oldest first."""
-        return [self._read(name) for name in self._names()]
+        return [self._read(number) for number in range(1, self._count() + 1)]
 
     def last(self) -> dict[str, Any] | None:
         """The newest record, if there is one."""
-        names = self._names()
-        return self._read(names[-1]) if names else None
+        count = self._count()
+        return self._read(count) if count else None
 
     def append(self, record: dict[str, Any], after: dict[str, Any] | None) -> dict[str, Any]:
         """Add a record right after ``after``; fail if another writer has done so meanwhile."""
         record = {**record, "number": after["number"] + 1 if after else 1}
-        (self.folder / f"{record['number']:010d}.json").publish_text(json.dumps(record))
+        self._file(record["number"]).publish_text(json.dumps(record))
         return record
 
-    def _names(self) -> list[str]:
-        return [name for name in self.folder.names() if name.endswith(".json")]
+    def _count(self) -> int:
+        """Numbers have no gaps, so bisection finds the last without listing a folder that only ever grows."""
+        beyond = 1
+        while self._file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda number: not self._file(number).exists())
+
+    def _file(self, number: int) -> Location:
+        return self.folder / f"{number:010d}.json"
 
-    def _read(self, name: str) -> dict[str, Any]:
-        return json.loads((self.folder / name).read_text())
+    def _read(self, number: int) -> dict[str, Any]:
+        return json.loads(self._file(number).read_text())

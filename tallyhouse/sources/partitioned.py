@@ -7,14 +7,15 @@ of its own, and then adds one journal record that names the load and the folders
     <path>/data/write=<unique name>/<partition column>=<value>/part-*.parquet
     <path>/journal/0000000001.json
 
-Until that record exists, readers and reruns see the table as it was. Use one writer at a time.
+An upsert writes only its own rows. The rows that they replace stay where they are and are hidden on
+reading, until ``compact`` rewrites their partitions without them.
+
+Until a load's record exists, readers and reruns see the table as it was. Use one writer at a time.
 """
 
 import uuid
 from collections.abc import Collection, Sequence
 from datetime import date
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,9 @@ MIN_IDS_PER_BLOCK = 2**22
 ROWS_PER_BLOCK = 2**22
 MAX_BLOCKS = 8192
 
+# The partitions that hold replaced rows, and the folders of the upserts that replaced them.
+NOTHING_HIDDEN = {"stale_partitions": [], "upsert_folders": []}
+
 # A load has a name, or the number of a stream's micro-batch. One that is harmless to repeat needs neither.
 LoadId = str | int | None
 
@@ -51,13 +55,16 @@ class PartitionedTable:
         self.spark = spark
         self.path = path
         self._journal = Journal(Location(spark, f"{path}/journal"))
-        self._state = self._journal.last() or {
+        self._state = {
             "number": 0,
             "partition_column": partition_column,
             "derived_from": derived_from,
             "loads": [],
+            "load_folders": {},
             "last_batch": -1,
             "folders": {},
+            **NOTHING_HIDDEN,
+            **(self._journal.last() or {}),
         }
         self._column = self._state["partition_column"]
         self._derived_from = self._state["derived_from"]
@@ -85,6 +92,16 @@ class PartitionedTable:
         """The table as it stands. The result is unaffected by later loads."""
         return self._visible(self._scan(self.folders))
 
+    def read_dates(self, first: date = date.min, last: date = date.max) -> DataFrame:
+        """The rows of an inclusive range of dates. No other partition is even listed."""
+        return self._visible(self._scan(self._dates(first, last)))
+
+    def read_loads(self, loads: Collection[str]) -> DataFrame:
+        """The rows that some named loads wrote, without a look at those of any other."""
+        written = {self._state["load_folders"][load] for load in loads}
+        paths = [f"{self.path}/data/{folder}/{name}" for folder in written for name in self._written(folder)]
+        return self._visible(self._files(paths).drop("_write"))
+
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of only those partitions that ``rows`` fall into.
 
@@ -107,14 +124,16 @@ class PartitionedTable:
     def replace_dates(self, load: LoadId, rows: DataFrame, first: date, last: date = date.max) -> None:
         """Make ``rows`` the only rows of an inclusive date range, emptying the dates they lack."""
         if not self.has_applied(load):
-            dates = {value for value in self.folders if first.isoformat() <= value <= last.isoformat()}
-            self._commit(load, self._placed(rows).where(F.col(self._column).between(first, last)), dates)
+            if self._state["stale_partitions"]:
+                self._rewrite(())
+            in_range = self._placed(rows).where(F.col(self._column).between(first, last))
+            self._commit(load, in_range, self._dates(first, last))
 
     def upsert(self, load: LoadId, changes: DataFrame, key: Sequence[str], version: str | None = None) -> None:
         """Insert or replace rows by ``key``, in which nulls are equal. Changes have one row per key.
 
-        The key starts with an id or a name. With ``version``, a stored row gives way only to a greater
-        value of that column. Only partitions that lose a row are rewritten; the others just gain files.
+        The key starts with an id or a name, and is the same for every upsert of a table. With
+        ``version``, a stored row gives way only to a greater value of that column.
         """
         if self.has_applied(load):
             return
@@ -127,17 +146,16 @@ class PartitionedTable:
             is_newer = F.col(f"b.{version}") > F.col(f"a.{version}") if version else F.lit(True)
             located = [f"a.{name}" for name in dict.fromkeys([*key, self._column])]
             matches = scratch.keep(_join(stored, changes, key, "inner").select(*located, is_newer.alias("_newer")))
-            replaced, stale = matches.where("_newer"), matches.where("NOT _newer")
-            rewritten = self._partitions_of(replaced)
-            kept = _join(self._scan(rewritten), replaced, key, "left_anti")
-            self._commit(load, kept.unionByName(_join(changes, stale, key, "left_anti")), rewritten)
+            newer = _join(changes, matches.where("NOT _newer"), key, "left_anti") if version else changes
+            self._commit(load, newer, replacing=(), key=key, hiding_in=self._partitions_of(matches.where("_newer")))
+        self.compact()
 
     def compact(self, max_folders: int | None = None) -> None:
-        """Rewrite the partitions that many small loads have scattered over too many folders."""
-        max_folders = max_folders or MAX_FOLDERS_PER_PARTITION
-        scattered = {value for value, folders in self.folders.items() if len(folders) > max_folders}
-        if scattered:
-            self._commit(None, self._scan(scattered), scattered)
+        """Once too many loads have scattered a partition or hidden rows, rewrite the partitions concerned."""
+        max_folders = MAX_FOLDERS_PER_PARTITION if max_folders is None else max_folders
+        scattered = {value for value, folders in self.folders.items() if len(folders) > max(max_folders, 1)}
+        if scattered or len(self._state["upsert_folders"]) > max_folders:
+            self._rewrite(scattered)
 
     def unused_folders(self) -> list[str]:
         """Folders that later loads have superseded, for a retention job to clear once unread."""
@@ -145,6 +163,14 @@ class PartitionedTable:
         written = {f"{data.path}/{folder}/{name}" for folder in data.names() for name in self._written(folder)}
         return sorted(written - set(self._paths(self.folders)))
 
+    def _rewrite(self, partitions: Collection[str]) -> None:
+        """Rewrite these partitions, and with them all stale ones, whose hidden rows might else come back."""
+        partitions = {*partitions, *self._state["stale_partitions"]}
+        self._commit(None, self._scan(partitions), partitions)
+
+    def _dates(self, first: date, last: date) -> set[str]:
+        return {value for value in self.folders if first.isoformat() <= value <= last.isoformat()}
+
     def _candidates(self, changes: DataFrame, key_column: str) -> DataFrame:
         """The stored rows that could have the key of a change."""
         if self._derived_from:
@@ -167,24 +193,43 @@ class PartitionedTable:
         names = Location(self.spark, f"{self.path}/data/{folder}").names()
         return [name for name in names if name.startswith(f"{self._column}=")]
 
-    def _paths(self, partitions: Collection[str]) -> list[str]:
+    def _paths(self, partitions: Collection[str], only_folders: Collection[str] | None = None) -> list[str]:
         return [
             f"{self.path}/data/{folder}/{self._column}={value}"
             for value in sorted(partitions)
             for folder in self._state["folders"].get(value, ())
+            if only_folders is None or folder in only_folders
         ]
 
     def _scan(self, partitions: Collection[str]) -> DataFrame:
+        """The current rows of some partitions. Only the stale ones pay for a join."""
+        stale = set(partitions).intersection(self._state["stale_partitions"])
+        rows = self._files(self._paths(set(partitions) - stale))
+        if stale:
+            successors = self._paths(stale if self._derived_from else self.folders, self._state["upsert_folders"])
+            is_later = F.col("b._write") > F.col("a._write")
+            sides = self._files(self._paths(stale)), self._files(successors)
+            rows = rows.unionByName(_join(*sides, self._state["key"], "left_anti", is_later))
+        return rows.drop("_write")
+
+    def _files(self, paths: Sequence[str]) -> DataFrame:
+        """All rows under these paths, each with the number of the ``_write`` that it came in."""
         if not self.exists:
             raise FileNotFoundError(f"no load has been applied to {self.path}")
-        schema = StructType.fromJson(self._state["schema"])
-        paths = self._paths(partitions)
-        if not paths:
-            return literal_table(self.spark, [], schema.toDDL())
+        schema = StructType.fromJson(self._state["schema"]).add("write", "string")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*paths).selectExpr(*schema.names)
-
-    def _commit(self, load: LoadId, rows: DataFrame, replacing: Collection[str]) -> None:
+        rows = reader.parquet(*paths) if paths else literal_table(self.spark, [], schema.toDDL())
+        return rows.selectExpr(*schema.names[:-1], "bigint(substr(substring_index(write, '-', 1), 2)) AS _write")
+
+    def _commit(
+        self,
+        load: LoadId,
+        rows: DataFrame,
+        replacing: Collection[str],
+        key: Sequence[str] = (),
+        hiding_in: Collection[str] = (),
+    ) -> None:
+        """Write rows that take the place of whole partitions, or of the rows with their key in some."""
         folder = f"write=n{self._state['number'] + 1}-{uuid.uuid4().hex[:12]}"
         partitioned_writer(rows, self._column).parquet(f"{self.path}/data/{folder}")
 
@@ -194,10 +239,17 @@ class PartitionedTable:
             folders[value] = [*folders.get(value, ()), folder]
         layout = {"schema": rows.schema.jsonValue(), "derived_from": self._derived_from}
         state = {**self._state, **layout, "folders": folders}
+        if set(replacing).issuperset(state["stale_partitions"]):
+            state |= NOTHING_HIDDEN
+        if hiding_in:
+            state["key"] = list(key)
+            state["stale_partitions"] = sorted({*state["stale_partitions"], *hiding_in})
+            state["upsert_folders"] = [*state["upsert_folders"], folder]
         if isinstance(load, int):
             state["last_batch"] = load
         elif load is not None:
             state["loads"] = [*self.loads, load]
+            state["load_folders"] = {**state["load_folders"], load: folder}
         self._state = self._journal.append(state, after=self._state)
 
 
@@ -226,6 +278,6 @@ class TableById(PartitionedTable):
         return max(MIN_IDS_PER_BLOCK, (bounds[1] - bounds[0]) // blocks if bounds else 0)
 
 
-def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    same_key: Column = reduce(and_, [F.col(f"a.{name}").eqNullSafe(F.col(f"b.{name}")) for name in key])
-    return left.alias("a").join(right.alias("b"), same_key, how)
+def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, *conditions: Column) -> DataFrame:
+    same_key = [F.col(f"a.{name}").eqNullSafe(F.col(f"b.{name}")) for name in key]
+    return left.alias("a").join(right.alias("b"), [*same_key, *conditions], how)

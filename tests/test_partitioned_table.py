@@ -22,14 +22,36 @@ def stored(spark, tmp_path, rows):
     return table
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_lose_a_row(stored, rows):
+def test_an_upsert_hides_the_rows_that_it_replaces_until_they_are_compacted_away(stored, rows):
     before = stored.folders
     stored.upsert("next", rows((1, THIRD, 2), (2, FIRST, 0), (None, None, 2), (4, THIRD, 1)), ["id"], "version")
-    assert rows_of(stored.read()) == [(None, None, 2), (1, THIRD, 2), (2, SECOND, 1), (3, THIRD, 1), (4, THIRD, 1)]
+    merged = [(None, None, 2), (1, THIRD, 2), (2, SECOND, 1), (3, THIRD, 1), (4, THIRD, 1)]
+    assert rows_of(stored.read()) == merged
+    assert stored.read_dates(FIRST, FIRST).isEmpty() and stored.unused_folders() == []
+
+    stored.compact(max_folders=0)
+    assert rows_of(stored.read()) == merged
     assert str(FIRST) not in stored.folders
     assert stored.folders[str(SECOND)] == before[str(SECOND)]
-    assert stored.folders[str(THIRD)][:-1] == before[str(THIRD)]
-    assert [path.rpartition("=")[2] for path in stored.unused_folders()] == [str(FIRST), "__HIVE_DEFAULT_PARTITION__"]
+    assert f"{stored.path}/data/{before[str(FIRST)][0]}/d={FIRST}" in stored.unused_folders()
+
+
+def test_a_replaced_row_never_comes_back(stored, rows):
+    for version, day in enumerate([THIRD, FIRST, THIRD], 2):
+        stored.upsert(None, rows((1, day, version)), ["id"])
+        assert rows_of(stored.read().where("id = 1")) == [(1, day, version)]
+    stored.replace_dates(None, rows(), THIRD)
+    assert rows_of(stored.read()) == [START[0], START[2]]
+
+
+def test_scattered_corrections_write_only_themselves(spark, tmp_path, setting):
+    setting(IDS_PER_BLOCK_SETTING, "1000")
+    table, ids = TableById(spark, str(tmp_path), "id"), spark.range(10_000)
+    table.append(None, ids.selectExpr("id", "1 AS version"))
+    table.upsert(None, ids.where("id % 50 = 0").selectExpr("id", "2 AS version"), ["id"], "version")
+    assert spark.read.parquet(f"{tmp_path}/data").count() == 10_200
+    totals = table.read().selectExpr("count(*)", "count(DISTINCT id)", "sum(version)")
+    assert rows_of(totals) == [(10_000, 10_000, 10_200)]
 
 
 def test_replacing_dates_empties_those_without_rows_and_leaves_the_rest(stored, rows):
