@@ -1,49 +1,91 @@
 """CSV files with a header, doubled inner quotes and an empty field for null."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import or_zero
+from tallyhouse.functions.parsing import CSV_FIELD, csv_fields, unquoted
 from tallyhouse.functions.times import EPOCH, timestamp
+from tallyhouse.operators.ordering import with_preceding
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.schemas import SHORT_NAMES
 from tallyhouse.sources.tables import file_stream
 
-# About 100 MB of text, since each file will be read by a single task.
+# About 100 MB of text.
 ROWS_PER_FILE = 1_000_000
 
+READ_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+WRITE_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export a table as a folder of files. Every value survives, but empty text becomes null."""
     Location(rows.sparkSession, path).require_replaceable()
-    rows.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=ROWS_PER_FILE).csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    rows.write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, *, infer: bool = False, multiline: bool = True) -> DataFrame:
     """Read a file or a folder of files by header name, as text unless ``infer`` is set.
 
-    Inference would turn the zip code 01234 into a number. Files whose headers disagree and records
-    with too few or too many fields fail the job.
+    Inference would turn the zip code 01234 into a number. Files whose headers disagree, stray quotes
+    and records with too few or too many fields fail the job.
 
-    A file whose values may hold line breaks is read by one task, so large exports should come as
-    many files. Where they hold none, ``multiline=False`` lets Spark split each file.
+    Every file is read by as many tasks as it has splits. Putting records together across line breaks
+    takes a shuffle, which ``multiline=False`` spares where no value holds one.
+    """
+    by_spark = spark.read.csv(path, multiLine=multiline, inferSchema=infer, **READ_OPTIONS)
+    if not multiline:
+        return by_spark
+    # Spark's own reader would give each file to a single task, so only its schema is used.
+    names, record = by_spark.columns, F.col("record")
+    fields = F.coalesce(csv_fields(record, len(names)), _failure("record", path))
+    misnamed = F.zip_with(fields, F.lit(names), lambda field, name: F.lower(unquoted(field)) != F.lower(name))
+    is_data = F.when(~F.col("is_header"), True).when(F.array_contains(misnamed, True), _failure("header", path))
+    values = [unquoted(F.get("fields", n)).cast(field.dataType) for n, field in enumerate(by_spark.schema)]
+    return _records(spark, path).where(is_data).select(fields.alias("fields")).select(values).toDF(*names)
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of each ``record``, and whether it ``is_header``.
+
+    Inner quotes are doubled, so a line with an odd number of quotes opens or closes a record of
+    several lines. How many such lines come before it therefore tells which record a line is part of.
     """
-    return spark.read.csv(
-        path,
-        header=True,
-        escape='"',
-        multiLine=multiline,
-        inferSchema=infer,
-        enforceSchema=False,
-        mode="FAILFAST",
+    line = F.col("value")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        # A scan gives the lines of a split in order, every time.
+        F.monotonically_increasing_id().alias("place"),
+        ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2).alias("odd"),
+        line,
     )
+    lines = with_preceding(lines, "before", F.sum, F.col("odd"), by=["file"], block=F.col("split"), order=["place"])
+    is_inside, is_header = or_zero("before") % 2 == 1, F.isnull("before")
+    is_whole = ~is_inside & (F.col("odd") == 0)
+    # A stray quote fails at once, instead of gathering the rest of its file into one record.
+    piece = F.when(is_inside | line.rlike(rf'\A(?:(?:{CSV_FIELD}),)*+"'), line).otherwise(_failure("record", path))
+    pieces = F.sort_array(F.collect_list(F.struct("split", "place", piece.alias("line"))))["line"]
+    joined = (
+        lines.where(~is_whole)
+        .groupBy("file", F.floor(or_zero("before") / 2))
+        .agg(F.max(is_header).alias("is_header"), F.array_join(pieces, "\n").alias("value"))
+    )
+    records = joined.select("is_header", line).union(lines.where(is_whole).select(is_header, line))
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return records.where(~line.isin("", "\r")).select("is_header", record.alias("record"))
+
+
+def _failure(kind: str, path: str) -> Column:
+    # The text is left out, because errors go to logs and a record may be about a person.
+    return F.raise_error(f"a {kind} in {path} is not a valid one")
 
 
 def read_landing_files(spark: SparkSession, folder: str, feed: str, *, stream: bool = False) -> DataFrame:

@@ -1,6 +1,7 @@
 import csv
 import json
 import os
+import random
 from datetime import UTC
 
 import pytest
@@ -40,12 +41,30 @@ def test_a_single_file_is_read_by_header_name(spark, tmp_path, multiline):
     ]
 
 
+def test_one_file_with_line_breaks_in_its_values_is_read_by_many_tasks(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    chance = random.Random(1)
+    texts = ["".join(chance.choices(['"', ",", "\n", "\r\n", "a", "é "], k=chance.randint(1, 40))) for _ in range(400)]
+    records = [(f"{n:03}", text, texts[n - 1]) for n, text in enumerate([*texts, "over many splits\n" * 300])]
+    with open(tmp_path / "one.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("n", "a", "b"), *records])
+    assert spark.read.text(f"{tmp_path}/one.csv").rdd.getNumPartitions() > 20
+    assert rows_of(read_csv(spark, f"{tmp_path}/one.csv")) == records
+
+
+def test_files_whose_headers_disagree_fail(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    (tmp_path / "b.csv").write_text("y,x\n1,2\n")
+    with pytest.raises(Exception, match="header .* is not a valid"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "t.csv").write_text("n,x\n1,2.5\n")
     assert read_csv(spark, f"{tmp_path}/t.csv", infer=True).dtypes == [("n", "int"), ("x", "double")]
 
 
-@pytest.mark.parametrize("line", ["1,2.7,,,,", "1,2,,2024-02-30 00:00:00,,", "1,2,,", "1,2,,,,,extra"])
+@pytest.mark.parametrize("line", ["1,2.7,,,,", "1,2,,2024-02-30 00:00:00,,", "1,2,,", "1,2,,,,,x", '1,2,a"b,,,'])
 def test_a_bad_record_fails_the_load(spark, tmp_path, line):
     (tmp_path / "events.csv").write_text(EVENT_HEADER + line)
     events = loading.read_export(spark, str(tmp_path), "app_events")
