@@ -1,5 +1,6 @@
 """Masking personal data for analysts, and removing it on request or when retention ends."""
 
+import re
 from datetime import datetime
 from typing import NamedTuple
 
@@ -10,11 +11,20 @@ from tallyhouse.functions.identity import device_key, email_key, keyed_token
 from tallyhouse.functions.parsing import named
 from tallyhouse.functions.rules import REWARD_TYPE_PATTERN
 from tallyhouse.functions.times import timestamp
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import lookup, lookups, union_all
 
 # Columns that say who the owner of a row is in real life.
 IDENTIFYING_COLUMNS = ("first_name", "last_name", "email", "device_id", "email_token", "device_token")
 
+# Every column that holds a user's id has a name like these. A ring is named after its first member.
+USER_ID_NAME = re.compile(r"(\w+_)?user_id|ring_id")
+
+# A row belongs to the user in the first of these that its table has. Other ids only refer to someone.
+OWNER_COLUMNS = ("user_id", "referrer_user_id")
+
+# Anything that looks like an email within a longer text.
+EMAIL_PATTERN = r'(?<![^\s",:<>])[^\s",:<>@]++@[^\s",:<>]++'
+
 # In both feeds the user is the second field. This also finds it in lines that are otherwise broken.
 LINE_OWNER_PATTERN = r'\A(?:"[^"]*"|[^,]*),[\s"]*(-?[0-9]+)[\s"]*(?:,|\z)'
 
@@ -112,35 +122,66 @@ def redact(rows: DataFrame, subjects: Subjects) -> DataFrame:
 
     The table is recognized by its column names, so raw tables, marts and quarantines need no rules
     of their own. A row is 'erased', and must be dropped, if it belongs to an erased user or is a
-    landed line of any subject. An invitation to a subject belongs to its sender and so stays,
-    without naming the invitee. Free-form metadata keeps only the reward type.
+    landed line of any subject. Other people's rows stay, but no longer refer to an erased user or
+    name an invited subject. Free-form metadata keeps only the reward type.
     """
-    columns = rows.columns
-    owners = [F.col(name).try_cast("bigint") for name in ("user_id", "referrer_user_id") if name in columns]
-    if "line_text" in columns:
-        owners.append(_line_owner())
-    if not owners:
+    columns, ids = rows.columns, _user_ids(rows)
+    if not ids:
         return rows.withColumn("redaction", F.lit(KEPT))
+    owner = next((name for name in (*OWNER_COLUMNS, "line_text") if name in ids), None)
 
-    marked = lookup(rows.withColumn("_owner", F.coalesce(*owners)), subjects.users.toDF("_owner", "_erase"), "_owner")
-    is_subject = F.isnotnull("_erase")
+    marked = rows.withColumns({f"_id_{name}": value for name, value in ids.items()})
+    lists = {f"_id_{name}": subjects.users.toDF(f"_id_{name}", f"_erase_{name}") for name in ids}
+    if "referred_email" in columns:
+        marked = marked.withColumn("_email", email_key("referred_email"))
+        lists["_email"] = subjects.emails.selectExpr("email_key AS _email", "true AS _listed")
+    marked = lookups(marked, lists)
+
+    def must_erase(name: str | None) -> Column:
+        """True for an erased user, false for an anonymized one, and null for anyone else."""
+        return F.col(f"_erase_{name}") if name in ids else F.lit(None).cast("boolean")
+
+    is_subject = must_erase(owner).isNotNull()
     blanked = {name: F.when(~is_subject, F.col(name)) for name in IDENTIFYING_COLUMNS if name in columns}
+    blanked |= {name: F.when(must_erase(name), None).otherwise(F.col(name)) for name in ids if name != owner}
     if "metadata_json" in columns:
         reduced = F.concat(F.lit("{"), F.regexp_extract("metadata_json", REWARD_TYPE_PATTERN, 0), F.lit("}"))
         blanked["metadata_json"] = F.when(is_subject, reduced).otherwise(F.col("metadata_json"))
     if "referred_email" in columns:
-        marked = marked.withColumns(
-            {"_invitee": F.col("referred_user_id").try_cast("bigint"), "_email": email_key("referred_email")}
-        )
-        marked = lookup(marked, subjects.users.toDF("_invitee", "_erase_invitee"), "_invitee")
-        marked = lookup(marked, subjects.emails.selectExpr("email_key AS _email", "true AS _listed"), "_email")
-        blanked["referred_email"] = F.expr("if(_erase_invitee IS NULL AND _listed IS NULL, referred_email, NULL)")
-        blanked["referred_user_id"] = F.expr("if(_erase_invitee, NULL, referred_user_id)")
+        is_bystander = must_erase("referred_user_id").isNull() & F.isnull("_listed")
+        blanked["referred_email"] = F.when(is_bystander, F.col("referred_email"))
 
-    is_erased = is_subject if "line_text" in columns else F.col("_erase")
+    is_erased = is_subject if "line_text" in columns else must_erase(owner)
     changes = [~value.eqNullSafe(F.col(name)) for name, value in blanked.items()]
     is_changed = F.array_contains(F.array(F.lit(False), *changes), True)
     return marked.select(
         *[blanked[name].alias(name) if name in blanked else named(name) for name in columns],
         F.when(is_erased, ERASED).when(is_changed, ANONYMIZED).otherwise(KEPT).alias("redaction"),
     )
+
+
+def traces(rows: DataFrame, subjects: Subjects) -> DataFrame:
+    """One row for each id of an erased user in a table, and for each subject's email in any of its texts.
+
+    This searches values, whatever ``redact`` would do with them. It spares only the ``email`` of an
+    account that is no subject, since people may share an address.
+    """
+    ids = _user_ids(rows)
+    found_ids = rows.select(F.explode(F.array(*ids.values()).cast("array<bigint>")).alias("user_id"))
+    if "user_id" in ids and "email" in rows.columns:
+        rows = lookup(rows.withColumn("_owner", ids["user_id"]), subjects.users.toDF("_owner", "_erase"), "_owner")
+        rows = rows.withColumn("email", F.when(F.isnotnull("_erase"), F.col("email")))
+    text = F.concat_ws(" ", *[named(name).cast("string") for name, kind in rows.dtypes if "string" in kind])
+    emails = F.explode(F.regexp_extract_all(F.lower(text), F.lit(EMAIL_PATTERN), 0)).alias("email_key")
+    return union_all(
+        [
+            found_ids.join(subjects.users.where("erase"), "user_id", "left_semi"),
+            rows.where(text.contains("@")).select(emails).join(subjects.emails, "email_key", "left_semi"),
+        ]
+    )
+
+
+def _user_ids(rows: DataFrame) -> dict[str, Column]:
+    """The user that each such column of a table names."""
+    ids = {name: F.col(name).try_cast("bigint") for name in rows.columns if USER_ID_NAME.fullmatch(name)}
+    return ids | ({"line_text": _line_owner()} if "line_text" in rows.columns else {})

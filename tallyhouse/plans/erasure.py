@@ -1,133 +1,168 @@
-"""Removing people's data from every stored table under some folders.
+"""Removing people's data from every table and landed file under some folders.
+
+Only the files that hold something about them are rewritten, and each is replaced in one step. So a
+stop leaves every file either as it was or finished, and the job can simply be run again.
 
 This is the one job that changes published snapshots. Pause their readers and writers while it runs.
 """
 
-from collections import Counter
+import hashlib
+import re
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.privacy import ANONYMIZED, ERASED, Subjects, redact
+from tallyhouse.operators.privacy import ANONYMIZED, ERASED, Subjects, redact, traces
 from tallyhouse.session import concurrently
-from tallyhouse.sources.csv_files import read_csv, write_csv
-from tallyhouse.sources.files import Location, OwnFolder
+from tallyhouse.sources import csv_files
+from tallyhouse.sources.files import TABLE_ENTRY, Location, OwnFolder
 from tallyhouse.sources.partitioned import PartitionedTable
-from tallyhouse.sources.tables import Scratch, literal_table, store
+from tallyhouse.sources.tables import Scratch, literal_table
+
+REPORT = """
+    path string, rows_before bigint, erased bigint, anonymized bigint, rows_after bigint,
+    files_rewritten bigint, residue bigint
+"""
+
+# What the library and Spark keep beside tables: markers, journals, run records, and the state of streams and models.
+CONTROL_FILE = re.compile(r"_SUCCESS|\..*\.crc|(\d{10}|base|(manifest|results|schema)_.*)\.json|run_.*\.log")
+CONTROL_FOLDER = re.compile(r".*/checkpoint|.*/models/.*/metadata")
+
+READ_OPTIONS = {"csv": {**csv_files.READ_OPTIONS, "multiLine": True}, "text": {"pathGlobFilter": "*.csv"}}
+WRITE_OPTIONS = {"csv": csv_files.WRITE_OPTIONS}
+
+
+class Store(NamedTuple):
+    """A table, a single file or a folder of landed files. Its format is None where this job cannot read it."""
+
+    place: Location
+    format: str | None
 
-REPORT = "path string, rows_before bigint, erased bigint, anonymized bigint, rows_after bigint, residue bigint"
 
-# Spark cannot overwrite what it is reading, so a table's new rows first wait in a folder beside it.
-WAITING_PREFIX = "_redacted"
-RESTORED_MARK = "_RESTORED"
-COMPLETE_MARK = "_SUCCESS"
+class ErasureIncomplete(RuntimeError):
+    """Personal data may be left. Everything else has been erased, and ``report`` tells what."""
+
+    def __init__(self, report: DataFrame, paths: Sequence[str]):
+        super().__init__(f"personal data may be left in {', '.join(paths)}")
+        self.report = report
 
 
 def erase_personal_data(
-    spark: SparkSession, folders: Iterable[str], subjects: Subjects, last: Sequence[str] = ()
+    spark: SparkSession,
+    folders: Iterable[str],
+    subjects: Subjects,
+    last: Sequence[str] = (),
+    landing_dirs: Sequence[str] = (),
 ) -> DataFrame:
-    """Redact the subjects in every Parquet or CSV table under ``folders``, and report on each.
+    """Redact the subjects in all Parquet and CSV under ``folders`` and ``landing_dirs``, and report on each store.
 
-    Tables that hold nothing about them are not rewritten. ``residue`` counts the rows that a second
-    look at the stored table would still change, and so is 0.
+    The CSV files in ``landing_dirs`` may be damaged, so they lose the subjects' lines and are not parsed.
+    ``residue`` counts the ``traces`` that a search of the store finds afterwards. If there are any, or
+    if a file could not be read, which gives null counts, ``ErasureIncomplete`` is raised.
 
     A stopped erasure can be run again as long as its subjects can still be found. Name the tables
     that they are looked up in as ``last``; those are redacted after all others, in the order given.
-
-    Data files that are not part of a table written by Spark are left alone. They are reported with
-    null counts, so that nobody takes them for clean.
     """
+    landing = {Location(spark, folder).uri for folder in landing_dirs}
     with Scratch(spark) as scratch:
         # The subjects may be computed from the very tables that are about to change.
         subjects = Subjects(*map(scratch.keep, subjects))
         found = {
-            table.uri: table
-            for folder in folders
-            for table in _prepared_tables(Location(spark, folder), subjects)
-            if table.parent.uri != scratch.uri
+            store.place.uri: store
+            for folder in [*folders, *landing_dirs]
+            for store in _stores(Location(spark, folder), landing)
+            if store.place.parent.uri != scratch.uri
         }
         held_back = [found.pop(uri) for uri in (Location(spark, path).uri for path in last) if uri in found]
-        reports = concurrently(spark, lambda table: _redact_table(table, subjects), found.values())
-        reports |= {table: _redact_table(table, subjects) for table in held_back}
-    return literal_table(spark, [(table.path, *counts) for table, counts in reports.items()], REPORT)
+        counts = concurrently(spark, lambda store: _redact_store(store, subjects), found.values())
+        counts |= {store: _redact_store(store, subjects) for store in held_back}
+    report = literal_table(spark, [(store.place.path, *numbers) for store, numbers in counts.items()], REPORT)
+    if unclean := [store.place.path for store, (*_, residue) in counts.items() if residue != 0]:
+        raise ErasureIncomplete(report, unclean)
+    return report
 
 
-def _prepared_tables(place: Location, subjects: Subjects) -> Iterator[Location]:
-    """The tables and loose data files at or under a place, made ready to be redacted one by one."""
+def _stores(place: Location, landing: set[str], in_landing: bool = False) -> Iterator[Store]:
+    """Everything at or under a place that could hold rows."""
     if not place.is_folder():
-        if place.name.endswith((".parquet", ".csv")):
-            yield place
+        suffix, is_hidden = place.name.rpartition(".")[2], place.name.startswith(("_", "."))
+        if not CONTROL_FILE.fullmatch(place.name) and (is_hidden or not (in_landing and suffix == "csv")):
+            yield Store(place, suffix if suffix in ("parquet", "csv") and not is_hidden else None)
         return
-    for name in place.names():
-        if name.startswith(WAITING_PREFIX):
-            _finish_stopped_replacement(place / name)
-
-    names = place.names()
-    if COMPLETE_MARK in names:
-        yield place
+    if CONTROL_FOLDER.fullmatch(place.uri):
         return
-    if {"journal", "data"} <= set(names):
-        # A journal must not name partitions that vanish, so its table moves to redacted ones first.
-        table = PartitionedTable(place.spark, place.path)
-        if _changes(_tally(table.read(), subjects)):
-            table.replace_all(None, _survivors(table.read(), subjects))
+    names = [name for name in place.names() if not CONTROL_FILE.fullmatch(name)]
+    if place.uri in landing:
+        in_landing = True
+        yield Store(place, "text")
+    elif names and not in_landing and all(map(TABLE_ENTRY.fullmatch, names)):
+        yield Store(place, "csv" if any(name.endswith(".csv") for name in [place.name, *names]) else "parquet")
+        # Spark does not read what a stopped write has left in hidden folders.
+        names = [name for name in names if name.startswith(("_", "."))]
+    elif {"journal", "data"} <= set(names):
+        # Erasing a row must not bring back one that it has replaced.
+        PartitionedTable(place.spark, place.path).drop_hidden_rows()
     for name in names:
-        yield from _prepared_tables(place / name, subjects)
-
-
-def _finish_stopped_replacement(waiting: Location) -> None:
-    if not (waiting / RESTORED_MARK).exists():
-        for name in waiting.names():
-            if (waiting / name / COMPLETE_MARK).exists():
-                _copy(waiting / name, waiting.parent / name)
-        (waiting / RESTORED_MARK).write_text("")
-
-
-def _redact_table(table: Location, subjects: Subjects) -> tuple[int | None, ...]:
-    if not table.is_folder():
-        return (None,) * 5
-    before = after = _tally(_read(table), subjects)
-    if _changes(before):
-        waiting = OwnFolder(table.parent, WAITING_PREFIX)
-        _write(_survivors(_read(table), subjects), waiting / table.name, _partition_column(table))
-        _copy(waiting / table.name, table)
-        waiting.remove()
-        after = _tally(_read(table), subjects)
-    return before.total(), before[ERASED], before[ANONYMIZED], after.total(), _changes(after)
-
-
-def _tally(rows: DataFrame, subjects: Subjects) -> Counter:
-    return Counter(dict(redact(rows, subjects).groupBy("redaction").count().collect()))
-
-
-def _changes(tally: Counter) -> int:
-    return tally[ERASED] + tally[ANONYMIZED]
-
-
-def _survivors(rows: DataFrame, subjects: Subjects) -> DataFrame:
-    return redact(rows, subjects).where(F.col("redaction") != ERASED).drop("redaction")
-
-
-def _partition_column(table: Location) -> str | None:
-    return next((name.partition("=")[0] for name in table.names() if "=" in name), None)
-
-
-def _read(table: Location) -> DataFrame:
-    if table.names() == [COMPLETE_MARK]:
-        return table.spark.range(0)
-    if table.name.endswith(".csv"):
-        return read_csv(table.spark, table.path)
-    rows, column = table.spark.read.parquet(table.path), _partition_column(table)
-    return rows.withColumn(column, F.col(column).cast("string")) if column else rows
-
-
-def _write(rows: DataFrame, table: Location, partition_column: str | None) -> None:
-    if table.name.endswith(".csv"):
-        write_csv(rows, table.path)
-    else:
-        store(rows, table.path, partition_column)
-
-
-def _copy(source: Location, target: Location) -> None:
-    _write(_read(source), target, _partition_column(source))
+        yield from _stores(place / name, landing, in_landing)
+
+
+def _redact_store(store: Store, subjects: Subjects) -> tuple[int | None, ...]:
+    if store.format is None:
+        return (None,) * 6
+    try:
+        rows = _read(store)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return (0,) * 6
+        raise
+    outcomes = [F.count_if(F.col("redaction") == outcome).alias(outcome) for outcome in (ERASED, ANONYMIZED)]
+    by_file = redact(rows, subjects).rollup("_file").agg(F.count("*"), *outcomes)
+    # One row per affected file, and the totals under a null name.
+    tallies = {file: tally for file, *tally in by_file.where("_file IS NULL OR erased + anonymized > 0").collect()}
+    totals = tallies.pop(None, (0, 0, 0))
+    if tallies:
+        _rewrite(store, rows.where(F.col("_file").isin(*tallies)), list(tallies), subjects)
+    after = _read(store).drop("_file", "_split")
+    return *totals, after.count(), len(tallies), traces(after, subjects).count()
+
+
+def _read(store: Store) -> DataFrame:
+    """The rows just as the files hold them, without the columns of partition folders, and where each lies."""
+    reader = store.place.spark.read.options(**READ_OPTIONS.get(store.format, {}), recursiveFileLookup=True)
+    rows = reader.load(store.place.path, store.format, mergeSchema=True)
+    rows = rows.withColumns({"_file": F.col("_metadata.file_path"), "_split": F.col("_metadata.file_block_start")})
+    return rows.withColumnRenamed("value", "line_text") if store.format == "text" else rows
+
+
+def _rewrite(store: Store, rows: DataFrame, files: Sequence[str], subjects: Subjects) -> None:
+    """Write one draft per file with its remaining rows in their old order, and put each in its file's place."""
+    options = {**WRITE_OPTIONS.get(store.format, {}), "maxRecordsPerFile": 0}
+    remaining = (
+        redact(rows.withColumn("_place", F.monotonically_increasing_id()), subjects)
+        .where(F.col("redaction") != ERASED)
+        .withColumn("draft_of", F.md5("_file"))
+        .repartition("draft_of")
+        .sortWithinPartitions("draft_of", "_split", "_place")
+        .drop("redaction", "_file", "_split", "_place")
+    )
+    drafts = OwnFolder(store.place.parent, "_redacted")
+    try:
+        remaining.write.save((drafts / "files").path, store.format, partitionBy="draft_of", **options)
+        for file in files:
+            folder = drafts / "files" / f"draft_of={hashlib.md5(file.encode()).hexdigest()}"
+            if not folder.exists():
+                empty = drafts / "empty"
+                remaining.drop("draft_of").limit(0).write.save(empty.path, store.format, "ignore", **options)
+                (folder / "part-empty").write_bytes(_only_part(empty).read_bytes())
+            Location(store.place.spark, unquote(file)).replace_content(_only_part(folder))
+    finally:
+        drafts.remove()
+
+
+def _only_part(folder: Location) -> Location:
+    (name,) = [name for name in folder.names() if name.startswith("part-")]
+    return folder / name

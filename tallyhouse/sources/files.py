@@ -62,22 +62,30 @@ class Location:
         if foreign:
             raise FileExistsError(f"will not replace {self.path}, because it holds {foreign[0]}")
 
-    def read_text(self) -> str:
-        """The file's whole text."""
+    def read_bytes(self) -> bytes:
+        """The file's whole content."""
         stream = self._file_system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create the file or replace its text."""
+    def write_bytes(self, content: bytes) -> None:
+        """Create the file or replace its content."""
         stream = self._file_system.create(self._path, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The file's whole text."""
+        return self.read_bytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Create the file or replace its text."""
+        self.write_bytes(text.encode())
+
     def publish_text(self, text: str) -> None:
         """Create the file so that it appears whole or not at all; fail if it already exists."""
         draft = self.parent / f"_draft-{uuid.uuid4().hex}"

@@ -95,6 +95,7 @@ TABLES = {
     ),
     "run_artifacts": _columns(file_name=TEXT, run_id=TEXT, kind=TEXT, body=TEXT),
     "run_logs": _columns(run_id=TEXT, log_text=TEXT),
+    "erasure_requests": _columns(request_id=BIGINT, user_id=BIGINT, email=TEXT, requested_at=TIME),
 }
 
 

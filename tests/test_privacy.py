@@ -1,4 +1,5 @@
 import hmac
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -6,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.identity import keyed_token
-from tallyhouse.operators import privacy
+from tallyhouse.operators import network, privacy
 from tallyhouse.plans import erasure
 from tallyhouse.plans.loading import export_sources
 from tallyhouse.plans.star_schema import StoredStarSchema
 from tallyhouse.queries.privacy import masked_user_export
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.tables import read_sources, read_table, read_tables, store, table_path
 from tests.support import at, rows_of, table, write_data_folder
@@ -71,8 +73,8 @@ def test_tokens_are_shared_exactly_when_values_are(spark):
 
 def text_under(folder: Path) -> str:
     """Everything that any Parquet or CSV file under a folder holds, in lower case."""
-    tables = [str(pq.ParquetFile(path).read().to_pylist()) for path in folder.rglob("part-*.parquet")]
-    return "".join([*tables, *[path.read_text() for path in folder.rglob("part-*.csv")]]).lower()
+    tables = [str(pq.ParquetFile(path).read().to_pylist()) for path in folder.rglob("*.parquet") if path.is_file()]
+    return "".join([*tables, *[path.read_text() for path in folder.rglob("*.csv") if path.is_file()]]).lower()
 
 
 @pytest.fixture
@@ -110,7 +112,8 @@ def test_erasure_reaches_every_kind_of_store_and_spares_everyone_else(spark, peo
 
     report = erasure.erase_personal_data(spark, [str(root)], subjects)
 
-    assert rows_of(report.where("NOT residue <=> 0"), "path") == [(f"{root}/loose.csv",)]
+    assert report.where("NOT residue <=> 0").isEmpty()
+    assert (root / "loose.csv").read_text() == "user_id\n"
     remaining = text_under(root)
     assert not any(word in remaining for word in ("ask", "lapsed", "never.joined"))
     assert all(word in remaining for word in ("active@", "friend@"))
@@ -124,22 +127,52 @@ def test_erasure_reaches_every_kind_of_store_and_spares_everyone_else(spark, peo
     assert not list(root.rglob("_redacted*"))
 
 
-def test_an_erasure_that_stops_while_replacing_a_table_loses_nobody_else(
-    spark, people_dir, subjects, tmp_path, monkeypatch
-):
-    path = f"{tmp_path}/stores/app_users.parquet"
-    users = store(read_table(spark, people_dir, "app_users"), path)
+def test_no_stored_value_names_the_person_and_other_files_are_untouched(spark, tmp_path):
+    person, email = 987654321, "gone@example.test"
+    users = table(spark, "app_users", {"user_id": person, "email": email})
+    links = [{"referrer_user_id": a, "referred_user_id": b, "status": "converted"} for a, b in [(person, 2), (2, 3)]]
+    referrals = table(spark, "referrals", *links)
+    network.referral_depth(referrals, f"{tmp_path}/depths")
+    landing = tmp_path / "landing dir"
+    landing.mkdir()
+    # Some of these lines are damaged on purpose.
+    (landing / "e1.csv").write_text(f'id,user\n1,{person},,,,{email}\n3,2,"cut\n\n2,{person},"cut\n 4,3,,,,\\\n')
+    (landing / "e2.csv").write_text("id,user\n5,3,,,,\n")
+    before = {path.name: path.stat() for path in landing.iterdir()}
 
-    def stop_after_clearing(_source, _target):
-        store(table(spark, "app_users"), path)
-        raise OSError("stopped by the test")
+    subjects = privacy.find_subjects(users, referrals, requests=users)
+    report = erasure.erase_personal_data(spark, [str(tmp_path)], subjects, landing_dirs=[str(landing)])
+
+    assert str(person) not in text_under(tmp_path) and email not in text_under(tmp_path)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/depths")) == [(2, None, None, 1), (3, 2, None, 2)]
+    assert (landing / "e1.csv").read_text() == 'id,user\n3,2,"cut\n\n 4,3,,,,\\\n'
+    assert (landing / "e1.csv").stat().st_mtime == pytest.approx(before["e1.csv"].st_mtime, abs=0.01)
+    assert (landing / "e2.csv").stat().st_ino == before["e2.csv"].st_ino
+    assert (str(landing), 8, 2, 0, 6, 1, 0) in rows_of(report)
+
+
+def test_an_unreadable_file_or_a_leftover_email_fails_the_job(spark, subjects, tmp_path):
+    (tmp_path / "people.xlsx").write_text("")
+    store(spark.range(1).select(F.lit("write to <Asked@example.test>").alias("note")), f"{tmp_path}/notes")
+    with pytest.raises(erasure.ErasureIncomplete, match="notes, .*people.xlsx") as raised:
+        erasure.erase_personal_data(spark, [str(tmp_path)], subjects)
+    assert rows_of(raised.value.report, "residue") == [(None,), (1,)]
+
+
+def test_an_erasure_that_stops_between_two_files_loses_nobody_else(spark, people_dir, subjects, tmp_path, monkeypatch):
+    path, replace, replaced = f"{tmp_path}/stores/app_users.parquet", Location.replace_content, []
+    read_table(spark, people_dir, "app_users").write.option("maxRecordsPerFile", 1).parquet(path)
+
+    def stop_at_the_second(file: Location, draft: Location) -> None:
+        if replaced:
+            raise OSError("stopped by the test")
+        replaced.append(replace(file, draft))
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(erasure, "_copy", stop_after_clearing)
+        patch.setattr(Location, "replace_content", stop_at_the_second)
         erasure.erase_personal_data(spark, [f"{tmp_path}/stores"], subjects)
-    erasure.erase_personal_data(spark, [f"{tmp_path}/stores"], subjects)
-    survivors = spark.read.schema(users.schema).parquet(path)
-    assert rows_of(survivors, "user_id", "email") == [(LAPSED, None), (ACTIVE, "active@example.test")]
+    assert rows_of(erasure.erase_personal_data(spark, [f"{tmp_path}/stores"], subjects), "files_rewritten") == [(1,)]
+    assert rows_of(spark.read.parquet(path), "user_id", "email") == [(LAPSED, None), (ACTIVE, "active@example.test")]
 
 
 def test_the_table_that_identifies_people_outlasts_a_failure_elsewhere(spark, people_dir, subjects, tmp_path):
