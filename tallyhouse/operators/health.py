@@ -145,6 +145,16 @@ def late_arrival_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def date_profile(raw: DataFrame, source: str) -> DataFrame:
+    """Per date ``d`` of a raw table whose rows name their ``run_id``: its rows, ids, loads and last load time."""
+    return raw.groupBy(F.lit(source).alias("table_name"), "d").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(id_column(source)).alias("distinct_ids"),
+        F.count_distinct("run_id").alias("loads"),
+        F.max(INGESTED_AT).alias("last_ingested_at"),
+    )
+
+
 def compare_tables(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The rows that differ between two versions of a table with a unique ``key``; nulls are equal.
 
@@ -163,3 +173,19 @@ def compare_tables(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
         .withColumn("changed_columns", F.when(F.col("change") == "changed", F.concat_ws(",", *differing)))
         .select(key, "change", "changed_columns", "old", "new")
     )
+
+
+def change_summary(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """One row of the sizes of two versions of a table with a unique ``key``, and the rows that differ."""
+    before, after = F.col("old"), F.col("new")
+    return (
+        old.select(key, F.struct(*new.columns).alias("old"))
+        .join(new.select(key, F.struct(*new.columns).alias("new")), key, "full")
+        .agg(
+            F.count(before).alias("rows_before"),
+            F.count_if(before.isNull()).alias("inserted"),
+            F.count_if(before != after).alias("updated"),
+            F.count_if(after.isNull()).alias("deleted"),
+            F.count(after).alias("rows_after"),
+        )
+    )

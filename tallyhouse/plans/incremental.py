@@ -1,11 +1,12 @@
-"""Keeping facts and dimensions current load by load, rewriting only what a load touches.
+"""Keeping facts and dimensions current load by load, writing only what a load changes.
 
 Every function takes the table's path and returns the table. A load that was applied is skipped,
 and one that stopped midway left no trace, so any call can simply be repeated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +14,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import on_dates
 from tallyhouse.operators import engagement, landing, marts
 from tallyhouse.operators.deliveries import ingested, last_by, newest_delivery, newest_where
+from tallyhouse.operators.health import ACTIVITY_TIMES
 from tallyhouse.operators.history import changed_versions
-from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.partitioned import PartitionedTable, TableById
 from tallyhouse.sources.schemas import INGESTED_AT, SOURCES
 from tallyhouse.sources.tables import Scratch
 
 LOOKBACK_DAYS = 7
 PRODUCT_ATTRIBUTES = ("name", "category", "price", "points_per_dollar")
+SCHOOL_ATTRIBUTES = ("name", "address", "city", "state", "zip_code")
+SCHOOL_DAY_INPUTS = ("purchased_at", "user_id", "price_paid", "points_earned")
 
 
 def merge_purchase_load(
@@ -39,50 +42,63 @@ def merge_purchase_load(
     return fact
 
 
-def _newest_on_dates(
-    scratch: Scratch, deliveries: DataFrame, key: str, time: str, columns: Sequence[str], first: date, last: date | None
-) -> DataFrame:
-    """The newest deliveries that are dated in a range, without shuffling the history before it.
-
-    A record is normally delivered after its own time, so everything that matters was ingested
-    from ``first`` on. The rare ones whose clock ran ahead are fetched from the history by id.
-    """
-    in_range = on_dates(time, first, last)
-    history = ingested(deliveries, before=first)
-    ahead_of_time = scratch.keep(history.where(in_range).select(key).distinct())
-    relevant = ingested(deliveries, since=first).unionByName(lookup(history, ahead_of_time, key, "left_semi"))
-    return newest_where(relevant, key, in_range, [time, *columns])
-
-
 def refresh_user_days(
     path: str, run_date: date, events: DataFrame, lookback_days: int = LOOKBACK_DAYS
 ) -> PartitionedTable:
-    """The daily run of the per-user engagement fact, which is laid out by date.
+    """The daily run of the per-user engagement fact; see ``refresh_days``."""
+    deliveries = events.select("event_id", "event_at", "user_id", "event_type", INGESTED_AT)
+    return refresh_days(path, run_date, deliveries, "event_id", "event_at", engagement.user_days, lookback_days)
+
+
+def refresh_school_days(
+    path: str, run_date: date, purchases: DataFrame, users: DataFrame, lookback_days: int = LOOKBACK_DAYS
+) -> PartitionedTable:
+    """The daily run of the per-school fundraising fact; see ``refresh_days``."""
+    deliveries = purchases.select("purchase_id", *SCHOOL_DAY_INPUTS, INGESTED_AT)
+    summarize = partial(engagement.school_days, users=users)
+    return refresh_days(path, run_date, deliveries, "purchase_id", "purchased_at", summarize, lookback_days)
+
+
+def refresh_days(
+    path: str,
+    run_date: date,
+    deliveries: DataFrame,
+    key: str,
+    time: str,
+    summarize: Callable[[DataFrame], DataFrame],
+    lookback_days: int,
+) -> PartitionedTable:
+    """The daily run of a fact that sums up the newest deliveries by their date ``d``, and is laid out by it.
 
     The first run builds every date. Each later one replaces the dates from ``lookback_days`` before
-    its own onward, which catches most late events and leaves older dates alone. After a longer
-    pause it goes back to the previous run instead, so that no date is skipped.
+    its own onward, which catches most late rows and leaves older dates alone. After a longer pause
+    it goes back to the previous run instead, so that no date is skipped.
+
+    A later run reads only what was ingested on those dates, since a row is normally delivered after
+    its own time. The few whose clocks ran ahead are carried from run to run in a small side table.
     """
-    fact = PartitionedTable(events.sparkSession, path, "d")
-    load, columns = run_date.isoformat(), ["user_id", "event_type"]
-
-    def summarized(current: DataFrame) -> DataFrame:
-        return engagement.user_days(current).withColumn("built_on", F.lit(run_date))
-
-    if not fact.exists:
-        fact.append(load, summarized(newest_delivery(events, "event_id", "event_at", *columns)))
-    elif not fact.has_applied(load):
-        first = min(run_date - timedelta(days=lookback_days), date.fromisoformat(fact.loads[-1]))
-        with Scratch(events.sparkSession) as scratch:
-            recent = _newest_on_dates(scratch, events, "event_id", "event_at", columns, first, None)
-            fact.replace_dates(load, summarized(recent), first)
+    spark, load = deliveries.sparkSession, run_date.isoformat()
+    fact = PartitionedTable(spark, path, "d")
+    ahead = PartitionedTable(spark, f"{path}/ahead", "century", f"year({time}) div 100")
+    if ahead.has_applied(load):
+        return fact
+    first = None
+    if ahead.exists:
+        if load < ahead.loads[-1]:
+            raise ValueError(f"the run of {load} cannot follow that of {ahead.loads[-1]}")
+        first = min(run_date - timedelta(days=lookback_days), date.fromisoformat(ahead.loads[-1]))
+        deliveries = ingested(deliveries, since=first).unionByName(ingested(ahead.read(), before=first))
+    with Scratch(spark) as scratch:
+        current = scratch.keep(newest_delivery(deliveries, key).where(on_dates(time, first)))
+        fact.replace_dates(load, summarize(current).withColumn("built_on", F.lit(run_date)), first or date.min)
+        ahead.replace_all(load, current.where(F.to_date(time) > F.to_date(INGESTED_AT)))
     return fact
 
 
 def build_school_days(path: str, load: str, purchases: DataFrame, users: DataFrame) -> PartitionedTable:
     """Build every date of the per-school fundraising fact, which is laid out by date."""
     fact = PartitionedTable(purchases.sparkSession, path, "d")
-    current = newest_delivery(purchases, "purchase_id", "purchased_at", "user_id", "price_paid", "points_earned")
+    current = newest_delivery(purchases, "purchase_id", *SCHOOL_DAY_INPUTS)
     fact.replace_all(load, engagement.school_days(current, users).withColumn("is_backfilled", F.lit(False)))
     return fact
 
@@ -90,23 +106,36 @@ def build_school_days(path: str, load: str, purchases: DataFrame, users: DataFra
 def backfill_school_days(
     path: str, purchases: DataFrame, users: DataFrame, first: date, last: date
 ) -> PartitionedTable:
-    """Replay an inclusive date range of the per-school fact after late or corrected purchases."""
+    """Replay an inclusive date range of the per-school fact after late or corrected purchases.
+
+    Any delivery may move a purchase into or out of the range, so all are read, once.
+    """
     fact = PartitionedTable(purchases.sparkSession, path, "d")
-    columns = ["user_id", "price_paid", "points_earned"]
-    with Scratch(purchases.sparkSession) as scratch:
-        current = _newest_on_dates(scratch, purchases, "purchase_id", "purchased_at", columns, first, last)
-        rows = engagement.school_days(current, users).withColumn("is_backfilled", F.lit(True))
-        fact.replace_dates(None, rows, first, last)
+    current = newest_where(purchases, "purchase_id", on_dates("purchased_at", first, last), SCHOOL_DAY_INPUTS)
+    rows = engagement.school_days(current, users).withColumn("is_backfilled", F.lit(True))
+    fact.replace_dates(None, rows, first, last)
     return fact
 
 
+def append_raw_load(folder: str, source: str, run_id: str, rows: DataFrame) -> PartitionedTable:
+    """Append a load, as it was delivered, to the raw table ``<folder>/<source>``, which is never rewritten.
+
+    Each row lies under its own date ``d`` within its load, so ``read_dates`` and ``read_loads`` open
+    only the files that they need.
+    """
+    table = PartitionedTable(rows.sparkSession, f"{folder}/{source}", "d")
+    table.append(run_id, rows.withColumns({"run_id": F.lit(run_id), "d": F.to_date(ACTIVITY_TIMES[source])}))
+    return table
+
+
 def merge_extracts(
     path: str, extracts: DataFrame, key: str = "product_id", attributes: Sequence[str] = PRODUCT_ATTRIBUTES
 ) -> PartitionedTable:
-    """Merge catalog extracts into a slowly changing dimension. They must come in time order."""
+    """Merge full extracts into a slowly changing dimension. They must come in time order."""
     history = TableById(extracts.sparkSession, path, key)
-    changes = changed_versions(extracts, key, attributes, history.read() if history.exists else None)
-    history.upsert(None, changes, key=[key, "version_no"])
+    with Scratch(extracts.sparkSession) as scratch:
+        changes = changed_versions(extracts, key, attributes, history.read() if history.exists else None, scratch.keep)
+        history.upsert(None, changes, key=[key, "version_no"])
     return history
 
 

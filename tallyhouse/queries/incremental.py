@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import timestamp
+from tallyhouse.operators import health
 from tallyhouse.operators.deliveries import ingested
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans import incremental
 from tallyhouse.plans.referral_fact import ReferralFact
+from tallyhouse.plans.reward_fact import RewardFact
+from tallyhouse.session import concurrently
+from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.schemas import INGESTED_AT
 from tallyhouse.sources.tables import new_folder, read_table, read_tables
 
@@ -34,6 +38,30 @@ def _loads(*tables: DataFrame) -> Iterator[tuple[str, list[DataFrame]]]:
         yield name, [ingested(rows, since, before) for rows in tables]
 
 
+def _daily_runs(deliveries: DataFrame, first_run: date, last_run: date) -> Iterator[tuple[date, DataFrame]]:
+    """Each run's date and what it sees: all rows for the last, and for an earlier one those up to its midnight."""
+    for days in range((last_run - first_run).days):
+        run_date = first_run + timedelta(days=days)
+        yield run_date, deliveries.where(F.col(INGESTED_AT) <= timestamp(run_date))
+    yield last_run, deliveries
+
+
+def raw_append_by_date(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Append each load to raw tables that are laid out by date, and measure what every date holds."""
+    out = out or new_folder(spark, "raw")
+
+    def appended(source: str) -> DataFrame:
+        deliveries, table = read_table(spark, data_dir, source), PartitionedTable(spark, f"{out}/{source}")
+        # Unlike a merge, an append would double the rows that an earlier catch-up took under another name.
+        taken_until = _newest(INGESTED_AT, table.read_loads(table.loads[-1:])) if table.exists else None
+        for load, (rows,) in _loads(deliveries):
+            fresh = rows.where(F.col(INGESTED_AT) > timestamp(taken_until)) if taken_until else rows
+            table = incremental.append_raw_load(out, source, load, fresh)
+        return health.date_profile(table.read(), source)
+
+    return union_all(concurrently(spark, appended, health.ACTIVITY_TIMES).values())
+
+
 def fct_purchase_incremental(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge purchases into a date-partitioned fact one load at a time, so corrections need no rebuild."""
     out = out or new_folder(spark, "fct_purchase")
@@ -51,6 +79,16 @@ def fct_referral_incremental(spark: SparkSession, data_dir: str, out: str | None
     return fact.read()
 
 
+def fct_rewards_incremental(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Update the reward ledger one load at a time, setting aside the rewards that come over a week late."""
+    fact = RewardFact(spark, out or new_folder(spark, "fct_rewards"))
+    events = read_table(spark, data_dir, "app_events")
+    for load_no, (since, before) in enumerate(pairwise([None, *LOAD_BOUNDARIES, None]), 1):
+        counts_from = since and since - timedelta(days=incremental.LOOKBACK_DAYS)
+        fact.apply(load_no, ingested(events, since, before), counts_from)
+    return fact.ledger.read()
+
+
 def fct_user_day_incremental(
     spark: SparkSession,
     data_dir: str,
@@ -63,12 +101,24 @@ def fct_user_day_incremental(
     Events that come later than that are missed; ``late_arrival_profile`` tells how many do.
     """
     out = out or new_folder(spark, "fct_user_day")
-    events = read_table(spark, data_dir, "app_events")
-    for days in range((last_run - first_run).days):
-        # An earlier run sees only what had arrived by its own midnight.
-        run_date = first_run + timedelta(days=days)
-        incremental.refresh_user_days(out, run_date, events.where(F.col(INGESTED_AT) <= timestamp(run_date)))
-    return incremental.refresh_user_days(out, last_run, events).read()
+    for run_date, events in _daily_runs(read_table(spark, data_dir, "app_events"), first_run, last_run):
+        fact = incremental.refresh_user_days(out, run_date, events)
+    return fact.read()
+
+
+def fct_school_day_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    first_run: date = date(2024, 6, 30),
+    last_run: date = date(2024, 7, 2),
+) -> DataFrame:
+    """Make a series of daily runs of the per-school fundraising fact, each redoing the week before it."""
+    out = out or new_folder(spark, "fct_school_day")
+    users = read_table(spark, data_dir, "app_users")
+    for run_date, purchases in _daily_runs(read_table(spark, data_dir, "purchases"), first_run, last_run):
+        fact = incremental.refresh_school_days(out, run_date, purchases, users)
+    return fact.read()
 
 
 def fct_school_day_backfill(
@@ -94,6 +144,16 @@ def product_history(spark: SparkSession, data_dir: str, out: str | None = None)
     return incremental.merge_extracts(out, extracts.where(~is_early)).read()
 
 
+def school_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Merge the folder's export of schools into their history, to know each one's name and address at any time.
+
+    Call it with the same ``out`` for every new export. A version starts at the load that first showed it.
+    """
+    export = read_table(spark, data_dir, "schools").withColumnRenamed(INGESTED_AT, "extracted_at")
+    out = out or new_folder(spark, "school_history")
+    return incremental.merge_extracts(out, export, "school_id", incremental.SCHOOL_ATTRIBUTES).read()
+
+
 def landing_purchases_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply the valid lines of landed purchase files to the stored purchases, setting the others aside."""
     out = out or new_folder(spark, "purchases")

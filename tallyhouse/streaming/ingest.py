@@ -27,17 +27,14 @@ class LandingIngest(StreamJob):
         self.quarantine = PartitionedTable(spark, f"{folder}/quarantine", "ingested_on")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def stamped(lines: DataFrame) -> DataFrame:
-            origin = {"run_id": F.lit(self.run_id), "ingested_on": F.to_date("landed_at")}
-            return lines.withColumns(origin).withColumnRenamed("landed_at", INGESTED_AT)
-
         with Scratch(self.spark) as scratch:
             lines = scratch.keep(landing.validate_lines(batch, self.feed))
             all_at_once(
                 self.spark,
-                lambda: self.raw.append(batch_id, stamped(landing.accepted_lines(lines))),
-                lambda: self.quarantine.append(batch_id, stamped(landing.rejected_lines(lines))),
+                lambda: self.raw.append(batch_id, landing.stamped(landing.accepted_lines(lines), self.run_id)),
+                lambda: self.quarantine.append(batch_id, landing.stamped(landing.rejected_lines(lines), self.run_id)),
             )
+        all_at_once(self.spark, self.raw.compact, self.quarantine.compact)
 
     def read(self) -> DataFrame:
         """Every line with its outcome, and its typed fields if it was accepted."""
@@ -56,7 +53,6 @@ class EventDedup(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.events.upsert(batch_id, newest_delivery(batch, "event_id"), key=["event_id"], version=INGESTED_AT)
-        self.events.compact()
 
     def read(self) -> DataFrame:
         return self.events.read()

@@ -2,40 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import marts
-from tallyhouse.operators.joins import lookup
-from tallyhouse.session import all_at_once
-from tallyhouse.sources.partitioned import TableById
-from tallyhouse.sources.tables import Scratch
+from tallyhouse.plans.reward_fact import RewardFact
 from tallyhouse.streaming.base import StreamJob
 
 
 class RewardLedger(StreamJob):
-    """Keeps ``fct_rewards`` current as awards and redemptions arrive in any order.
-
-    It remembers all reward events, so a redemption can wait for its award however long. Each batch
-    rebuilds the ledger rows of only those referrals and users that it has an event for.
-    """
+    """Keeps ``fct_rewards`` current, with each micro-batch as one load of a ``RewardFact``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ledger = TableById(spark, f"{folder}/ledger", "referral_id")
-        self._events = TableById(spark, f"{folder}/reward_events", "referral_id")
+        self.fact = RewardFact(spark, folder)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        party = ["referral_id", "user_id"]
-        with Scratch(self.spark) as scratch:
-            arrived = scratch.keep(marts.reward_events(batch).distinct())
-            earlier = lookup(self._events.read_beside(arrived), arrived.select(party).distinct(), party, "left_semi")
-            rows = marts.reward_ledger(arrived.unionByName(earlier))
-            # Seeing an event twice changes nothing, so it does not matter which table commits first.
-            all_at_once(
-                self.spark,
-                lambda: self.ledger.upsert(batch_id, rows, key=[*party, "reward_type", "awarded_at"]),
-                lambda: self._events.append(batch_id, arrived),
-            )
-        self.ledger.compact()
-        self._events.compact()
+        self.fact.apply(batch_id, batch)
 
     def read(self) -> DataFrame:
-        return self.ledger.read()
+        return self.fact.ledger.read().drop("changed_in")

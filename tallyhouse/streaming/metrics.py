@@ -82,7 +82,6 @@ class ReferralVelocity(StreamJob):
                 lambda: self.alerts.upsert(batch_id, alerts, key=group),
                 lambda: self._invitations.append(batch_id, arrived),
             )
-        self.alerts.compact()
         self._invitations.compact()
 
     def read(self) -> DataFrame:

@@ -1,13 +1,16 @@
 from datetime import date
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.history import changed_versions
 from tallyhouse.plans import incremental
 from tallyhouse.plans.referral_fact import ReferralFact
+from tallyhouse.plans.reward_fact import RewardFact
 from tallyhouse.queries import catalog, sql
 from tallyhouse.sources.partitioned import PartitionedTable
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_table, store
 from tests.support import assert_same_table, at, rows_of, run_sql, table, write_data_folder
 
 # A query, and the table and commit at which it is stopped.
@@ -16,6 +19,9 @@ STOPS = [
     ("fct_referral_incremental", "fact", 2),
     ("fct_referral_incremental", "purchase_times", 2),
     ("fct_user_day_incremental", "out", 3),
+    ("fct_school_day_incremental", "ahead", 2),
+    ("fct_rewards_incremental", "ledger", 2),
+    ("raw_append_by_date", "purchases", 2),
     ("fct_school_day_backfill", "out", 2),
     ("product_history", "out", 2),
     ("landing_purchases_merge", "purchases", 2),
@@ -48,6 +54,8 @@ def test_an_older_load_cannot_undo_a_correction(spark, tmp_path):
     for load, rows in (("a", original), ("b", corrected), ("a again", original)):
         fact = incremental.merge_purchase_load(str(tmp_path), load, rows, *dimensions)
     assert rows_of(fact.read(), "purchase_id", "purchase_date") == [(1, date(2024, 2, 1))]
+    assert fact.read_dates(date(2024, 3, 1)).isEmpty()
+    fact.drop_hidden_rows()
     assert list(fact.folders) == ["2024-02-01"]
     assert fact.loads == ["a", "b", "a again"]
 
@@ -97,6 +105,63 @@ def test_a_daily_run_after_a_long_pause_leaves_no_gap(spark, tmp_path):
     assert rows_of(fact.read(), "d", "events") == [(date(2024, 6, 1), 1)]
 
 
+def test_a_daily_run_remembers_events_whose_clocks_ran_ahead(spark, tmp_path):
+    early = {"user_id": 1, "event_at": "2024-06-28", "_ingested_at": "2024-01-05"}
+    corrected = {"event_id": 2, "user_id": 1, "event_at": "2024-01-05", "_ingested_at": "2024-07-01 09:00"}
+    for day in (date(2024, 6, 30), date(2024, 7, 1)):
+        incremental.refresh_user_days(str(tmp_path), day, table(spark, "app_events", early, early))
+    fact = incremental.refresh_user_days(str(tmp_path), date(2024, 7, 2), table(spark, "app_events", corrected))
+    assert rows_of(fact.read(), "d", "events", "built_on") == [(date(2024, 6, 28), 1, date(2024, 7, 2))]
+
+
+def test_a_daily_run_reads_a_small_share_of_what_the_first_build_read(spark, data_dir, tmp_path, rows_scanned):
+    by_week = read_table(spark, data_dir, "app_events").withColumn("week", F.trunc("_ingested_at", "week"))
+    events = store(by_week, f"{tmp_path}/events", "week")
+    first, daily = (
+        rows_scanned("/events", partial(incremental.refresh_user_days, f"{tmp_path}/fact", date(2024, 7, day), events))
+        for day in (1, 2)
+    )
+    assert 0 < daily < 0.15 * first
+
+
+def test_a_raw_table_opens_only_the_dates_or_loads_asked_for(spark, tmp_path):
+    loads = {"a": ["2024-03-01", "2024-03-02", None], "b": ["2024-03-02"]}
+    for run_id in ("a", "b", "a"):
+        rows = table(spark, "purchases", *[{"purchased_at": time} for time in loads[run_id]])
+        raw = incremental.append_raw_load(str(tmp_path), "purchases", run_id, rows)
+    by_date, by_load = raw.read_dates(date(2024, 3, 2)), raw.read_loads(["b"])
+    assert rows_of(by_date, "run_id", "purchase_id") == [("a", 2), ("b", 1)]
+    assert [len(rows.inputFiles()) for rows in (raw.read(), by_date, by_load)] == [4, 2, 1]
+
+
+def test_late_rewards_are_set_aside_until_a_backfill_counts_them(spark, tmp_path):
+    def events(*specs: tuple[int, str, str | None]):
+        rows = [{"referral_id": n, "user_id": 1, "event_type": f"reward_{kind}", "event_at": t} for n, kind, t in specs]
+        return table(spark, "app_events", *rows)
+
+    fact = RewardFact(spark, str(tmp_path))
+    fact.apply(1, events((1, "awarded", "2024-01-01"), (2, "awarded", "2024-05-30"), (3, "redeemed", "2024-01-02")))
+    recent = [(1, "redeemed", "2024-05-25"), (2, "awarded", "2024-05-30"), (3, "awarded", "2024-06-01")]
+    fact.apply(2, events(*recent, (2, "redeemed", "2024-05-24"), (4, "awarded", None)), date(2024, 5, 25))
+    columns = "referral_id", "redeemed_at", "changed_in"
+    assert rows_of(fact.ledger.read(), *columns) == [(1, at("2024-05-25"), 2), (2, None, 1), (3, at("2024-01-02"), 2)]
+    fact.count(3, fact.set_aside.read())
+    assert rows_of(fact.ledger.read().where("changed_in = 3"), *columns) == [(2, at("2024-05-24"), 3), (4, None, 3)]
+
+
+def test_each_export_of_schools_adds_versions_only_where_something_changed(spark, tmp_path):
+    exports = {"2024-03-01": ["Oak", "Elm"], "2024-04-01": ["Oak", "Elm Park", "Ash"], "2024-05-01": ["Oak"]}
+    for day, names in exports.items():
+        folder = write_data_folder(tmp_path / day, schools=[{"name": name, "_ingested_at": day} for name in names])
+        history = catalog()["school_history"](spark, folder, f"{tmp_path}/history")
+    assert rows_of(history, "school_id", "version_no", "name", "valid_from", "valid_to") == [
+        (1, 1, "Oak", at("2024-03-01"), None),
+        (2, 1, "Elm", at("2024-03-01"), at("2024-04-01")),
+        (2, 2, "Elm Park", at("2024-04-01"), None),
+        (3, 1, "Ash", at("2024-04-01"), None),
+    ]
+
+
 def test_one_pass_over_all_extracts_gives_the_merged_history(spark, awkward_dir):
     extracts = read_table(spark, awkward_dir, "product_extracts")
     history = changed_versions(extracts, "product_id", incremental.PRODUCT_ATTRIBUTES)

@@ -95,6 +95,16 @@ def test_a_long_running_stream_keeps_its_state_in_few_folders(spark, tmp_path, m
     assert max(map(len, partitioned.PartitionedTable(spark, f"{tmp_path}/counted").folders.values())) <= 2
 
 
+def test_a_long_landing_stream_keeps_a_bounded_map_of_folders(spark, tmp_path):
+    job = LandingIngest(spark, str(tmp_path))
+    line = {"feed": "events", "line_no": 2, "line_text": "1,2,,,,", "landed_at": "2024-07-02"}
+    batch = store(table(spark, "landing_lines", line))
+    for batch_id in range(50):
+        job.apply(batch, batch_id)
+        assert len(job.raw.folders["2024-07-02"]) <= partitioned.MAX_FOLDERS_PER_PARTITION
+    assert LandingIngest(spark, str(tmp_path)).raw.read().count() == 50
+
+
 def test_a_redemption_waits_for_its_award_and_yields_to_an_earlier_one(spark, tmp_path):
     job = RewardLedger(spark, str(tmp_path))
     seen = []
