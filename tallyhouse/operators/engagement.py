@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import program
-from tallyhouse.functions.measures import money_sum
+from tallyhouse.functions.measures import MICROS_PER_DOLLAR, micros, money_sum
 from tallyhouse.functions.rules import is_event
-from tallyhouse.functions.times import on_dates
-from tallyhouse.operators.joins import side_by_side
+from tallyhouse.functions.times import month_start, on_dates
+from tallyhouse.operators.joins import lookup, side_by_side
 from tallyhouse.operators.ordering import top
 
 # The steps of the engagement funnel: the name of each count, and the event type it counts.
@@ -145,6 +145,36 @@ def school_days(purchases: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def fundraising_rollup(purchases: DataFrame, users: DataFrame, schools: DataFrame, products: DataFrame) -> DataFrame:
+    """Purchases, distinct buyers, spend and points at four levels of place, with and without month and category.
+
+    A buyer has one school, so distinct buyers add up along schools, cities and states. Only month and
+    category are therefore expanded per buyer, four ways instead of sixteen, and nothing is counted distinct.
+    """
+    flags, cuts = ["by_month", "by_category"], ["month_start", "product_category"]
+    place = ["state", "city", "school_id"]
+    sums = [F.sum(name).alias(name) for name in ("purchases", "micros", "points")]
+    per_buyer = (
+        lookup(purchases, products.selectExpr("product_id", "category AS product_category"), "product_id")
+        .groupBy("user_id", month_start("purchased_at").alias("month_start"), "product_category")
+        .agg(F.count("*"), F.sum(micros("price_paid")), F.sum("points_earned"))
+        .toDF("user_id", "month_start", "product_category", "purchases", "micros", "points")
+        .groupingSets([["user_id", *kept] for kept in ([], cuts[:1], cuts[1:], cuts)], "user_id", *cuts)
+        .agg(*[(F.grouping(column) == 0).alias(flag) for flag, column in zip(flags, cuts)], *sums)
+    )
+    level = F.element_at(F.lit(["school", "city", "state", "all"]), sum(map(F.grouping, place), F.lit(1)))
+    return (
+        per_buyer.join(users.select("user_id", "school_id"), "user_id", "left")
+        .groupBy("school_id", *flags, *cuts)
+        .agg(F.count("user_id").alias("buyers"), *sums)
+        .join(schools.select(*place), "school_id", "left")
+        .groupingSets([[*flags, *cuts, *place[:depth]] for depth in range(len(place) + 1)], *flags, *cuts, *place)
+        .agg(level.alias("geo_level"), F.sum("buyers").alias("buyers"), *sums)
+        .withColumn("spend", F.col("micros") / MICROS_PER_DOLLAR)
+        .select("geo_level", *flags, *place, *cuts, "purchases", "buyers", "spend", "points")
+    )
+
+
 def active_users_approx(events: DataFrame) -> DataFrame:
     """Estimated users who opened the app in the 1, 7 and 30 days ending on each active date.
 

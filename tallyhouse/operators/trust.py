@@ -80,6 +80,14 @@ def referral_rule_violations(referrals: DataFrame, users: DataFrame) -> DataFram
     )
 
 
+def rewards_to_withhold(ledger: DataFrame, violations: DataFrame, amount: float = program.REWARD_AMOUNT) -> DataFrame:
+    """The unredeemed awards of referrals with ``referral_rule_violations``, each with the rules and its value."""
+    rules = F.array_join(F.sort_array(F.collect_set("violation")), ",").alias("violations")
+    open_awards = ledger.where(F.isnull("redeemed_at")).drop("redeemed_at")
+    held = lookup(open_awards, violations.groupBy("referral_id").agg(rules), "referral_id", "inner")
+    return held.withColumn("amount", F.lit(float(amount)))
+
+
 def trust_safety_signals(
     users: DataFrame, referrals: DataFrame, burst_invites: int = program.BURST_INVITES
 ) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import engagement, journeys
-from tallyhouse.sources.tables import read_table, read_tables
+from tallyhouse.operators.deliveries import newest_delivery
+from tallyhouse.sources.tables import Scratch, read_table, read_tables, store
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +15,15 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.overview_kpis(*read_tables(spark, data_dir, "app_users", "schools", "purchases", "referrals"))
 
 
+def fundraising_rollup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store fundraising totals and subtotals by state, city, school, month and category, for dashboards to slice."""
+    purchases, *dimensions = read_tables(spark, data_dir, "purchases", "app_users", "schools", "products")
+    columns = ["user_id", "product_id", "purchased_at", "price_paid", "points_earned"]
+    with Scratch(spark) as scratch:
+        current = scratch.keep(newest_delivery(purchases, "purchase_id", *columns).select(columns))
+        return store(engagement.fundraising_rollup(current, *dimensions), out)
+
+
 def top_schools_by_spend(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Rank schools by what their users spent, which is what drives their fundraising."""
     return engagement.top_schools_by_spend(*read_tables(spark, data_dir, "purchases", "app_users"), k)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import program
 from tallyhouse.operators import trust
-from tallyhouse.sources.tables import read_table, read_tables, store
+from tallyhouse.plans.star_schema import StarSchema
+from tallyhouse.sources.tables import Scratch, read_table, read_tables, store
 
 
 def device_reuse(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
@@ -29,6 +30,13 @@ def referral_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return trust.referral_rule_violations(*read_tables(spark, data_dir, "referrals", "app_users"))
 
 
+def rewards_to_withhold(spark: SparkSession, data_dir: str, amount: float = program.REWARD_AMOUNT) -> DataFrame:
+    """List the awards that can still be held back because their referral broke a rule, with their dollar value."""
+    with Scratch(spark) as scratch:
+        ledger = scratch.keep(StarSchema(spark, data_dir)["fct_rewards"].where("redeemed_at IS NULL"))
+        return store(trust.rewards_to_withhold(ledger, referral_rule_violations(spark, data_dir), amount))
+
+
 def fct_trust_safety_signals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store each user's device sharing, busiest day and same-device conversions, with an overall flag."""
     return store(trust.trust_safety_signals(*read_tables(spark, data_dir, "app_users", "referrals")), out)
