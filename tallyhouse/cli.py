@@ -17,8 +17,9 @@ from tallyhouse import program
 from tallyhouse.functions.parsing import checked_cast
 from tallyhouse.operators import privacy
 from tallyhouse.operators.checks import standard_checks
-from tallyhouse.plans.erasure import erase_personal_data
+from tallyhouse.plans.erasure import ErasureIncomplete, erase_personal_data
 from tallyhouse.plans.gate import run_gate
+from tallyhouse.plans.release import release_landed_files
 from tallyhouse.plans.run import RunFailed, run_warehouse
 from tallyhouse.plans.star_schema import StarSchema
 from tallyhouse.plans.warehouse import Warehouse
@@ -46,31 +47,36 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. Return 0 on success, 1 if a run or a gate failed, and 2 for a wrong request."""
+    """Run one command. Return 0 on success, 1 if a run, a gate or an erasure failed, and 2 for a wrong request."""
     arguments = _parser().parse_args(argv)
     try:
         return arguments.command(spark or build_session(arguments.master, CATALOG_SETTINGS), arguments) or 0
+    except (RunFailed, ErasureIncomplete) as failure:
+        print(failure, file=sys.stderr)
+        return 1
     except (AnalysisException, FileExistsError, FileNotFoundError, LookupError, ValueError) as error:
         print(f"tallyhouse: error: {error}", file=sys.stderr)
         return 2
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load CSV exports, check them, build the marts and publish the snapshot on success."""
-    try:
-        manifest = run_warehouse(
-            spark,
-            arguments.source_dir,
-            arguments.warehouse,
-            arguments.run_id,
-            checks=standard_checks(*arguments.window),
-            multiline=not arguments.single_line,
-        )
-    except RunFailed as failure:
-        print(failure, file=sys.stderr)
-        return 1
+    manifest = run_warehouse(
+        spark,
+        arguments.source_dir,
+        arguments.warehouse,
+        arguments.run_id,
+        checks=standard_checks(*arguments.window),
+        multiline=not arguments.single_line,
+    )
     print(f"run {manifest['run_id']} is published")
-    return 0
+
+
+def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Take in newly landed files, update the current snapshot's marts, and publish the result on success."""
+    checks = standard_checks(*arguments.window)
+    release_landed_files(spark, arguments.landing_dir, arguments.warehouse, arguments.run_id, checks=checks)
+    print(f"run {arguments.run_id} is published")
 
 
 def _gate(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -92,7 +98,8 @@ def _runs(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse)
     if arguments.collect_into:
         warehouse.collect_records(arguments.collect_into)
-    _deliver(warehouse.run_report().orderBy(F.desc("run_id"), "step_no"), arguments)
+    report = warehouse.row_count_report() if arguments.row_counts else warehouse.run_report()
+    _deliver(report.orderBy(F.desc("run_id"), report.columns[1]), arguments)
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -125,7 +132,7 @@ def _erase(spark: SparkSession, arguments: argparse.Namespace) -> None:
         lapsed = privacy.lapsed_users(users, referrals, *activity, inactive_since=arguments.inactive_since)
     subjects = privacy.find_subjects(users, referrals, requests, lapsed)
     identifying = [table_path(data_dir, name) for name in ("referrals", "app_users")]
-    _deliver(erase_personal_data(spark, arguments.folders, subjects, last=identifying), arguments)
+    _deliver(erase_personal_data(spark, arguments.folders, subjects, identifying, arguments.landing), arguments)
 
 
 def _data_dir(spark: SparkSession, arguments: argparse.Namespace) -> str:
@@ -188,7 +195,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command(_run, "source_dir", "warehouse", parents=[window])
     run.add_argument("--run-id", help="repeat an id to resume that run; by default the current UTC time")
-    run.add_argument("--single-line", action="store_true", help="no value holds a line break, so split large files")
+    run.add_argument("--single-line", action="store_true", help="no value holds a line break, which spares a shuffle")
+
+    command(_land, "landing_dir", "warehouse", "run_id", parents=[window])
 
     command(_gate, "data_dir", "results_dir", "run_id", parents=[window, output])
 
@@ -197,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--default-run", help="the run to read while none is published")
 
     runs = command(_runs, "warehouse", parents=[output])
+    runs.add_argument("--row-counts", action="store_true", help="list how each table's size changed instead")
     runs.add_argument("--collect-into", metavar="DATA_DIR", help="also store run_artifacts and run_logs there")
 
     queries = command(_query).add_subparsers(required=True, metavar="name")
@@ -217,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
 
     erase = command(_erase, "data_dir", parents=[output])
     erase.add_argument("folders", nargs="+")
+    erase.add_argument("--landing", nargs="+", default=[], metavar="DIR", help="folders of landed CSV files")
     erase.add_argument("--requests", metavar="CSV", help="a file with the columns user_id and email")
     erase.add_argument("--inactive-since", type=datetime.fromisoformat, metavar="TIME", help="the end of retention")
     return parser

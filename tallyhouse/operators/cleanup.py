@@ -10,6 +10,7 @@ from tallyhouse.operators.deliveries import newest_delivery, time_order
 from tallyhouse.sources.schemas import id_column
 
 REASON = "quarantine_reason"
+REPEATED_AWARD = "repeated_award"
 
 
 def screen(deliveries: DataFrame, source: str) -> DataFrame:
@@ -26,7 +27,7 @@ def screen(deliveries: DataFrame, source: str) -> DataFrame:
         rows = rows.join(_first_awards(rows.where(is_award)), "event_id", "left")
         reasons += [
             F.when(is_award & F.isnull("referral_id"), "award_without_referral"),
-            F.when(is_award & F.isnull("is_first"), "repeated_award"),
+            F.when(is_award & F.isnull("is_first"), REPEATED_AWARD),
         ]
     return rows.select(*deliveries.columns, F.coalesce(*reasons, F.lit(None).cast("string")).alias(REASON))
 

@@ -109,6 +109,28 @@ def step_duration_regressions(
     )
 
 
+def row_count_deltas(artifacts: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Each table's recorded row count against that of the last run before that stored it.
+
+    A change of at least ``threshold`` times the earlier count, up or down, is an anomaly.
+    """
+    counts = (
+        documents(artifacts, "manifest", "steps array<struct<table_rows map<string, bigint>>>")
+        .select("run_id", F.inline("steps"))
+        .select("run_id", F.explode("table_rows").alias("relation", "row_count"))
+    )
+    compared = with_previous_values(counts, "last", "row_count", 1, by=["relation"], block=run_day(), order=["run_id"])
+    before = F.get("last", 0)
+    delta = F.col("row_count") - before
+    return compared.select(
+        *counts.columns,
+        before.alias("prev_row_count"),
+        delta.alias("delta"),
+        F.try_divide(delta, before).alias("change_ratio"),
+        ((delta != 0) & (F.abs(delta) >= threshold * before)).eqNullSafe(True).alias("is_anomaly"),
+    )
+
+
 def check_results(
     artifacts: DataFrame,
     resource_types: Sequence[str] = (),

@@ -1,5 +1,6 @@
 """The quality gate: run every check on a set of relations and keep the results."""
 
+import time
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
@@ -9,17 +10,18 @@ from tallyhouse.operators.checks import Check, check_relation, standard_checks
 from tallyhouse.session import concurrently
 from tallyhouse.sources.tables import literal_table, store
 
-RESULT_SCHEMA = "relation string, check_type string, column_name string, failures bigint, status string"
+RESULT_SCHEMA = "relation string, check_type string, column_name string, failures bigint, status string, seconds double"
 
 
 class CheckResult(NamedTuple):
-    """What one check found."""
+    """What one check found. The checks of a relation are evaluated together, and share their ``seconds``."""
 
     relation: str
     check_type: str
     column_name: str
     failures: int
     status: str
+    seconds: float
 
     def __str__(self) -> str:
         return f"{self.check_type}({self.relation}.{self.column_name}): {self.failures} failures"
@@ -37,8 +39,14 @@ def run_checks(spark: SparkSession, relations: Mapping[str, DataFrame], checks:
     by_relation: dict[str, list[Check]] = {}
     for check in checks:
         by_relation.setdefault(check.relation, []).append(check)
-    found = concurrently(spark, lambda name: check_relation(relations[name], by_relation[name]).collect(), by_relation)
-    return [CheckResult(*row) for rows in found.values() for row in rows]
+
+    def timed(name: str) -> list[CheckResult]:
+        started = time.perf_counter()
+        found = check_relation(relations[name], by_relation[name]).collect()
+        seconds = time.perf_counter() - started
+        return [CheckResult(*row, seconds) for row in found]
+
+    return [result for results in concurrently(spark, timed, by_relation).values() for result in results]
 
 
 def run_gate(
@@ -54,4 +62,4 @@ def run_gate(
     """
     results = run_checks(spark, relations, standard_checks() if checks is None else checks)
     stored = store(literal_table(spark, results, RESULT_SCHEMA), f"{results_dir}/run_id={run_id}")
-    return GateReport(stored, not any(result.failures for result in results))
+    return GateReport(stored.drop("seconds"), not any(result.failures for result in results))

@@ -5,12 +5,13 @@
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.gate import CheckResult
 from tallyhouse.sources.files import Location
 
 logger = logging.getLogger(__name__)
@@ -53,13 +54,15 @@ class RunRecords:
         """Replace the manifest."""
         self._write("manifest", manifest)
 
-    def write_results(self, checks: list[Mapping[str, Any]]) -> None:
+    def write_results(self, checks: Iterable[CheckResult]) -> None:
         """Record the results of checks, replacing those of an earlier attempt."""
         results = [
             {
-                "unique_id": "test.tallyhouse.{check_type}_{relation}_{column_name}".format_map(check),
-                "status": check["status"],
-                "failures": check["failures"],
+                "unique_id": f"test.tallyhouse.{check.check_type}_{check.relation}_{check.column_name}",
+                "status": check.status,
+                "failures": check.failures,
+                "execution_time": check.seconds,
+                "message": str(check) if check.failures else "",
             }
             for check in checks
         ]

@@ -1,7 +1,7 @@
 """The batch job: load, stage, check, build the marts, check again, and publish only on success."""
 
 import time
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.checks import Check, standard_checks
 from tallyhouse.operators.joins import union_all
-from tallyhouse.plans.gate import run_checks
+from tallyhouse.plans.gate import CheckResult, run_checks
 from tallyhouse.plans.loading import ingest_raw, read_exports
 from tallyhouse.plans.records import RunRecords, utc_now, utc_stamp
 from tallyhouse.plans.star_schema import MARTS, RAW, STAGING
@@ -67,8 +67,7 @@ class WarehouseRun:
                 "log_path": self._records.log_path,
                 "steps": [],
             }
-        steps = (self.load, self.stage, self.check_staging, self.build_marts, self.check_marts)
-        for step in steps[len(manifest["steps"]) :]:
+        for step in self.steps()[len(manifest["steps"]) :]:
             self._records.write_manifest(manifest)
             entry, error = self._attempt(step)
             manifest["steps"].append(entry)
@@ -79,14 +78,18 @@ class WarehouseRun:
         self._records.log("published")
         return manifest
 
+    def steps(self) -> Sequence[Callable[[], dict[str, Any]]]:
+        """The run's steps in order. Each returns what the manifest is to record of it."""
+        return self.load, self.stage, self.check_staging, self.build_marts, self.check_marts
+
     def load(self) -> dict[str, Any]:
         """Store the sources as this run's raw tables."""
         raw = ingest_raw(self.warehouse.spark, self._read_sources(), self.snapshot.raw_dir, self._loaded_at)
-        return _total_rows(raw)
+        return count_rows(raw)
 
     def stage(self) -> dict[str, Any]:
         """Define the staging views over the raw tables."""
-        return _total_rows(self.snapshot.only(STAGING))
+        return {"row_count": count_rows(self.snapshot.only(STAGING))["row_count"]}
 
     def check_staging(self) -> dict[str, Any]:
         """Run the checks that need no mart, so that bad input fails before the costly step."""
@@ -95,7 +98,7 @@ class WarehouseRun:
     def build_marts(self) -> dict[str, Any]:
         """Store the six marts."""
         self.snapshot.build_marts()
-        return _total_rows(self.snapshot.only(MARTS))
+        return count_rows(self.snapshot.only(MARTS))
 
     def check_marts(self) -> dict[str, Any]:
         """Run the checks on the stored marts."""
@@ -127,15 +130,18 @@ class WarehouseRun:
         steps = manifest["steps"]
         made = [name for step in steps if not step["return_code"] for name in RELATIONS_OF_STEP.get(step["name"], ())]
         self._records.write_schemas(self.snapshot.only(made))
-        self._records.write_results([result for step in steps for result in step.get("checks", ())])
+        self._records.write_results(CheckResult(**result) for step in steps for result in step.get("checks", ()))
         seconds = round(sum(step["duration_seconds"] for step in steps), 3)
         manifest = {**manifest, **outcome, "ended_at_utc": utc_stamp(), "duration_seconds": seconds}
         self._records.write_manifest(manifest)
         return manifest
 
 
-def _total_rows(relations: Mapping[str, DataFrame]) -> dict[str, int]:
-    return {"row_count": union_all(rows.select() for rows in relations.values()).count()}
+def count_rows(relations: Mapping[str, DataFrame]) -> dict[str, Any]:
+    """What a manifest records of the relations that a step made: the rows of each, and their total."""
+    tagged = union_all(rows.select(F.lit(name).alias("name")) for name, rows in relations.items())
+    counts = dict.fromkeys(relations, 0) | dict(tagged.groupBy("name").count().collect())
+    return {"row_count": sum(counts.values()), "table_rows": counts}
 
 
 def run_warehouse(

@@ -11,6 +11,7 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.staging import stage
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Location
+from tallyhouse.sources.patches import PATCH_SUFFIX, Patch
 from tallyhouse.sources.schemas import SHORT_NAMES, SOURCES
 from tallyhouse.sources.tables import read_table, store, table_path
 
@@ -67,7 +68,8 @@ class StarSchema(Mapping[str, DataFrame]):
 
     def holds(self, mart: str) -> bool:
         """Whether a mart is stored, completely, rather than computed when it is read."""
-        return Location(self.spark, f"{table_path(self.marts_dir, mart)}/_SUCCESS").exists()
+        path = table_path(self.marts_dir, mart)
+        return Location(self.spark, f"{path}/_SUCCESS").exists() or Patch(self.spark, path).exists()
 
     def compute_mart(self, name: str) -> DataFrame:
         """A mart as it follows from the staging views."""
@@ -105,7 +107,7 @@ class StarSchema(Mapping[str, DataFrame]):
         return self._stored_mart(name) if self.holds(name) else self.compute_mart(name)
 
     def _stored_mart(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.marts_dir, name))
+        return Patch(self.spark, table_path(self.marts_dir, name)).read(self.spark.read)
 
 
 class StoredStarSchema(StarSchema):
@@ -129,12 +131,15 @@ class StoredStarSchema(StarSchema):
 
     def available(self) -> list[str]:
         """The relations whose tables exist."""
-        raw, built = (Location(self.spark, folder).names() for folder in (self.raw_dir, self.marts_dir))
+        raw, built = (
+            {name.removesuffix(PATCH_SUFFIX) for name in Location(self.spark, folder).names()}
+            for folder in (self.raw_dir, self.marts_dir)
+        )
         sourced = [name for name, source in (RAW | STAGING).items() if f"{source}.parquet" in raw]
         return sourced + [name for name in MARTS if f"{name}.parquet" in built]
 
     def _raw(self, source: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.raw_dir, source))
+        return Patch(self.spark, table_path(self.raw_dir, source)).read(self.spark.read)
 
     def _mart(self, name: str) -> DataFrame:
         return self._stored_mart(name)

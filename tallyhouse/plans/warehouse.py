@@ -1,6 +1,7 @@
 """A folder of immutable snapshots, one of which is current::
 
     <root>/runs/<run id>/    a snapshot: a data folder of the six raw tables and the six marts
+    <root>/landed/           the raw tables and the quarantine of landed files
     <root>/records/          every run's manifest, log, check results and schemas
     <root>/releases/         one record per published run; the last is current
 """
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.checks import Check
-from tallyhouse.operators.runs import run_steps
+from tallyhouse.operators.runs import row_count_deltas, run_steps
 from tallyhouse.plans.gate import run_checks
 from tallyhouse.plans.records import utc_stamp
 from tallyhouse.plans.star_schema import StoredStarSchema, view_names
@@ -107,6 +108,10 @@ class Warehouse:
             F.col("run_id").eqNullSafe(self.current_run()).alias("is_current"),
         )
 
+    def row_count_report(self) -> DataFrame:
+        """How every table's size changed from run to run, from the manifests alone."""
+        return row_count_deltas(read_run_artifacts(self.spark, self.records_dir))
+
     def collect_records(self, data_dir: str) -> None:
         """Store all runs' files as the tables ``run_artifacts`` and ``run_logs`` of a data folder."""
         store(read_run_artifacts(self.spark, self.records_dir), table_path(data_dir, "run_artifacts"))

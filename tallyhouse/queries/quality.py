@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import program
-from tallyhouse.operators import checks, contracts, health, marts
+from tallyhouse.operators import checks, contracts, health, marts, runs
 from tallyhouse.operators.deliveries import ingested
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.cleanup import clean_sources, cleanup_summary
-from tallyhouse.plans.gate import run_gate
+from tallyhouse.plans.gate import run_checks, run_gate
+from tallyhouse.plans.records import RunRecords
 from tallyhouse.plans.star_schema import MARTS, RAW, StarSchema
-from tallyhouse.sources.run_files import read_contracts
+from tallyhouse.sources.run_files import read_contracts, read_run_artifacts
 from tallyhouse.sources.tables import new_folder, read_sources, read_table, read_tables, store
 
 logger = logging.getLogger(__name__)
@@ -33,6 +34,19 @@ def quality_gate(spark: SparkSession, data_dir: str, out: str | None = None, run
     return report.results
 
 
+def check_results_capture(spark: SparkSession, data_dir: str, out: str | None = None, run_id: str = "r1") -> DataFrame:
+    """Run and time the 30 standard checks, write them to the run's results file, and read that back.
+
+    The file is of the kind that ``check_results`` reports on, and those of earlier runs stay beside it.
+    """
+    out = out or new_folder(spark, "records")
+    results = run_checks(spark, StarSchema(spark, data_dir), checks.standard_checks())
+    RunRecords(spark, out, run_id).write_results(results)
+    return runs.check_results(read_run_artifacts(spark, out).where(F.col("run_id") == run_id)).select(
+        "run_id", "unique_id", "name", "resource_type", "status", "failures", "execution_time_s", "message"
+    )
+
+
 def check_not_null(
     spark: SparkSession, data_dir: str, relation: str = "fct_rewards", column: str = "reward_id"
 ) -> DataFrame:

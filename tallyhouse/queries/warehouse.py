@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import drift
+from tallyhouse.operators.checks import standard_checks
 from tallyhouse.plans import loading
 from tallyhouse.plans.records import RunRecords
+from tallyhouse.plans.release import CleanedRun, LandingRun, compare_runs
+from tallyhouse.plans.run import RunFailed
 from tallyhouse.plans.star_schema import STAGING, StarSchema, StoredStarSchema
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.run_files import read_run_artifacts
@@ -77,6 +80,28 @@ def schema_snapshot_capture(
     return drift.schema_history(read_run_artifacts(spark, warehouse.records_dir).where(F.col("run_id") == run_id))
 
 
+def landing_to_release(
+    spark: SparkSession, data_dir: str, out: str | None = None, window_end: datetime = datetime(2024, 7, 4, 23, 59, 59)
+) -> DataFrame:
+    """Build a snapshot of the cleaned tables, patch it with the landed lines, and count what that changed.
+
+    Each of the two runs is published only if it passes its checks; ``current_run`` tells which is current.
+    """
+    warehouse = Warehouse(spark, out or new_folder(spark, "warehouse"))
+    lines = read_table(spark, data_dir, "landing_lines")
+    for run in (
+        CleanedRun(warehouse, "r1", lambda: read_sources(spark, data_dir)),
+        LandingRun(warehouse, "r2", lines, base_run="r1", checks=standard_checks(end=window_end)),
+    ):
+        try:
+            run.execute()
+        except RunFailed as failure:
+            # Failed checks are part of the report. An error inside a step is not.
+            if failure.__cause__:
+                raise
+    return compare_runs(warehouse, "r1", "r2")
+
+
 def snapshot_sql(
     spark: SparkSession,
     data_dir: str,

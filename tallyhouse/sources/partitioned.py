@@ -124,8 +124,7 @@ class PartitionedTable:
     def replace_dates(self, load: LoadId, rows: DataFrame, first: date, last: date = date.max) -> None:
         """Make ``rows`` the only rows of an inclusive date range, emptying the dates they lack."""
         if not self.has_applied(load):
-            if self._state["stale_partitions"]:
-                self._rewrite(())
+            self.drop_hidden_rows()
             in_range = self._placed(rows).where(F.col(self._column).between(first, last))
             self._commit(load, in_range, self._dates(first, last))
 
@@ -152,11 +151,16 @@ class PartitionedTable:
 
     def compact(self, max_folders: int | None = None) -> None:
         """Once too many loads have scattered a partition or hidden rows, rewrite the partitions concerned."""
-        max_folders = MAX_FOLDERS_PER_PARTITION if max_folders is None else max_folders
-        scattered = {value for value, folders in self.folders.items() if len(folders) > max(max_folders, 1)}
+        max_folders = max_folders or MAX_FOLDERS_PER_PARTITION
+        scattered = {value for value, folders in self.folders.items() if len(folders) > max_folders}
         if scattered or len(self._state["upsert_folders"]) > max_folders:
             self._rewrite(scattered)
 
+    def drop_hidden_rows(self) -> None:
+        """Rewrite the partitions, if any, in which upserts have replaced rows."""
+        if self._state["stale_partitions"]:
+            self._rewrite(())
+
     def unused_folders(self) -> list[str]:
         """Folders that later loads have superseded, for a retention job to clear once unread."""
         data = Location(self.spark, f"{self.path}/data")

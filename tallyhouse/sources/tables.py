@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.session import is_local
 from tallyhouse.sources.files import Location, OwnFolder
+from tallyhouse.sources.patches import Patch
 from tallyhouse.sources.schemas import SOURCES, TABLES
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -31,7 +32,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, which spares a job to discover it."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    return Patch(spark, table_path(folder, name)).read(spark.read.schema(TABLES[name]))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

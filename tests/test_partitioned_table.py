@@ -29,7 +29,7 @@ def test_an_upsert_hides_the_rows_that_it_replaces_until_they_are_compacted_away
     assert rows_of(stored.read()) == merged
     assert stored.read_dates(FIRST, FIRST).isEmpty() and stored.unused_folders() == []
 
-    stored.compact(max_folders=0)
+    stored.drop_hidden_rows()
     assert rows_of(stored.read()) == merged
     assert str(FIRST) not in stored.folders
     assert stored.folders[str(SECOND)] == before[str(SECOND)]

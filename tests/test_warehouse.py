@@ -10,11 +10,13 @@ from tallyhouse.plans.loading import export_sources
 from tallyhouse.plans.run import RunFailed, WarehouseRun, run_warehouse
 from tallyhouse.plans.star_schema import StarSchema, StoredStarSchema
 from tallyhouse.plans.warehouse import ChecksFailed, NoSnapshot, Warehouse
+from tallyhouse.queries import sql
+from tallyhouse.queries.quality import check_results_capture
 from tallyhouse.queries.referrals import compliance_buckets, referral_funnel
 from tallyhouse.queries.warehouse import schema_snapshot_capture
 from tallyhouse.sources.run_files import read_run_artifacts, read_run_logs
 from tallyhouse.sources.schemas import SOURCES
-from tests.support import assert_same_table, rows_of, table
+from tests.support import assert_same_table, rows_of, run_sql, table
 
 AWARD = {"user_id": 1, "referral_id": 1, "event_type": "reward_awarded", "event_at": "2024-03-01"}
 SOUND = {
@@ -84,6 +86,34 @@ def test_the_run_reports_read_what_the_runs_recorded(spark, warehouse):
     ]
 
 
+def test_runs_record_the_time_and_message_of_each_check(spark, warehouse):
+    results = runs.check_results(read_run_artifacts(spark, warehouse.records_dir))
+    assert results.where("execution_time_s > 0").count() == results.count()
+    assert rows_of(results.where("message != ''"), "run_id", "name", "message") == [
+        ("r2", "unique_stg_products_product_id", "unique(stg_products.product_id): 1 failures"),
+        ("r3", "unique_fct_rewards_reward_id", "unique(fct_rewards.reward_id): 1 failures"),
+    ]
+
+
+def test_captured_results_are_those_of_the_gate_and_earlier_ones_stay(spark, awkward_dir, tmp_path):
+    (tmp_path / "results_r0.json").write_text("{}")
+    gate = run_sql(awkward_dir, sql.statement("quality_gate")).to_pylist()
+    expected = [("{check_type}_{relation}_{column_name}".format_map(c), c["status"], c["failures"]) for c in gate]
+    captured = check_results_capture(spark, awkward_dir, str(tmp_path))
+    assert rows_of(captured, "name", "status", "failures") == sorted(expected)
+    assert (tmp_path / "results_r0.json").exists()
+
+
+def test_row_counts_are_compared_from_the_manifests(warehouse):
+    assert rows_of(warehouse.row_count_report().where("relation IN ('raw.products', 'dim_school')")) == [
+        ("r1", "dim_school", 2, None, None, None, False),
+        ("r1", "raw.products", 1, None, None, None, False),
+        ("r2", "raw.products", 2, 1, 1, 1.0, True),
+        ("r3", "dim_school", 2, 2, 0, 0.0, False),
+        ("r3", "raw.products", 1, 2, -1, -0.5, True),
+    ]
+
+
 @pytest.mark.parametrize("report", [referral_funnel, compliance_buckets])
 def test_reports_on_a_snapshot_read_its_stored_marts(spark, warehouse, report):
     files = report(spark, warehouse.current().raw_dir).inputFiles()
