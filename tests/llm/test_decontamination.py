@@ -33,7 +33,7 @@ def test_wand_retrieves_exactly_the_entries_above_the_threshold(threshold):
 def test_questions_and_answers_are_verified_separately(spark, words_per_index):
     chance = random.Random(2)
     question, answer, quiz, essay = (prose(chance, words) for words in (40, 20, 12, 400))
-    items = [(1, question, answer), (1, question, answer), (2, quiz, "B"), (3, essay, None), (4, None, ""), (5, "ab", "")]
+    items = [(1, question, answer)] * 2 + [(2, quiz, "B"), (3, essay, None), (4, None, ""), (5, "ab", "")]
     inserts = {
         1: f"Q: {question.upper().replace(' ', ',\n')}\nA: {answer}",
         2: question,

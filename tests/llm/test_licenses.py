@@ -29,7 +29,7 @@ def test_files_state_a_license_or_inherit_the_nearest(spark, nothing_is_small, m
         write(writer, path, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
-    filler = prose(random.Random(1), 40_000)
+    filler, bsd = prose(random.Random(1), 40_000), TEMPLATES["BSD-3-Clause"][-1]
     tree = {
         "app/LICENSE": (f"Copyright (c) 2020 Ada Example\n\n{TEMPLATES['MIT'][-1]}", "MIT", "license_file"),
         "app/deep/er/main.py": ("print(1)", "MIT", "app/LICENSE"),
@@ -45,7 +45,7 @@ def test_files_state_a_license_or_inherit_the_nearest(spark, nothing_is_small, m
         "app/odd/licence.txt": ("Ask us first.", "NOASSERTION", "license_file"),
         "app/odd/b.c": ("", "NOASSERTION", "app/odd/licence.txt"),
         "dual/LICENSE-ISC": (TEMPLATES["ISC"][-1], "ISC", "license_file"),
-        "dual/LICENSE-BSD": (f"All rights reserved.\n\n{TEMPLATES['BSD-3-Clause'][-1]}", "BSD-3-Clause", "license_file"),
+        "dual/LICENSE-BSD": (f"All rights reserved.\n\n{bsd}", "BSD-3-Clause", "license_file"),
         "dual/c.c": ("", "BSD-3-Clause", "dual/LICENSE-BSD"),
         "loose.c": (filler, None, None),
         None: ("no path", None, None),
@@ -67,7 +67,7 @@ def test_every_template_is_recognized_as_itself_and_the_root_is_inherited(spark)
 
 
 def test_similarities_are_cosines_of_tf_idf_vectors(spark):
-    templates = {"red": "license to paint things red red", "blue": "license to paint blue", "azure": "license to paint blue"}
+    templates = {"red": "license to paint things red red"} | dict.fromkeys(["blue", "azure"], "license to paint blue")
     notices = ["a license to paint red", "license to paint blue blue", "license unheard of"]
 
     def terms(text: str) -> Counter:

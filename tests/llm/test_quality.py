@@ -18,7 +18,8 @@ def spoiled(chance: random.Random, passages: int, bad_place: int | None) -> str:
 
 
 def assessed(spark, model: quality.QualityModel, texts: list) -> list:
-    return [found for _, found in sorted(cluttered(spark, enumerate(texts)).select("doc_id", model.assess("text")).collect())]
+    rows = cluttered(spark, enumerate(texts)).select("doc_id", model.assess("text")).collect()
+    return [found for _, found in sorted(rows)]
 
 
 def test_gradients_match_finite_differences():
