@@ -74,7 +74,7 @@ def _walk_funnels(timed: DataFrame, funnels: Sequence[Funnel]) -> DataFrame:
         counts.append(reached.groupBy("funnel_no").agg(F.lit(step_no).alias("step_no"), users))
 
     steps = literal_table(
-        events.sparkSession,
+        timed.sparkSession,
         [(n, funnel.name, *step) for n, funnel in enumerate(funnels) for step in enumerate(funnel.steps, 1)],
         "funnel_no int, funnel string, step_no int, event_type string",
     )

@@ -125,7 +125,7 @@ class PartitionedTable:
         """Make ``rows`` the only rows of an inclusive date range, emptying the dates they lack."""
         if not self.has_applied(load):
             self.drop_hidden_rows()
-            in_range = self._placed(rows).where(F.col(self._column).between(first, last))
+            in_range = self._placed(rows).where(F.col(self._column).between(first.isoformat(), last.isoformat()))
             self._commit(load, in_range, self._dates(first, last))
 
     def upsert(self, load: LoadId, changes: DataFrame, key: Sequence[str], version: str | None = None) -> None:

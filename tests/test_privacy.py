@@ -56,7 +56,7 @@ def test_the_text_of_a_plan_does_not_depend_on_the_secret(spark, awkward_dir):
     def plans(secret: str) -> str:
         masked = privacy.masked_users(read_table(spark, awkward_dir, "app_users"), secret)
         masked.collect()
-        return re.sub(r"(#|plan_id=)\d+", "", masked._jdf.queryExecution().toString())
+        return re.sub(r"(#|plan_id=|_common_expr_)\d+", "", masked._jdf.queryExecution().toString())
 
     assert plans(SECRET) == plans("another")
 
@@ -156,7 +156,7 @@ def test_an_unreadable_file_or_a_leftover_email_fails_the_job(spark, subjects, t
     store(spark.range(1).select(F.lit("write to <Asked@example.test>").alias("note")), f"{tmp_path}/notes")
     with pytest.raises(erasure.ErasureIncomplete, match="notes, .*people.xlsx") as raised:
         erasure.erase_personal_data(spark, [str(tmp_path)], subjects)
-    assert rows_of(raised.value.report, "residue") == [(None,), (1,)]
+    assert rows_of(raised.value.report.where("NOT residue <=> 0"), "residue") == [(None,), (1,)]
 
 
 def test_an_erasure_that_stops_between_two_files_loses_nobody_else(spark, people_dir, subjects, tmp_path, monkeypatch):

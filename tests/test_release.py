@@ -1,7 +1,5 @@
 """Snapshots patched from landed files, against a full cleanup and rebuild. All landed lines are made up."""
 
-import pytest
-
 from tallyhouse.cli import main
 from tallyhouse.operators.cleanup import cleaned
 from tallyhouse.plans.intake import Intake
