@@ -86,7 +86,7 @@ class WarehouseRun:
     def load(self) -> dict[str, Any]:
         """Store the sources as this run's raw tables."""
         raw = ingest_raw(self.warehouse.spark, self._read_sources(), self.snapshot.raw_dir, self._loaded_at)
-        return count_rows(raw)
+        return count_rows({name: raw[source] for name, source in RAW.items()})
 
     def stage(self) -> dict[str, Any]:
         """Define the staging views over the raw tables."""

@@ -47,9 +47,11 @@ def read_csv(spark: SparkSession, path: str, *, infer: bool = False, multiline:
     names, record = by_spark.columns, F.col("record")
     fields = F.coalesce(csv_fields(record, len(names)), _failure("record", path))
     misnamed = F.zip_with(fields, F.lit(names), lambda field, name: F.lower(unquoted(field)) != F.lower(name))
-    is_data = F.when(~F.col("is_header"), True).when(F.array_contains(misnamed, True), _failure("header", path))
+    checked_header = F.when(F.array_contains(misnamed, True), _failure("header", path))
+    # A generator keeps later filters from being pushed down to where they would meet headers and blank lines.
+    data = F.explode(F.when(F.col("is_header"), checked_header).otherwise(F.array(fields))).alias("fields")
     values = [unquoted(F.get("fields", n)).cast(field.dataType) for n, field in enumerate(by_spark.schema)]
-    return _records(spark, path).where(is_data).select(fields.alias("fields")).select(values).toDF(*names)
+    return _records(spark, path).select(data).select(values).toDF(*names)
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:

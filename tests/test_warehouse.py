@@ -186,7 +186,7 @@ def test_sql_knows_the_short_names_of_users_and_events(warehouse):
         "SET spark.sql.ansi.enabled = false",
         "SELECT TRANSFORM(name) USING 'cat' FROM dim_school",
         "WITH t AS (SELECT TRANSFORM(name) USING 'cat' AS x FROM dim_school) SELECT 1 WHERE 'a' IN (FROM t)",
-        "SELECT (SELECT max(reflect('java.lang.Math', 'abs', school_id)) FROM dim_school)",
+        "SELECT (SELECT reflect('java.lang.Math', 'abs', school_id) FROM dim_school LIMIT 1)",
         "SELECT 1 FROM dim_school WHERE EXISTS (SELECT try_reflect('java.lang.Math', 'random'))",
         "SELECT transform(array(1), x -> IDENTIFIER('java_' || 'method')('java.lang.Math', 'abs', x))",
     ],
