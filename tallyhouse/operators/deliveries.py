@@ -5,6 +5,7 @@ One load brings one version of an id, so rows that agree in id and ``_ingested_a
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from operator import ge, le, lt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,17 +13,22 @@ from pyspark.sql.types import StringType
 
 from tallyhouse.functions.rules import is_converted
 from tallyhouse.functions.times import timestamp
-from tallyhouse.sources.schemas import INGESTED_AT
+from tallyhouse.sources.schemas import INGESTED_AT, INGESTED_ON
 
 
 def ingested(
     deliveries: DataFrame, since: datetime | date | None = None, before: datetime | date | None = None
 ) -> DataFrame:
-    """The rows that loads brought from ``since`` on and earlier than ``before``."""
-    if since is not None:
-        deliveries = deliveries.where(F.col(INGESTED_AT) >= timestamp(since))
-    if before is not None:
-        deliveries = deliveries.where(F.col(INGESTED_AT) < timestamp(before))
+    """The rows that loads brought from ``since`` on and earlier than ``before``.
+
+    Of a table with ``ingested_on``, the partitions and files of other dates are not read.
+    """
+    is_dated = INGESTED_ON in deliveries.columns
+    for bound, exactly, by_date in ((since, ge, ge), (before, lt, le)):
+        if bound is not None:
+            deliveries = deliveries.where(exactly(F.col(INGESTED_AT), timestamp(bound)))
+            if is_dated:
+                deliveries = deliveries.where(by_date(F.col(INGESTED_ON), F.to_date(timestamp(bound))))
     return deliveries
 
 

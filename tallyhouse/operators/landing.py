@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import csv_fields, parsed_value, unquoted
 from tallyhouse.operators.ordering import with_position
-from tallyhouse.sources.schemas import INGESTED_AT, SOURCES, TABLES
+from tallyhouse.sources.schemas import INGESTED_AT, INGESTED_ON, SOURCES, TABLES
 
 ACCEPTED = "accepted"
 
@@ -78,5 +78,5 @@ def rejected_lines(validated: DataFrame) -> DataFrame:
 
 def stamped(lines: DataFrame, run_id: str) -> DataFrame:
     """Lines as a raw table keeps them: with the run that took them in, and their landing as the load time."""
-    origin = {"run_id": F.lit(run_id), "ingested_on": F.to_date("landed_at")}
+    origin = {"run_id": F.lit(run_id), INGESTED_ON: F.to_date("landed_at")}
     return lines.withColumns(origin).withColumnRenamed("landed_at", INGESTED_AT)

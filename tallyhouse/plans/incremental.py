@@ -16,8 +16,9 @@ from tallyhouse.operators import engagement, landing, marts
 from tallyhouse.operators.deliveries import ingested, last_by, newest_delivery, newest_where
 from tallyhouse.operators.health import ACTIVITY_TIMES
 from tallyhouse.operators.history import changed_versions
+from tallyhouse.operators.joins import union_all
 from tallyhouse.sources.partitioned import PartitionedTable, TableById
-from tallyhouse.sources.schemas import INGESTED_AT, SOURCES
+from tallyhouse.sources.schemas import INGESTED_AT, INGESTED_ON, SOURCES
 from tallyhouse.sources.tables import Scratch
 
 LOOKBACK_DAYS = 7
@@ -46,38 +47,39 @@ def refresh_user_days(
     path: str, run_date: date, events: DataFrame, lookback_days: int = LOOKBACK_DAYS
 ) -> PartitionedTable:
     """The daily run of the per-user engagement fact; see ``refresh_days``."""
-    deliveries = events.select("event_id", "event_at", "user_id", "event_type", INGESTED_AT)
-    return refresh_days(path, run_date, deliveries, "event_id", "event_at", engagement.user_days, lookback_days)
+    columns = ["event_id", "event_at", "user_id", "event_type"]
+    return refresh_days(path, run_date, events, columns, engagement.user_days, lookback_days)
 
 
 def refresh_school_days(
     path: str, run_date: date, purchases: DataFrame, users: DataFrame, lookback_days: int = LOOKBACK_DAYS
 ) -> PartitionedTable:
     """The daily run of the per-school fundraising fact; see ``refresh_days``."""
-    deliveries = purchases.select("purchase_id", *SCHOOL_DAY_INPUTS, INGESTED_AT)
     summarize = partial(engagement.school_days, users=users)
-    return refresh_days(path, run_date, deliveries, "purchase_id", "purchased_at", summarize, lookback_days)
+    return refresh_days(path, run_date, purchases, ["purchase_id", *SCHOOL_DAY_INPUTS], summarize, lookback_days)
 
 
 def refresh_days(
     path: str,
     run_date: date,
     deliveries: DataFrame,
-    key: str,
-    time: str,
+    columns: Sequence[str],
     summarize: Callable[[DataFrame], DataFrame],
     lookback_days: int,
 ) -> PartitionedTable:
     """The daily run of a fact that sums up the newest deliveries by their date ``d``, and is laid out by it.
 
+    ``columns`` are the id, the time, and whatever else ``summarize`` needs.
+
     The first run builds every date. Each later one replaces the dates from ``lookback_days`` before
     its own onward, which catches most late rows and leaves older dates alone. After a longer pause
     it goes back to the previous run instead, so that no date is skipped.
 
-    A later run reads only what was ingested on those dates, since a row is normally delivered after
+    A later run needs only what was ``ingested`` on those dates, since a row is normally delivered after
     its own time. The few whose clocks ran ahead are carried from run to run in a small side table.
     """
     spark, load = deliveries.sparkSession, run_date.isoformat()
+    key, time, *_ = columns
     fact = PartitionedTable(spark, path, "d")
     ahead = PartitionedTable(spark, f"{path}/ahead", "century", f"year({time}) div 100")
     if ahead.has_applied(load):
@@ -87,9 +89,10 @@ def refresh_days(
         if load < ahead.loads[-1]:
             raise ValueError(f"the run of {load} cannot follow that of {ahead.loads[-1]}")
         first = min(run_date - timedelta(days=lookback_days), date.fromisoformat(ahead.loads[-1]))
-        deliveries = ingested(deliveries, since=first).unionByName(ingested(ahead.read(), before=first))
+        deliveries = union_all([ingested(deliveries, since=first), ingested(ahead.read(), before=first)])
     with Scratch(spark) as scratch:
-        current = scratch.keep(newest_delivery(deliveries, key).where(on_dates(time, first)))
+        newest = newest_delivery(deliveries.select(*columns, INGESTED_AT), key)
+        current = scratch.keep(newest.where(on_dates(time, first)))
         fact.replace_dates(load, summarize(current).withColumn("built_on", F.lit(run_date)), first or date.min)
         ahead.replace_all(load, current.where(F.to_date(time) > F.to_date(INGESTED_AT)))
     return fact
@@ -120,11 +123,12 @@ def backfill_school_days(
 def append_raw_load(folder: str, source: str, run_id: str, rows: DataFrame) -> PartitionedTable:
     """Append a load, as it was delivered, to the raw table ``<folder>/<source>``, which is never rewritten.
 
-    Each row lies under its own date ``d`` within its load, so ``read_dates`` and ``read_loads`` open
-    only the files that they need.
+    Each row lies under its own date ``d`` within its load, so ``read_dates``, ``read_loads`` and the
+    daily runs read only the files that they need.
     """
     table = PartitionedTable(rows.sparkSession, f"{folder}/{source}", "d")
-    table.append(run_id, rows.withColumns({"run_id": F.lit(run_id), "d": F.to_date(ACTIVITY_TIMES[source])}))
+    dates = {INGESTED_ON: F.to_date(INGESTED_AT), "d": F.to_date(ACTIVITY_TIMES[source])}
+    table.append(run_id, rows.withColumns({"run_id": F.lit(run_id), **dates}))
     return table
 
 

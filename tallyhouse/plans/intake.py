@@ -11,7 +11,7 @@ from tallyhouse.operators.deliveries import last_by
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import concurrently
 from tallyhouse.sources.partitioned import PartitionedTable
-from tallyhouse.sources.schemas import INGESTED_AT, TABLES, id_column
+from tallyhouse.sources.schemas import INGESTED_AT, INGESTED_ON, TABLES, id_column
 from tallyhouse.sources.tables import Scratch
 
 
@@ -25,7 +25,7 @@ class Intake:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.raw, self.quarantine = (
-            {feed: PartitionedTable(spark, f"{folder}/{feed}/{kind}", "ingested_on") for feed in landing.FEEDS}
+            {feed: PartitionedTable(spark, f"{folder}/{feed}/{kind}", INGESTED_ON) for feed in landing.FEEDS}
             for kind in ("raw", "quarantine")
         )
         self._claims = PartitionedTable(spark, f"{folder}/files", "landed_on")

@@ -17,6 +17,9 @@ BIGINT, INT, DOUBLE, TEXT, TIME = LongType(), IntegerType(), DoubleType(), Strin
 # The time of the load that brought a raw row.
 INGESTED_AT = "_ingested_at"
 
+# Its date, which a raw table may also have. Spark skips Parquet files by dates, but not by zoneless times.
+INGESTED_ON = "ingested_on"
+
 
 def _columns(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])

@@ -8,7 +8,7 @@ from tallyhouse.operators.deliveries import newest_delivery
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import all_at_once
 from tallyhouse.sources.partitioned import PartitionedTable, TableById
-from tallyhouse.sources.schemas import INGESTED_AT, SOURCES
+from tallyhouse.sources.schemas import INGESTED_AT, INGESTED_ON, SOURCES
 from tallyhouse.sources.tables import Scratch
 from tallyhouse.streaming.base import StreamJob
 
@@ -23,8 +23,8 @@ class LandingIngest(StreamJob):
         super().__init__(spark, folder)
         self.feed = feed
         self.run_id = run_id or spark.sparkContext.applicationId
-        self.raw = PartitionedTable(spark, f"{folder}/raw", "ingested_on")
-        self.quarantine = PartitionedTable(spark, f"{folder}/quarantine", "ingested_on")
+        self.raw = PartitionedTable(spark, f"{folder}/raw", INGESTED_ON)
+        self.quarantine = PartitionedTable(spark, f"{folder}/quarantine", INGESTED_ON)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:

@@ -115,8 +115,8 @@ def test_a_daily_run_remembers_events_whose_clocks_ran_ahead(spark, tmp_path):
 
 
 def test_a_daily_run_reads_a_small_share_of_what_the_first_build_read(spark, data_dir, tmp_path, rows_scanned):
-    by_week = read_table(spark, data_dir, "app_events").withColumn("week", F.trunc("_ingested_at", "week"))
-    events = store(by_week, f"{tmp_path}/events", "week")
+    dated = read_table(spark, data_dir, "app_events").withColumn("ingested_on", F.to_date("_ingested_at"))
+    events = store(dated, f"{tmp_path}/events", "ingested_on")
     first, daily = (
         rows_scanned("/events", partial(incremental.refresh_user_days, f"{tmp_path}/fact", date(2024, 7, day), events))
         for day in (1, 2)
