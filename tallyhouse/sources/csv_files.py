@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero
-from tallyhouse.functions.parsing import CSV_FIELD, csv_fields, unquoted
+from tallyhouse.functions.parsing import CSV_FIELD
 from tallyhouse.functions.times import EPOCH, timestamp
 from tallyhouse.operators.ordering import with_preceding
 from tallyhouse.sources.files import Location
@@ -34,8 +34,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, *, infer: bool = False, multiline: bool = True) -> DataFrame:
     """Read a file or a folder of files by header name, as text unless ``infer`` is set.
 
-    Inference would turn the zip code 01234 into a number. Files whose headers disagree, stray quotes
-    and records with too few or too many fields fail the job.
+    Inference would turn the zip code 01234 into a number. Headers that disagree or have empty or
+    repeated names, stray quotes, and records with too few or too many fields fail the job.
 
     Every file is read by as many tasks as it has splits. Putting records together across line breaks
     takes a shuffle, which ``multiline=False`` spares where no value holds one.
@@ -45,12 +45,15 @@ def read_csv(spark: SparkSession, path: str, *, infer: bool = False, multiline:
         return by_spark
     # Spark's own reader would give each file to a single task, so only its schema is used.
     names, record = by_spark.columns, F.col("record")
-    fields = F.coalesce(csv_fields(record, len(names)), _failure("record", path))
-    misnamed = F.zip_with(fields, F.lit(names), lambda field, name: F.lower(unquoted(field)) != F.lower(name))
-    checked_header = F.when(F.array_contains(misnamed, True), _failure("header", path))
+    # ``from_csv`` would take this one character, which Unicode keeps out of texts, for the end of a line.
+    parsable = F.when(record.contains("\uffff"), _failure("record", path)).otherwise(record)
+    texts = ", ".join(f"c{n} string" for n in range(len(names)))
+    fields = F.from_csv(parsable, F.lit(texts), {"escape": '"', "mode": "FAILFAST"})
+    is_misnamed = F.lower(F.replace(record, F.lit('"'))) != ",".join(names).replace('"', "").lower()
+    header = F.when(is_misnamed, _failure("header", path))
     # A generator keeps later filters from being pushed down to where they would meet headers and blank lines.
-    data = F.explode(F.when(F.col("is_header"), checked_header).otherwise(F.array(fields))).alias("fields")
-    values = [unquoted(F.get("fields", n)).cast(field.dataType) for n, field in enumerate(by_spark.schema)]
+    data = F.inline(F.when(F.col("is_header"), header).otherwise(F.array(fields)))
+    values = [F.col(f"c{n}").cast(field.dataType) for n, field in enumerate(by_spark.schema)]
     return _records(spark, path).select(data).select(values).toDF(*names)
 
 
