@@ -113,8 +113,10 @@ def _linked_sets(texts: DataFrame, representatives: DataFrame, similarity: Simil
 
     components = connected_components(links(seats), scratch)
     tiles = _second_pass_tiles(with_label(in_long_lists, components), scratch)
-    more = scratch.keep(links(_screened(tiles, matcher)))
-    return components if more.isEmpty() else connected_components(more.union(components), scratch)
+    # The second pass links whole components by their labels, so only those need to be connected.
+    merged = connected_components(links(_screened(tiles, matcher)), scratch)
+    relabeled = lookup(components, merged.toDF("component", "merged_into"), "component")
+    return relabeled.select("node", F.coalesce("merged_into", "component").alias("component")).union(merged)
 
 
 def _inverted_lists(representatives: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
