@@ -4,6 +4,7 @@ A hash rotates a vector at random and names the nearest of the 2d signed axes. T
 signs and a Hadamard transform stand in for the rotation, at d log d operations instead of d squared.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,16 +21,16 @@ NUMBERS_AT_ONCE = 2**16
 
 @dataclass(frozen=True)
 class CrossPolytopeHash:
-    """``tables`` independent tables, in each of which ``hashes`` hashes together name a bucket.
+    """``tables`` independent tables, each of which joins enough hashes to name ``2**bucket_bits`` buckets.
 
     A vector is at home in one bucket per table, and also probes the likeliest others, ``probes`` in
-    all. Two vectors meet if either probes the home of the other. In 64 dimensions the defaults make
-    two million buckets a table, and pairs of cosine 0.95 meet with a probability over 0.999. Each
-    further hash cuts chance meetings by twice the dimension, and needs about 1.6 times the tables.
+    all. Two vectors meet if either probes the home of the other. In 64 dimensions the defaults join
+    four hashes, and pairs of cosine 0.95 meet with a probability over 0.999. Each further hash cuts
+    chance meetings by about twice the dimension, and needs about 1.7 times the tables.
     """
 
-    tables: int = 9
-    hashes: int = 3
+    tables: int = 15
+    bucket_bits: int = 24
     probes: int = 4
     seed: int = 0
 
@@ -54,7 +55,8 @@ class CrossPolytopeHash:
         width = 1 << (max(length, self.probes, 32) - 1).bit_length()
         columns = np.zeros((width, count), np.float32)
         columns[:length] = units.T
-        shape = (self.tables, self.hashes, ROTATION_PASSES, width, 1)
+        hashes = math.ceil(self.bucket_bits / math.log2(2 * width))
+        shape = (self.tables, hashes, ROTATION_PASSES, width, 1)
         all_signs = np.random.default_rng([self.seed, length]).choice(np.float32([-1, 1]), shape)
 
         tables = []

@@ -40,7 +40,7 @@ def test_odd_vectors_ties_and_repeated_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     rows = [*enumerate(unusable + unusable), (None, [1.0, 0.0]), (20, [1e300, 0.0]), (21, [1e-300, 0.0])]
     rows += [(22, [1.0, 0.0, 0.0, 0.0]), (23, [1.0] * 4), (23, [1.0] * 4), (24, [-1.0, 0.0]), (25, [0.5] * 3000)]
-    hashing = CrossPolytopeHash(tables=30, hashes=1)
+    hashing = CrossPolytopeHash(tables=30, bucket_bits=1)
     assert rows_of(embeddings.embedding_groups(cluttered(spark, rows, SCHEMA), 0.5, hashing)) == [
         (None, 0, None, True),
         *[(number, 0, number, True) for number in range(12)],
