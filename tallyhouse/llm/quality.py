@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import bounds_of, from_lists, from_strings, owners, ranges, run_starts, to_lists, to_structs
+from tallyhouse.llm.arrays import bounds_of, from_strings, owners, ranges, run_starts, to_lists, to_structs
 from tallyhouse.llm.attention import Parameters, Training, forward, train
 from tallyhouse.llm.texts import split_on_spaces, text_function, whole_text, word_count
 from tallyhouse.sources.tables import Scratch
@@ -110,14 +110,18 @@ def fit_quality(
         described = text_function(describe, "array<float>")("text").alias("features")
         examples = sample.join(F.broadcast(fitting), "id").select("passages_so_far", "label", described).toArrow()
 
-    examples = examples.sort_by("passages_so_far")
-    bounds, flat = from_lists(examples["features"].combine_chunks())
-    features = flat.reshape(-1, FEATURES)
+    # The features are copied once, into their seeded order, and scaled in place.
+    order = np.argsort(examples["passages_so_far"].to_numpy())
+    bags = [examples["features"][int(row)].values.to_numpy().reshape(-1, FEATURES) for row in order]
+    features = np.concatenate([np.zeros((0, FEATURES), np.float32), *bags])
     centers, spreads = np.zeros(FEATURES, np.float32), np.ones(FEATURES, np.float32)
     if len(features):
         centers[:MEASURES] = features[:, :MEASURES].mean(axis=0, dtype=np.float64)
         spreads[:MEASURES] = np.maximum(features[:, :MEASURES].std(axis=0, dtype=np.float64), MIN_SPREAD)
-    parameters = train((features - centers) / spreads, bounds // FEATURES, examples["label"].to_numpy(), training)
+    features -= centers
+    features /= spreads
+    bounds = bounds_of(np.fromiter(map(len, bags), np.int64))
+    parameters = train(features, bounds, examples["label"].to_numpy()[order], training)
     return QualityModel(parameters, centers, spreads, passage_words)
 
 
