@@ -30,7 +30,8 @@ REPORT = """
 
 # What the library and Spark keep beside tables: markers, journals, run records, and the state of streams and models.
 CONTROL_FILE = re.compile(r"_SUCCESS|\..*\.crc|(\d{10}|base|(manifest|results|schema)_.*)\.json|run_.*\.log")
-CONTROL_FOLDER = re.compile(r".*/checkpoint|.*/models/.*/metadata")
+MODEL_METADATA = re.compile(r".*/models/.*/metadata")
+STREAM_CHECKPOINT_ENTRIES = {"offsets", "commits", "metadata"}
 
 READ_OPTIONS = {"csv": {**csv_files.READ_OPTIONS, "multiLine": True}, "text": {"pathGlobFilter": "*.csv"}}
 WRITE_OPTIONS = {"csv": csv_files.WRITE_OPTIONS}
@@ -93,9 +94,9 @@ def _stores(place: Location, landing: set[str], in_landing: bool = False) -> Ite
         if not CONTROL_FILE.fullmatch(place.name) and (is_hidden or not (in_landing and suffix == "csv")):
             yield Store(place, suffix if suffix in ("parquet", "csv") and not is_hidden else None)
         return
-    if CONTROL_FOLDER.fullmatch(place.uri):
-        return
     names = [name for name in place.names() if not CONTROL_FILE.fullmatch(name)]
+    if STREAM_CHECKPOINT_ENTRIES <= set(names) or MODEL_METADATA.fullmatch(place.uri):
+        return
     if place.uri in landing:
         in_landing = True
         yield Store(place, "text")
