@@ -1,12 +1,11 @@
 """CSV files with a header, doubled inner quotes and an empty field for null."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero
 from tallyhouse.functions.parsing import CSV_FIELD
 from tallyhouse.functions.times import EPOCH, timestamp
-from tallyhouse.operators.ordering import with_preceding
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.schemas import SHORT_NAMES
 from tallyhouse.sources.tables import file_stream
@@ -14,6 +13,8 @@ from tallyhouse.sources.tables import file_stream
 # About 100 MB of text.
 ROWS_PER_FILE = 1_000_000
 
+MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 READ_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
 WRITE_OPTIONS = {
     "header": True,
@@ -37,8 +38,9 @@ def read_csv(spark: SparkSession, path: str, *, infer: bool = False, multiline:
     Inference would turn the zip code 01234 into a number. Headers that disagree or have empty or
     repeated names, stray quotes, and records with too few or too many fields fail the job.
 
-    Every file is read by as many tasks as it has splits. Putting records together across line breaks
-    takes a shuffle, which ``multiline=False`` spares where no value holds one.
+    Every file is read by as many tasks as it has splits, and only records that span lines are shuffled.
+    Finding those takes two more scans, which ``multiline=False`` spares where no value holds a line break.
+    So that the scans agree, an unset ``spark.sql.files.minPartitionNum`` is fixed at its present default.
     """
     by_spark = spark.read.csv(path, multiLine=multiline, inferSchema=infer, **READ_OPTIONS)
     if not multiline:
@@ -63,31 +65,65 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     Inner quotes are doubled, so a line with an odd number of quotes opens or closes a record of
     several lines. How many such lines come before it therefore tells which record a line is part of.
     """
-    line = F.col("value")
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        # A scan gives the lines of a split in order, every time.
-        F.monotonically_increasing_id().alias("place"),
-        ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2).alias("odd"),
-        line,
-    )
-    lines = with_preceding(lines, "before", F.sum, F.col("odd"), by=["file"], block=F.col("split"), order=["place"])
-    is_inside, is_header = or_zero("before") % 2 == 1, F.isnull("before")
-    is_whole = ~is_inside & (F.col("odd") == 0)
+    lines, line = _lines(spark, path), F.col("value")
+    is_inside = F.col("odd_before") % 2 == 1
+    is_whole = ~is_inside & ~F.col("is_odd")
     # A stray quote fails at once, instead of gathering the rest of its file into one record.
     piece = F.when(is_inside | line.rlike(rf'\A(?:(?:{CSV_FIELD}),)*+"'), line).otherwise(_failure("record", path))
     pieces = F.sort_array(F.collect_list(F.struct("split", "place", piece.alias("line"))))["line"]
     joined = (
         lines.where(~is_whole)
-        .groupBy("file", F.floor(or_zero("before") / 2))
-        .agg(F.max(is_header).alias("is_header"), F.array_join(pieces, "\n").alias("value"))
+        .groupBy("file", F.floor(F.col("odd_before") / 2))
+        .agg(F.max("is_header").alias("is_header"), F.array_join(pieces, "\n").alias("value"))
     )
-    records = joined.select("is_header", line).union(lines.where(is_whole).select(is_header, line))
+    records = joined.select("is_header", line).union(lines.where(is_whole).select("is_header", line))
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return records.where(~line.isin("", "\r")).select("is_header", record.alias("record"))
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with whether it ``is_header``, and ``odd_before``, the number of odd lines before it in its file.
+
+    No line is shuffled. What a task cannot know, the count in earlier splits, is broadcast to it. That is
+    one short row per split, less than Spark holds anyway to plan the scan.
+    """
+    # All scans must cut the files alike, but by default the cuts follow the number of live executors.
+    if not spark.conf.get(MIN_SPLITS_SETTING, None):
+        spark.conf.set(MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    lines, split = _counted_by_task(spark.read.text(path, lineSep="\n")), ["task", "file", "split"]
+    earlier_splits = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    in_earlier_splits = F.sum(F.count_if("is_odd")).over(earlier_splits)
+    splits = lines.groupBy(split).agg(
+        (or_zero(in_earlier_splits) - F.min("odd_before")).alias("correction"),
+        F.when(in_earlier_splits.isNull(), F.min("place")).alias("header_place"),
+    )
+    correction = F.coalesce("correction", F.raise_error(f"the splits of {path} changed while it was read"))
+    return lines.join(F.broadcast(splits), split, "left").withColumns(
+        {"odd_before": F.col("odd_before") + correction, "is_header": F.col("place").eqNullSafe(F.col("header_place"))}
+    )
+
+
+def _counted_by_task(text: DataFrame) -> DataFrame:
+    """Where each line lies, whether its number of quotes ``is_odd``, and how many such its task read before it."""
+    line = F.col("value")
+    lines = text.select(
+        F.spark_partition_id().alias("task"),
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        # A scan gives the lines of a split in order, every time.
+        F.monotonically_increasing_id().alias("place"),
+        ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1).alias("is_odd"),
+        line,
+    )
+    # With each odd line there twice, a second numbering runs ahead of the first by one for each of them.
+    return (
+        lines.withColumn("is_echo", F.explode(F.when(F.col("is_odd"), F.lit([False, True])).otherwise(F.lit([False]))))
+        .withColumn("odd_before", F.monotonically_increasing_id() - F.col("place"))
+        .where("NOT is_echo")
+        .drop("is_echo")
+    )
+
+
 def _failure(kind: str, path: str) -> Column:
     # The text is left out, because errors go to logs and a record may be about a person.
     return F.raise_error(f"a {kind} in {path} is not a valid one")

@@ -52,6 +52,19 @@ def test_one_file_with_line_breaks_in_its_values_is_read_by_many_tasks(spark, tm
     assert rows_of(read_csv(spark, f"{tmp_path}/one.csv")) == records
 
 
+@pytest.mark.parametrize("bytes_per_task", [7, 150, 10**6])
+def test_a_task_may_hold_any_splits_of_several_files(spark, tmp_path, setting, bytes_per_task):
+    setting("spark.sql.files.maxPartitionBytes", str(bytes_per_task))
+    setting("spark.sql.files.openCostInBytes", "0")
+    setting("spark.sql.files.minPartitionNum", "1")
+    setting("spark.sql.files.maxPartitionNum", "5")
+    records = [(f"{n:02}", '1,"2"\n\n' * (n % 4) + "end") for n in range(60)]
+    for name, own in {"a": records[:7], "b": [], "c": records[7:40], "d": records[40:]}.items():
+        with open(tmp_path / f"{name}.csv", "w", newline="") as file:
+            csv.writer(file).writerows([("n", "text"), *own])
+    assert rows_of(read_csv(spark, str(tmp_path))) == records
+
+
 def test_files_whose_headers_disagree_fail(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n1,2\n")
