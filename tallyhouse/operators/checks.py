@@ -40,22 +40,35 @@ MART_KEYS = {
 }
 
 
+@dataclass(frozen=True)
+class ShareLimit:
+    """One failure if over ``tolerance`` of the rows in scope offend. ``offends`` is null for a row out of scope."""
+
+    offends: Callable[[], Column]
+    tolerance: float
+
+    def failures(self, offending: Column, in_scope: Column) -> Column:
+        """1 or 0, given the two numbers of rows."""
+        return F.when(F.try_divide(offending, in_scope) > self.tolerance, 1).otherwise(0).cast("bigint")
+
+
 @dataclass(frozen=True)
 class Check:
     """An assertion about a column of a relation.
 
-    The types 'not_null' and 'unique' are built in. Any other type brings ``failing_rows``, a
-    function from the relation to the rows that break the assertion.
+    The types 'not_null' and 'unique' are built in. Any other type brings either ``failing_rows``, a function
+    from the relation to the rows that break the assertion, or a ``limit``, which needs no scan of its own.
     """
 
     relation: str
     check_type: str
     column: str
     failing_rows: Callable[[DataFrame], DataFrame] | None = None
+    limit: ShareLimit | None = None
 
     def __post_init__(self) -> None:
-        if (self.check_type in (NOT_NULL, UNIQUE)) == (self.failing_rows is not None):
-            raise ValueError(f"give failing_rows for every type of check but {NOT_NULL} and {UNIQUE}")
+        if sum(map(bool, [self.check_type in (NOT_NULL, UNIQUE), self.failing_rows, self.limit])) != 1:
+            raise ValueError(f"give failing_rows or a limit for every type of check but {NOT_NULL} and {UNIQUE}")
 
 
 def check_not_null(rows: DataFrame, column: str) -> DataFrame:
@@ -85,27 +98,36 @@ def check_events_in_window(
     Installs are out of scope because accounts may be older than the window, and so are events
     without a type. An event without a time counts as inside.
     """
-    inside = F.col("event_at").between(timestamp(start), timestamp(end))
+    limit = _window_limit(start, end, exclude, tolerance)
     return (
-        events.where(F.col("event_type").isNotNull() & ~is_event(*exclude))
-        .agg(F.count("*").alias("scoped_rows"), F.count_if(~inside).alias("outside_rows"))
+        events.where(_is_in_scope(exclude))
+        .agg(F.count("*").alias("scoped_rows"), F.count_if(limit.offends()).alias("outside_rows"))
         .withColumn("outside_share", F.try_divide("outside_rows", "scoped_rows"))
-        .withColumn("failures", F.when(F.col("outside_share") > tolerance, 1).otherwise(0).cast("bigint"))
+        .withColumn("failures", limit.failures(F.col("outside_rows"), F.col("scoped_rows")))
     )
 
 
-def staging_checks(start: datetime = program.WINDOW_START, end: datetime = program.WINDOW_END) -> list[Check]:
-    """The 18 checks on the staging views, for a given analytics window."""
+def _is_in_scope(exclude: Sequence[str]) -> Column:
+    return F.col("event_type").isNotNull() & ~is_event(*exclude)
+
+
+def _window_limit(start: datetime, end: datetime, exclude: Sequence[str], tolerance: float) -> ShareLimit:
+    def is_outside() -> Column:
+        is_inside = F.isnull("event_at") | F.col("event_at").between(timestamp(start), timestamp(end))
+        return F.when(_is_in_scope(exclude), ~is_inside)
 
-    def too_many_outside(events: DataFrame) -> DataFrame:
-        return check_events_in_window(events, start, end).where("failures > 0")
+    return ShareLimit(is_outside, tolerance)
 
+
+def staging_checks(start: datetime = program.WINDOW_START, end: datetime = program.WINDOW_END) -> list[Check]:
+    """The 18 checks on the staging views, for a given analytics window."""
+    in_window = _window_limit(start, end, [program.INSTALL], WINDOW_TOLERANCE)
     checks = []
     for source in SOURCES:
         filled = (id_column(source), *REQUIRED_COLUMNS.get(source, ()))
         checks += [Check(f"stg_{source}", NOT_NULL, column) for column in filled]
         checks.append(Check(f"stg_{source}", UNIQUE, id_column(source)))
-    return [*checks, Check("stg_app_events", "in_window", "event_at", too_many_outside)]
+    return [*checks, Check("stg_app_events", "in_window", "event_at", limit=in_window)]
 
 
 def mart_checks() -> list[Check]:
@@ -128,21 +150,34 @@ def check_relation(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 
 def _count_failures(rows: DataFrame, checks: Sequence[Check]) -> Iterator[DataFrame]:
-    """Failure counts for one relation. Its null counts ride along with its first uniqueness check."""
-    null_checks = {f"_nulls_{n}": check for n, check in enumerate(checks) if check.check_type == NOT_NULL}
+    """Failure counts for one relation. Checks that only count rows ride along with its first uniqueness check."""
+    riders = [check for check in checks if check.check_type == NOT_NULL or check.limit]
     for check in checks:
         if check.failing_rows is not None:
             yield _one_row_per_check(check.failing_rows(rows), {check: F.count("*")})
         elif check.check_type == UNIQUE:
-            values = rows.groupBy(check.column).agg(
-                F.count(check.column).alias("_copies"),
-                *[_nulls(other.column).alias(name) for name, other in null_checks.items()],
-            )
-            null_totals = {other: total(name) for name, other in null_checks.items()}
-            yield _one_row_per_check(values, {check: F.count_if(F.col("_copies") > 1), **null_totals})
-            null_checks = {}
-    if null_checks:
-        yield _one_row_per_check(rows, {check: _nulls(check.column) for check in null_checks.values()})
+            tallies, failures = _tallies(riders)
+            values = rows.groupBy(check.column).agg(F.count(check.column).alias("_copies"), *tallies)
+            yield _one_row_per_check(values, {check: F.count_if(F.col("_copies") > 1), **failures})
+            riders = []
+    if riders:
+        tallies, failures = _tallies(riders)
+        yield _one_row_per_check(rows.agg(*tallies), failures)
+
+
+def _tallies(checks: Sequence[Check]) -> tuple[list[Column], dict[Check, Column]]:
+    """What to count in any groups of rows, and each check's failures as an aggregate over those groups."""
+    tallies, failures = [], {}
+    for number, check in enumerate(checks):
+        offending, in_scope = f"_offending_{number}", f"_in_scope_{number}"
+        if check.limit:
+            offends = check.limit.offends()
+            tallies += [F.count_if(offends).alias(offending), F.count(offends).alias(in_scope)]
+            failures[check] = check.limit.failures(total(offending), total(in_scope))
+        else:
+            tallies.append(_nulls(check.column).alias(offending))
+            failures[check] = total(offending)
+    return tallies, failures
 
 
 def _nulls(column: str) -> Column:

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import checks, contracts, health
 from tallyhouse.operators.checks import Check
-from tallyhouse.plans.gate import run_gate
+from tallyhouse.plans.gate import run_checks, run_gate
 from tallyhouse.plans.star_schema import StarSchema
 from tallyhouse.queries import quality, sql
 from tallyhouse.sources.tables import literal_table
@@ -33,6 +33,15 @@ def test_one_event_in_a_thousand_may_lie_outside_the_window(spark, outside, fail
     opens = [{"event_type": "app_open", "event_at": time} for time in times]
     events = table(spark, "app_events", *opens, *out_of_scope)
     assert rows_of(checks.check_events_in_window(events)) == [(1000, outside, outside / 1000, failures)]
+    suite = [check for check in checks.staging_checks() if check.relation == "stg_app_events"]
+    for together in (suite, suite[-1:]):
+        assert ("in_window", failures) in rows_of(checks.check_relation(events, together), "check_type", "failures")
+
+
+def test_all_checks_of_the_event_log_share_one_scan(spark, data_dir, rows_scanned):
+    star = StarSchema(spark, data_dir)
+    scanned = rows_scanned("app_events.parquet", lambda: run_checks(spark, star, checks.staging_checks()))
+    assert scanned == star["stg_app_events"].count()
 
 
 def test_the_gate_takes_further_checks_and_keeps_each_runs_results(spark, tmp_path):
