@@ -11,7 +11,7 @@ from tallyhouse.llm.tokenizer import Tokenizer
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import transient_shuffles
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.tables import Scratch, literal_table, store
+from tallyhouse.sources.tables import Scratch, collect_few, literal_table, store
 
 CACHE_SCHEMA = "digest binary, n_tokens long"
 
@@ -33,8 +33,8 @@ def count_tokens(
     One text per missing digest is then fetched, encoded, and its count appended; a run without a miss
     moves no text at all.
 
-    Null and empty texts have 0 bytes and 0 tokens. Ids may be null or repeated. Runs may share a
-    cache: a count that two of them append is stored twice and read once.
+    Null and empty texts have 0 bytes and 0 tokens. Ids may be null, and a repeated row is encoded once.
+    Runs may share a cache: a count that two of them append is stored twice and read once.
     """
     spark = documents.sparkSession
     cache = Location(spark, cache_dir) / f"tokenizer={tokenizer.version}"
@@ -46,11 +46,15 @@ def count_tokens(
 
     with transient_shuffles(spark), Scratch(spark) as scratch:
         rows = scratch.keep(contents.select("id", "handle", digest, F.octet_length("content").alias("n_bytes")))
-        distinct = rows.groupBy("digest").agg(F.min("handle").alias("handle"))
-        misses = scratch.keep(distinct.join(_stored_counts(cache), "digest", "left_anti"))
-        if not misses.isEmpty():
-            fetched = contents.select("handle", "content").join(misses, "handle").where(digest == F.col("digest"))
-            fetched.select("digest", count("content").alias("n_tokens")).write.mode("append").parquet(cache.path)
+        handles = rows.groupBy("digest", "handle").agg((F.count("*") > 1).alias("is_repeated"))
+        distinct = handles.groupBy("digest").agg(F.min(F.struct("is_repeated", "handle")).alias("chosen"))
+        misses = scratch.keep(distinct.join(_stored_counts(cache), "digest", "left_anti").select("digest", "chosen.*"))
+        # Only where the chosen row is itself repeated does it take a further step to fetch its text just once.
+        for (is_repeated,) in collect_few(misses.select("is_repeated").distinct()):
+            wanted = misses.where(F.col("is_repeated") == is_repeated)
+            fetched = contents.join(wanted, "handle").where(digest == F.col("digest")).select("digest", "content")
+            once = fetched.distinct() if is_repeated else fetched
+            once.select("digest", count("content").alias("n_tokens")).write.mode("append").parquet(cache.path)
 
         counts = (
             _stored_counts(cache)

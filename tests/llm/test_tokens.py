@@ -82,6 +82,13 @@ def test_the_cache_gains_only_distinct_misses_of_each_tokenizer(spark, tmp_path,
     assert run(PIECES, "one") == ([False], 4)
 
 
+def test_repeated_rows_are_encoded_once(spark, tmp_path, byte_level):
+    rows = [(None, "no id")] * 4 + [(1, "the same row")] * 5 + [(2, "a copy"), (2, "a copy"), (3, "a copy")]
+    counts = count_tokens(cluttered(spark, rows), load_tokenizer(path_of(BYTE_LEVEL)), str(tmp_path))
+    assert rows_of(counts, "doc_id", "n_tokens") == [(number, len(byte_level[1](text))) for number, text in rows]
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+
+
 @pytest.mark.parametrize("bits", range(1, 33))
 def test_ids_fill_bytes_from_the_lowest_bit(bits):
     ids = np.r_[np.random.default_rng(bits).integers(2**bits, size=20), 2**bits - 1].astype(np.uint32)
