@@ -11,6 +11,7 @@ from tallyhouse.llm import recipe
 from tallyhouse.llm.decontamination import find_leaks, flag_contaminated
 from tallyhouse.llm.embeddings import embedding_groups
 from tallyhouse.llm.language import fit_languages
+from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.minhash import near_duplicate_groups
 from tallyhouse.llm.recipe import held_out, read_corpus_table
 from tallyhouse.llm.sketches import Similarity
@@ -124,6 +125,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(documents, find_leaks(documents, read_corpus_table(spark, data_dir, "benchmark")))
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every row of a ``files`` table (doc_id, path, text) the license that it states or inherits."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "files"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from the labels outside the held-out fold, and score every document."""
     documents = read_corpus_table(spark, data_dir, "documents")
