@@ -45,7 +45,7 @@ class ReferralFact:
             new_purchases = scratch.keep(newest_delivery(purchase_times, "purchase_id"))
             # The versions that a load replaces help to tell which referrals it affects. So that a stop
             # cannot lose track of those, they are stored before the side tables change.
-            self._affected.replace_all(load, self._affected_by(referrals, new_events, new_purchases))
+            self._affected.replace_all(load, self._affected_by(referrals, new_events, new_purchases, scratch))
             all_at_once(
                 self.spark,
                 lambda: self._milestones.upsert(load, new_events, key=["event_id"], version=INGESTED_AT),
@@ -62,16 +62,19 @@ class ReferralFact:
         relevant = lookup(events.select("event_id", *values, INGESTED_AT), ids.distinct(), "event_id", "left_semi")
         return newest_delivery(relevant, "event_id")
 
-    def _affected_by(self, referrals: DataFrame, events: DataFrame, purchases: DataFrame) -> DataFrame:
+    def _affected_by(
+        self, referrals: DataFrame, events: DataFrame, purchases: DataFrame, scratch: Scratch
+    ) -> DataFrame:
         """The newest delivery of each referral that the load's rows, or the ones they replace, concern."""
         rows = referrals.select(*TABLES["referrals"].names).withColumn("referred_email", F.lower("referred_email"))
         if self.fact.exists:
-            known = self.fact.read().select(*rows.columns)
+            converted = self.fact.read().select("referral_id", "referred_user_id").dropna(subset="referred_user_id")
             replaced_events = self._milestones.read_beside(events).join(events, "event_id", "left_semi")
             replaced_purchases = self._purchases.read_beside(purchases).join(purchases, "purchase_id", "left_semi")
             buyers = union_all([purchases, replaced_purchases]).selectExpr("user_id AS referred_user_id").distinct()
-            concerned = [rows, events, replaced_events, lookup(known, buyers, "referred_user_id", "left_semi")]
-            ids = union_all(part.select("referral_id") for part in concerned).distinct()
+            concerned = [rows, events, replaced_events, lookup(converted, buyers, "referred_user_id", "left_semi")]
+            ids = scratch.keep(union_all(part.select("referral_id") for part in concerned).distinct())
+            known = self.fact.read_beside(ids).select(*rows.columns)
             rows = rows.unionByName(known.join(ids, "referral_id", "left_semi"))
         return newest_delivery(rows, "referral_id")
 
