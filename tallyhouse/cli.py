@@ -195,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command(_run, "source_dir", "warehouse", parents=[window])
     run.add_argument("--run-id", help="repeat an id to resume that run; by default the current UTC time")
-    run.add_argument("--single-line", action="store_true", help="no value holds a line break, which spares a shuffle")
+    run.add_argument("--single-line", action="store_true", help="no value holds a line break, which spares two scans")
 
     command(_land, "landing_dir", "warehouse", "run_id", parents=[window])
 
