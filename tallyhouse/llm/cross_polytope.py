@@ -37,7 +37,8 @@ class CrossPolytopeHash:
     def buckets(self, vectors: pa.ListArray) -> pa.ListArray:
         """Per vector, the buckets that it probes in each table in turn, the home first.
 
-        Different tables, and vectors of different lengths, share no bucket.
+        A name starts with the number of its table, so tables share no bucket however many are in use,
+        and names sort as their tables do. The rest is a hash of the axes and of the vector's length.
         """
         bounds, values = from_lists(vectors)
         lengths = np.diff(bounds)
@@ -59,7 +60,7 @@ class CrossPolytopeHash:
         shape = (self.tables, hashes, ROTATION_PASSES, width, 1)
         all_signs = np.random.default_rng([self.seed, length]).choice(np.float32([-1, 1]), shape)
 
-        tables = []
+        tables, table_bits = [], self.tables.bit_length() + 1
         for table, table_signs in enumerate(all_signs):
             names = extend_hashes(np.full((count, 1), length, np.uint64) << 32, np.uint64(table))
             costs = np.zeros((count, 1), np.float32)
@@ -70,7 +71,7 @@ class CrossPolytopeHash:
                 costs = (costs[:, :, None] + gaps[:, None, :] ** 2).reshape(count, -1)
                 best = np.argsort(costs, axis=1, kind="stable")[:, : self.probes]
                 names, costs = np.take_along_axis(names, best, 1), np.take_along_axis(costs, best, 1)
-            tables.append(names)
+            tables.append(np.uint64(table << (64 - table_bits)) | names >> table_bits)
         return np.hstack(tables).view(np.int64)
 
     def _nearest_axes(self, rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -70,6 +70,14 @@ def test_pairs_on_the_threshold_meet_and_random_ones_do_not(dimension, least_rec
     assert share_that_meets(near[::-1]) <= 0.002
 
 
+@pytest.mark.parametrize("tables", [2, 15, 16, 33])
+def test_each_table_names_its_buckets_in_a_range_of_its_own(tables):
+    hashing = CrossPolytopeHash(tables=tables)
+    vectors = pa.array(list(np.random.default_rng(6).normal(size=(200, 48))))
+    names = hashing.buckets(vectors).values.to_numpy().reshape(len(vectors), tables, hashing.probes)
+    assert (names.max(axis=(0, 2))[:-1] < names.min(axis=(0, 2))[1:]).all()
+
+
 def test_the_fast_transform_is_a_product_with_the_hadamard_matrix():
     hadamard = np.array([[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)]) / 4
     chance = np.random.default_rng(5)
