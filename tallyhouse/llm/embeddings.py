@@ -1,14 +1,14 @@
 """Near-duplicate embeddings: cross-polytope buckets propose pairs, and their exact cosine decides.
 
 Only bucket names and keys are shuffled to find out who meets whom; vectors travel just to the buckets
-in which they do meet someone. Large buckets are compared in tiles, so none is capped or held by one task.
+in which they meet new company. Large buckets are compared in tiles, so none is capped or held by one task.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero
@@ -83,12 +83,7 @@ def _tiles(representatives: DataFrame, hashing: CrossPolytopeHash, scratch: Scra
     """Tiles that pair those at home in each bucket with each other and with its guests."""
     is_home = F.col("place") % hashing.probes == 0
     visits = representatives.select("key", F.posexplode("buckets").alias("place", "bucket"))
-    meetings = scratch.keep(
-        visits.groupBy("bucket")
-        .agg(F.count_if(is_home).alias("homes"), F.count_if(~is_home).alias("guests"))
-        .where("homes > 0 AND homes + guests > 1")
-    )
-    members = lookup(visits, meetings, "bucket", "inner").join(representatives, "key")
+    members = _in_new_company(visits, is_home, scratch).join(representatives, "key")
     home_blocks, guest_blocks = (F.ceil(F.col(count) / VECTORS_PER_BLOCK) for count in ("homes", "guests"))
     tables_so_far = F.expr(f"place div {hashing.probes} + 1").cast("int")
     buckets = F.slice("buckets", 1, tables_so_far * hashing.probes).alias("buckets")
@@ -96,6 +91,30 @@ def _tiles(representatives: DataFrame, hashing: CrossPolytopeHash, scratch: Scra
     return tiles.select(*TILE, "block", "key", "copies", "vector", buckets)
 
 
+def _in_new_company(visits: DataFrame, is_home: Column, scratch: Scratch) -> DataFrame:
+    """The visits to buckets where a pair may meet for the first time, with their ``homes`` and ``guests``.
+
+    Near copies meet in many buckets with the very same members, of which only the first is needed.
+    """
+    meetings = scratch.keep(
+        visits.groupBy("bucket")
+        .agg(F.count_if(is_home).alias("homes"), F.count_if(~is_home).alias("guests"))
+        .where("homes > 0 AND homes + guests > 1")
+    )
+    members = scratch.keep(lookup(visits, meetings, "bucket", "inner"))
+    # Guests do not meet each other, so an only guest meets everyone, as if it were at home.
+    meets_all = is_home | (F.col("guests") == 1)
+    company = F.array(*[F.bit_xor(F.xxhash64(F.lit(half), "key", meets_all)) for half in range(2)])
+    firsts = scratch.keep(
+        members.groupBy("bucket")
+        .agg(company.alias("company"))
+        .groupBy("company")
+        .agg(F.min("bucket").alias("bucket"))
+        .drop("company")
+    )
+    return lookup(members, firsts, "bucket", "left_semi")
+
+
 def _compare(tile: pa.RecordBatch, threshold: float, probes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each vector with a link that is this tile's to report: its key, the copies linked, and a key it leads to."""
     keys, copies = tile["key"].to_numpy(), tile["copies"].to_numpy()

@@ -36,6 +36,19 @@ def test_links_and_groups_are_those_of_all_pairs(spark, monkeypatch, nothing_is_
     assert rows_of(embeddings.embedding_groups(table)) == expected
 
 
+def test_every_pair_that_meets_in_any_role_is_counted_once(spark):
+    chance, hashing = np.random.default_rng(7), CrossPolytopeHash(tables=3)
+    vectors = at_cosine(chance, np.repeat(unit_rows(chance.normal(size=(150, 64))), 4, axis=0), 0.98)
+    names = hashing.buckets(pa.array(list(vectors))).values.to_numpy().reshape(len(vectors), -1, hashing.probes)
+    visits = (names[:, None] == names[None, :, :, :1]).any(axis=(2, 3))
+    near = vectors @ vectors.T >= 0.95
+    linked = near & (visits | visits.T)
+    assert len(vectors) < linked.sum() < near.sum()
+
+    found = embeddings.embedding_groups(cluttered(spark, enumerate(vectors.tolist()), SCHEMA), 0.95, hashing)
+    assert rows_of(found, "vec_id", "n_links") == list(enumerate(linked.sum(axis=1) - 1))
+
+
 def test_odd_vectors_ties_and_repeated_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     rows = [*enumerate(unusable + unusable), (None, [1.0, 0.0]), (20, [1e300, 0.0]), (21, [1e-300, 0.0])]
