@@ -1,12 +1,14 @@
 """Separating the source rows that are fit for the marts from those that would fail key checks."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import program
 from tallyhouse.functions import rules
 from tallyhouse.operators.checks import REQUIRED_COLUMNS
-from tallyhouse.operators.deliveries import newest_delivery, time_order
+from tallyhouse.operators.deliveries import newest_delivery, split_repeated, time_order
 from tallyhouse.sources.schemas import id_column
 
 REASON = "quarantine_reason"
@@ -19,17 +21,24 @@ def screen(deliveries: DataFrame, source: str) -> DataFrame:
     A row is unfit if a required column is null. So is an award that would give the ledger a null
     or repeated key. Values that point at nothing are kept, since the marts tolerate them.
     """
-    rows = newest_delivery(deliveries, id_column(source))
+    is_award = rules.is_event(program.REWARD_AWARDED) if source == "app_events" else None
+    # Only awards and repeated ids are judged against other rows. The rest are judged where they lie.
+    contested, single = split_repeated(deliveries, id_column(source), also=is_award)
+    rows = newest_delivery(contested, id_column(source))
     reasons = [F.when(F.isnull(column), f"null_{column}") for column in REQUIRED_COLUMNS.get(source, ())]
-    if source == "app_events":
-        is_award = rules.is_event(program.REWARD_AWARDED)
+    single = single.select(*deliveries.columns, _first_of(reasons))
+    if is_award is not None:
         # Both sides have one row per event id, and the events are already partitioned by it.
         rows = rows.join(_first_awards(rows.where(is_award)), "event_id", "left")
         reasons += [
             F.when(is_award & F.isnull("referral_id"), "award_without_referral"),
             F.when(is_award & F.isnull("is_first"), REPEATED_AWARD),
         ]
-    return rows.select(*deliveries.columns, F.coalesce(*reasons, F.lit(None).cast("string")).alias(REASON))
+    return single.union(rows.select(*deliveries.columns, _first_of(reasons)))
+
+
+def _first_of(reasons: Sequence[Column]) -> Column:
+    return F.coalesce(*reasons, F.lit(None).cast("string")).alias(REASON)
 
 
 def _first_awards(awards: DataFrame) -> DataFrame:

@@ -13,7 +13,12 @@ from pyspark.sql.types import StringType
 
 from tallyhouse.functions.rules import is_converted
 from tallyhouse.functions.times import timestamp
+from tallyhouse.sources.key_filter import split_by_keys
 from tallyhouse.sources.schemas import INGESTED_AT, INGESTED_ON
+from tallyhouse.sources.sizes import scanned_bytes
+
+# Up to this size, shuffling a table whole is quicker than scanning it twice more.
+SHUFFLE_WHOLE_BYTES = 8 * 2**20
 
 
 def ingested(
@@ -54,6 +59,17 @@ def newest_delivery(deliveries: DataFrame, key: str, *columns: Column | str) ->
     return last_by(deliveries.select(key, *columns, INGESTED_AT), key, INGESTED_AT).drop(INGESTED_AT)
 
 
+def split_repeated(deliveries: DataFrame, key: str, also: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """The deliveries that need ``newest_delivery``, and others, each of which is the only one of its id.
+
+    Only ids are shuffled to tell them apart. Rows that meet ``also`` are always among the first.
+    """
+    if scanned_bytes(deliveries) <= SHUFFLE_WHOLE_BYTES:
+        return deliveries, deliveries.limit(0)
+    repeated = deliveries.groupBy(key).agg(F.count("*").alias("_copies")).where("_copies > 1")
+    return split_by_keys(deliveries, repeated.select(key), also)
+
+
 def newest_where(deliveries: DataFrame, key: str, condition: Column, columns: Sequence[str]) -> DataFrame:
     """The id and ``columns`` of the newest deliveries that meet ``condition``.
 

@@ -15,19 +15,21 @@ from pyspark.sql import functions as F
 from tallyhouse import program
 from tallyhouse.functions.rules import is_event
 from tallyhouse.operators import marts
-from tallyhouse.operators.checks import Check
+from tallyhouse.operators.checks import NOT_NULL, UNIQUE, Check
 from tallyhouse.operators.cleanup import REASON, REPEATED_AWARD, screen
 from tallyhouse.operators.health import change_summary
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import lookup, side_by_side, union_all
 from tallyhouse.operators.landing import FEEDS
+from tallyhouse.operators.staging import stage
 from tallyhouse.plans.intake import Intake
 from tallyhouse.plans.records import RunRecords
 from tallyhouse.plans.run import RUNNING, WarehouseRun, count_rows
-from tallyhouse.plans.star_schema import MARTS, RAW, STAGING
+from tallyhouse.plans.star_schema import MARTS, RAW, STAGING, StarSchema
 from tallyhouse.plans.warehouse import NoSnapshot, Warehouse
 from tallyhouse.session import all_at_once, concurrently
 from tallyhouse.sources.csv_files import read_landing_files
 from tallyhouse.sources.files import Location
+from tallyhouse.sources.key_filter import with_keys
 from tallyhouse.sources.patches import Patch
 from tallyhouse.sources.tables import Scratch, store, table_path
 
@@ -49,12 +51,10 @@ class CleanedRun(WarehouseRun):
         sources = self._read_sources()
 
         def clean(name: str) -> None:
-            with Scratch(self.warehouse.spark) as scratch:
-                screened = screen(sources[name], name)
-                if name == "app_events":
-                    screened = scratch.keep(screened)
-                    store(screened.where(F.col(REASON) == REPEATED_AWARD).drop(REASON), self._path(HELD_BACK))
-                store(screened.where(F.isnull(REASON)).drop(REASON), self._path(name))
+            screened = screen(sources[name], name)
+            if name == "app_events":
+                store(screened.where(F.col(REASON) == REPEATED_AWARD).drop(REASON), self._path(HELD_BACK))
+            store(screened.where(F.isnull(REASON)).drop(REASON), self._path(name))
 
         concurrently(self.warehouse.spark, clean, sources)
         return count_rows(self.snapshot.only(RAW))
@@ -141,7 +141,7 @@ class LandingRun(CleanedRun):
         return [intake.deliveries(feed, set(landed_runs) - set(applied)) for feed in ("events", "purchases")]
 
     def _with_replaced(self, deliveries: DataFrame, source: str, key: str) -> DataFrame:
-        return union_all([deliveries, self._base[f"raw.{source}"].join(deliveries.select(key), key, "left_semi")])
+        return union_all([deliveries, with_keys(self._base[f"raw.{source}"], deliveries.select(key))])
 
     def _patch_events(self, events: DataFrame, scratch: Scratch) -> None:
         """Whether an award is a repeat depends on the others of its referral, so those are screened with it."""
@@ -190,11 +190,12 @@ def release_landed_files(
 def compare_runs(warehouse: Warehouse, old_run: str, new_run: str) -> DataFrame:
     """Per staging view and mart, how its rows changed between two runs, and how many checks the later failed on it."""
     names = [*STAGING, *MARTS]
-    old, new = warehouse.snapshot(old_run).only(names), warehouse.snapshot(new_run).only(names)
-    results = [result for step in _steps(warehouse, new_run) for result in step.get("checks", ())]
-    failed = Counter(result["relation"] for result in results if result["failures"])
+    old, new = warehouse.snapshot(old_run), warehouse.snapshot(new_run)
+    failed = Counter(result["relation"] for result in _check_results(warehouse, new_run) if result["failures"])
+    passed = _passed_checks(warehouse, old_run) & _passed_checks(warehouse, new_run)
+    changes = concurrently(warehouse.spark, partial(_changes, old, new, passed), names)
     return union_all(
-        change_summary(old[name], new[name], new[name].columns[0]).select(
+        changes[name].select(
             F.lit(name).alias("relation"),
             "*",
             F.lit(failed[name]).cast("bigint").alias("failed_checks"),
@@ -202,3 +203,29 @@ def compare_runs(warehouse: Warehouse, old_run: str, new_run: str) -> DataFrame:
         )
         for name in names
     )
+
+
+def _check_results(warehouse: Warehouse, run_id: str) -> list[dict[str, Any]]:
+    return [result for step in _steps(warehouse, run_id) for result in step.get("checks", ())]
+
+
+def _passed_checks(warehouse: Warehouse, run_id: str) -> set[tuple[str, str, str]]:
+    passed = [result for result in _check_results(warehouse, run_id) if not result["failures"]]
+    return {(result["relation"], result["check_type"], result["column_name"]) for result in passed}
+
+
+def _changes(old: StarSchema, new: StarSchema, passed: set[tuple[str, str, str]], name: str) -> DataFrame:
+    """The ``change_summary`` of a relation. Rows that both snapshots read from the same files are only counted.
+
+    Such a row matches itself and no other only if keys are filled and unique, which both runs must have checked.
+    """
+    key, table = new[name].columns[0], STAGING.get(name, name)
+    is_keyed = {(name, NOT_NULL, key), (name, UNIQUE, key)} <= passed
+    patch = Patch(new.spark, table_path(new.raw_dir, table))
+    unshared = patch.unshared_rows(table_path(old.raw_dir, table)) if is_keyed else None
+    if unshared is None:
+        return change_summary(old[name], new[name], key)
+    before, after = (stage(rows, table) if name in STAGING else rows for rows in unshared)
+    changed = change_summary(before, after, key)
+    sizes = old[name].agg(F.count("*").alias("rows_before")), new[name].agg(F.count("*").alias("rows_after"))
+    return side_by_side(changed.drop("rows_before", "rows_after"), *sizes).select(*changed.columns)

@@ -11,9 +11,9 @@ however many runs have passed, and the base must be kept as long as its patches
 import json
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import Location
+from tallyhouse.sources.key_filter import with_keys, without_keys
 
 PATCH_SUFFIX = ".patch"
 
@@ -46,11 +46,33 @@ class Patch:
         if earlier.exists():
             base, _ = earlier._base_and_key()
             rows, keys = _replaced(earlier._part("rows"), keys, rows, key), keys.union(earlier._part("keys"))
+        # New keys replace nothing, and would only weigh on the join of every later read.
+        keys = with_keys(self.spark.read.parquet(base).select(key), keys)
         for name, part in {"keys": keys.distinct(), "rows": rows}.items():
             (self._folder / name).require_replaceable()
             part.write.mode("overwrite").parquet((self._folder / name).path)
         self._description.write_text(json.dumps({"base": base, "key": key}))
 
+    def unshared_rows(self, earlier_path: str) -> tuple[DataFrame, DataFrame] | None:
+        """The table at ``earlier_path`` and this one, without the rows that both keep of their base.
+
+        None if they have no base in common.
+        """
+        if not self.exists():
+            return None
+        earlier, (base, key) = Patch(self.spark, earlier_path), self._base_and_key()
+        whole = self.spark.read.parquet(base)
+        if not earlier.exists():
+            is_base = Location(self.spark, earlier_path).uri == base
+            return (with_keys(whole, self._part("keys")), self._applied_to(whole.limit(0), key)) if is_base else None
+        if earlier._base_and_key() != (base, key):
+            return None
+        touched = with_keys(whole, self._part("keys").union(earlier._part("keys")))
+        return earlier._applied_to(touched, key), self._applied_to(touched, key)
+
+    def _applied_to(self, table: DataFrame, key: str) -> DataFrame:
+        return _replaced(table, self._part("keys"), self._part("rows"), key)
+
     def _base_and_key(self) -> tuple[str, str]:
         description = json.loads(self._description.read_text())
         return description["base"], description["key"]
@@ -60,5 +82,4 @@ class Patch:
 
 
 def _replaced(table: DataFrame, keys: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    kept = table.join(keys.toDF("_replaced"), F.col(key) == F.col("_replaced"), "left_anti")
-    return kept.unionByName(rows, allowMissingColumns=True)
+    return without_keys(table, keys.toDF(key)).unionByName(rows, allowMissingColumns=True)

@@ -69,22 +69,17 @@ def nothing_is_small(setting):
 
 
 @pytest.fixture
-def rows_scanned(spark, tmp_path_factory):
-    """A function that runs an action, and tells from Spark's event log how many rows it read of a table."""
+def logged_events(spark, tmp_path_factory):
+    """A function that runs an action, and returns what Spark's event log says of it."""
     context, java = spark.sparkContext._jsc.sc(), spark._jvm
 
-    def scans(node: dict, table: str) -> Iterator[int]:
-        if table in node["metadata"].get("Location", ""):
-            yield from (m["accumulatorId"] for m in node["metrics"] if m["name"] == "number of output rows")
-        for child in node["children"]:
-            yield from scans(child, table)
-
-    def measure(table: str, action: Callable[[], object]) -> int:
+    def record(action: Callable[[], object]) -> list[dict]:
         folder = tmp_path_factory.mktemp("events")
         plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
         place = java.java.net.URI(folder.as_uri())
         log = java.org.apache.spark.scheduler.EventLoggingListener("log", java.scala.Option.empty(), place, plain)
         log.start()
+        context.listenerBus().waitUntilEmpty()
         context.addSparkListener(log)
         try:
             action()
@@ -92,7 +87,38 @@ def rows_scanned(spark, tmp_path_factory):
         finally:
             context.removeSparkListener(log)
             log.stop()
-        events = [json.loads(line) for line in (folder / "log").read_text().splitlines()]
+        return [json.loads(line) for line in (folder / "log").read_text().splitlines()]
+
+    return record
+
+
+@pytest.fixture
+def bytes_moved(logged_events):
+    """A function that runs an action, and tells how many bytes its tasks shuffled, wrote and returned."""
+
+    def measure(action: Callable[[], object]) -> dict[str, int]:
+        tasks = [event["Task Metrics"] for event in logged_events(action) if "Task Metrics" in event]
+        return {
+            "shuffled": sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
+            "written": sum(task["Output Metrics"]["Bytes Written"] for task in tasks),
+            "returned": sum(task["Result Size"] for task in tasks),
+        }
+
+    return measure
+
+
+@pytest.fixture
+def rows_scanned(logged_events):
+    """A function that runs an action, and tells from Spark's event log how many rows it read of a table."""
+
+    def scans(node: dict, table: str) -> Iterator[int]:
+        if table in node["metadata"].get("Location", ""):
+            yield from (m["accumulatorId"] for m in node["metrics"] if m["name"] == "number of output rows")
+        for child in node["children"]:
+            yield from scans(child, table)
+
+    def measure(table: str, action: Callable[[], object]) -> int:
+        events = logged_events(action)
         wanted = {scan for event in events if "sparkPlanInfo" in event for scan in scans(event["sparkPlanInfo"], table)}
         tasks = [event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd"]
         return sum(int(metric["Update"]) for task in tasks for metric in task["Accumulables"] if metric["ID"] in wanted)

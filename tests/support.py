@@ -8,11 +8,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.sources.schemas import INGESTED_AT, TABLES, TIME
 
 USUAL_LOAD = "2024-07-01"
+BULK_BYTES = 1024
 
 
 def at(text: str) -> datetime:
@@ -35,6 +37,26 @@ def table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, list(rows)), TABLES[name])
 
 
+def bulky_events(spark: SparkSession, count: int) -> DataFrame:
+    """Events with the ids from 0 on, each with ``BULK_BYTES`` of made-up metadata that no shuffle can compress."""
+    digests = ", ".join(f"sha2(concat(id, '-{part}'), 512)" for part in range(BULK_BYTES // 128))
+    return spark.range(count, numPartitions=2).selectExpr(
+        "id AS event_id",
+        "id AS user_id",
+        "'app_open' AS event_type",
+        "TIMESTAMP_NTZ '2024-03-01' AS event_at",
+        "bigint(NULL) AS referral_id",
+        f"concat({digests}) AS metadata_json",
+        f"TIMESTAMP_NTZ '{USUAL_LOAD}' AS {INGESTED_AT}",
+    )
+
+
+def redelivered(events: DataFrame, user_id: int, days_later: int = 1) -> DataFrame:
+    """Events as another load brings them, with another user."""
+    loaded_at = F.expr(f"{INGESTED_AT} + INTERVAL {days_later} DAYS")
+    return events.withColumns({"user_id": F.lit(user_id).cast("bigint"), INGESTED_AT: loaded_at})
+
+
 def write_data_folder(folder: Path, **tables: list[dict]) -> str:
     """A data folder with the given rows, in which all other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
