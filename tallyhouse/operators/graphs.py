@@ -29,6 +29,8 @@ def trace_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     arrived, still_climbing = [], None
     while True:
         above = union_all([climbing, *arrived]).toDF("ancestor", "next", "next_steps", "next_arrived")
+        # Late passes ask for few nodes, and would else broadcast all of them again.
+        above = above.join(climbing.select("ancestor").distinct(), "ancestor", "left_semi")
         state = scratch.keep(
             lookup(climbing, above, "ancestor").selectExpr(
                 "node",

@@ -1,7 +1,7 @@
 """Combining tables, above all by a many-to-one join that stays balanced when one key is hot."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -61,12 +61,15 @@ def lookup(
     return _joined(rows, table, keys, how, hot)
 
 
-def lookups(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """A left ``lookup`` of each table by the column that it is given under, with one search for hot keys."""
-    shuffled = [key for key, table in tables.items() if not fits_broadcast(table)]
+def lookups(rows: DataFrame, tables: Mapping[str, DataFrame], never_broadcast: Collection[str] = ()) -> DataFrame:
+    """A left ``lookup`` of each table by the column that it is given under, with one search for hot keys.
+
+    The tables under the columns in ``never_broadcast`` stay off the driver, however small they are.
+    """
+    shuffled = [key for key, table in tables.items() if key in never_broadcast or not fits_broadcast(table)]
     hot = dict(zip(shuffled, hot_keys(rows, *[[key] for key in shuffled]))) if shuffled else {}
     for key, table in tables.items():
-        rows = _joined(rows, table, [key], "left", hot.get(key))
+        rows = _joined(rows, table.hint("merge") if key in never_broadcast else table, [key], "left", hot.get(key))
     return rows
 
 

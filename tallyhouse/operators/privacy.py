@@ -131,11 +131,15 @@ def redact(rows: DataFrame, subjects: Subjects) -> DataFrame:
     owner = next((name for name in (*OWNER_COLUMNS, "line_text") if name in ids), None)
 
     marked = rows.withColumns({f"_id_{name}": value for name, value in ids.items()})
-    lists = {f"_id_{name}": subjects.users.toDF(f"_id_{name}", f"_erase_{name}") for name in ids}
+    # Most subjects have merely lapsed, which matters only where a row says more of them than their id.
+    described = {owner} if {*IDENTIFYING_COLUMNS, "metadata_json", "line_text"}.intersection(columns) else set()
+    described |= {"referred_user_id"} if "referred_email" in columns else set()
+    users = {name: subjects.users if name in described else subjects.users.where("erase") for name in ids}
+    lists = {f"_id_{name}": users[name].toDF(f"_id_{name}", f"_erase_{name}") for name in ids}
     if "referred_email" in columns:
         marked = marked.withColumn("_email", email_key("referred_email"))
         lists["_email"] = subjects.emails.selectExpr("email_key AS _email", "true AS _listed")
-    marked = lookups(marked, lists)
+    marked = lookups(marked, lists, never_broadcast=["_email"])
 
     def must_erase(name: str | None) -> Column:
         """True for an erased user, false for an anonymized one, and null for anyone else."""
@@ -173,10 +177,12 @@ def traces(rows: DataFrame, subjects: Subjects) -> DataFrame:
         rows = rows.withColumn("email", F.when(F.isnotnull("_erase"), F.col("email")))
     text = F.concat_ws(" ", *[named(name).cast("string") for name, kind in rows.dtypes if "string" in kind])
     emails = F.explode(F.regexp_extract_all(F.lower(text), F.lit(EMAIL_PATTERN), 0)).alias("email_key")
+    # Few texts hold an address. A broadcast would pass the whole list through the driver for every table.
+    listed = subjects.emails.hint("merge")
     return union_all(
         [
             found_ids.join(subjects.users.where("erase"), "user_id", "left_semi"),
-            rows.where(text.contains("@")).select(emails).join(subjects.emails, "email_key", "left_semi"),
+            rows.where(text.contains("@")).select(emails).join(listed, "email_key", "left_semi"),
         ]
     )
 

@@ -151,6 +151,23 @@ def test_no_stored_value_names_the_person_and_other_files_are_untouched(spark, t
     assert (str(landing), 8, 2, 0, 6, 1, 0) in rows_of(report)
 
 
+def test_long_lists_of_subjects_are_not_collected_for_every_table(spark, tmp_path, bytes_moved):
+    people = spark.range(100_000, numPartitions=1).selectExpr(
+        "xxhash64(id) AS user_id", "id = 0 AS erase", "concat(md5(string(id)), '@example.test') AS email_key"
+    )
+    subjects = privacy.Subjects(people.select("user_id", "erase"), people.select("email_key"))
+    store(people.limit(2).select("user_id"), f"{tmp_path}/visits")
+    invitations = people.limit(2).selectExpr("1L AS referrer_user_id", "email_key AS referred_email")
+    store(invitations, f"{tmp_path}/invitations")
+
+    moved = bytes_moved(lambda: erasure.erase_personal_data(spark, [str(tmp_path)], subjects))
+
+    # Less than one copy of just the ids.
+    assert moved["returned"] < 100_000 * 8
+    assert rows_of(spark.read.parquet(f"{tmp_path}/visits")) == rows_of(people.limit(2).where("NOT erase"), "user_id")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/invitations")) == [(1, None)] * 2
+
+
 def test_an_unreadable_file_or_a_leftover_email_fails_the_job(spark, subjects, tmp_path):
     (tmp_path / "people.xlsx").write_text("")
     store(spark.range(1).select(F.lit("write to <Asked@example.test>").alias("note")), f"{tmp_path}/notes")
