@@ -125,8 +125,10 @@ def _redact_store(store: Store, subjects: Subjects) -> tuple[int | None, ...]:
     # One row per affected file, and the totals under a null name.
     tallies = {file: tally for file, *tally in by_file.where("_file IS NULL OR erased + anonymized > 0").collect()}
     totals = tallies.pop(None, (0, 0, 0))
-    if tallies:
-        _rewrite(store, rows.where(F.col("_file").isin(*tallies)), list(tallies), subjects)
+    # A file keeps its name, by which readers tell whether it is compressed.
+    for gzip in (False, True):
+        if files := [file for file in tallies if file.endswith(".gz") == gzip]:
+            _rewrite(store, rows.where(F.col("_file").isin(*files)), files, subjects, gzip)
     after = _read(store).drop("_file", "_split")
     return *totals, after.count(), len(tallies), traces(after, subjects).count()
 
@@ -139,9 +141,11 @@ def _read(store: Store) -> DataFrame:
     return rows.withColumnRenamed("value", "line_text") if store.format == "text" else rows
 
 
-def _rewrite(store: Store, rows: DataFrame, files: Sequence[str], subjects: Subjects) -> None:
+def _rewrite(store: Store, rows: DataFrame, files: Sequence[str], subjects: Subjects, gzip: bool) -> None:
     """Write one draft per file with its remaining rows in their old order, and put each in its file's place."""
     options = {**WRITE_OPTIONS.get(store.format, {}), "maxRecordsPerFile": 0}
+    if gzip:
+        options["compression"] = "gzip"
     remaining = (
         redact(rows.withColumn("_place", F.monotonically_increasing_id()), subjects)
         .where(F.col("redaction") != ERASED)

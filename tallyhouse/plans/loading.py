@@ -16,9 +16,9 @@ from tallyhouse.sources.schemas import INGESTED_AT, SOURCES, TEXT
 from tallyhouse.sources.tables import store, table_path
 
 
-def export_sources(spark: SparkSession, sources: Mapping[str, DataFrame], folder: str) -> None:
+def export_sources(spark: SparkSession, sources: Mapping[str, DataFrame], folder: str, gzip: bool = False) -> None:
     """Write each source's declared columns as CSV, in the layout that ``read_exports`` reads."""
-    concurrently(spark, lambda name: write_csv(typed(sources[name], name), csv_path(folder, name)), sources)
+    concurrently(spark, lambda name: write_csv(typed(sources[name], name), csv_path(folder, name), gzip), sources)
 
 
 def read_export(spark: SparkSession, folder: str, source: str, multiline: bool = True) -> DataFrame:

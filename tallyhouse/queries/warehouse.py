@@ -36,7 +36,7 @@ def raw_csv_load(
     Row, null and character totals show at once whether the trip through CSV lost or mangled anything.
     """
     with Scratch(spark) as exports:
-        loading.export_sources(spark, read_sources(spark, data_dir), exports.path)
+        loading.export_sources(spark, read_sources(spark, data_dir), exports.path, gzip=True)
         sources = loading.read_exports(spark, exports.path)
         return loading.profile_raw(loading.ingest_raw(spark, sources, out or new_folder(spark, "raw"), loaded_at))
 
@@ -48,7 +48,7 @@ def stg_events_from_csv(spark: SparkSession, data_dir: str, out: str | None = No
     as CSV.
     """
     with Scratch(spark) as exports:
-        loading.export_sources(spark, {"app_events": read_table(spark, data_dir, "app_events")}, exports.path)
+        loading.export_sources(spark, read_sources(spark, data_dir, ["app_events"]), exports.path, gzip=True)
         return store(loading.read_export(spark, exports.path, "app_events"), out)
 
 

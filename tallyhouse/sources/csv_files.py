@@ -26,10 +26,14 @@ WRITE_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Export a table as a folder of files. Every value survives, but empty text becomes null."""
+def write_csv(rows: DataFrame, path: str, gzip: bool = False) -> None:
+    """Export a table as a folder of files. Every value survives, but empty text becomes null.
+
+    A ``gzip`` file is read by one task, but none has more than ``ROWS_PER_FILE`` rows.
+    """
     Location(rows.sparkSession, path).require_replaceable()
-    rows.write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
+    writer = rows.write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(path, mode="overwrite", compression="gzip" if gzip else None)
 
 
 def read_csv(spark: SparkSession, path: str, *, infer: bool = False, multiline: bool = True) -> DataFrame:

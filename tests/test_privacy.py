@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.identity import keyed_token
 from tallyhouse.operators import network, privacy
 from tallyhouse.plans import erasure
-from tallyhouse.plans.loading import export_sources
+from tallyhouse.plans.loading import export_sources, read_export
 from tallyhouse.plans.star_schema import StoredStarSchema
 from tallyhouse.queries.privacy import masked_user_export
 from tallyhouse.sources.files import Location
@@ -203,6 +203,14 @@ def test_the_table_that_identifies_people_outlasts_a_failure_elsewhere(spark, pe
     assert users.count() == 3
 
 
+def test_a_compressed_export_is_still_readable_after_an_erasure(spark, people_dir, subjects, tmp_path):
+    exports = f"{tmp_path}/exports"
+    export_sources(spark, read_sources(spark, people_dir, ["app_users"]), exports, gzip=True)
+    erasure.erase_personal_data(spark, [exports], subjects)
+    users = read_export(spark, exports, "app_users")
+    assert rows_of(users, "user_id", "email") == [(LAPSED, None), (ACTIVE, "active@example.test")]
+
+
 def test_erasing_the_shared_folder_spares_the_list_of_subjects(spark, people_dir, subjects, tmp_path, monkeypatch):
     shared = f"{tmp_path}/shared"
     monkeypatch.setattr("tallyhouse.sources.tables.shared_folder", lambda _spark: shared)

@@ -9,12 +9,13 @@ import pytest
 from tallyhouse.functions.parsing import checked_cast
 from tallyhouse.operators.landing import numbered_lines
 from tallyhouse.plans import loading
+from tallyhouse.queries.warehouse import stg_events_from_csv
 from tallyhouse.sources import tables
 from tallyhouse.sources.csv_files import read_csv, read_landing_files
 from tallyhouse.sources.files import Journal, Location
 from tallyhouse.sources.run_files import read_contracts, read_run_artifacts, read_run_logs
 from tallyhouse.sources.schemas import DOUBLE, TIME
-from tests.support import assert_same_table, at, rows_of, table
+from tests.support import assert_same_table, at, rows_of, table, write_data_folder
 
 EVENT_HEADER = "event_id,user_id,event_type,event_at,referral_id,metadata_json\n"
 
@@ -27,6 +28,15 @@ def test_values_survive_csv(spark, tmp_path):
     assert_same_table(loading.read_export(spark, str(tmp_path), "app_events"), events.drop("_ingested_at"))
 
 
+def test_a_trip_through_csv_writes_far_less_than_the_text(spark, tmp_path, bytes_moved):
+    metadata = '{"screen":"home",\n"note":"' + "made up, " * 20 + '"}'
+    data_dir = write_data_folder(tmp_path / "data", app_events=[{"metadata_json": metadata}] * 5000)
+    moved = bytes_moved(lambda: stg_events_from_csv(spark, data_dir, f"{tmp_path}/out"))
+    assert moved["written"] < 5000 * len(metadata) / 4
+    events = tables.read_table(spark, data_dir, "app_events")
+    assert_same_table(spark.read.parquet(f"{tmp_path}/out"), events.drop("_ingested_at"))
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_a_single_file_is_read_by_header_name(spark, tmp_path, multiline):
     with open(tmp_path / "schools.csv", "w", newline="") as file:
