@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import Journal, Location
+from tallyhouse.sources.key_filter import split_by_keys
+from tallyhouse.sources.sizes import fits_broadcast
 from tallyhouse.sources.tables import Scratch, collect_few, literal_table, partitioned_writer
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -145,7 +147,7 @@ class PartitionedTable:
             is_newer = F.col(f"b.{version}") > F.col(f"a.{version}") if version else F.lit(True)
             located = [f"a.{name}" for name in dict.fromkeys([*key, self._column])]
             matches = scratch.keep(_join(stored, changes, key, "inner").select(*located, is_newer.alias("_newer")))
-            newer = _join(changes, matches.where("NOT _newer"), key, "left_anti") if version else changes
+            newer = _without(changes, matches.where("NOT _newer").select(*key)) if version else changes
             self._commit(load, newer, replacing=(), key=key, hiding_in=self._partitions_of(matches.where("_newer")))
         self.compact()
 
@@ -178,10 +180,11 @@ class PartitionedTable:
     def _candidates(self, changes: DataFrame, key_column: str) -> DataFrame:
         """The stored rows that could have the key of a change."""
         if self._derived_from:
-            return self._scan(self._partitions_of(changes))
+            return self._scan(self._partitions_of(changes), for_keys=True)
         # They may be in any partition, but Parquet's statistics skip the files outside the range of keys.
         least, greatest = changes.agg(F.min(key_column), F.max(key_column)).first()
-        return self._scan(self.folders).where(F.col(key_column).between(least, greatest) | F.isnull(key_column))
+        stored = self._scan(self.folders, for_keys=True)
+        return stored.where(F.col(key_column).between(least, greatest) | F.isnull(key_column))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._column, F.expr(self._derived_from)) if self._derived_from else rows
@@ -205,15 +208,24 @@ class PartitionedTable:
             if only_folders is None or folder in only_folders
         ]
 
-    def _scan(self, partitions: Collection[str]) -> DataFrame:
-        """The current rows of some partitions. Only the stale ones pay for a join."""
+    def _scan(self, partitions: Collection[str], for_keys: bool = False) -> DataFrame:
+        """The current rows of some partitions. Only the stale ones pay for a join.
+
+        Where that takes a shuffle, the keys go first, and whole rows follow only if they may have been replaced.
+        A scan ``for_keys`` would gain nothing by that.
+        """
         stale = set(partitions).intersection(self._state["stale_partitions"])
         rows = self._files(self._paths(set(partitions) - stale))
         if stale:
             successors = self._paths(stale if self._derived_from else self.folders, self._state["upsert_folders"])
             is_later = F.col("b._write") > F.col("a._write")
-            sides = self._files(self._paths(stale)), self._files(successors)
-            rows = rows.unionByName(_join(*sides, self._state["key"], "left_anti", is_later))
+            key = self._state["key"]
+            doubtful, later = self._files(self._paths(stale)), self._files(successors).select(*key, "_write")
+            if not (for_keys or fits_broadcast(later)):
+                replaced = _join(doubtful, later, key, "left_semi", is_later).select(*key)
+                doubtful, current = split_by_keys(doubtful, replaced)
+                rows = rows.unionByName(current)
+            rows = rows.unionByName(_join(doubtful, later, key, "left_anti", is_later))
         return rows.drop("_write")
 
     def _files(self, paths: Sequence[str]) -> DataFrame:
@@ -282,6 +294,14 @@ class TableById(PartitionedTable):
         return max(MIN_IDS_PER_BLOCK, (bounds[1] - bounds[0]) // blocks if bounds else 0)
 
 
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have none of these keys, in which nulls are equal. Only those that might are shuffled."""
+    if fits_broadcast(keys):
+        return _join(rows, keys, keys.columns, "left_anti")
+    possible, others = split_by_keys(rows, keys)
+    return others.union(_join(possible, keys, keys.columns, "left_anti"))
+
+
 def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, *conditions: Column) -> DataFrame:
     same_key = [F.col(f"a.{name}").eqNullSafe(F.col(f"b.{name}")) for name in key]
     return left.alias("a").join(right.alias("b"), [*same_key, *conditions], how)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import landing
-from tallyhouse.operators.deliveries import newest_delivery
+from tallyhouse.operators.deliveries import newest_delivery, split_repeated
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import all_at_once
 from tallyhouse.sources.partitioned import PartitionedTable, TableById
@@ -52,7 +52,9 @@ class EventDedup(StreamJob):
         self.events = TableById(spark, f"{folder}/events", "event_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.upsert(batch_id, newest_delivery(batch, "event_id"), key=["event_id"], version=INGESTED_AT)
+        repeated, single = split_repeated(batch, "event_id")
+        newest = single.union(newest_delivery(repeated, "event_id"))
+        self.events.upsert(batch_id, newest, key=["event_id"], version=INGESTED_AT)
 
     def read(self) -> DataFrame:
         return self.events.read()

@@ -8,10 +8,10 @@ from tallyhouse.queries import catalog, sql
 from tallyhouse.sources import partitioned
 from tallyhouse.sources.csv_files import read_landing_files
 from tallyhouse.sources.tables import read_table, store, table_path
-from tallyhouse.streaming.ingest import LandingIngest
+from tallyhouse.streaming.ingest import EventDedup, LandingIngest
 from tallyhouse.streaming.ledger import RewardLedger
 from tallyhouse.streaming.metrics import DailyActivity, ReferralVelocity
-from tests.support import assert_same_table, at, rows_of, run_sql, table
+from tests.support import BULK_BYTES, assert_same_table, at, bulky_events, redelivered, rows_of, run_sql, table
 
 # Each stream with each of its tables, since a stop before any one commit leaves a batch half applied.
 STOPS = [
@@ -48,6 +48,21 @@ def test_a_stream_resumes_after_a_stop_in_mid_batch(
     assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) >= 3
 
 
+def test_a_streamed_event_is_shuffled_whole_only_to_be_stored(spark, tmp_path, nothing_is_small, bytes_moved):
+    events, job = bulky_events(spark, 20_000), EventDedup(spark, str(tmp_path))
+    newer = redelivered(events.where("event_id % 100 = 0"), -1)
+    older = redelivered(events.where("event_id % 100 = 1"), -2, days_later=-1)
+    batches = store(events.where("event_id < 10000")), store(events.where("event_id >= 9900").union(newer).union(older))
+
+    def consume() -> None:
+        for batch_id, batch in enumerate(batches):
+            job.apply(batch, batch_id)
+        store(job.read())
+
+    assert bytes_moved(consume)["shuffled"] < 1.3 * 20_000 * BULK_BYTES
+    assert_same_table(job.read(), events.where("event_id % 100 != 0").union(newer))
+
+
 def test_files_that_land_later_are_ingested_by_the_next_run(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     for run_id, text in (("first", "header\n1,2,,,,\n"), ("second", "header\n1,2,,,,\nbroken on purpose\n")):
